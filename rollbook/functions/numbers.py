@@ -16,7 +16,6 @@ _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = rf"\A *+[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})? *+\z"
 _ZERO = r"\A *+[+-]?(?:0++\.?+0*+|\.0++)(?:[eE][+-]?\d++)? *+\z"
 _VANISHING = rf"\A *+[+-]?{_MANTISSA}[eE]-0*+\d{{6,}}+ *+\z"
-_PLAIN_WHOLE = r"\A *+[+-]?\d++(?:\.0*+)? *+\z"
 _PLAIN = r"\A *+[+-]?\d++(?:\.\d*+)? *+\z"
 
 
@@ -26,10 +25,10 @@ def whole_number(cell: Column) -> Column:
     # A number is whole exactly if rounding it leaves its significant digits as they are.
     digits = F.btrim(F.regexp_replace(cell, r"[eE].*|\D", ""), F.lit("0"))
     is_whole = digits == F.btrim(nearest.cast("string"), F.lit("-0"))
-    return (
-        F.when(cell.rlike(_PLAIN_WHOLE), _before_point(cell))
-        .when(cell.rlike(_ZERO), 0)
-        .when(cell.rlike(_NUMBER) & is_whole, nearest)
+    return F.coalesce(
+        _when_only_digits(cell),
+        F.when(cell.rlike(_NUMBER) & is_whole, nearest),
+        F.when(cell.rlike(_ZERO), 0),
     )
 
 
@@ -38,10 +37,11 @@ def whole_number_or_zero(cell: Column) -> Column:
 
     A number with an exponent is read to 19 decimals before it is cut.
     """
-    cut = F.when(cell.rlike(_PLAIN), _before_point(cell)).when(
-        cell.rlike(_NUMBER), cell.try_cast("decimal(38,19)").try_cast("bigint")
+    return or_zero(
+        _when_only_digits(cell)
+        .when(cell.rlike(_PLAIN), F.substring_index(cell, ".", 1).try_cast("bigint"))
+        .when(cell.rlike(_NUMBER), cell.try_cast("decimal(38,19)").try_cast("bigint"))
     )
-    return F.coalesce(cut, F.lit(0))
 
 
 def money(cell: Column) -> Column:
@@ -72,5 +72,5 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def _before_point(cell: Column) -> Column:
-    return F.substring_index(cell, ".", 1).try_cast("bigint")
+def _when_only_digits(cell: Column) -> Column:
+    return F.when(~cell.rlike(r"\D"), cell.try_cast("bigint"))

@@ -21,7 +21,7 @@ WHITE_SPACE = (
 
 def strip(cell: Column | str) -> Column:
     """Remove leading and trailing white space; null stays null."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    return _when_tidy(cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def is_blank(cell: Column | str) -> Column:
@@ -36,12 +36,13 @@ def is_non_empty(cell: Column | str) -> Column:
 
 def blank_to_null(cell: Column | str) -> Column:
     """The stripped cell, or null if it is blank."""
-    return F.when(~is_blank(cell), strip(cell))
+    stripped = F.btrim(cell, F.lit(WHITE_SPACE))
+    return _when_tidy(cell).when(~stripped.isin("", PLACEHOLDER), stripped)
 
 
 def or_placeholder(cell: Column | str, placeholder: str = PLACEHOLDER) -> Column:
     """The stripped cell, or `placeholder` if it is blank."""
-    return F.when(is_blank(cell), placeholder).otherwise(strip(cell))
+    return F.coalesce(blank_to_null(cell), F.lit(placeholder))
 
 
 def first_non_empty(*cells: str) -> Column:
@@ -75,3 +76,13 @@ def header_key(header: Column | str) -> Column:
     spaced = F.regexp_replace(strip(header), f"[_{WHITE_SPACE}]+", " ")
     # Passing through upper case folds letters that have two lower-case spellings.
     return F.lower(F.upper(spaced))
+
+
+def _when_tidy(cell: Column | str) -> Column:
+    """Open a CASE that passes a cell through if it starts and ends with ASCII from '.' to '~'.
+
+    Most cells do, and checking two bytes is several times faster than trimming.
+    """
+    cell = F.col(cell) if isinstance(cell, str) else cell
+    last_byte = cell.cast("binary").substr(-1, 1)
+    return F.when(cell.between(".", "~") & last_byte.between(b".", b"~"), cell)

@@ -5,7 +5,8 @@ import posixpath
 from pyspark.sql import DataFrame
 
 from rollbook import storage
-from rollbook.plans.audits import bad_cell_counts, clean_rows, quarantined_rows
+from rollbook.plans.audits import bad_cell_counts, split_by_bad_cells
+from rollbook.schemas import KINDS
 from rollbook.sinks.publish import publishing
 from rollbook.sources.extracts import Extracts
 
@@ -17,12 +18,13 @@ def publish_quarantine(extracts: Extracts, output: str) -> DataFrame:
     else raw. The result counts the bad values, from the stored quarantines.
     """
     location = posixpath.join(output, "checked")
-    set_aside = {kind: quarantined_rows(extract) for kind, extract in extracts._asdict().items()}
+    tables = {}
+    for kind, extract in zip(KINDS, extracts):
+        tables[f"{kind}/clean"], tables[f"{kind}/quarantine"] = split_by_bad_cells(extract)
     with publishing(extracts.fees.sparkSession, location) as draft:
-        for kind, extract in extracts._asdict().items():
-            set_aside[kind].write.parquet(posixpath.join(draft, kind, "quarantine"))
-            clean_rows(extract).write.parquet(posixpath.join(draft, kind, "clean"))
-    return bad_cell_counts({
-        kind: storage.read_stored(rows, posixpath.join(location, kind, "quarantine"))
-        for kind, rows in set_aside.items()
-    })
+        storage.store_all(tables, draft)
+
+    def stored(name: str) -> DataFrame:
+        return storage.read_stored(tables[name], posixpath.join(location, name))
+
+    return bad_cell_counts({kind: stored(f"{kind}/quarantine") for kind in KINDS})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.concurrency import run_together
 from rollbook.functions.text import or_placeholder
 from rollbook.operators.columns import rename_columns
 from rollbook.plans import audits, reports
@@ -225,16 +226,19 @@ def _publish(
     location = posixpath.join(output, REPORT_FOLDER)
     with publishing(spark, location) as draft:
         table = storage.store(report, posixpath.join(draft, "table"))
-        if options.workbooks:
-            _export(table, draft, location, _export_headers(table, headers or {}), options)
-        for name, figures in audit(table).items():
-            figures.write.parquet(posixpath.join(draft, name))
+        run_together(
+            spark,
+            lambda: _export(table, draft, location, _export_headers(table, headers or {}), options),
+            lambda: storage.store_all(audit(table), draft),
+        )
     return PublishedReport(location, storage.read_stored(report, posixpath.join(location, "table")))
 
 
 def _export(
     table: DataFrame, draft: str, location: str, headers: Mapping[str, str], options: Options
 ) -> None:
+    if not options.workbooks:
+        return
     spark, name = table.sparkSession, options.workbook_name
     manifest = export_workbooks(table, draft, name, headers, shard_rows=options.shard_rows)
     with_paths(manifest, location).write.parquet(posixpath.join(draft, "manifest"))

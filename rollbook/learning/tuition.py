@@ -16,7 +16,7 @@ from rollbook.functions.text import name_key
 from rollbook.operators.columns import cast_columns
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.applications import dated_before, first_applications
-from rollbook.plans.fees import fee_metrics
+from rollbook.plans.fees import fee_metrics, priced_entries
 from rollbook.schemas import CELL_TYPES
 from rollbook.sinks.publish import publishing
 
@@ -40,7 +40,7 @@ def publish_tuition_estimates(
     `<output>/tuition` gets the `model`, the `estimates` made with that saved model, and its
     `errors` beside those of a baseline that knows only level and residence.
     """
-    billed = fee_metrics(fees).where(F.col("tuition_fee") > 0)
+    billed = fee_metrics(priced_entries(fees)).where(F.col("tuition_fee") > 0)
     students = (
         cast_columns(first_applications(applications), CELL_TYPES)
         .join(billed.withColumnRenamed("tuition_fee", "known_tuition"), "student_id", "left")

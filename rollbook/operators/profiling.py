@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
+from rollbook.functions.text import text_array
 from rollbook.operators.columns import quoted
 
 COLUMN = ("table_name", "column_name")
@@ -22,13 +23,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     `integer_bits` is the narrowest signed width that holds the range strictly inside, and
     `low_cardinality` marks text that a dictionary would shrink.
     """
-    cells = reduce(DataFrame.union, (_cells(name, table) for name, table in tables.items()))
-    value, rows, data_type = F.col("value"), F.col("rows"), F.col("data_type")
+    counts = (_value_counts(name, table) for name, table in tables.items())
+    value, rows, data_type = F.col("value"), F.col("count"), F.col("data_type")
     is_integer = data_type.endswith("int")
     number = F.when(is_integer | data_type.startswith("decimal"), value.try_cast(_RANGE_TYPE))
     profile = (
-        cells.groupBy(*COLUMN, "data_type", "value")
-        .agg(F.sum(rows).alias("rows"))
+        reduce(DataFrame.union, counts)
         .groupBy(*COLUMN, "data_type")
         .agg(
             F.sum(rows).alias("total_rows"),
@@ -91,20 +91,20 @@ def heavy_values(table: DataFrame, cell: Column, share: float) -> DataFrame:
     )
 
 
-def _cells(table_name: str, table: DataFrame) -> DataFrame:
-    """One row per cell, and a weightless one per column, so that empty tables are profiled too."""
+def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
+    """Each column's values as text with their counts, and a count of 0 so that none is left out."""
     as_text = F.array(*(F.col(quoted(name)).cast("string") for name in table.columns))
-    nulls = F.array_repeat(F.lit(None).cast("string"), len(table.columns))
-    rows = table.select(as_text.alias("cells"), F.lit(1).alias("rows")).union(
-        table.sparkSession.range(0, 1, numPartitions=1).select(nulls, F.lit(0))
-    )
-    names, data_types = (F.lit(list(values)) for values in zip(*table.dtypes))
-    return rows.select("rows", F.posexplode("cells").alias("index", "value")).select(
+    cells = table.select(F.posexplode(as_text).alias("index", "value"))
+    places = table.sparkSession.range(0, len(table.columns), numPartitions=1)
+    zeros = places.select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    counts = cells.groupBy("index", "value").count().union(zeros)
+    names, data_types = map(text_array, zip(*table.dtypes))
+    return counts.select(
         F.lit(table_name).alias("table_name"),
         names[F.col("index")].alias("column_name"),
         data_types[F.col("index")].alias("data_type"),
         "value",
-        "rows",
+        "count",
     )
 
 

@@ -108,7 +108,7 @@ def rename_keep_target(sheets: DataFrame, names: Mapping[str, str]) -> DataFrame
 
     layout = F.transform(
         F.filter("layout", survives),
-        lambda column: _layout_column(recode(column["header"], names), column["sources"]),
+        lambda column: column.withField("header", recode(column["header"], names)),
     )
     return _rearrange(_with_layout(sheets).withColumn("layout", layout))
 
@@ -121,10 +121,9 @@ def rename_coalesce(sheets: DataFrame, names: Mapping[str, str]) -> DataFrame:
     place, and its blank cells take the source's value.
     """
 
-    def apply(layout: Column, entry: Column) -> Column:
-        source, target = _rightmost(layout, entry["source"]), _rightmost(layout, entry["target"])
+    def merge(layout: Column, name: Column, source: Column, target: Column) -> Column:
         keeper = F.coalesce(target, source)
-        merged = _layout_column(entry["target"], F.array_union(keeper, F.coalesce(source, keeper)))
+        merged = name.withField("sources", F.array_union(keeper, F.coalesce(source, keeper)))
         return F.array_compact(
             F.transform(
                 layout,
@@ -134,10 +133,13 @@ def rename_coalesce(sheets: DataFrame, names: Mapping[str, str]) -> DataFrame:
             )
         )
 
-    entries = F.arrays_zip(
-        text_array(names).alias("source"), text_array(names.values()).alias("target")
-    )
-    layout = F.aggregate(entries, F.col("layout"), apply)
+    def apply(layout: Column, entry: Column) -> Column:
+        matches = F.array(_rightmost(layout, entry[0]), _rightmost(layout, entry[1]))
+        # Mapping over one element names the matches, so they are not searched again per column.
+        return F.transform(F.array(matches), lambda at: merge(layout, entry[1], at[0], at[1]))[0]
+
+    entries = F.array(*(F.array(*(_named(F.lit(h)) for h in entry)) for entry in names.items()))
+    layout = F.aggregate(entries, F.col("layout"), apply) if names else F.col("layout")
     return _rearrange(_with_layout(sheets).withColumn("layout", layout))
 
 
@@ -160,24 +162,23 @@ def _reject(sheets: DataFrame, reason: str, headers: Column) -> DataFrame:
     return sheets.withColumn("error", F.coalesce("error", F.when(F.size(headers) > 0, message)))
 
 
-def _layout_column(header: Column, sources: Column) -> Column:
-    """An output column: its header, and the indexes of the sheet columns that feed it."""
-    return F.struct(
-        header.alias("header"), header_key(header).alias("key"), sources.alias("sources")
-    )
+def _named(header: Column) -> Column:
+    return F.struct(header.alias("header"), header_key(header).alias("key"))
 
 
 def _with_layout(sheets: DataFrame) -> DataFrame:
+    """Add `layout`: per output column its `header`, loose `key`, and the `sources` that feed it."""
     layout = F.transform(
-        "headers", lambda header, index: _layout_column(strip(header), F.array(index))
+        F.transform("headers", strip),
+        lambda header, index: _named(header).withField("sources", F.array(index)),
     )
     return sheets.withColumn("layout", layout)
 
 
-def _rightmost(layout: Column, header: Column) -> Column:
-    """The sources of the last column that loosely matches `header`; null without one."""
-    from_end = F.nullifzero(F.array_position(F.reverse(layout["key"]), header_key(header)))
-    return F.element_at(layout, -from_end.cast("int"))["sources"]
+def _rightmost(layout: Column, name: Column) -> Column:
+    """The sources of the last column that loosely matches a name; null without one."""
+    matching = F.filter(layout, lambda column: column["key"] == name["key"])
+    return F.try_element_at(matching, F.lit(-1))["sources"]
 
 
 def _rearrange(sheets: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Checks on the extracts and the report: what the report's rules hide, drop or count twice."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import MONEY_TOTAL, money, or_zero, ratio, whole_number
@@ -25,7 +26,7 @@ def completeness(report: DataFrame, columns: Sequence[str], by: Sequence[str] =
     """
     present = present_columns(report, columns)
 
-    def tally(name: str):
+    def tally(name: str) -> Column:
         cell = (F.col(quoted(name)) if name in present else F.lit(None)).cast("string")
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -65,25 +66,24 @@ def stage_counts(applications: DataFrame, students: DataFrame, report: DataFrame
     return row_counts({"applications_loaded": applications, "report_rows": report}).union(reduced)
 
 
-def with_bad_cells(extract: DataFrame, types: TypeMap = CELL_TYPES) -> DataFrame:
-    """Add `bad_cells`: by column, the raw values that are not blank and yet cannot be typed."""
-    checked = present_columns(extract, types)
-    values = [
-        F.when(types[name](F.col(name)).isNull() & ~is_blank(name), F.col(name)) for name in checked
-    ]
-    by_column = F.map_from_arrays(F.array(*map(F.lit, checked)), F.array(*values))
-    return extract.withColumn("bad_cells", F.map_filter(by_column, lambda _, raw: raw.isNotNull()))
-
-
-def quarantined_rows(extract: DataFrame, types: TypeMap = CELL_TYPES) -> DataFrame:
-    """The rows with a bad cell, raw, with their `bad_cells`."""
-    return with_bad_cells(extract, types).where(F.size("bad_cells") > 0)
+def split_by_bad_cells(
+    extract: DataFrame, types: TypeMap = CELL_TYPES
+) -> tuple[DataFrame, DataFrame]:
+    """The clean rows, typed, and all others, raw, with their `bad_cells` by column.
 
-
-def clean_rows(extract: DataFrame, types: TypeMap = CELL_TYPES) -> DataFrame:
-    """All other rows, typed."""
-    clean = with_bad_cells(extract, types).where(F.size("bad_cells") == 0).drop("bad_cells")
-    return cast_columns(clean, types)
+    A cell is bad if it is not blank and yet cannot be typed.
+    """
+    is_bad = {
+        name: types[name](F.col(name)).isNull() & ~is_blank(name)
+        for name in present_columns(extract, types)
+    }
+    has_bad_cell = reduce(operator.or_, is_bad.values())
+    entries = (
+        F.when(bad, F.create_map(F.lit(name), name)).otherwise(F.create_map())
+        for name, bad in is_bad.items()
+    )
+    quarantined = extract.where(has_bad_cell).withColumn("bad_cells", F.map_concat(*entries))
+    return cast_columns(extract.where(~has_bad_cell), types), quarantined
 
 
 def bad_cell_counts(quarantines: Mapping[str, DataFrame]) -> DataFrame:

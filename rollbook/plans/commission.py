@@ -15,7 +15,7 @@ from rollbook.operators.columns import fill_measures
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import choose_agent, first_agent_records
 from rollbook.plans.applications import classify, first_applications, is_registered
-from rollbook.plans.fees import AMOUNTS, fee_metrics
+from rollbook.plans.fees import AMOUNTS, fee_metrics, priced_entries
 from rollbook.plans.reports import as_reported, reported_agents
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.extracts import Extracts
@@ -40,7 +40,7 @@ def credited_students(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> DataF
     """
     enrolled = classify(first_applications(extracts.applications.where(is_registered())), rules)
     paired = enrolled.join(first_agent_records(extracts.agents), "student_id", "left").join(
-        fee_metrics(extracts.fees, rules=rules), "student_id", "left"
+        fee_metrics(priced_entries(extracts.fees), rules=rules), "student_id", "left"
     )
     return fill_measures(as_reported(choose_agent(paired, rules), rules), AMOUNTS)
 
@@ -133,10 +133,9 @@ def contested_students(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> Data
         .where(F.col("agencies") > 1)
     )
     amount = F.col("commissionable_amount")
-    earning = fee_metrics(extracts.fees, rules=rules).where(amount > 0).select("student_id", amount)
     excess = amount * (F.col("agencies") - 1).cast("decimal(19,0)")
     return (
-        claims.join(earning, "student_id")
+        claims.join(_commissions(extracts.fees, rules), "student_id")
         .withColumn("excess_amount", excess.cast(MONEY_TOTAL))
         .withColumnRenamed("student_id", "applicant_no")
     )
@@ -154,7 +153,7 @@ def commission_quantiles(
     """
     amount = F.col("commissionable_amount")
     students = classify(first_applications(applications), rules).join(
-        fee_metrics(fees, rules=rules).where(amount > 0), "student_id"
+        _commissions(fees, rules), "student_id"
     )
     sketch = F.kll_sketch_agg_bigint((amount * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
     cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percentiles]))
@@ -172,6 +171,13 @@ def commission_quantiles(
     )
 
 
+def _commissions(fees: DataFrame, rules: Rules) -> DataFrame:
+    """The students with a commissionable amount above 0."""
+    amount = F.col("commissionable_amount")
+    students = fee_metrics(priced_entries(fees), rules=rules)
+    return students.where(amount > 0).select("student_id", amount)
+
+
 def _income(credited: DataFrame, *keys: Column | str) -> DataFrame:
     return credited.groupBy(*keys).agg(
         F.count("*").alias("students"),

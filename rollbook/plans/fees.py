@@ -87,6 +87,15 @@ def enrolled_entries(fees: DataFrame) -> DataFrame:
     return fees.where(F.col("enrolment_status") == ENROLLED)
 
 
+def priced_entries(fees: DataFrame) -> DataFrame:
+    """The fee types that the `AMOUNTS` come from, as a filter that reaches the scan.
+
+    It is for callers to whom a student without such entries is the same as one without fees.
+    """
+    entries = (TUITION_ENTRY, REDUCTION_ENTRY, DEPOSIT_ENTRY)
+    return fees.where(F.col("fee_type").isin(*(entry["fee_type"] for entry in entries)))
+
+
 def deduction_entries(fees: DataFrame) -> DataFrame:
     """The enrolled charges that are booked to the deductions account."""
     return fees.where(is_entry(DEDUCTION_ENTRY))
@@ -137,7 +146,7 @@ def with_amounts(
     applications: DataFrame, fees: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Applications with the `AMOUNTS` of the current report, for work that needs no agents."""
-    amounts = fee_metrics(fees, rules=rules).select("student_id", *AMOUNTS)
+    amounts = fee_metrics(priced_entries(fees), rules=rules).select("student_id", *AMOUNTS)
     return fill_measures(join_lookup(with_typed_id(applications), amounts, ["student_id"]), AMOUNTS)
 
 

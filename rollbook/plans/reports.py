@@ -38,6 +38,7 @@ from rollbook.plans.fees import (
     enrolled_entries,
     fee_peaks,
     net_fees,
+    priced_entries,
 )
 from rollbook.rules import DEFAULT_RULES, ENROLLED, Rules
 from rollbook.schemas import CELL_TYPES, KINDS, absent_cells
@@ -118,7 +119,10 @@ def enrich(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give classified applications their agent and four amounts from `student_facts`."""
-    paired = join_lookup(applications, students.where(is_matchable(rules)), [*scope, "student_id"])
+    # Students grow with the data, so they are never broadcast. The shuffle also keeps the code
+    # generated on either side of the join small enough for the JVM to compile.
+    matchable = students.where(is_matchable(rules)).hint("merge")
+    paired = join_lookup(applications, matchable, [*scope, "student_id"])
     return fill_measures(choose_agent(paired, rules).withColumns(fee_rule.amounts()), AMOUNTS)
 
 
@@ -143,7 +147,7 @@ def current_report(
 ) -> DataFrame:
     """The main report: clamped commission, and placeholders for missing agents and residency."""
     applications, agents, fees = conform(extracts)
-    students = student_facts(agents, fees, CLAMPED, scope, rules)
+    students = student_facts(agents, priced_entries(fees), CLAMPED, scope, rules)
     return current_layout(applications, students, scope, rules)
 
 
@@ -266,7 +270,7 @@ def fee_ledger(applications: DataFrame, fees: DataFrame) -> DataFrame:
 
 
 def _enriched(extracts: Extracts, fee_rule: FeeRule, rules: Rules) -> DataFrame:
-    students = student_facts(extracts.agents, extracts.fees, fee_rule, rules=rules)
+    students = student_facts(extracts.agents, priced_entries(extracts.fees), fee_rule, rules=rules)
     return enrich(classify(extracts.applications, rules), students, fee_rule, rules=rules)
 
 

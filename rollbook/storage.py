@@ -4,12 +4,15 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import partial
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.concurrency import run_together
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
@@ -103,6 +106,13 @@ def store(frame: DataFrame, location: str) -> DataFrame:
     return read_stored(frame, location)
 
 
+def store_all(frames: Mapping[str, DataFrame], folder: str) -> None:
+    """Write several new Parquet tables at once, each under its name in `folder`."""
+    writes = [partial(store, frame, posixpath.join(folder, name)) for name, frame in frames.items()]
+    if writes:
+        run_together(next(iter(frames.values())).sparkSession, *writes)
+
+
 def read_stored(frame: DataFrame, location: str) -> DataFrame:
     """Read the Parquet table that `frame` was written to."""
     return frame.sparkSession.read.schema(frame.schema).parquet(location)

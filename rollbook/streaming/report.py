@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import RECORD_CELLS, is_matchable
 from rollbook.plans.applications import with_typed_id
-from rollbook.plans.fees import PEAKS
+from rollbook.plans.fees import PEAKS, priced_entries
 from rollbook.plans.reports import current_layout, student_facts
 from rollbook.rules import DEFAULT_RULES
 from rollbook.schemas import KINDS, TABLES
@@ -39,7 +39,7 @@ class ReportStream(StreamJob):
             with_typed_id(batch.where(F.col("kind") == kind).select(TABLES[kind].names))
             for kind in KINDS
         )
-        news = student_facts(agents, fees).where(is_matchable(DEFAULT_RULES))
+        news = student_facts(agents, priced_entries(fees)).where(is_matchable(DEFAULT_RULES))
         self.students.accumulate(news, _combine_facts, batch_id)
         self.applications.upsert(applications, number=batch_id)
 
