@@ -1,10 +1,14 @@
 """Base64 payloads and file names."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_NOISE = r"[\x00-\x7F&&[^A-Za-z0-9+/=]]++"
-_PADDED_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+# Java matches a class that lists its characters with one table lookup, unlike one made of ranges.
+_ALPHABET = string.ascii_letters + string.digits + "+/"
+_NOISE = "".join(f"\\x{code:02x}" for code in range(128) if chr(code) not in _ALPHABET + "=")
+_PADDED_BASE64 = rf"\A(?=(?:....)*+\z)[{_ALPHABET}]*={{0,2}}\z"
 _BEFORE_EXTENSION = r"(?s)\A((?>(?:.*/)?)\.*+[^/]+)\.[^./]*+\z"
 
 
@@ -13,7 +17,7 @@ def payload_bytes(payload: Column | str) -> Column:
 
     Missing padding is invalid, because it cannot be told from a payload that was cut off.
     """
-    cleaned = F.regexp_replace(payload, _ASCII_NOISE, "")
+    cleaned = F.regexp_replace(payload, f"[{_NOISE}]+", "")
     return F.when(cleaned.rlike(_PADDED_BASE64), F.unbase64(cleaned))
 
 

@@ -17,6 +17,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters inside a character class, in the form that Java matches fastest.
+_SPACE_CLASS = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 
 
 def strip(cell: Column | str) -> Column:
@@ -68,12 +70,12 @@ def recode(cell: Column | str, codes: Mapping[str, str]) -> Column:
 
 def name_key(cell: Column | str) -> Column:
     """A name as it is compared: stripped, lower case, single-spaced; null if blank."""
-    return F.lower(F.regexp_replace(blank_to_null(cell), f"[{WHITE_SPACE}]+", " "))
+    return F.lower(F.regexp_replace(blank_to_null(cell), f"[{_SPACE_CLASS}]+", " "))
 
 
 def header_key(header: Column | str) -> Column:
     """A header as it is matched loosely: case, spacing and underscores do not count."""
-    spaced = F.regexp_replace(strip(header), f"[_{WHITE_SPACE}]+", " ")
+    spaced = F.regexp_replace(strip(header), f"[_{_SPACE_CLASS}]+", " ")
     # Passing through upper case folds letters that have two lower-case spellings.
     return F.lower(F.upper(spaced))
 

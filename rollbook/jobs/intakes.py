@@ -42,7 +42,7 @@ class RequestReports:
         self._rules = rules
 
     def publish(self, extracts: Extracts, requests: DataFrame) -> None:
-        """Report on every request that has applications in `extracts`, replacing only their rows."""
+        """Report on every request with applications in `extracts`, replacing only their rows."""
         self._table.upsert(self._reports(extracts, requests))
 
     def rerun(self, extracts: Extracts, requests: DataFrame) -> None:

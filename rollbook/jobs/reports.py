@@ -6,8 +6,8 @@ tables. A run that fails leaves the earlier report as it was.
 """
 
 import posixpath
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from rollbook.schemas import AGENT_HEADERS, CELLS, DIALECTS, ESSENTIAL_CELLS
 from rollbook.sinks.files import write_files
 from rollbook.sinks.publish import publishing
 from rollbook.sinks.workbooks import MAX_DATA_ROWS, empty_workbook, export_workbooks
-from rollbook.sources.extracts import Sources, read_extracts
+from rollbook.sources.extracts import Sources, original_header, read_extracts
 
 REPORT_FOLDER = "final_reports"
 REPORT_NAME = "final_enrolment_report"
@@ -60,10 +60,11 @@ class Options:
 
 @dataclass(frozen=True)
 class PublishedReport:
-    """A published report folder, and its rows as they are stored there."""
+    """A published report folder, its rows as stored there, and the names of its audit tables."""
 
     location: str
     rows: DataFrame
+    audits: Sequence[str] = ()
 
     def audit(self, name: str) -> DataFrame:
         """One of the tables stored beside the report."""
@@ -154,7 +155,7 @@ def publish_net_report(
         "fees": (*ESSENTIAL_CELLS["fees"], *DEDUCTION_ENTRY),
     }
     extracts = read_extracts(spark, sources, list(DIALECTS), required)
-    own_names = {name: name for name in extracts.applications.columns}
+    own_names = {name: original_header(name) for name in extracts.applications.columns}
     return _publish(
         reports.net_report(extracts, year, options.rules),
         output,
@@ -164,11 +165,17 @@ def publish_net_report(
     )
 
 
-def publish_detail_report(spark: SparkSession, sources: Sources, output: str) -> PublishedReport:
-    """The transaction-level listing, as a table only; per request if the inputs name requests."""
+def publish_detail_report(
+    spark: SparkSession, sources: Sources, output: str, options: Options = Options()
+) -> PublishedReport:
+    """The transaction-level listing; per request if the inputs name requests.
+
+    It is many times the size of the other layouts, and is published as a table only.
+    """
     extracts = read_extracts(spark, sources, ["detail"])
     scope = ["request_id"] if all("request_id" in rows.columns for rows in extracts) else []
-    return _publish(reports.detail_report(extracts, scope), output, Options(workbooks=False))
+    report = reports.detail_report(extracts, scope)
+    return _publish(report, output, replace(options, workbooks=False))
 
 
 def handle_stored_inputs(
@@ -226,12 +233,14 @@ def _publish(
     location = posixpath.join(output, REPORT_FOLDER)
     with publishing(spark, location) as draft:
         table = storage.store(report, posixpath.join(draft, "table"))
+        figures = audit(table)
         run_together(
             spark,
             lambda: _export(table, draft, location, _export_headers(table, headers or {}), options),
-            lambda: storage.store_all(audit(table), draft),
+            lambda: storage.store_all(figures, draft),
         )
-    return PublishedReport(location, storage.read_stored(report, posixpath.join(location, "table")))
+    rows = storage.read_stored(report, posixpath.join(location, "table"))
+    return PublishedReport(location, rows, list(figures))
 
 
 def _export(

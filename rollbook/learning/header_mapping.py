@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.functions.text import header_key, name_key
+from rollbook.functions.text import blank_to_null, header_key
 from rollbook.operators.dedupe import last_rows
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.sheets import readable, sheet_cells, sheet_summaries
@@ -57,8 +57,9 @@ def column_tokens(sheets: DataFrame) -> DataFrame:
     """Per column and view, the `share` of its rows that each `token` has."""
     content = (
         sheet_cells(sheets.withColumn("column_rows", F.col("data_rows")))
-        .withColumn("value", name_key("value"))
+        .withColumn("value", blank_to_null("value"))
         .withColumns({
+            "value": F.lower("value"),
             "shape": _shape(F.col("value")),
             "filled": F.col("value").isNotNull().cast("string"),
         })
@@ -134,8 +135,9 @@ def _recognised_headers(spark: SparkSession) -> DataFrame:
 
 
 def _shape(value: Column) -> Column:
-    """Each digit as '9' and each word as 'a', so that 'ag1196' and 'ag0042' look alike."""
-    return F.regexp_replace(F.translate(value, "012345678", "9" * 9), r"\p{L}+", "a")
+    """Digits as '9' and runs of letters as 'A' or 'a', so that 'AG1196' looks like 'XY0042'."""
+    digits = F.translate(value, "012345678", "9" * 9)
+    return F.regexp_replace(F.regexp_replace(digits, r"\p{Lu}+", "A"), r"[\p{Ll}\p{Lo}]+", "a")
 
 
 def _normalised(rows: DataFrame, group: list[str], weight: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.functions.numbers import ratio
-from rollbook.functions.text import PLACEHOLDER, name_key
+from rollbook.functions.text import or_placeholder
 from rollbook.operators.columns import cast_columns
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.applications import dated_before, is_registered
@@ -27,7 +27,7 @@ _CATEGORIES = [f"{feature}_category" for feature in FEATURES]
 # Hashing keeps the model at this size however many agencies and programmes there are.
 _HASH_BUCKETS = 1 << 15
 # A category needs roughly four times this many rows before half of its effect is believed.
-_PRIOR_STRENGTH = 15
+_PRIOR_STRENGTH = 10
 
 
 def publish_propensities(applications: DataFrame, cutoff: str, output: str) -> DataFrame:
@@ -69,7 +69,7 @@ def train(history: DataFrame) -> PipelineModel:
             probabilityCol="outcomes",
             regParam=_PRIOR_STRENGTH / rows,
             standardization=False,
-            tol=1e-5,
+            maxIter=25,
         )
         return Pipeline(stages=[hasher, regression]).fit(examples)
 
@@ -100,7 +100,7 @@ def areas_under_curve(scores: DataFrame, label: str, scorers: list[str]) -> Data
 
 def _with_categories(applications: DataFrame) -> DataFrame:
     return applications.withColumns({
-        category: F.coalesce(name_key(F.col(feature).cast("string")), F.lit(PLACEHOLDER))
+        category: F.lower(or_placeholder(F.col(feature).cast("string")))
         for feature, category in zip(FEATURES, _CATEGORIES)
     })
 

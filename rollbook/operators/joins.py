@@ -35,28 +35,34 @@ def join_detail(
 ) -> DataFrame:
     """Left join where both sides repeat keys; null keys match nothing.
 
-    Adaptive execution cannot split the right side of a left join, and it weighs a join's input
-    rather than its output. So the details of the heaviest keys are dealt into slices by a hash of
-    their content, each row is offered to every slice of its key, and the pairs come from an inner
-    join, where any skew that is left (such as exact copies) can still be split on either side.
+    Adaptive execution splits only the left side of a left join, and it weighs a join's input
+    rather than its output. So the details of the heaviest keys are dealt into slices, and each row
+    of such a key is offered to every slice.
     """
     keys = list(keys)
     details = details.dropna(subset=keys)
-    counts = details.groupBy(*keys).agg(F.count("*").alias("_details"))
     slices = F.least(F.ceil(F.col("_details") / rows_per_slice), F.lit(MAX_SLICES))
     # The limit bounds the broadcast. Keys beyond it are joined all the same, in one slice.
     heavy_keys = F.broadcast(
-        counts.where(F.col("_details") > rows_per_slice)
+        details.groupBy(*keys)
+        .agg(F.count("*").alias("_details"))
+        .where(F.col("_details") > rows_per_slice)
         .orderBy(F.desc("_details"), *keys)
         .limit(MAX_SLICED_KEYS)
         .select(*keys, slices.alias("_slices"))
     )
     slice_count = F.coalesce("_slices", F.lit(1))
-    offered = rows.join(heavy_keys, keys, "left").select(
-        *rows.columns, F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("_slice")
+    offered = rows.join(heavy_keys, keys, "left").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), slice_count - 1))
     )
+    # The partition id spreads exact copies. Unlike a random salt, it is the same on a retry.
+    salt = F.xxhash64(F.spark_partition_id(), *details.columns)
     dealt = details.join(heavy_keys, keys, "left").select(
-        *details.columns, F.pmod(F.xxhash64(*details.columns), slice_count).alias("_slice")
+        *details.columns, F.pmod(salt, slice_count).alias("_slice"), F.lit(True).alias("_matched")
+    )
+    # A heavy key is known to match somewhere, so its empty slices give no unmatched row.
+    return (
+        offered.join(dealt, [*keys, "_slice"], "left")
+        .where(F.col("_matched").isNotNull() | F.col("_slices").isNull())
+        .drop("_slice", "_slices", "_matched")
     )
-    matched = offered.join(dealt, [*keys, "_slice"]).drop("_slice")
-    return rows.join(counts, keys, "anti").unionByName(matched, allowMissingColumns=True)

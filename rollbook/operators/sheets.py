@@ -149,10 +149,12 @@ def _identity(sheets: DataFrame) -> list[str]:
 
 def _data_rows(sheets: DataFrame, per_sheet: Column) -> DataFrame:
     """One row per data row, as `row_no` and `cells`; `per_sheet` is computed once per chunk."""
+    # An inner explode would make Spark infer a filter that computes `rows` a second time.
     return (
         readable(sheets)
         .select(*_identity(sheets), "first_row_no", "rows", per_sheet)
-        .select("*", F.posexplode("rows").alias("offset", "cells"))
+        .select("*", F.posexplode_outer("rows").alias("offset", "cells"))
+        .where(F.col("offset").isNotNull())
         .withColumn("row_no", F.col("first_row_no") + F.col("offset"))
     )
 

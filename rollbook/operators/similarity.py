@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_lookup
+from rollbook.operators.partitioning import spread
 
 MAX_EDITS = 2
 SHORT_TEXT = 64
@@ -15,36 +16,45 @@ _PIECE_LENGTH = 6
 
 
 def near_pairs(texts: DataFrame, column: str) -> DataFrame:
-    """The pairs `a < b` of the distinct values of `column`, with their edit `distance`."""
-    texts = texts.select(F.col(column).alias("text"))
-    length = F.length("text")
-    candidates = _share_a_remainder(texts.where(length <= SHORT_TEXT + MAX_EDITS)).union(
-        _share_a_rare_piece(texts.where(length > SHORT_TEXT))
+    """The pairs `a < b` of the distinct values of `column`, with their edit `distance`.
+
+    `texts` is read several times, so it should be a stored table.
+    """
+    texts = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id"))
+    length, to_sign = F.length("text"), spread(texts, "id")
+    candidates = _share_a_remainder(to_sign.where(length <= SHORT_TEXT + MAX_EDITS)).union(
+        _share_a_rare_piece(to_sign.where(length > SHORT_TEXT))
+    )
+    return (
+        candidates.distinct()
+        .join(texts, "id")
+        .join(texts.toDF("other", "other_id"), "other_id")
+        .select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b"))
+        .withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
+        .where(F.col("distance") > 0)
     )
-    measured = candidates.withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
-    return measured.where(F.col("distance") > 0).distinct()
 
 
 def _share_a_remainder(texts: DataFrame) -> DataFrame:
-    """Pairs that become equal when each loses up to two characters.
+    """Pairs of ids whose texts become equal when each loses up to two characters.
 
     A remainder is nearly the whole text, so endings that many names share cause no large groups.
     """
-    remainders = texts.select("text", F.col("text").alias("rest"), F.lit(1).alias("cut"))
+    rest, cut = F.col("rest"), F.col("cut")
+    # A cut just past the end deletes nothing. Within a run of one character, all cuts are alike.
+    cuts = F.explode(F.sequence(cut, F.length(rest) + 1))
+    starts_run = (cut == 1) | (F.substring(rest, cut - 1, 1) != F.substring(rest, cut, 1))
+    remainders = texts.select("id", F.col("text").alias("rest"), F.lit(1).alias("cut"))
     for _ in range(MAX_EDITS):
-        # A cut just past the end deletes nothing.
-        cuts = F.explode(F.sequence("cut", F.length("rest") + 1))
-        remainders = remainders.withColumn("cut", cuts)
-        remainders = remainders.withColumn("rest", F.overlay("rest", F.lit(""), "cut", F.lit(1)))
+        remainders = (
+            remainders.withColumn("cut", cuts)
+            .where(starts_run)
+            .withColumn("rest", F.overlay(rest, F.lit(""), cut, F.lit(1)))
+        )
     # Spark's size estimate ignores the fan-out above, so a broadcast is ruled out by the hint.
-    signed = (
-        remainders.select(F.xxhash64("rest").alias("signature"), "text")
-        .repartition("signature")
-        .distinct()
-        .hint("merge")
-    )
-    pairs = signed.toDF("signature", "a").join(signed.toDF("signature", "b"), "signature")
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b")
+    signed = remainders.select(F.xxhash64(rest).alias("signature"), "id").hint("merge")
+    pairs = signed.join(signed.toDF("signature", "other_id"), "signature")
+    return pairs.where(F.col("id") < F.col("other_id")).drop("signature")
 
 
 def _share_a_rare_piece(texts: DataFrame) -> DataFrame:
@@ -53,7 +63,6 @@ def _share_a_rare_piece(texts: DataFrame) -> DataFrame:
     Two edits cannot touch three separate pieces. This is linear in a text's length, where the
     number of remainders would be quadratic.
     """
-    texts = texts.withColumn("id", F.xxhash64("text"))
     places = F.explode(F.sequence(F.lit(0), F.length("text") - _PIECE_LENGTH))
     pieces = texts.withColumns({"length": F.length("text"), "place": places}).select(
         F.substring("text", F.col("place") + 1, _PIECE_LENGTH).alias("piece"),
@@ -70,16 +79,10 @@ def _share_a_rare_piece(texts: DataFrame) -> DataFrame:
         .where(F.col("rarity") <= MAX_EDITS + 1)
         .select("piece", F.struct("id", "length", "place").alias("owner"))
     )
-    pairs = (
+    return (
         join_lookup(pieces, rarest.hint("merge"), ["piece"], "inner")
         .where(F.col("id") < F.col("owner.id"))
         .where(F.abs(F.col("length") - F.col("owner.length")) <= MAX_EDITS)
         .where(F.abs(F.col("place") - F.col("owner.place")) <= MAX_EDITS)
         .select("id", F.col("owner.id").alias("other_id"))
-        .distinct()
-    )
-    return (
-        pairs.join(texts, "id")
-        .join(texts.toDF("other", "other_id"), "other_id")
-        .select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b"))
     )

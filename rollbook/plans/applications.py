@@ -36,19 +36,23 @@ def first_applications(applications: DataFrame, scope: Sequence[str] = ()) -> Da
     return first_rows(identified, [*scope, "student_id"], "row_id")
 
 
-def classify(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Type the cells, and add `LABELS` and the recoded `level`."""
+def programme_flag(programmes: Sequence[int], rules: Rules = DEFAULT_RULES) -> Column:
+    """Yes if the typed programme code is one of `programmes`; otherwise no, also for null."""
+    return F.when(F.col("program_code").isin(*programmes), rules.flag_yes).otherwise(rules.flag_no)
+
 
-    def programme_flag(programmes: Sequence[int]) -> Column:
-        listed = F.col("program_code").isin(*programmes)
-        return F.when(listed, rules.flag_yes).otherwise(rules.flag_no)
+def pathway_label(rules: Rules = DEFAULT_RULES) -> Column:
+    """The pathway label if the on-campus cell is exactly the marker, else ''."""
+    return F.when(F.col("oncampus") == rules.pathway_marker, rules.pathway_label).otherwise("")
 
-    on_pathway = F.col("oncampus") == rules.pathway_marker
+
+def classify(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Type the cells, and add `LABELS` and the recoded `level`."""
     return cast_columns(applications, CELL_TYPES).withColumns({
         "application_year": academic_year("application_date", rules.first_month),
-        "pres_sessional_course": programme_flag(rules.pre_sessional_programmes),
-        "summer_school": programme_flag(rules.summer_school_programmes),
-        "pathway": F.when(on_pathway, rules.pathway_label).otherwise(""),
+        "pres_sessional_course": programme_flag(rules.pre_sessional_programmes, rules),
+        "summer_school": programme_flag(rules.summer_school_programmes, rules),
+        "pathway": pathway_label(rules),
         "level": recode("levl_code", rules.level_names),
     })
 

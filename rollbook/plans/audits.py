@@ -14,7 +14,7 @@ from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import with_agent_records
 from rollbook.plans.applications import is_registered
 from rollbook.rules import ENROLLED
-from rollbook.schemas import CELL_TYPES, CELLS, TypeMap
+from rollbook.schemas import CELL_TYPES, CELLS, KINDS, TypeMap
 from rollbook.sources.extracts import Extracts
 
 
@@ -143,6 +143,48 @@ def repeated_entries(fees: DataFrame) -> DataFrame:
     )
 
 
+def repeated_applications(applications: DataFrame) -> DataFrame:
+    """Applications whose cells all equal those of an earlier one in the same request.
+
+    Each is a row too many in the report. Rows are compared by a digest, so only keys are shuffled.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.array(*CELLS["applications"])), 256))
+    rows = applications.select("row_id", "request_id", digest.alias("digest"))
+    originals = (
+        rows.groupBy("request_id", "digest")
+        .agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    copies = join_lookup(rows, originals, ["request_id", "digest"], "inner")
+    return copies.where(F.col("row_id") > F.col("original_row_id")).drop("digest")
+
+
+def recoverable_ids(extracts: Extracts, least_digits: int = 8) -> DataFrame:
+    """Unusable ids, such as 'S30090138' or '30113403/1', that hold the id of a known student.
+
+    The student is known if their id is usable somewhere in the three extracts. An id with a decimal
+    point or with two long numbers in it is too doubtful to suggest.
+    """
+    cells = (
+        extract.select(F.lit(kind).alias("table_name"), F.col("student_id").alias("raw_value"))
+        for kind, extract in zip(KINDS, extracts)
+    )
+    spellings = (
+        reduce(DataFrame.union, cells)
+        .groupBy("table_name", "raw_value")
+        .agg(F.count("*").alias("cells"))
+    )
+    raw_value = F.col("raw_value")
+    known = spellings.select(whole_number(raw_value).alias("student_id")).distinct()
+    numbers = F.regexp_extract_all(raw_value, F.lit(rf"\d{{{least_digits},}}"), 0)
+    return (
+        spellings.where(whole_number(raw_value).isNull() & ~raw_value.contains("."))
+        .withColumn("student_id", F.when(F.size(numbers) == 1, numbers[0].try_cast("bigint")))
+        .join(known, "student_id", "semi")
+        .select(*spellings.columns, "student_id")
+    )
+
+
 def discarded_agent_codes(agents: DataFrame) -> DataFrame:
     """Students whose later agent records name an agency code that the first one does not."""
     codes = (

@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import MONEY, MONEY_TOTAL, money_total, or_zero, ratio
+from rollbook.functions.numbers import MONEY, MONEY_TOTAL, money, money_total, or_zero, ratio
 from rollbook.functions.text import PLACEHOLDER, blank_to_null, or_placeholder
 from rollbook.operators.columns import fill_measures
-from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import choose_agent, first_agent_records
-from rollbook.plans.applications import classify, first_applications, is_registered
-from rollbook.plans.fees import AMOUNTS, fee_metrics, priced_entries
+from rollbook.plans.applications import classify, first_applications, is_registered, with_typed_id
+from rollbook.plans.fees import AMOUNTS, enrolled_entries, fee_metrics, is_entry, priced_entries
 from rollbook.plans.reports import as_reported, reported_agents
-from rollbook.rules import DEFAULT_RULES, Rules
+from rollbook.rules import DEFAULT_RULES, PAYMENT_ENTRY, Rules
 from rollbook.sources.extracts import Extracts
 
 TOTALS = ("tuition_total", "scholarship_total", "commissionable_total", "pres_sessional_total")
@@ -141,6 +140,36 @@ def contested_students(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
+def payment_cover(credited: DataFrame, fees: DataFrame) -> DataFrame:
+    """Per agency, how much of its commissionable income its students have actually paid.
+
+    A resent intake repeats its ledger, so a student's payments are those of the one request in
+    which they add up to most. Refunds count against them, and no student covers more than their
+    own commissionable amount.
+    """
+    payments = with_typed_id(enrolled_entries(fees).where(is_entry(PAYMENT_ENTRY)))
+    paid = (
+        payments.groupBy("student_id", "request_id")
+        .agg(money_total(-money(F.col("amount"))).alias("paid"))
+        .groupBy("student_id")
+        .agg(F.max("paid").alias("paid"))
+    )
+    due = F.col("commissionable_amount")
+    covered = F.least(due, F.greatest("paid", F.lit(0)))
+    return (
+        credited.where(has_agent() & (due > 0))
+        .join(paid, "student_id", "left")
+        .groupBy("agent_code")
+        .agg(
+            F.count("*").alias("students"),
+            F.count_if(covered == due).alias("paid_in_full"),
+            F.count_if(covered == 0).alias("paid_nothing"),
+            money_total(due).alias("commissionable_total"),
+            money_total(covered).alias("covered_total"),
+        )
+    )
+
+
 def commission_quantiles(
     applications: DataFrame,
     fees: DataFrame,

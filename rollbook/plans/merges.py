@@ -2,14 +2,18 @@
 
 A merged text is one value, so its files have to meet in one task. They are gathered only once
 their size is known to be bounded: by the required file count, or else by `MAX_BUNDLE_BYTES`.
+`merge_in_pieces` gives the same texts without gathering anything, for bundles of any size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.json_text import json_object
 from rollbook.functions.payloads import file_stem
 from rollbook.functions.text import strip
+from rollbook.operators.joins import join_lookup
+from rollbook.operators.ordering import number_rows, preceding_total
 from rollbook.plans.bundles import (
     CONCATENATE,
     CSV_MERGE,
@@ -70,8 +74,7 @@ def merge_accepted(judged: DataFrame, bundle_files: DataFrame) -> DataFrame:
     """
     is_accepted = F.col("error").isNull()
     gathered = _gather(files_of(judged.where(is_accepted), bundle_files))
-    merge_type, merged_as = F.col("merge_type"), F.col("merged_as")
-    method = F.when(merge_type.isin(*MERGE_TYPES), merge_type).otherwise(CONCATENATE)
+    merged_as = F.col("merged_as")
     content = (
         F.when(merged_as == CONCATENATE, _concatenated())
         .when(merged_as == CSV_MERGE, _csv_merged())
@@ -79,13 +82,74 @@ def merge_accepted(judged: DataFrame, bundle_files: DataFrame) -> DataFrame:
     )
     return (
         judged.join(gathered, "bundle_id", "left")
-        .withColumn("merged_as", F.when(is_accepted, method))
+        .withColumn("merged_as", F.when(is_accepted, _method()))
         .withColumns({"location": F.when(is_accepted, target_location()), "content": content})
         .withColumn("file_size", _file_size())
         .drop("files")
     )
 
 
+def merge_in_pieces(bundles: DataFrame, bundle_files: DataFrame) -> DataFrame:
+    """The merged text of each bundle whose files are all named and decodable, piece by piece.
+
+    Joined in the order of `piece_no`, the pieces are the text. Each has its `byte_offset`, so they
+    can be stored as the parts of one object by many tasks at once.
+    """
+    merged_as, piece_no, text = F.col("merged_as"), F.col("piece_no"), F.col("text")
+    files = join_lookup(
+        bundle_files.select(*FILE, "file_name", file_text().alias("text")),
+        bundles.select("bundle_id", _method().alias("merged_as")),
+        ["bundle_id"],
+        "inner",
+    )
+    # Files with one stem give one member of a JSON object; in other merges each file stands alone.
+    source = F.when(merged_as == JSON_MERGE, file_stem("file_name")).otherwise(
+        F.col("file_no").cast("string")
+    )
+    sources = storage.stage(
+        files.groupBy("bundle_id", "merged_as", source.alias("source")).agg(
+            F.min("file_no").alias("file_no"),
+            F.max_by("file_name", "file_no").alias("file_name"),
+            F.max_by(text, "file_no").alias("text"),
+            F.every(F.col("file_name").isNotNull() & text.isNotNull()).alias("usable"),
+        )
+    )
+    whole = (
+        sources.groupBy("bundle_id")
+        .agg(F.every("usable").alias("whole"), F.count("*").alias("pieces"))
+        .where("whole")
+    )
+    places = join_lookup(sources.select(*FILE), whole, ["bundle_id"], "inner")
+
+    member = json_object(F.when(merged_as == JSON_MERGE, F.array("source")), F.array(text))
+    json_piece = F.concat(
+        F.when(piece_no == 1, "{").otherwise(","),
+        F.regexp_replace(member, r"\A\{|\n\}\z", ""),
+        F.when(piece_no == F.col("pieces"), "\n}").otherwise(""),
+    )
+    titled = titled_block(piece_no, F.col("file_name"), text)
+    piece = (
+        F.when(merged_as == JSON_MERGE, json_piece)
+        .when(merged_as == CSV_MERGE, csv_block(piece_no == 1, text))
+        .otherwise(F.concat(F.when(piece_no == 1, "").otherwise("\n"), titled))
+    )
+    pieces = storage.stage(
+        sources.join(number_rows(places, ["bundle_id"], "file_no", "piece_no"), FILE)
+        .select("bundle_id", "piece_no", merged_as, piece.alias("piece"))
+        .withColumn("byte_size", F.octet_length("piece").cast("bigint"))
+    )
+    sizes = pieces.select("bundle_id", "piece_no", "byte_size")
+    offsets = preceding_total(sizes, ["bundle_id"], "piece_no", "byte_size").drop("byte_size")
+    return pieces.join(offsets, ["bundle_id", "piece_no"]).withColumnRenamed(
+        "preceding", "byte_offset"
+    )
+
+
+def _method() -> Column:
+    merge_type = F.col("merge_type")
+    return F.when(merge_type.isin(*MERGE_TYPES), merge_type).otherwise(CONCATENATE)
+
+
 def _whole_bundles(bundle_files: DataFrame, max_bytes: int, named: bool) -> DataFrame:
     oversized = (
         bundle_files.groupBy(*FILE)
@@ -98,7 +162,7 @@ def _whole_bundles(bundle_files: DataFrame, max_bytes: int, named: bool) -> Data
     if oversized:
         raise ValueError(
             f"bundle {oversized.bundle_id} has {oversized.size} bytes of payload, too many for one"
-            " value; write it in parts instead"
+            " value; use merge_in_pieces"
         )
 
     def is_usable(file: Column) -> Column:

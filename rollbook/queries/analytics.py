@@ -34,6 +34,11 @@ def contested_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return commission.contested_students(read_extract_tables(spark, data_dir))
 
 
+def agent_payment_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each agency's commissionable income its students have paid so far."""
+    return commission.payment_cover(_credited(spark, data_dir), read_table(spark, data_dir, "fees"))
+
+
 def commission_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of commission per study level and fee residency."""
     applications, _, fees = read_extract_tables(spark, data_dir)

@@ -1,8 +1,8 @@
 """The commission, agency and admissions figures, in DuckDB SQL."""
 
-from rollbook.queries.cells_sql import filled, name
+from rollbook.queries.cells_sql import filled, money, name
 from rollbook.queries.reports_sql import CURRENT_REPORT
-from rollbook.queries.steps_sql import classified
+from rollbook.queries.steps_sql import TYPED_ID, classified
 
 _REPORT = f"""
 SELECT r.*, registration_code FROM ({CURRENT_REPORT}) r JOIN applications USING (row_id)"""
@@ -65,6 +65,19 @@ WHERE applicant_no IS NOT NULL AND agent_code <> '--' AND commissionable_amount
 GROUP BY applicant_no, commissionable_amount
 HAVING agencies > 1"""
 
+PAYMENT_COVER = f"""
+WITH payments AS (
+    SELECT {TYPED_ID} AS id, request_id, -sum({money("amount")}) AS paid
+    FROM fees WHERE enrolment_status = 'EN' AND transaction_type = 'P' GROUP BY 1, 2)
+SELECT agent_code, count(*) AS students, count(*) FILTER (paid >= due) AS paid_in_full,
+    count(*) FILTER (paid = 0) AS paid_nothing, sum(due)::DECIMAL(28, 2) AS commissionable_total,
+    sum(least(paid, due))::DECIMAL(28, 2) AS covered_total
+FROM (
+    SELECT agent_code, commissionable_amount AS due,
+        (SELECT coalesce(max(paid), 0) FROM payments WHERE id = applicant_no AND paid > 0) AS paid
+    FROM ({CREDITED_STUDENTS}) WHERE agent_code <> '--' AND commissionable_amount > 0)
+GROUP BY agent_code"""
+
 _MENTIONS = f"""
 SELECT nullif({filled("code")}, '--') AS code, {name("agency")} AS agency
 FROM (

@@ -58,6 +58,11 @@ def merge_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_merged_bundles(*_tables(spark, data_dir), scratch_folder(spark, "merged"))
 
 
+def merge_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bundle's merged text as ordered pieces with byte offsets, for bundles of any size."""
+    return merges.merge_in_pieces(*_tables(spark, data_dir))
+
+
 def write_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged bundles stored as named files and read back; a later bundle wins its location."""
     return jobs.publish_bundle_objects(*_tables(spark, data_dir), scratch_folder(spark, "objects"))

@@ -57,6 +57,16 @@ def repeated_fee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_entries(read_table(spark, data_dir, "fees"))
 
 
+def repeated_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that repeat an earlier row of their request under a new row id."""
+    return audits.repeated_applications(read_table(spark, data_dir, "applications"))
+
+
+def recoverable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable student ids with the known student that each most likely means."""
+    return audits.recoverable_ids(read_extract_tables(spark, data_dir))
+
+
 def dedupe_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students for whom keeping the first agent record discards another agency code."""
     return audits.discarded_agent_codes(read_table(spark, data_dir, "agents"))

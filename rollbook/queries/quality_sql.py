@@ -71,6 +71,23 @@ SELECT *, ({money("amount")} * (copies - 1))::DECIMAL(28, 2) AS surplus_amount
 FROM (SELECT request_id, {", ".join(CELLS["fees"])}, count(*) AS copies FROM fees GROUP BY ALL)
 WHERE copies > 1"""
 
+REPEATED_APPLICATIONS = f"""
+SELECT row_id, request_id, min(row_id) OVER alike AS original_row_id, count(*) OVER alike AS copies
+FROM applications
+WINDOW alike AS (PARTITION BY request_id, {", ".join(CELLS["applications"])})
+QUALIFY row_id > original_row_id"""
+
+RECOVERABLE_IDS = f"""
+WITH ids AS (
+    SELECT *, {TYPED_ID} AS typed, regexp_extract_all(student_id, '[0-9]{{8,}}') AS numbers
+    FROM ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, student_id FROM {t}" for t in CELLS)}))
+SELECT table_name, student_id AS raw_value, count(*) AS cells,
+    TRY_CAST(numbers[1] AS BIGINT) AS student_id
+FROM ids
+WHERE typed IS NULL AND len(numbers) = 1 AND student_id NOT LIKE '%.%'
+    AND TRY_CAST(numbers[1] AS BIGINT) IN (SELECT typed FROM ids)
+GROUP BY 1, 2, 4"""
+
 DISCARDED_AGENT_CODES = f"""
 SELECT student_id, kept_row_id, kept_code, records - 1 AS dropped_rows,
     count(DISTINCT code) AS lost_codes, arg_max(code, row_id) AS latest_lost_code

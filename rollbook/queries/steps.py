@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import dates, text
-from rollbook.operators import columns
+from rollbook.operators import columns, joins
 from rollbook.operators.dedupe import first_rows
 from rollbook.operators.ordering import number_rows
 from rollbook.plans import fees as ledger
@@ -90,6 +90,26 @@ def resolve_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.select("row_id", "student_id", *AGENT, *POST_APP_AGENT)
 
 
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications with their chosen agent in place of the cells it was chosen from."""
+    applications, agents, _ = read_extract_tables(spark, data_dir)
+    helpers = ("agency_code", "agency_name", "assisting_code", "assisting_name", "agent_row_id")
+    return choose_agent(with_agent_records(applications, agents)).drop(*helpers)
+
+
+def front_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows led by agent and student, as a report's are."""
+    return columns.front_columns(drop_columns(spark, data_dir), [*AGENT, "student_id"])
+
+
+def join_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application beside every agent record that its request has for the student."""
+    applications, agents, _ = map(with_typed_id, read_extract_tables(spark, data_dir))
+    keys = ["request_id", "student_id"]
+    records = agents.select(*keys, F.col("row_id").alias("agent_row_id"), *RECORD_CELLS)
+    return joins.join_detail(applications.select(*keys, "row_id"), records, keys)
+
+
 def fee_metrics_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrolled student's tuition, scholarship, deposit and never-negative commission."""
     return ledger.fee_metrics(read_table(spark, data_dir, "fees")).drop("fee_rows")

@@ -12,6 +12,8 @@ IS_TUITION = "fee_type = 'Tuition Fees' AND sponsor_code = 'SELF' AND sponsor_de
 IS_REDUCTION = (
     "fee_type = 'Tuition Fees' AND sponsor_code = 'DET' AND sponsor_desc = 'Tuition Fee Reduction'"
 )
+IS_DEPOSIT = f"""fee_type = 'Pre-Sessional Fee Deposit' AND sponsor_code = 'SELF'
+    AND {whole("program_code")} IN ({_PRE_SESSIONAL})"""
 
 
 def classified(student_id: str = TYPED_ID) -> str:
@@ -44,9 +46,7 @@ def _fee_peaks(student_id: str, amount: str, scope: str) -> str:
     SELECT scope, student_id,
         max(amount) FILTER ({IS_TUITION}) AS tuition,
         coalesce(abs(max(amount) FILTER ({IS_REDUCTION})), 0) AS reduction,
-        max(amount) FILTER (
-            fee_type = 'Pre-Sessional Fee Deposit' AND sponsor_code = 'SELF'
-            AND {whole("program_code")} IN ({_PRE_SESSIONAL})) AS pres_sessional_fee
+        max(amount) FILTER ({IS_DEPOSIT}) AS pres_sessional_fee
     FROM (
         SELECT * REPLACE ({student_id} AS student_id, {amount} AS amount), {scope} AS scope
         FROM fees WHERE enrolment_status = 'EN')
@@ -149,6 +149,23 @@ RESOLVED_AGENTS = f"""
 SELECT row_id, student_id, agent_code, agent_source, agent_name, agent_code_post_app, post_app_agent
 FROM ({with_agents()})"""
 
+APPLICATIONS_WITH_AGENTS = f"""
+SELECT a.* EXCLUDE (agency_code, agency_name) REPLACE (r.student_id AS student_id),
+    agent_code_post_app, post_app_agent, agent_code, agent_source, agent_name
+FROM applications a JOIN ({RESOLVED_AGENTS}) r USING (row_id)"""
+
+AGENT_LED_APPLICATIONS = f"""
+SELECT agent_code, agent_source, agent_name, student_id,
+    * EXCLUDE (agent_code, agent_source, agent_name, student_id)
+FROM ({APPLICATIONS_WITH_AGENTS})"""
+
+APPLICATIONS_BESIDE_ALL_RECORDS = f"""
+SELECT request_id, student_id, a.row_id, g.row_id AS agent_row_id, assisting_code, assisting_name,
+    agent_code_post_app, post_app_agent
+FROM (SELECT * REPLACE ({TYPED_ID} AS student_id) FROM applications) a
+LEFT JOIN (SELECT * REPLACE ({TYPED_ID} AS student_id) FROM agents) g
+    USING (request_id, student_id)"""
+
 CLAMPED_FEES = f"SELECT * EXCLUDE (scope) FROM ({clamped_fees()})"
 
 UNCLAMPED_FEES = f"SELECT * EXCLUDE (scope) FROM ({unclamped_fees()})"

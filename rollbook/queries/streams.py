@@ -50,14 +50,14 @@ def stream_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report, corrected as applications, agent records and fees keep arriving."""
-    return _backfilled(spark, data_dir, ReportStream).select("row_id", *KEY_FIGURES)
+    return _backfilled(spark, data_dir, ReportStream, KEY_FIGURES)
 
 
 def _backfilled(
-    spark: SparkSession, data_dir: str, job_type: type[StreamJob], *fixed_tables: DataFrame
+    spark: SparkSession, data_dir: str, job_type: type[StreamJob], *arguments: object
 ) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    job = job_type(spark, posixpath.join(folder, "state"), *fixed_tables)
+    job = job_type(spark, posixpath.join(folder, "state"), *arguments)
     tables = {name: read_table(spark, data_dir, name) for name in job.inputs}
     backfill(job, tables, posixpath.join(folder, "inbox"))
     return job.result.read()

@@ -14,6 +14,7 @@ REDUCTION_ENTRY = {
 }
 DEPOSIT_ENTRY = {"fee_type": "Pre-Sessional Fee Deposit", "sponsor_code": "SELF"}
 DEDUCTION_ENTRY = {"transaction_type": "T", "sponsor_code": "DET", "enrolment_status": ENROLLED}
+PAYMENT_ENTRY = {"transaction_type": "P"}
 
 
 @dataclass(frozen=True)

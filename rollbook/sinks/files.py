@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,18 +22,20 @@ class TaskOutput:
 
     def __init__(self, folder_uri: str, attempts_uri: str):
         self._filesystem, self._folder = storage.arrow_filesystem(folder_uri)
-        self._attempts = storage.arrow_filesystem(attempts_uri)[1]
+        self._attempts = posixpath.join(storage.arrow_filesystem(attempts_uri)[1], uuid.uuid4().hex)
+        self._make_folder = lru_cache(maxsize=1_024)(self._filesystem.create_dir)
 
     @contextmanager
     def open(self, path: str) -> Iterator[pa.NativeFile]:
         """Write the file at `path`, relative to the folder."""
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a path inside the output folder")
+        self._make_folder(self._attempts)
         attempt = posixpath.join(self._attempts, uuid.uuid4().hex)
         with self._filesystem.open_output_stream(attempt, compression=None) as stream:
             yield stream
         target = posixpath.join(self._folder, path)
-        self._filesystem.create_dir(posixpath.dirname(target))
+        self._make_folder(posixpath.dirname(target))
         self._filesystem.move(attempt, target)
 
 

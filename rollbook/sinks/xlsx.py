@@ -54,7 +54,7 @@ _FIXED_PARTS = {
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Characters that XML cannot hold are written as _xHHHH_, so text of that shape is escaped too.
-_NOT_XML = "[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_XML = "[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _NEEDS_CODE = re.compile(f"{_NOT_XML}|_(?=x[0-9A-Fa-f]{{4}})")
 _UNIX_EPOCH_DAY = 25_569
 
@@ -69,12 +69,14 @@ def render_rows(columns: Sequence[pa.Array], row_numbers: pa.Array) -> dict[str,
     cells = []
     for index, values in enumerate(columns):
         if values.type in (pa.string(), pa.large_string()):
-            lengths = pc.utf8_length(values).fill_null(0).to_numpy()
-            cut += lengths > MAX_CELL_CHARACTERS
-            body = _text_body(pc.if_else(lengths > 0, values.cast(pa.string()), None), lengths)
+            # Report columns repeat few texts, so only the distinct ones are measured and escaped.
+            texts = values.cast(pa.string()).fill_null("").dictionary_encode()
+            is_long = pc.utf8_length(texts.dictionary).to_numpy() > MAX_CELL_CHARACTERS
+            cut += is_long[texts.indices.to_numpy()]
+            body = _text_bodies(texts.dictionary).take(texts.indices)
         else:
-            body = _value_body(values)
-        cell = _concat(f'<c r="{_column_letters(index + 1)}', numbers, *body)
+            body = _value_bodies(values)
+        cell = _concat(f'<c r="{_column_letters(index + 1)}', numbers, body)
         filled += cell.is_valid().to_numpy(zero_copy_only=False)
         cells.append(cell)
     xml = _concat('<row r="', numbers, '">', *cells, "</row>", null_handling="replace")
@@ -104,22 +106,22 @@ def open_sheet(stream: BinaryIO) -> Iterator[Callable[[pa.Array], None]]:
             sheet.write(b"</sheetData></worksheet>")
 
 
-def _text_body(texts: pa.Array, lengths: np.ndarray) -> tuple:
-    if (lengths > MAX_CELL_CHARACTERS).any():
-        texts = pc.utf8_slice_codeunits(texts, 0, MAX_CELL_CHARACTERS)
-    # Report columns repeat few values, so only the distinct ones are escaped.
-    encoded = texts.dictionary_encode()
-    distinct = encoded.dictionary
-    if pc.any(pc.match_substring_regex(distinct, f"{_NOT_XML}|_x")).as_py():
-        coded = (_NEEDS_CODE.sub(_character_code, text) for text in distinct.to_pylist())
-        distinct = pa.array(coded, pa.string())
+def _text_bodies(texts: pa.Array) -> pa.Array:
+    """What follows the address in the XML of each text's cell."""
+    texts = pc.utf8_slice_codeunits(texts, 0, MAX_CELL_CHARACTERS)
+    if pc.any(pc.match_substring_regex(texts, f"{_NOT_XML}|_x")).as_py():
+        coded = (_NEEDS_CODE.sub(_character_code, text) for text in texts.to_pylist())
+        texts = pa.array(coded, pa.string())
+    is_padded = pc.not_equal(texts, pc.ascii_trim_whitespace(texts))
     for character, entity in _ENTITIES.items():
-        distinct = pc.replace_substring(distinct, character, entity)
-    escaped = distinct.take(encoded.indices)
-    return '" t="inlineStr"><is><t xml:space="preserve">', escaped, "</t></is></c>"
+        texts = pc.replace_substring(texts, character, entity)
+    has_text = pc.not_equal(texts, "")
+    tag = pc.case_when(pc.make_struct(is_padded, has_text), '<t xml:space="preserve">', "<t>")
+    return _concat('" t="inlineStr"><is>', tag, texts, "</t></is></c>")
 
 
-def _value_body(values: pa.Array) -> tuple:
+def _value_bodies(values: pa.Array) -> pa.Array:
+    """The same for numbers, dates and booleans."""
     opening = '"><v>'
     if pa.types.is_timestamp(values.type) or pa.types.is_date(values.type):
         opening, values = '" s="1"><v>', _day_numbers(values)
@@ -127,7 +129,7 @@ def _value_body(values: pa.Array) -> tuple:
         opening, values = '" t="b"><v>', values.cast(pa.int8())
     elif pa.types.is_floating(values.type):
         values = pc.if_else(pc.is_finite(values), values, None)
-    return opening, values.cast(pa.string()), "</v></c>"
+    return _concat(opening, values.cast(pa.string()), "</v></c>")
 
 
 def _day_numbers(moments: pa.Array) -> pa.Array:

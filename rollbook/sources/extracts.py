@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import storage
-from rollbook.operators.columns import require_columns
+from rollbook.operators.columns import quoted, require_columns
 from rollbook.operators.sheets import (
-    first_place,
     pick_columns,
     rejected_sheets,
     require_headers,
@@ -33,6 +32,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_BEFORE_HEADER = ": "
 _FORMATS = {".xlsx": "xlsx", ".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 
 
@@ -83,6 +83,11 @@ def read_extracts(
     ))
 
 
+def original_header(column: str) -> str:
+    """What a column that is not a standard one was called in its input."""
+    return column.partition(_BEFORE_HEADER)[2] or column
+
+
 def _read_extract(
     spark: SparkSession, source: Source, kind: str, dialects: Sequence[str], required: list[str]
 ) -> DataFrame:
@@ -127,17 +132,21 @@ def _read_json_lines(
 def _read_workbooks(
     spark: SparkSession, location: str, kind: str, dialects: Sequence[str], required: list[str]
 ) -> DataFrame:
+    """The first workbook decides the columns; those that no dialect knows keep their header."""
     candidates = header_candidates(kind, dialects)
     sheets = storage.stage(read_sheets(read_workbook_parts(spark, location)))
     checked = require_headers(sheets, [candidates[cell] for cell in required])
     if reject := rejected_sheets(checked).first():
         raise ValueError(f"the {kind} workbook {reject.path} cannot be used: {reject.error}")
 
-    found = (F.count(first_place(headers)).alias(cell) for cell, headers in candidates.items())
-    having = sheet_summaries(sheets).agg(*found).first()
-    present = {cell: headers for cell, headers in candidates.items() if having[cell]}
-    if not present:
+    first_part = sheet_summaries(sheets).where(F.col("path_no") == 1).first()
+    if not first_part:
         raise FileNotFoundError(f"the {kind} input {location} holds no workbook")
+    cells = {header: cell for cell, headers in candidates.items() for header in headers}
+    columns = {}
+    for column_no, header in enumerate(first_part.headers, start=1):
+        name = cells.get(header, f"column {column_no}{_BEFORE_HEADER}{header}")
+        columns[name] = candidates.get(name, [header])
     row_id = (F.col("path_no") - 1) * MAX_SHEET_ROWS + F.col("row_no")
-    rows = pick_columns(sheets, present, absent_cells(kind))
-    return rows.select(row_id.alias("row_id"), *present)
+    rows = pick_columns(sheets, columns, absent_cells(kind))
+    return rows.select(row_id.alias("row_id"), *map(quoted, columns))

@@ -4,6 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.partitioning import spread
 from rollbook.schemas import KINDS, TABLES
 from rollbook.sources.extracts import Extracts, Sources
 
@@ -31,12 +32,3 @@ def read_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_sources(data_dir: str) -> Sources:
     """The applications, agents and fees tables as the inputs of a report job."""
     return Sources(*(table_location(data_dir, kind) for kind in KINDS))
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are small on disk but costly to decode.
-
-    A scan that has enough splits is left alone, so large inputs are never shuffled for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import cache
+from string import digits
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 MAX_SHEET_ROWS = 1_048_576
@@ -23,6 +25,7 @@ MISSING_TEXTS = frozenset({
 _DATE_FORMAT_IDS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F|FFF[EF])_")
+_SMALL_PART_BYTES = 1 << 20
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ParseError, EOFError, OSError,
     LookupError, ValueError, OverflowError, RuntimeError,
@@ -64,6 +67,7 @@ def _sheet_rows(archive: zipfile.ZipFile) -> list[Row]:
     first_sheet = workbook.findall(f"{namespace}sheets/{namespace}sheet")[0]
     attributes = {name.rpartition("}")[2]: value for name, value in first_sheet.items()}
     cell_text = _cell_reader(archive, parts, workbook, namespace)
+    column_no_of = cache(_column_no)
 
     rows: list[Row] = []
     row_no = 0
@@ -72,9 +76,9 @@ def _sheet_rows(archive: zipfile.ZipFile) -> list[Row]:
         row: Row = []
         column_no = 0
         for cell in element.findall(f"{namespace}c"):
-            column_no = _column_no(cell.get("r", "")) or column_no + 1
+            column_no = column_no_of(cell.get("r", "").rstrip(digits)) or column_no + 1
             if (text := cell_text(cell)) != "":
-                row.extend([""] * (column_no - len(row)))
+                row += [""] * (column_no - len(row))
                 row[column_no - 1] = text
         if row:
             if not 1 <= row_no <= MAX_SHEET_ROWS:
@@ -132,7 +136,10 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements with one tag, so that a large part is never held as a tree."""
+    """The elements with one tag. A large part is streamed, which is slower but holds no tree."""
+    if archive.getinfo(part).file_size <= _SMALL_PART_BYTES:
+        yield from fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as stream:
         for _, element in iterparse(stream):
             if element.tag == tag:
@@ -150,12 +157,12 @@ def _date_styles(styles_xml: bytes) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + int(letter, 36) - 9
     if not 0 <= number <= MAX_SHEET_COLUMNS:
-        raise ValueError(f"cell {address} is outside the sheet")
+        raise ValueError(f"column {letters} is outside the sheet")
     return number
 
 

@@ -2,11 +2,13 @@
 
 import posixpath
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import storage
+from rollbook.concurrency import run_together
 from rollbook.streaming.job import StreamJob
 
 
@@ -17,18 +19,26 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], inbox: str, steps:
     its saved progress and stopped again, so no single batch has to hold the whole history. New
     files can then simply follow into the same inbox.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    second = F.timestamp_diff("SECOND", epoch, "received_at")
+    spark = job.spark
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
     arrivals = reduce(DataFrame.union, (tables[name].select("received_at") for name in job.inputs))
     shares = [step / steps for step in range(1, steps + 1)]
-    cuts = sorted(set((arrivals.agg(F.percentile_approx(second, shares)).first()[0] or [])[:-1]))
-    bounds = [F.timestamp_add("SECOND", F.lit(cut), epoch) for cut in cuts]
-    for start, end in zip([None, *bounds], [*bounds, None]):
-        for name in job.inputs:
-            period = tables[name]
-            if start is not None:
-                period = period.where(F.col("received_at") > start)
-            if end is not None:
-                period = period.where(F.col("received_at") <= end)
-            period.write.mode("append").parquet(posixpath.join(inbox, name))
-        job.catch_up(inbox)
+    ends = arrivals.agg(F.percentile_approx(second, shares, 10 * steps)).first()[0] or []
+    period = sum(((second > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+    with storage.temporary_folder(spark, inbox) as waiting:
+
+        def split(name: str) -> None:
+            history = tables[name].withColumn("period", period)
+            history.write.partitionBy("period").parquet(posixpath.join(waiting, name))
+
+        run_together(spark, *(partial(split, name) for name in job.inputs))
+        for step in range(steps):
+            for name in job.inputs:
+                files = posixpath.join(waiting, name, f"period={step}")
+                if storage.exists(spark, files):
+                    storage.rename(spark, files, posixpath.join(inbox, name, f"backfill-{step}"))
+                elif step == 0:
+                    # An input without history still needs its folder, and the job a first batch.
+                    tables[name].limit(0).write.parquet(posixpath.join(inbox, name, "backfill-0"))
+            job.catch_up(inbox)

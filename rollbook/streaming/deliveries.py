@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.operators.joins import join_lookup
+from rollbook.operators.partitioning import spread
 from rollbook.plans.bundles import FILE, FILES_PER_BUNDLE, files_of, judge_bundles
 from rollbook.plans.intakes import PER_REQUEST
 from rollbook.plans.merges import merge_accepted
 from rollbook.plans.uploads import counted_sheets, judge_requests, uploaded_reports
-from rollbook.sources.tables import spread
 from rollbook.streaming.job import StreamJob
 
 

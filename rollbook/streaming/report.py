@@ -1,15 +1,18 @@
 """The enrolment report, kept current while all three extracts keep arriving."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import storage
+from rollbook.concurrency import run_together
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import RECORD_CELLS, is_matchable
 from rollbook.plans.applications import with_typed_id
-from rollbook.plans.fees import PEAKS, priced_entries
-from rollbook.plans.reports import current_layout, student_facts
+from rollbook.plans.fees import PEAKS, enrolled_entries, priced_entries
+from rollbook.plans.reports import CURRENT_COLUMNS, current_layout, student_facts
 from rollbook.rules import DEFAULT_RULES
 from rollbook.schemas import KINDS, TABLES
 from rollbook.streaming.job import StreamJob
@@ -25,29 +28,38 @@ class ReportStream(StreamJob):
     inputs = KINDS
     keys = ("row_id",)
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, columns: Sequence[str] = CURRENT_COLUMNS
+    ):
         super().__init__(spark, location)
         self.applications = self._table("applications", ["row_id"])
         self.students = self._table("students", ["student_id"])
+        self._columns = columns
 
-    def _changes(self, *streams: DataFrame) -> DataFrame:
-        labelled = (stream.withColumn("kind", F.lit(kind)) for kind, stream in zip(KINDS, streams))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    def _changes(self, applications: DataFrame, agents: DataFrame, fees: DataFrame) -> DataFrame:
+        streams = zip(KINDS, (applications, agents, enrolled_entries(priced_entries(fees))))
+        labelled = (stream.withColumn("kind", F.lit(kind)) for kind, stream in streams)
+        return with_typed_id(
+            reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+        )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        applications, agents, fees = (
-            with_typed_id(batch.where(F.col("kind") == kind).select(TABLES[kind].names))
-            for kind in KINDS
-        )
-        news = student_facts(agents, priced_entries(fees)).where(is_matchable(DEFAULT_RULES))
-        self.students.accumulate(news, _combine_facts, batch_id)
-        self.applications.upsert(applications, number=batch_id)
-
-        earlier = self.applications.read(before=batch_id, like=applications)
-        touched = self.students.changed_keys(batch_id)
-        corrected = join_lookup(earlier, touched, ["student_id"], "semi")
-        rows = current_layout(applications.unionByName(corrected), self.students.read())
-        self.result.upsert(rows, number=batch_id)
+        # A batch is read anew, with all its columns, for every use. A stored copy can be pruned.
+        with storage.staged(batch) as arrivals:
+            applications, agents, fees = (
+                arrivals.where(F.col("kind") == kind).select(TABLES[kind].names) for kind in KINDS
+            )
+            news = student_facts(agents, fees).where(is_matchable(DEFAULT_RULES))
+            run_together(
+                self.spark,
+                lambda: self.students.accumulate(news, _combine_facts, batch_id),
+                lambda: self.applications.upsert(applications, number=batch_id),
+            )
+            earlier = self.applications.read(before=batch_id, like=applications)
+            touched = self.students.changed_keys(batch_id)
+            affected = applications.union(join_lookup(earlier, touched, ["student_id"], "semi"))
+            rows = current_layout(affected, self.students.read())
+            self.result.upsert(rows.select("row_id", *self._columns), number=batch_id)
 
 
 def _combine_facts(facts: DataFrame) -> DataFrame:

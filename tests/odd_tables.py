@@ -8,8 +8,9 @@ from rollbook.schemas import DIALECTS, HEADERS, KINDS
 from tests.handmade_xlsx import workbook
 from tests.support import DEPOSIT, NOON, REDUCTION, TUITION
 
-BLANKS = [None, None, "", " ", "--", " -- ", "　", "\t\xa0"]
+BLANKS = [None, None, "", " ", "--", " -- ", "\u3000", "\t\xa0"]
 IDS = [
+    "30000001", "S30000001", "30000001/2", "30000002?", "30000001 or 30000002", "30000001.5",
     *map(str, range(1, 60)), "7", "7", "7", "7", "0", "-3", "+4", "0012", "12.0", " 12 ", "1.2e1",
     "12.5", "\t12", "9223372036854775807", "9223372036854775808", "unknown", "١٢", "", None, None,
 ]
@@ -28,7 +29,7 @@ PROGRAMMES = ["4287", "8332.0", " 8811", "9541", "1000", "4287.5", "TBC", "", No
 CODES = [*BLANKS, *BLANKS, "A1", "A1", " A1\n", "a1", "B2", "C3", "D4", "É5", "～", "🎓"]
 NAMES = [
     *BLANKS, *BLANKS, "Alpha  Study", "alpha study\xa0", "Alpha Stduy", "Béta 留学", "Beta 留学",
-    'Gamma "G", <Ltd> & Co', "﻿Delta", "N/A", "x", "🎓y",
+    'Gamma "G", <Ltd> & Co', "\ufeffDelta", "N/A", "x", "🎓y",
 ]
 POOLS = {
     "student_id": IDS,
@@ -49,10 +50,10 @@ OTHER_TEXT = [*BLANKS, "Home", "Home", " Home", "Overseas", "overseas", "ALL"]
 FEE_ENTRIES = [TUITION, TUITION, REDUCTION, REDUCTION, DEPOSIT, {**TUITION, "sponsor_desc": "self"}]
 
 TEXTS = [
-    "", " \n", "plain\ntext\n", "﻿a,b\r\n1,2\r\n", "a,b\n1,2\n\n  \n3\n4,5,6", "b, a\n,\n",
+    "", " \n", "plain\ntext\n", "\ufeffa,b\r\n1,2\r\n", "a,b\n1,2\n\n  \n3\n4,5,6", "b, a\n,\n",
     'a,"b,c"\n"x ""y""\nz",w\n"q"r"s,t\ru\n"open,\nend', "a,b", "\xa0a,b\n \t\n\x1f",
     '{"k":1,"j":[],"k":{"z":{}}}', "[1.0, 1e-5, 1E16, -0, NaN, -Infinity, " + "9" * 40 + "]",
-    "1 apple", '"é🎓\\u007f\\ud800"', "null", "﻿{}", '{"cut":',
+    "1 apple", '"é🎓\\u007f\\ud800"', "null", "\ufeff{}", '{"cut":',
 ]
 FILE_NAMES = [
     "a.json", "a.txt", "a.tar.gz", ".env", "..", "in.box/a", "in/.b.c", "résumé 50%s.csv", "b.", "",
@@ -105,8 +106,9 @@ def _fees(draw, count):
 
 def _requests(draw):
     intakes = [
-        ("U1", "2024/09"), ("U1", "2024/09"), ("U1", "2024/09"), ("u1 ", "2024-09"), ("", "2024-09"),
-        (None, None), ("U=2", "%20"), ("U=2", "%20"), ("U3", ""), ("U1", "2024/09"), ("U9", "x"),
+        ("U1", "2024/09"), ("U1", "2024/09"), ("U1", "2024/09"), ("u1 ", "2024-09"),
+        ("", "2024-09"), (None, None), ("U=2", "%20"), ("U=2", "%20"), ("U3", ""),
+        ("U1", "2024/09"), ("U9", "x"),
     ]
     return [
         {

@@ -24,7 +24,8 @@ def read_sheet(content):
     link = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
     target = re.search(f'Id="{link}"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
     items = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)
-    epoch = datetime(1904, 1, 1) if "date1904" in parts["xl/workbook.xml"] else datetime(1899, 12, 30)
+    from_1904 = "date1904" in parts["xl/workbook.xml"]
+    epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
     grid = {}
     for letters, row_no, attributes, body in _CELL.findall(parts[f"xl/{target}"]):

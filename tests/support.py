@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rollbook import storage
 from rollbook.schemas import TABLES
 from rollbook.sources.extracts import Extracts
 
@@ -30,7 +33,7 @@ def fee(student_id, amount, entry=TUITION, **cells):
 
 
 def arrow_table(name, rows):
-    """A standard table from dicts. Ids and times that are left out are filled in; cells are null."""
+    """A standard table from dicts. Ids and times left out are filled in; cells are null."""
     times = dict.fromkeys(["received_at", "requested_at", "submitted_at"], NOON)
     filled = [
         {"row_id": place, "workbook_id": place, "request_id": 1, **times, **row}
@@ -95,12 +98,29 @@ def assert_matches_sql(actual, data_dir, sql):
     assert_same_rows(actual, expected)
 
 
+def loosely(header):
+    """A header without its case, spacing and underscores."""
+    return re.sub(r"[\s_]+", " ", header.strip()).casefold()
+
+
 def files_under(folder):
     """The relative paths of all files in a folder."""
     paths = Path(folder).rglob("*")
     return sorted(str(path.relative_to(folder)) for path in paths if path.is_file())
 
 
+def failing_at(path_part):
+    """A context in which a run stops, as if killed, when it is about to write a commit's file."""
+    write_text = storage.write_text
+
+    def write_or_stop(spark, location, text):
+        if path_part in location:
+            raise InterruptedError(f"stopped before {location}")
+        write_text(spark, location, text)
+
+    return mock.patch.object(storage, "write_text", write_or_stop)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.12g}")

@@ -55,24 +55,34 @@ def as_json(files):
     return json.dumps(members, indent=2)
 
 
-def outcomes(data_dir):
-    """Each bundle, its file count, and its error, merge type, location, content and size."""
+def by_bundle(data_dir, sql, column):
+    return {row["bundle_id"]: row[column] for row in run_sql(data_dir, sql).to_pylist()}
 
-    def by_bundle(sql, column):
-        return {row["bundle_id"]: row[column] for row in run_sql(data_dir, sql).to_pylist()}
 
-    errors = by_bundle(bundles_sql.BUNDLE_VERDICTS, "error")
-    texts = {
-        "concatenate": by_bundle(bundles_sql.CONCATENATIONS, "content"),
-        "csv_merge": by_bundle(bundles_sql.MERGED_CSV_LINES, "content"),
-    }
+def merger(data_dir):
+    """A function from a bundle and its files to how they are merged, and the text."""
+    concatenations = by_bundle(data_dir, bundles_sql.CONCATENATIONS, "content")
+    csv_texts = by_bundle(data_dir, bundles_sql.MERGED_CSV_LINES, "content")
+
+    def merge(bundle, files):
+        if bundle["merge_type"] == "json_merge":
+            return "json_merge", as_json(files)
+        if bundle["merge_type"] == "csv_merge":
+            return "csv_merge", csv_texts[bundle["bundle_id"]]
+        return "concatenate", concatenations[bundle["bundle_id"]]
+
+    return merge
+
+
+def outcomes(data_dir):
+    """Each bundle, its file count, and its error, merge type, location, content and size."""
+    errors, merge = by_bundle(data_dir, bundles_sql.BUNDLE_VERDICTS, "error"), merger(data_dir)
     for bundle, files in decoded_bundles(data_dir):
         if error := errors[bundle["bundle_id"]]:
             yield bundle, len(files), (error, None, None, None, None)
             continue
-        how, name, key = bundle["merge_type"], bundle["output_filename"], bundle["object_key"]
-        how = how if how in ("csv_merge", "json_merge") else "concatenate"
-        content = as_json(files) if how == "json_merge" else texts[how][bundle["bundle_id"]]
+        how, content = merge(bundle, files)
+        name, key = bundle["output_filename"], bundle["object_key"]
         if key is None:
             key = "merged_files/" + ("merged_file.txt" if name is None else name)
         location = f"s3://{bundle['destination']}/{key}"
@@ -119,7 +129,7 @@ def test_csv_bundles_stack(spark, data_dir):
     for bundle, files in decoded_bundles(data_dir, "csv_merge"):
         if any(file["status"] != "ok" for file in files):
             continue
-        tables = {f["file_no"]: csv_records(f["content"].removeprefix("﻿")) for f in files}
+        tables = {f["file_no"]: csv_records(f["content"].removeprefix("\ufeff")) for f in files}
         header = next((records[0] for records in tables.values() if records), None)
         data = [(file_no, record) for file_no, records in tables.items() for record in records[1:]]
         for record_no, (file_no, record) in enumerate(data, start=1):
@@ -157,9 +167,30 @@ def test_streamed_bundles_end_as_the_batch_does(spark, data_dir):
     assert_same_rows(streams.stream_merge_bundles(spark, data_dir), expected)
 
 
+def test_pieces_add_up_to_the_whole_merges(spark, data_dir):
+    texts = defaultdict(bytes)
+    for piece in bundles.merge_in_pieces(spark, data_dir).orderBy("piece_no").collect():
+        assert piece.byte_offset == len(texts[piece.bundle_id])
+        texts[piece.bundle_id] += piece.piece.encode()
+    merge = merger(data_dir)
+    assert texts == {
+        bundle["bundle_id"]: merge(bundle, files)[1].encode()
+        for bundle, files in decoded_bundles(data_dir)
+        if files and are_usable(files)
+    }
+
+
+def test_a_bundle_too_large_for_one_value_is_refused_before_it_is_gathered(spark):
+    files = table(spark, "bundle_files", delivered(7, ("a", "x" * 30), ("b", "y" * 30)) * 5)
+    assert merges.concatenate(files, max_bytes=80).count() == 1
+    with pytest.raises(ValueError, match="bundle 7 has 80 bytes"):
+        merges.concatenate(files, max_bytes=79)
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        bundles.merge_in_pieces,
         bundles.merge_json,
         bundles.union_csv,
         bundles.merge_bundles,

@@ -7,6 +7,8 @@ from rollbook.queries import (
     analytics_sql,
     bundles,
     bundles_sql,
+    effects,
+    effects_sql,
     quality,
     quality_sql,
     reports,
@@ -44,11 +46,27 @@ STATED = {
     steps.dedupe_first: steps_sql.FIRST_AGENT_RECORDS,
     steps.join_lookup: steps_sql.APPLICATIONS_BESIDE_RECORDS,
     steps.resolve_agents: steps_sql.RESOLVED_AGENTS,
+    steps.drop_columns: steps_sql.APPLICATIONS_WITH_AGENTS,
+    steps.front_columns: steps_sql.AGENT_LED_APPLICATIONS,
+    steps.join_detail: steps_sql.APPLICATIONS_BESIDE_ALL_RECORDS,
     steps.fee_metrics_clamped: steps_sql.CLAMPED_FEES,
     steps.fee_metrics_unclamped: steps_sql.UNCLAMPED_FEES,
     steps.join_metrics: steps_sql.APPLICATION_AMOUNTS,
     steps.filter_deductions: steps_sql.DEDUCTION_ENTRIES,
     steps.net_fees: steps_sql.NET_FEES,
+    effects.is_blank: effects_sql.BLANK_SPELLINGS,
+    effects.clean_text: effects_sql.STRIPPED_CELLS,
+    effects.recode_values: effects_sql.LEVELS,
+    effects.membership_flag: effects_sql.COURSE_FLAGS,
+    effects.conditional_label: effects_sql.PATHWAYS,
+    effects.academic_year: effects_sql.YEARS_FROM_AUGUST,
+    effects.academic_year_short: effects_sql.YEARS_FROM_JULY,
+    effects.first_non_empty: effects_sql.CHOSEN_CODES,
+    effects.value_provenance: effects_sql.CODE_SOURCES,
+    effects.fill_measures: effects_sql.FILLED_AMOUNTS,
+    effects.tuition_fee: effects_sql.TUITION_ENTRIES,
+    effects.scholarship: effects_sql.REDUCTION_ENTRIES,
+    effects.presessional_fee: effects_sql.DEPOSIT_ENTRIES,
     bundles.decode_payloads: bundles_sql.DECODED_FILES,
     bundles.validate_bundles: bundles_sql.BUNDLE_VERDICTS,
     bundles.validate_uploads: bundles_sql.UPLOAD_FAULTS,
@@ -59,6 +77,8 @@ STATED = {
     quality.quarantine_cells: quality_sql.BAD_CELL_COUNTS,
     quality.student_reconciliation: quality_sql.STUDENT_RECONCILIATION,
     quality.repeated_fee_rows: quality_sql.REPEATED_ENTRIES,
+    quality.repeated_applications: quality_sql.REPEATED_APPLICATIONS,
+    quality.recoverable_ids: quality_sql.RECOVERABLE_IDS,
     quality.dedupe_losses: quality_sql.DISCARDED_AGENT_CODES,
     quality.agent_source_conflicts: quality_sql.AGENT_CONFLICTS,
     quality.fee_rule_comparison: quality_sql.FEE_RULE_DIFFERENCES,
@@ -67,6 +87,7 @@ STATED = {
     analytics.top_agents_by_domicile: analytics_sql.TOP_AGENTS_BY_COUNTRY,
     analytics.post_app_handovers: analytics_sql.HANDOVERS,
     analytics.contested_students: analytics_sql.CONTESTED_STUDENTS,
+    analytics.agent_payment_cover: analytics_sql.PAYMENT_COVER,
     analytics.agency_alias_groups: analytics_sql.ALIAS_GROUPS,
     analytics.commission_by_agency_group: analytics_sql.INCOME_BY_GROUP,
     analytics.enrolment_rollup: analytics_sql.ENROLMENT_ROLLUP,

@@ -1,6 +1,5 @@
 """The workbook queries against plain loops over independently decoded sheets."""
 
-import re
 from collections import namedtuple
 from fractions import Fraction
 from functools import cache
@@ -10,7 +9,7 @@ import pytest
 from rollbook.queries import reports_sql, steps_sql, streams, workbooks
 from rollbook.schemas import CELL_TYPES, CELLS, DIALECTS, HEADERS, KINDS
 from tests.plain_xlsx import read_sheet
-from tests.support import assert_same_rows, run_sql, stored_rows, write_tables
+from tests.support import assert_same_rows, loosely, run_sql, stored_rows, write_tables
 
 Sheet = namedtuple("Sheet", "workbook_id request_id kind headers rows")
 ROWS_PER_WORKBOOK = 1_000_000
@@ -42,10 +41,6 @@ def cells(sheet, columns):
     ]
 
 
-def loosely(header):
-    return re.sub(r"[\s_]+", " ", header.strip()).casefold()
-
-
 def records(chosen, candidates, placeholder=None):
     """The sheets' rows as extract rows, whose `row_id` holds workbook and row number."""
     for sheet in chosen:
@@ -62,6 +57,13 @@ def exact(headers):
     return {cell: [header] for cell, header in headers.items()}
 
 
+def in_any_dialect():
+    return {
+        cell: [headers[cell] for headers in DIALECTS.values() if cell in headers]
+        for cell in CELLS["applications"]
+    }
+
+
 def numbered(columns, source):
     place = f"row_id // {ROWS_PER_WORKBOOK}, row_id % {ROWS_PER_WORKBOOK}"
     return f"SELECT {place}, {', '.join(columns)} FROM ({source})"
@@ -83,15 +85,16 @@ def verdicts(data_dir):
         "missing_column": lambda sent, kind: essential[kind] - set(sent[kind].headers),
     }
     for request_id, sent in latest.items():
-        faults = ((name, kind) for name, test in tests.items() for kind in KINDS if test(sent, kind))
+        faults = ((name, kind) for name in tests for kind in KINDS if tests[name](sent, kind))
         yield request_id, *next(faults, ("ok", None)), sent
 
 
-def uploaded_reports(data_dir, folder, columns):
+def uploaded_reports(data_dir, folder, columns, **candidates):
+    candidates = {kind: exact(HEADERS[kind]) for kind in KINDS} | candidates
     accepted = [sent for _, status, _, sent in verdicts(data_dir) if status == "ok"]
     assert accepted
     tables = {
-        kind: records([sent[kind] for sent in accepted], exact(HEADERS[kind]), "--") for kind in KINDS
+        kind: records([sent[kind] for sent in accepted], candidates[kind], "--") for kind in KINDS
     }
     write_tables(folder, report_requests=stored_rows(data_dir, "report_requests"), **tables)
     place = f"request_id, row_id % {ROWS_PER_WORKBOOK}"
@@ -140,6 +143,18 @@ def test_enrolled_entries_are_counted(spark, data_dir):
     assert_same_rows(workbooks.filter_enrolled(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "kind", "placeholder"),
+    [(workbooks.select_columns, "fees", None), (workbooks.add_missing_columns, "agents", "--")],
+)
+def test_wanted_columns_are_picked(spark, data_dir, query, kind, placeholder):
+    expected = [
+        (*divmod(row["row_id"], ROWS_PER_WORKBOOK), *(row[cell] for cell in CELLS[kind]))
+        for row in records(sheets(data_dir, kind), exact(HEADERS[kind]), placeholder)
+    ]
+    assert_same_rows(query(spark, data_dir), expected)
+
+
 def test_applications_load_tolerantly(spark, data_dir, tmp_path):
     wanted = exact(DIALECTS["current"])
     write_tables(tmp_path, applications=records(sheets(data_dir, "applications"), wanted, "--"))
@@ -157,10 +172,7 @@ def test_agents_load_strictly(spark, data_dir, tmp_path):
 
 
 def test_dialects_are_unified(spark, data_dir, tmp_path):
-    candidates = {
-        cell: [headers[cell] for headers in DIALECTS.values() if cell in headers]
-        for cell in CELLS["applications"]
-    }
+    candidates = in_any_dialect()
     write_tables(tmp_path, applications=records(sheets(data_dir, "applications"), candidates))
     expected = run_sql(tmp_path, numbered(["request_id", *candidates], steps_sql.classified()))
     assert_same_rows(workbooks.unify_dialects(spark, data_dir), expected)
@@ -232,6 +244,12 @@ def test_uploads_become_reports(spark, data_dir, tmp_path):
     assert_same_rows(workbooks.report_from_workbooks(spark, data_dir), expected)
 
 
+def test_older_dialects_can_be_reported_too(spark, odd_dir, tmp_path):
+    columns = "* EXCLUDE (row_id, request_id)"
+    expected = uploaded_reports(odd_dir, tmp_path, columns, applications=in_any_dialect())
+    assert_same_rows(workbooks.report_any_dialect(spark, odd_dir), expected)
+
+
 def test_streamed_uploads_become_the_same_reports(spark, data_dir, tmp_path):
     expected = uploaded_reports(data_dir, tmp_path, f"uni_id, intake_id, {reports_sql.KEY_FIGURES}")
     assert_same_rows(streams.stream_report_requests(spark, data_dir), expected)
