@@ -26,7 +26,7 @@ from rollbook.queries import (
 )
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import DIALECTS, KINDS, TABLES
-from rollbook.session import build_session
+from rollbook.session import STATE_ON_DISK, build_session
 from rollbook.sinks.publish import publish_table
 from rollbook.sources.extracts import Source, Sources
 from rollbook.sources.files import read_payloads
@@ -122,6 +122,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_type, fixed = STREAMS[arguments.job]
     if fixed and not arguments.fixed_table:
         raise ValueError(f"this job needs the {fixed} table as --fixed-table")
+    spark = spark.newSession()
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
     fixed_tables = [_table(spark, fixed, arguments.fixed_table)] if fixed else []
     job = job_type(spark, arguments.state, *fixed_tables)
     job.start(arguments.inbox, arguments.files_per_batch, arguments.every).awaitTermination()

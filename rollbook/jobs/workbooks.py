@@ -104,7 +104,9 @@ def publish_uploaded_reports(
     ):
         reports = uploaded_reports(sheets, judged, requests, dialects, rules)
         table = storage.store(reports, posixpath.join(draft, "table"))
-        written = write_workbook_files(table.withColumn("file", file), draft, headers, "row_no", [])
+        in_runs = table.repartition("request_id").sortWithinPartitions("request_id", "row_no")
+        placed = in_runs.withColumns({"file": file, "row_id": F.col("row_no")})
+        written = write_workbook_files(placed, draft, headers)
         manifest = (
             judged.where(is_ok)
             .select("request_id", *TAGS, file.alias("file"))
@@ -115,8 +117,8 @@ def publish_uploaded_reports(
             F.col("file").alias("path"), F.lit(empty_workbook(headers)).alias("file_bytes")
         )
         write_files(header_only, draft)
-        with_paths(manifest, location).write.parquet(posixpath.join(draft, "manifest"))
-        judged.where(~is_ok).write.parquet(posixpath.join(draft, "rejects"))
+        records = {"manifest": with_paths(manifest, location), "rejects": judged.where(~is_ok)}
+        storage.store_all(records, draft)
     return PublishedReport(location, storage.read_stored(table, posixpath.join(location, "table")))
 
 
@@ -133,9 +135,12 @@ class UnifiedApplications:
 
     def load(self, workbooks: DataFrame) -> None:
         """Add the applications workbooks that are not on record yet."""
-        if self.loaded.commits():
+        has_history = bool(self.loaded.commits())
+        if has_history:
             workbooks = workbooks.join(self.loaded.read(), "workbook_id", "anti")
         with storage.staged(sheets_of_kind(workbooks, "applications")) as sheets:
+            if has_history and sheets.isEmpty():
+                return
             cells = pick_columns(sheets, header_candidates("applications", DIALECTS))
             typed = cast_columns(cells, CELL_TYPES)
             self.rows.upsert(front_columns(typed, ["workbook_id", "row_no"]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_lookup
 
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 
 
 def preceding_total(
@@ -46,39 +46,20 @@ def preceding_total(
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
-    """Add `name`: each row's place in its group, from 1. `order` is a bigint, unique within it."""
-    block = [*group, "_block"]
-    rows = rows.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_size"))
-    starts = preceding_total(sizes, group, "_block", "_size", 64 - _BLOCK_BITS)
-    placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(order)))
-    return (
-        join_lookup(placed, starts, block)
-        .withColumn(name, F.col("preceding") + F.col(name))
-        .drop("_block", "_size", "preceding")
-    )
-
+    """Add `name`: each row's place in its group, from 1.
 
-def assign_shards(rows: DataFrame, group: Sequence[str], order: str, shard_rows: int) -> DataFrame:
-    """Add `shard`, from 1, cutting each group in `order` into runs of exactly `shard_rows` rows.
-
-    `order` is a bigint, unique within its group. Only the keys are shuffled to find the cuts;
-    `rows` is read more than once, so it should be a stored table.
+    `order` is an integer, unique within its group. `rows` is read more than once, but shuffled
+    whole only once, and comes out in runs of consecutive places.
     """
-    block = [*group, "_block"]
-    rows = rows.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
-    members = rows.groupBy(*block).agg(
-        F.sort_array(F.collect_list(order)).alias("_keys"), F.count("*").alias("_size")
-    )
-    preceding = F.col("preceding")
-    cuts = preceding_total(members, group, "_block", "_size", 64 - _BLOCK_BITS).select(
-        *block,
-        F.ceil(preceding / shard_rows).alias("_shards_begun"),
-        F.filter("_keys", lambda _, index: (preceding + index) % shard_rows == 0).alias("_cuts"),
-    )
-    begun_in_block = F.size(F.filter("_cuts", lambda cut: cut <= F.col(order)))
+    # One struct as the key matches null groups, and lets the join and the window share a shuffle.
+    block = F.struct(*group, F.shiftright(order, _BLOCK_BITS).alias("_block_no"))
+    rows = rows.withColumn("_block", block)
+    sizes = rows.groupBy("_block").agg(F.count("*").alias("_size")).select("_block.*", "*")
+    starts = preceding_total(sizes, group, "_block_no", "_size", 64 - _BLOCK_BITS)
+    within_block = F.row_number().over(Window.partitionBy("_block").orderBy(order))
     return (
-        join_lookup(rows, cuts, block)
-        .withColumn("shard", (F.col("_shards_begun") + begun_in_block).cast("int"))
-        .drop("_block", "_shards_begun", "_cuts")
+        rows.withColumn(name, within_block)
+        .join(starts.select("_block", "preceding"), "_block", "left")
+        .withColumn(name, F.col("preceding") + F.col(name))
+        .drop("_block", "preceding")
     )

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
@@ -20,17 +20,17 @@ class TaskOutput:
     task that is lost, retried or run twice leaves neither a partial nor a second copy.
     """
 
-    def __init__(self, folder_uri: str, attempts_uri: str):
-        self._filesystem, self._folder = storage.arrow_filesystem(folder_uri)
-        self._attempts = posixpath.join(storage.arrow_filesystem(attempts_uri)[1], uuid.uuid4().hex)
-        self._make_folder = lru_cache(maxsize=1_024)(self._filesystem.create_dir)
+    def __init__(self, spark: SparkSession, folder: str, attempts: str):
+        self._uris = [storage.absolute_uri(spark, location) for location in (folder, attempts)]
+        self._filesystem = None
 
     @contextmanager
     def open(self, path: str) -> Iterator[pa.NativeFile]:
         """Write the file at `path`, relative to the folder."""
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a path inside the output folder")
-        self._make_folder(self._attempts)
+        if self._filesystem is None:
+            self._connect()
         attempt = posixpath.join(self._attempts, uuid.uuid4().hex)
         with self._filesystem.open_output_stream(attempt, compression=None) as stream:
             yield stream
@@ -38,15 +38,21 @@ class TaskOutput:
         self._make_folder(posixpath.dirname(target))
         self._filesystem.move(attempt, target)
 
+    def _connect(self) -> None:
+        """Runs once in each task, on that task's own copy."""
+        (self._filesystem, self._folder), (_, attempts) = map(storage.arrow_filesystem, self._uris)
+        self._attempts = posixpath.join(attempts, uuid.uuid4().hex)
+        self._make_folder = lru_cache(maxsize=1_024)(self._filesystem.create_dir)
+        self._make_folder(self._attempts)
+
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's `file_bytes` to its distinct `path` in `folder`; return how many."""
     spark = files.sparkSession
     with storage.temporary_folder(spark, folder) as attempts:
-        uris = storage.absolute_uri(spark, folder), storage.absolute_uri(spark, attempts)
+        output = TaskOutput(spark, folder, attempts)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            output = TaskOutput(*uris)
             for batch in batches:
                 for path, content in zip(batch["path"].to_pylist(), batch["file_bytes"]):
                     with output.open(path) as stream:

@@ -8,7 +8,7 @@ from the last change that mentions it. A table has one writer at a time.
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from rollbook import storage
 from rollbook.operators.joins import join_lookup
 
+# Markers lie in numbered folders, so that a long history is never listed whole.
+_MARKERS_PER_PAGE = 100
+
 
 class Commit(NamedTuple):
     """A 'change' to the table, or a 'snapshot' of all its rows as of that number."""
@@ -30,7 +33,10 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table whose rows are replaced key by key. A key may have any number of rows."""
+    """A stored table whose rows are replaced key by key.
+
+    A key may have any number of rows. A table without `keys` is only ever added to.
+    """
 
     spark: SparkSession
     location: str
@@ -41,18 +47,29 @@ class KeyedTable:
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table, oldest first, from the last snapshot on."""
-        commits = [c for c in self._all_commits() if before is None or c.number < before]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+        commits = []
+        for commit in self._newest_first():
+            if before is None or commit.number < before:
+                commits.append(commit)
+                if commit.kind == "snapshot":
+                    break
+        return commits[::-1]
 
     def has_commit(self, number: int) -> bool:
         """Whether the table has reached this commit number."""
         return any(commit.number >= number for commit in self.commits())
 
-    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or those before a commit number.
 
-        If nothing has been committed, the result is empty with the columns of `like`.
+        With `among`, only rows that match one of its rows are read, and only their versions are
+        compared; it may have some or all of the key columns. If nothing has been committed, the
+        result is empty with the columns of `like`.
         """
         commits = self.commits(before)
         if not commits:
@@ -60,7 +77,9 @@ class KeyedTable:
                 raise FileNotFoundError(f"nothing has been committed to {self.location}")
             return like.limit(0)
         rows = self._scan(commits)
-        if len(commits) > 1:
+        if among is not None:
+            rows = join_lookup(rows, among.distinct(), among.columns, "semi")
+        if self.keys and len(commits) > 1:
             changed = (
                 rows.where(F.col("commit_no") > commits[0].number)
                 .groupBy(*self.keys)
@@ -72,11 +91,6 @@ class KeyedTable:
             "commit_no", "attempt", "_cleared", "_newest"
         )
 
-    def changed_keys(self, number: int) -> DataFrame:
-        """The keys that one commit mentions, once for each of their rows."""
-        change = next(commit for commit in self._all_commits() if commit.number == number)
-        return self._scan([change]).select(*self.keys)
-
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None
     ) -> None:
@@ -96,25 +110,17 @@ class KeyedTable:
         if len(commits) >= self.compact_every:
             self.compact()
 
-    def accumulate(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int
-    ) -> None:
-        """Fold `rows` into the stored rows of their keys; `combine` reduces rows to one per key."""
-        if self.has_commit(number):
-            return
-        news = combine(rows)
-        stored = join_lookup(self.read(like=news), news.select(*self.keys), self.keys, "semi")
-        self.upsert(combine(news.unionByName(stored)), number=number)
-
     def compact(self) -> None:
         """Write the current rows as one snapshot, after which readers skip the earlier folders."""
         rows = self.read().withColumn("_cleared", F.lit(None).cast("boolean"))
         self._commit(rows, self.commits()[-1].number, "snapshot")
 
-    def _all_commits(self) -> list[Commit]:
-        markers = storage.list_names(self.spark, posixpath.join(self.location, "_commits"))
-        fields = (marker.split("-") for marker in markers)
-        return sorted(Commit(int(number), kind, attempt) for number, kind, attempt in fields)
+    def _newest_first(self) -> Iterator[Commit]:
+        markers = posixpath.join(self.location, "_commits")
+        for page in sorted(storage.list_names(self.spark, markers), key=int, reverse=True):
+            names = storage.list_names(self.spark, posixpath.join(markers, page))
+            fields = (name.split("-") for name in names)
+            yield from sorted((Commit(int(no), *rest) for no, *rest in fields), reverse=True)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         declared = storage.read_text(self.spark, self._schema_file(commits[-1]))
@@ -129,8 +135,8 @@ class KeyedTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         storage.write_text(self.spark, self._schema_file(commit), rows.schema.json())
-        marker = posixpath.join(self.location, "_commits", "-".join(map(str, commit)))
-        storage.write_text(self.spark, marker, "")
+        page, marker = str(number // _MARKERS_PER_PAGE), "-".join(map(str, commit))
+        storage.write_text(self.spark, posixpath.join(self.location, "_commits", page, marker), "")
 
     def _folder(self, commit: Commit) -> str:
         return posixpath.join(

@@ -1,22 +1,38 @@
-"""A table as XLSX workbooks, each streamed out by one task and bounded by the sheet limit."""
+"""A table as XLSX workbooks.
 
+Rows are rendered and compressed in parallel, wherever they are. Only the compressed pieces of a
+workbook, which the sheet limit bounds, meet in the task that writes its file.
+"""
+
+import io
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook import storage
 from rollbook.operators.columns import quoted
-from rollbook.operators.ordering import assign_shards
+from rollbook.operators.ordering import number_rows
 from rollbook.sinks.files import TaskOutput
-from rollbook.sinks.xlsx import open_sheet, render_header, render_rows
+from rollbook.sinks.xlsx import compress_rows, render_rows, workbook_writer
+from rollbook.sinks.zip_pieces import Piece
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
 MAX_DATA_ROWS = MAX_SHEET_ROWS - 1
 
+# The figures of a piece, and how they add up to those of its file.
+_FIGURES = {
+    "data_rows": F.sum,
+    "first_row_id": F.min,
+    "last_row_id": F.max,
+    "filled_cells": F.sum,
+    "cut_cells": F.sum,
+}
+
 
 def export_workbooks(
     table: DataFrame,
@@ -33,79 +49,80 @@ def export_workbooks(
     """
     if not 1 <= shard_rows <= MAX_DATA_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_DATA_ROWS} data rows")
-    if table.count() <= shard_rows:
-        sharded = table.withColumn("shard", F.lit(1))
-    else:
-        sharded = assign_shards(table, group, "row_id", shard_rows)
+    rows_before = F.col("line") - 1
+    sharded = number_rows(table, group, "row_id", "line").withColumns({
+        "shard": (F.floor(rows_before / shard_rows) + 1).cast("int"),
+        "row_no": rows_before % shard_rows + 1,
+    })
     folders = [
         F.concat_ws("=", F.lit(column), F.url_encode(F.col(column).cast("string")))
         for column in group
     ]
     suffix = F.when(F.col("shard") > 1, F.format_string("_%05d", "shard"))
     file = F.concat_ws("/", *folders, F.concat_ws("", F.lit(name), suffix, F.lit(".xlsx")))
-    return write_workbook_files(
-        sharded.withColumn("file", file), folder, headers, "row_id", [*group, "shard"]
-    )
+    keys = [*group, "shard"]
+    return write_workbook_files(sharded.withColumn("file", file), folder, headers, keys)
 
 
 def write_workbook_files(
-    rows: DataFrame, folder: str, headers: Mapping[str, str], order: str, keys: Sequence[str]
+    rows: DataFrame, folder: str, headers: Mapping[str, str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Write one workbook per value of `file`, a path within `folder`, with its rows in `order`.
+    """Write each row to place `row_no`, from 1, of the workbook `file`, a path within `folder`.
 
-    `headers` maps the columns to export to their headers, and `keys` are columns that are constant
-    within a file. The manifest has one row per file: `keys`, `file`, `data_rows`, `first_<order>`,
-    `last_<order>`, `filled_cells` and `cut_cells`.
+    Rows may come in any order, but compress well only in runs of consecutive places. `headers`
+    maps the columns to export to their headers, and `keys` are columns that are constant within a
+    file. The manifest has one row per file: `keys`, `file`, `data_rows`, the range of its `row_id`
+    (`first_row_id`, `last_row_id`), `filled_cells` and `cut_cells`.
     """
     spark = rows.sparkSession
-    labels = [*keys, "file", order]
-    header_texts = list(headers.values())
-    sheet_row = F.row_number().over(Window.partitionBy(*keys, "file").orderBy(order)) + 1
-    numbered = rows.select(
-        *labels, sheet_row.alias("sheet_row"), F.struct(*map(quoted, headers)).alias("cells")
-    ).sortWithinPartitions(*labels)
-    schema = numbered.select(*labels).schema.add("filled_cells", "long").add("cut_cells", "long")
+    described = rows.select(*keys, "file").schema
+    for figure in _FIGURES:
+        described = described.add(figure, "long")
+    piece_fields = StructType.fromDDL("row_no bigint, packed binary, size bigint, crc bigint")
+    cells = F.struct(*map(quoted, headers)).alias("cells")
+    pieces = rows.select(*keys, "file", "row_id", "row_no", cells).mapInArrow(
+        _compress_runs, StructType([*described, *piece_fields])
+    )
+    write_workbook = workbook_writer(list(headers.values()))
 
     with storage.temporary_folder(spark, folder) as attempts:
-        uris = storage.absolute_uri(spark, folder), storage.absolute_uri(spark, attempts)
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            output, header = TaskOutput(*uris), render_header(header_texts)
-            for file, runs in groupby(_rendered_runs(batches), lambda run: run["file"][0].as_py()):
-                with output.open(file) as stream, open_sheet(stream) as append:
-                    append(header)
-                    for run in runs:
-                        append(run["xml"])
-                        yield run.drop_columns("xml")
-
-        written = numbered.mapInArrow(write, schema)
-        return storage.stage(
-            written.groupBy(*keys, "file").agg(
-                F.count("*").alias("data_rows"),
-                F.min(order).alias(f"first_{order}"),
-                F.max(order).alias(f"last_{order}"),
-                F.sum("filled_cells").alias("filled_cells"),
-                F.sum("cut_cells").alias("cut_cells"),
-            )
-        )
+        output = TaskOutput(spark, folder, attempts)
+
+        def assemble(of_file: pa.Table) -> pa.Table:
+            ordered = sorted(zip(*(of_file[name].to_pylist() for name in piece_fields.names)))
+            with output.open(of_file["file"][0].as_py()) as stream:
+                write_workbook(stream, [Piece(*piece) for _, *piece in ordered])
+            return of_file.select(described.names)
+
+        written = pieces.groupBy("file").applyInArrow(assemble, described)
+        totals = (add_up(figure).alias(figure) for figure, add_up in _FIGURES.items())
+        return storage.stage(written.groupBy(*keys, "file").agg(*totals))
 
 
 def empty_workbook(headers: Mapping[str, str]) -> bytes:
     """A workbook with only its header row, which is what a report without rows looks like."""
-    stream = pa.BufferOutputStream()
-    with open_sheet(stream) as append:
-        append(render_header(list(headers.values())))
-    return stream.getvalue().to_pybytes()
+    stream = io.BytesIO()
+    workbook_writer(list(headers.values()))(stream, [])
+    return stream.getvalue()
 
 
-def _rendered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Render whole batches, then cut them where the file changes."""
+def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One piece for each run of rows that follow one another in the same file."""
     for batch in batches:
-        if pc.max(batch["sheet_row"]).as_py() > MAX_SHEET_ROWS:
-            raise ValueError(f"a sheet holds at most {MAX_DATA_ROWS} data rows")
-        rendered = batch.drop_columns(["sheet_row", "cells"])
-        for name, values in render_rows(batch["cells"].flatten(), batch["sheet_row"]).items():
-            rendered = rendered.append_column(name, values)
-        ends = pc.run_end_encode(batch["file"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *ends]):
-            yield rendered.slice(start, end - start)
+        row_ids, row_nos = (np.asarray(batch[name], np.int64) for name in ("row_id", "row_no"))
+        rendered = render_rows(batch["cells"].flatten(), pa.array(row_nos + 1))
+        file_ends = pc.run_end_encode(batch["file"]).run_ends.to_numpy()
+        ends = np.union1d(file_ends, np.flatnonzero(np.diff(row_nos) != 1) + 1)
+        starts = np.concatenate([[0], ends[:-1]])
+        pieces = [compress_rows(rendered.xml[start:end]) for start, end in zip(starts, ends)]
+        labels = batch.drop_columns(["row_id", "row_no", "cells"]).take(starts)
+        yield pa.record_batch({
+            **dict(zip(labels.schema.names, labels.columns)),
+            "data_rows": ends - starts,
+            "first_row_id": row_ids[starts],
+            "last_row_id": row_ids[ends - 1],
+            "filled_cells": np.add.reduceat(rendered.filled_cells, starts),
+            "cut_cells": np.add.reduceat(rendered.cut_cells, starts),
+            "row_no": row_nos[starts],
+            **dict(zip(Piece._fields, map(list, zip(*pieces)))),
+        })

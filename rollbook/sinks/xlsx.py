@@ -1,15 +1,15 @@
-"""One XLSX file with one sheet, streamed from Arrow batches."""
+"""The XML of a workbook with one sheet, rendered from Arrow arrays."""
 
 import re
-import zipfile
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from typing import BinaryIO
+from collections.abc import Callable, Sequence
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rollbook.sinks.zip_pieces import Piece, compress, write_zip
+
 MAX_CELL_CHARACTERS = 32_767
 
 # The fixed parts of a workbook (ECMA-376). Cell style 1 shows a date and time.
@@ -59,8 +59,16 @@ _NEEDS_CODE = re.compile(f"{_NOT_XML}|_(?=x[0-9A-Fa-f]{{4}})")
 _UNIX_EPOCH_DAY = 25_569
 
 
-def render_rows(columns: Sequence[pa.Array], row_numbers: pa.Array) -> dict[str, pa.Array]:
-    """Per row: its `xml`, and how many `filled_cells` and `cut_cells` it has.
+class RenderedRows(NamedTuple):
+    """Each row's XML, and how many of its cells are filled and how many were cut."""
+
+    xml: pa.Array
+    filled_cells: np.ndarray
+    cut_cells: np.ndarray
+
+
+def render_rows(columns: Sequence[pa.Array], row_numbers: pa.Array) -> RenderedRows:
+    """Render rows for the given places in the sheet.
 
     Null and '' give no cell. Text is cut at the most characters that a cell can hold.
     """
@@ -80,30 +88,26 @@ def render_rows(columns: Sequence[pa.Array], row_numbers: pa.Array) -> dict[str,
         filled += cell.is_valid().to_numpy(zero_copy_only=False)
         cells.append(cell)
     xml = _concat('<row r="', numbers, '">', *cells, "</row>", null_handling="replace")
-    return {"xml": xml, "filled_cells": pa.array(filled), "cut_cells": pa.array(cut)}
+    return RenderedRows(xml, filled, cut)
 
 
-def render_header(headers: Sequence[str]) -> pa.Array:
-    """The XML of the first row."""
-    return render_rows([pa.array([header]) for header in headers], pa.array([1]))["xml"]
+def compress_rows(xml: pa.Array) -> Piece:
+    """Consecutive rendered rows as one piece of their sheet."""
+    together = pa.ListArray.from_arrays([0, len(xml)], xml)
+    return compress(pc.binary_join(together, "")[0].as_buffer())
 
 
-@contextmanager
-def open_sheet(stream: BinaryIO) -> Iterator[Callable[[pa.Array], None]]:
-    """Write a workbook to `stream`; the function that is yielded appends rendered rows."""
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, content in _FIXED_PARTS.items():
-            with archive.open(name, "w") as part:
-                part.write((_DECLARATION + content).encode())
-        with archive.open(_SHEET_PART, "w", force_zip64=True) as sheet:
+def workbook_writer(headers: Sequence[str]) -> Callable[[BinaryIO, Sequence[Piece]], None]:
+    """A function that writes a workbook with these headers above the given pieces of rows."""
+    header_row = render_rows([pa.array([header]) for header in headers], pa.array([1])).xml[0]
+    sheet_start = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>{header_row}'
+    opening, closing = compress(sheet_start.encode()), compress(b"</sheetData></worksheet>")
+    fixed = {name: [compress((_DECLARATION + xml).encode())] for name, xml in _FIXED_PARTS.items()}
 
-            def append(rows: pa.Array) -> None:
-                together = pa.ListArray.from_arrays([0, len(rows)], rows)
-                sheet.write(pc.binary_join(together, "")[0].as_buffer())
+    def write(stream: BinaryIO, rows: Sequence[Piece]) -> None:
+        write_zip(stream, {**fixed, _SHEET_PART: [opening, *rows, closing]})
 
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            yield append
-            sheet.write(b"</sheetData></worksheet>")
+    return write
 
 
 def _text_bodies(texts: pa.Array) -> pa.Array:

@@ -91,7 +91,7 @@ class LoadQualityStream(StreamJob):
             "uni_id": F.coalesce("uni_id", F.lit("")),
             "late_rows": F.when(is_late, F.col("fee_rows")).otherwise(0),
         })
-        self.result.accumulate(counted.select(*self.keys, *self._COUNTS), self._add_up, batch_id)
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        news = counted.select(*self.keys, *self._COUNTS)
+        stored = self.result.read(before=batch_id, among=news.select(*self.keys), like=news)
+        totals = (F.sum(name).alias(name) for name in self._COUNTS)
+        self.result.upsert(news.union(stored).groupBy(*self.keys).agg(*totals), number=batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.partitioning import spread
-from rollbook.plans.bundles import FILE, FILES_PER_BUNDLE, files_of, judge_bundles
+from rollbook.plans.bundles import FILES_PER_BUNDLE, judge_bundles
 from rollbook.plans.intakes import PER_REQUEST
 from rollbook.plans.merges import merge_accepted
 from rollbook.plans.uploads import counted_sheets, judge_requests, uploaded_reports
@@ -34,7 +34,7 @@ class BundleMergeStream(StreamJob):
         files_per_bundle: int = FILES_PER_BUNDLE,
     ):
         super().__init__(spark, location)
-        self.held = self._table("held_files", FILE)
+        self.held = self._table("held_files", [])
         self._bundles = bundles
         self._files_per_bundle = files_per_bundle
 
@@ -43,16 +43,16 @@ class BundleMergeStream(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.held.upsert(batch, number=batch_id)
-        touched = self._bundles.join(batch.select("bundle_id").distinct(), "bundle_id", "semi")
-        held = self.held.read()
+        touched = batch.select("bundle_id").distinct()
+        bundles = self._bundles.join(touched, "bundle_id", "semi")
         status = (
             F.when(F.col("file_count") < self._files_per_bundle, "waiting")
             .when(F.col("error").isNull(), "merged")
             .otherwise("rejected")
         )
-        verdicts = judge_bundles(touched, files_of(touched, held), self._files_per_bundle)
+        verdicts = judge_bundles(bundles, self.held.read(among=touched), self._files_per_bundle)
         with storage.staged(verdicts) as judged:
-            outcomes = merge_accepted(judged, held).withColumn("status", status)
+            outcomes = merge_accepted(judged, self.held.read()).withColumn("status", status)
             columns = ("bundle_id", "file_count", "status", "location", "content", "file_size")
             self.result.upsert(outcomes.select(*columns), number=batch_id)
 
@@ -77,15 +77,17 @@ class UploadedReportStream(StreamJob):
         return workbooks.select("workbook_id", "request_id", "kind", "file_bytes")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        slot = list(self.held.keys)
-        counted = self.held.read(like=batch).groupBy(*slot).agg(F.max("workbook_id").alias("held"))
+        touched, slot = batch.select("request_id"), list(self.held.keys)
+        held = self.held.read(batch_id, among=touched, like=batch)
+        counted = held.groupBy(*slot).agg(F.max("workbook_id").alias("held"))
         is_newer = F.col("held").isNull() | (F.col("workbook_id") > F.col("held"))
-        newer = spread(batch, "workbook_id").join(counted, slot, "left").where(is_newer)
+        newer = join_lookup(spread(batch, "workbook_id"), counted, slot).where(is_newer)
         self.held.upsert(counted_sheets(newer), number=batch_id)
 
-        touched = batch.select("request_id").distinct()
-        with storage.staged(join_lookup(self.held.read(), touched, PER_REQUEST, "semi")) as sheets:
-            judged = judge_requests(sheets)
-            self.statuses.upsert(judged, number=batch_id)
+        with (
+            storage.staged(self.held.read(among=touched)) as sheets,
+            storage.staged(judge_requests(sheets)) as judged,
+        ):
             reports = uploaded_reports(sheets, judged, self._requests)
-            self.result.upsert(reports, cleared=touched, number=batch_id)
+            self.statuses.upsert(judged, number=batch_id)
+            self.result.upsert(reports, cleared=judged, number=batch_id)

@@ -8,10 +8,12 @@ again after a stop adds nothing.
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.concurrency import run_together
 from rollbook.schemas import TABLES
 from rollbook.sinks.keyed_table import KeyedTable
 
@@ -66,5 +68,10 @@ class StreamJob(ABC):
         else:
             self.result.upsert(batch, number=batch_id)
 
+    def _commit_all(self, changes: Sequence[tuple[KeyedTable, DataFrame]], batch_id: int) -> None:
+        """Commit changes that do not depend on one another."""
+        commits = (partial(table.upsert, rows, number=batch_id) for table, rows in changes)
+        run_together(self.spark, *commits)
+
     def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, posixpath.join(self.location, name), keys)

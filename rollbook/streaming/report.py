@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.concurrency import run_together
-from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import RECORD_CELLS, is_matchable
 from rollbook.plans.applications import with_typed_id
 from rollbook.plans.fees import PEAKS, enrolled_entries, priced_entries
@@ -32,7 +30,7 @@ class ReportStream(StreamJob):
         self, spark: SparkSession, location: str, columns: Sequence[str] = CURRENT_COLUMNS
     ):
         super().__init__(spark, location)
-        self.applications = self._table("applications", ["row_id"])
+        self.applications = self._table("applications", [])
         self.students = self._table("students", ["student_id"])
         self._columns = columns
 
@@ -49,17 +47,18 @@ class ReportStream(StreamJob):
             applications, agents, fees = (
                 arrivals.where(F.col("kind") == kind).select(TABLES[kind].names) for kind in KINDS
             )
-            news = student_facts(agents, fees).where(is_matchable(DEFAULT_RULES))
-            run_together(
-                self.spark,
-                lambda: self.students.accumulate(news, _combine_facts, batch_id),
-                lambda: self.applications.upsert(applications, number=batch_id),
-            )
-            earlier = self.applications.read(before=batch_id, like=applications)
-            touched = self.students.changed_keys(batch_id)
-            affected = applications.union(join_lookup(earlier, touched, ["student_id"], "semi"))
-            rows = current_layout(affected, self.students.read())
-            self.result.upsert(rows.select("row_id", *self._columns), number=batch_id)
+            news = student_facts(agents, fees).where(is_matchable(DEFAULT_RULES)).drop("fee_rows")
+            known = self.students.read(batch_id, among=arrivals.select("student_id"), like=news)
+            touched = agents.select("student_id").union(fees.select("student_id"))
+            earlier = self.applications.read(batch_id, among=touched, like=applications)
+            with storage.staged(_combine_facts(news.unionByName(known))) as students:
+                rows = current_layout(applications.union(earlier), students)
+                changes = [
+                    (self.students, students),
+                    (self.applications, applications),
+                    (self.result, rows.select("row_id", *self._columns)),
+                ]
+                self._commit_all(changes, batch_id)
 
 
 def _combine_facts(facts: DataFrame) -> DataFrame:

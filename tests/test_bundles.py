@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rollbook import cli
 from rollbook.jobs.bundles import (
     publish_bundle_objects,
     publish_decoded_files,
@@ -15,7 +16,7 @@ from rollbook.jobs.bundles import (
 from rollbook.plans import merges
 from rollbook.queries import bundles, bundles_sql, streams
 from rollbook.sources.tables import read_table
-from tests.support import assert_same_rows, files_under, run_sql, stored_rows, table
+from tests.support import assert_same_rows, files_under, run_sql, stored_rows, table, write_tables
 
 
 def delivered(bundle_id, *files):
@@ -240,6 +241,20 @@ def test_a_rerun_replaces_merged_bundles_and_rejects(spark, tmp_path):
     assert_same_rows(rejects.select("bundle_id", "error"), [(2, "file_count")])
 
 
+def test_the_command_line_merges_the_files_of_a_manifest(spark, tmp_path):
+    (tmp_path / "_first.csv").write_text("n\n1\n")
+    (tmp_path / "second.csv").write_text("n\n2\n")
+    entries = [(1, 2, "b", "second.csv"), (1, 1, "a", "_first.csv")]
+    columns = "bundle_id long, file_no int, file_name string, path string"
+    spark.createDataFrame(entries, columns).write.parquet(f"{tmp_path}/manifest")
+    request = {"bundle_id": 1, "merge_type": "csv_merge", "destination": "d", "object_key": "k.csv"}
+    write_tables(tmp_path, bundles=[request])
+    tables = [f"--bundles={tmp_path}/bundles.parquet", f"--files={tmp_path}/manifest"]
+    options = [f"--folder={tmp_path}", f"--output={tmp_path}", "--files-per-bundle=2", "--as-files"]
+    assert cli.main(["merge", *tables, *options]) == 0
+    assert (tmp_path / "object_store/files/d/k.csv").read_bytes() == b"n\n1\n2"
+
+
 def test_undecodable_files_are_stored_as_rejects(spark, tmp_path):
     # Payloads made up for the test: fine, unpadded, not UTF-8 and absent.
     payloads = ["QQ==", "QQ", "/w==", None]

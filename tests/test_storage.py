@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from rollbook import storage
-from rollbook.sinks.files import write_files
+from rollbook.sinks.files import TaskOutput, write_files
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.publish import publish_table, publishing
 from rollbook.sources.files import read_payloads
@@ -84,6 +84,18 @@ def test_files_read_back_byte_for_byte(spark, tmp_path):
     assert_same_rows(read_payloads(manifest, folder), expected)
 
 
+def test_a_lost_task_leaves_no_partial_file(spark, tmp_path):
+    with storage.temporary_folder(spark, str(tmp_path)) as attempts:
+        lost, retry = (TaskOutput(spark, str(tmp_path), attempts) for _ in range(2))
+        with pytest.raises(InterruptedError), lost.open("report") as stream:
+            stream.write(b"half")
+            raise InterruptedError
+        assert not (tmp_path / "report").exists()
+        with retry.open("report") as stream:
+            stream.write(b"whole")
+    assert files_under(tmp_path) == ["report"]
+
+
 def test_no_file_is_written_outside_its_folder(spark, tmp_path):
     files = spark.createDataFrame([("../escape", b"")], "path string, file_bytes binary")
     with pytest.raises(PythonException, match="not a path inside"):

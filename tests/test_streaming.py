@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook import cli
 from rollbook.streaming.aggregates import FeeMetricsStream, FirstAgentStream, LoadQualityStream
 from rollbook.streaming.deliveries import BundleMergeStream, UploadedReportStream
 from rollbook.streaming.report import ReportStream
@@ -65,6 +66,17 @@ def test_a_late_earlier_record_replaces_the_stored_one(spark, tmp_path):
     assert_same_rows(result.select("row_id", "assisting_code", "rows_seen"), [(2, None, 3)])
 
 
+def test_the_command_line_streams_file_by_file(spark, tmp_path):
+    (tmp_path / "fees").mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table("fees", [fee("1", "9")]), tmp_path / f"fees/{number}.parquet")
+    places = [f"--inbox={tmp_path}", f"--state={tmp_path}/state"]
+    assert cli.main(["stream", "fee-metrics", *places, "--files-per-batch=1"]) == 0
+    result = FeeMetricsStream(spark, f"{tmp_path}/state").result
+    assert (len(result.commits()), result.read().first().fee_rows) == (2, 2)
+    assert cli.main(["stream", "bundles", *places]) == 1
+
+
 def test_a_bundle_waits_is_merged_and_is_withdrawn(spark, tmp_path):
     bundles = table(spark, "bundles", [{"bundle_id": 1, "destination": "store"}])
     inbox = Inbox(tmp_path / "in", BundleMergeStream(spark, f"{tmp_path}/state", bundles))
@@ -117,4 +129,5 @@ def test_published_rows_are_corrected_and_others_left_alone(spark, tmp_path):
         fees=[fee("1", "-100", REDUCTION)],
     )
     assert_same_rows(second, [(1, "earlier", 800), (2, "--", 0), (3, "--", 50)])
-    assert_same_rows(job.result.changed_keys(1), [(1,), (3,)])
+    committed = f"{job.result.location}/commit_no=1/attempt={job.result.commits()[-1].attempt}"
+    assert_same_rows(spark.read.parquet(committed).select("row_id"), [(1,), (3,)])

@@ -2,6 +2,7 @@
 
 import io
 import random
+import re
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,7 +10,9 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from rollbook.sinks.xlsx import MAX_CELL_CHARACTERS, open_sheet, render_header, render_rows
+from rollbook.sinks import zip_pieces
+from rollbook.sinks.workbooks import export_workbooks, write_workbook_files
+from rollbook.sinks.xlsx import MAX_CELL_CHARACTERS, compress_rows, render_rows, workbook_writer
 from rollbook.sources.xlsx import UnreadableWorkbookError, read_first_sheet
 from tests.handmade_xlsx import workbook, workbook_from_xml
 
@@ -24,9 +27,8 @@ def value_of(cell_xml, **options):
 def written(*columns):
     rendered = render_rows(columns, pa.array(range(2, len(columns[0]) + 2)))
     stream = io.BytesIO()
-    with open_sheet(stream) as append:
-        append(render_header([f"h{index}" for index in range(len(columns))]))
-        append(rendered["xml"])
+    pieces = [compress_rows(rendered.xml[row : row + 1]) for row in range(len(rendered.xml))]
+    workbook_writer([f"h{index}" for index in range(len(columns))])(stream, pieces)
     return stream.getvalue(), rendered
 
 
@@ -92,13 +94,13 @@ def test_text_survives_writing():
     texts = [" a ", "<&>\"'", "a\r\nb\r", "\x00\x1c\ufffe", "_x001C_", "_x0041\x01", "é🎓", "=1+1"]
     content, rendered = written(pa.array(["sliced off", None, "", *texts]).slice(1))
     assert read_first_sheet(content)[1] == [[None], [None], *([text] for text in texts)]
-    assert rendered["filled_cells"].to_pylist() == [0, 0, *[1] * len(texts)]
+    assert rendered.filled_cells.tolist() == [0, 0, *[1] * len(texts)]
 
 
 def test_long_text_is_cut_by_code_points():
     content, rendered = written(pa.array(["🎓" * MAX_CELL_CHARACTERS, "é&" * MAX_CELL_CHARACTERS]))
     assert [len(row[0]) for row in read_first_sheet(content)[1]] == [MAX_CELL_CHARACTERS] * 2
-    assert rendered["cut_cells"].to_pylist() == [0, 1]
+    assert rendered.cut_cells.tolist() == [0, 1]
 
 
 def test_numbers_and_dates_are_not_stored_as_text():
@@ -116,3 +118,35 @@ def test_numbers_and_dates_are_not_stored_as_text():
     assert read_first_sheet(content)[1] == [[*values.values()] * 4]
     sheet = zipfile.ZipFile(io.BytesIO(content)).read("xl/worksheets/sheet1.xml").decode()
     assert "inlineStr" not in sheet.partition('<row r="2">')[2]
+
+
+def test_very_large_sheets_get_64_bit_sizes(monkeypatch):
+    monkeypatch.setattr(zip_pieces, "_ZIP64_FROM", 2_000)
+    content, _ = written(pa.array(["x" * 3_000]))
+    assert zipfile.ZipFile(io.BytesIO(content)).infolist()[-1].extract_version == 45
+    assert read_first_sheet(content)[1] == [["x" * 3_000]]
+
+
+def test_rows_find_their_place_in_whatever_order_they_come(spark, tmp_path):
+    rows = [(f"{name}.xlsx", place, place) for name in "ab" for place in range(1, 41)]
+    random.Random(6).shuffle(rows)
+    frame = spark.createDataFrame(rows, ["file", "row_no", "row_id"])
+    write_workbook_files(frame, str(tmp_path), {"row_id": "N"})
+    for name in "ab":
+        sheet = read_first_sheet((tmp_path / f"{name}.xlsx").read_bytes())
+        assert sheet == (["N"], [[str(place)] for place in range(1, 41)])
+        xml = zipfile.ZipFile(tmp_path / f"{name}.xlsx").read("xl/worksheets/sheet1.xml").decode()
+        assert re.findall(r'<row r="(\d+)"', xml) == [str(place) for place in range(1, 42)]
+
+
+@pytest.mark.parametrize("size", [1, 36, 100])
+def test_only_the_last_shard_is_short(spark, tmp_path, size):
+    groups = {None: [-(2**63), -5, 2**40, 2**63 - 1], "a/b": list(range(65_500, 65_600))}
+    rows = [(group, row_id) for group, row_ids in groups.items() for row_id in reversed(row_ids)]
+    frame = spark.createDataFrame(rows, "g string, row_id long")
+    manifest = export_workbooks(frame, str(tmp_path), "out", {"row_id": "N"}, ["g"], size).collect()
+    assert sum(entry.data_rows for entry in manifest) == len(rows)
+    for entry in manifest:
+        expected = groups[entry.g][(entry.shard - 1) * size : entry.shard * size]
+        _, sheet = read_first_sheet((tmp_path / entry.file).read_bytes())
+        assert sheet == [[str(row_id)] for row_id in expected]
