@@ -206,11 +206,17 @@ def publish_grouped_workbooks(
     Rows whose value is blank form the group '--'.
     """
     spark = report.sparkSession
-    headers = _export_headers(report, {})
-    grouped = report.withColumn("group", or_placeholder(F.col(group).cast("string")))
+    # The sheets show the cell as it is; only the folders and the manifest get the placeholder.
+    headers = {
+        "_cell" if name == group else name: header
+        for name, header in _export_headers(report, {}).items()
+    }
+    grouped = report.withColumns(
+        {"_cell": F.col(group), group: or_placeholder(F.col(group).cast("string"))}
+    )
     with storage.staged(grouped) as table, publishing(spark, location) as draft:
-        files = export_workbooks(table, draft, REPORT_NAME, headers, ["group"], shard_rows)
-        manifest = with_paths(files, location).withColumnRenamed("group", group)
+        files = export_workbooks(table, draft, REPORT_NAME, headers, [group], shard_rows)
+        manifest = with_paths(files, location)
         manifest.write.parquet(posixpath.join(draft, "manifest"))
     return storage.read_stored(manifest, posixpath.join(location, "manifest"))
 

@@ -3,17 +3,18 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
-from rollbook.functions.text import text_array
 from rollbook.operators.columns import quoted
 
 COLUMN = ("table_name", "column_name")
 
 # 2 ** 14 registers give distinct counts a standard error below 1%.
 SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 256
 _RANGE_TYPE = "decimal(21,2)"
 
 
@@ -23,15 +24,18 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     `integer_bits` is the narrowest signed width that holds the range strictly inside, and
     `low_cardinality` marks text that a dictionary would shrink.
     """
+    columns = _column_list(tables)
     counts = (_value_counts(name, table) for name, table in tables.items())
     value, rows, data_type = F.col("value"), F.col("count"), F.col("data_type")
     is_integer = data_type.endswith("int")
     number = F.when(is_integer | data_type.startswith("decimal"), value.try_cast(_RANGE_TYPE))
     profile = (
         reduce(DataFrame.union, counts)
+        .join(F.broadcast(columns), ["table_name", "index"])
+        .unionByName(columns, allowMissingColumns=True)
         .groupBy(*COLUMN, "data_type")
         .agg(
-            F.sum(rows).alias("total_rows"),
+            or_zero(F.sum(rows)).alias("total_rows"),
             or_zero(F.sum(F.when(value.isNull(), rows))).alias("null_rows"),
             F.count(value).alias("distinct_values"),
             F.min(number).alias("min_value"),
@@ -55,20 +59,31 @@ def sketch_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     def figures(table_name: str, column_name: str) -> Column:
         cell = F.col(quoted(column_name))
         # The sketch ignores empty strings, which are values here; their hashes it does count.
-        sketch = F.hll_sketch_agg(F.when(cell.isNotNull(), F.xxhash64(cell)), SKETCH_BITS)
+        hashed = F.when(cell.isNotNull(), F.xxhash64(cell))
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(column_name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(cell.isNull()).alias("null_rows"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.count("*").alias("rows"),
+            F.count(cell).alias("filled"),
+            F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch"),
         )
 
-    profiles = (
-        table.agg(F.array(*(figures(name, column) for column in table.columns)).alias("columns"))
+    parts = (
+        _by_run_of_tasks(table)
+        .agg(F.array(*(figures(name, column) for column in table.columns)).alias("columns"))
+        .select(F.inline("columns"))
         for name, table in tables.items()
     )
-    profile = reduce(DataFrame.union, profiles).select(F.inline("columns"))
+    profile = (
+        reduce(DataFrame.union, parts)
+        .unionByName(_column_list(tables).select(*COLUMN), allowMissingColumns=True)
+        .groupBy(*COLUMN)
+        .agg(
+            or_zero(F.sum("rows")).alias("total_rows"),
+            or_zero(F.sum("rows") - F.sum("filled")).alias("null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
     return profile.withColumn("low_cardinality", _is_low_cardinality("distinct_estimate"))
 
 
@@ -78,34 +93,42 @@ def heavy_values(table: DataFrame, cell: Column, share: float) -> DataFrame:
     Counts are off by less than a tenth of `share`. So every such value is reported, and none that
     holds less than four fifths of `share`.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col("value"), F.lit(int(2 / share)), F.lit(int(50 / share))
-    )
+    tracked = F.lit(int(50 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
     return (
-        table.select(cell.alias("value"))
-        .dropna()
-        .agg(F.count("*").alias("counted_rows"), sketch.alias("heaviest"))
+        _by_run_of_tasks(table.select(cell.alias("value")).dropna())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("counted_rows"), heaviest.alias("heaviest"))
         .select("counted_rows", F.inline("heaviest").alias("key_value", "rows_estimate"))
         .where(F.col("rows_estimate") >= 0.9 * share * F.col("counted_rows"))
         .select("key_value", "counted_rows", "rows_estimate")
     )
 
 
+def _by_run_of_tasks(table: DataFrame) -> GroupedData:
+    """Groups in which sketches are merged first, so that no task receives those of all tasks."""
+    return table.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+
+
+def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column, so that those of an empty table are profiled too."""
+    columns = [
+        {"table_name": name, "index": index, "column_name": column, "data_type": data_type}
+        for name, table in tables.items()
+        for index, (column, data_type) in enumerate(table.dtypes)
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(pa.Table.from_pylist(columns))
+
+
 def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
-    """Each column's values as text with their counts, and a count of 0 so that none is left out."""
+    """How often each `value`, as text, occurs in the column of each `index`."""
     as_text = F.array(*(F.col(quoted(name)).cast("string") for name in table.columns))
     cells = table.select(F.posexplode(as_text).alias("index", "value"))
-    places = table.sparkSession.range(0, len(table.columns), numPartitions=1)
-    zeros = places.select(F.col("id").cast("int"), F.lit(None), F.lit(0))
-    counts = cells.groupBy("index", "value").count().union(zeros)
-    names, data_types = map(text_array, zip(*table.dtypes))
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        names[F.col("index")].alias("column_name"),
-        data_types[F.col("index")].alias("data_type"),
-        "value",
-        "count",
-    )
+    return cells.groupBy("index", "value").count().withColumn("table_name", F.lit(table_name))
 
 
 def _is_low_cardinality(distinct: str) -> Column:

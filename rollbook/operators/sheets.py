@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import header_key, is_blank, recode, strip, text_array
+from rollbook.functions.text import header_key, is_blank, recode, strip
 
 SHEET_COLUMNS = ("error", "headers", "data_rows", "first_row_no", "rows")
 
@@ -59,9 +59,9 @@ def pick_columns(
     places = F.array(*(first_place(headers) for headers in candidates.values()))
 
     def cell(index: int, name: str) -> Column:
-        place = F.col("places")[index]
-        default = (defaults or {}).get(name)
-        return F.when(place.isNotNull(), F.element_at("cells", place)).otherwise(default)
+        place = F.get("places", index)
+        value, default = F.element_at("cells", place), (defaults or {}).get(name)
+        return value if default is None else F.nvl2(place, value, F.lit(default))
 
     return _data_rows(sheets, places.alias("places")).select(
         *_identity(sheets),
@@ -72,8 +72,8 @@ def pick_columns(
 
 def first_place(candidates: Sequence[str]) -> Column:
     """The place, from 1, of the first candidate that is among the `headers`; null without one."""
-    found = F.get(F.array_intersect(text_array(candidates), "headers"), 0)
-    return F.array_position("headers", found).cast("int")
+    places = (F.nullifzero(F.array_position("headers", header)) for header in candidates)
+    return F.coalesce(*places).cast("int")
 
 
 def absent_headers(wanted: Iterable[Sequence[str]]) -> Column:

@@ -1,10 +1,10 @@
 """Backfilling a streaming job from stored tables."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
@@ -20,12 +20,7 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], inbox: str, steps:
     files can then simply follow into the same inbox.
     """
     spark = job.spark
-    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
-    arrivals = reduce(DataFrame.union, (tables[name].select("received_at") for name in job.inputs))
-    shares = [step / steps for step in range(1, steps + 1)]
-    ends = arrivals.agg(F.percentile_approx(second, shares, 10 * steps)).first()[0] or []
-    period = sum(((second > end).cast("int") for end in ends[:-1]), F.lit(0))
-
+    period = _period_of_arrival([tables[name] for name in job.inputs], steps)
     with storage.temporary_folder(spark, inbox) as waiting:
 
         def split(name: str) -> None:
@@ -42,3 +37,14 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], inbox: str, steps:
                     # An input without history still needs its folder, and the job a first batch.
                     tables[name].limit(0).write.parquet(posixpath.join(inbox, name, "backfill-0"))
             job.catch_up(inbox)
+
+
+def _period_of_arrival(tables: Sequence[DataFrame], steps: int) -> Column:
+    """A row's period from 0, by estimated quantiles of `received_at` over all the tables."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    second = F.timestamp_diff("SECOND", epoch, "received_at")
+    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
+    shares = [step / steps for step in range(1, steps + 1)]
+    ends = arrivals.agg(F.percentile_approx(second, shares, 10 * steps)).first()[0] or []
+    cuts = (F.timestamp_add("SECOND", F.lit(end), epoch) for end in ends[:-1])
+    return sum(((F.col("received_at") > cut).cast("int") for cut in cuts), F.lit(0))
