@@ -31,6 +31,11 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
+def byte_size(content: Column | str) -> Column:
+    """The length in bytes, of text as UTF-8."""
+    return F.octet_length(content).cast("bigint")
+
+
 def file_stem(name: Column | str) -> Column:
     """The name without the last extension of its last segment; leading dots start no extension."""
     return F.regexp_replace(name, _BEFORE_EXTENSION, "$1")

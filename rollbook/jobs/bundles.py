@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.functions.payloads import byte_size
 from rollbook.operators.dedupe import last_rows
 from rollbook.plans.bundles import (
     FILE,
@@ -82,7 +83,7 @@ def publish_bundle_objects(
         "bundle_id",
         "writes",
         F.col("file_bytes").cast("string").alias("content"),
-        F.octet_length("file_bytes").cast("bigint").alias("file_size"),
+        byte_size("file_bytes").alias("file_size"),
     )
 
 

@@ -20,9 +20,8 @@ from rollbook.plans.intakes import (
 )
 from rollbook.plans.reports import current_report
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.schemas import INTAKE
+from rollbook.schemas import INTAKE, Extracts
 from rollbook.sinks.keyed_table import KeyedTable
-from rollbook.sources.extracts import Extracts
 
 
 class RequestReports:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from rollbook import storage
 from rollbook.plans.audits import bad_cell_counts, split_by_bad_cells
-from rollbook.schemas import KINDS
+from rollbook.schemas import KINDS, Extracts
 from rollbook.sinks.publish import publishing
-from rollbook.sources.extracts import Extracts
 
 
 def publish_quarantine(extracts: Extracts, output: str) -> DataFrame:

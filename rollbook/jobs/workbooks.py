@@ -32,6 +32,9 @@ from rollbook.sinks.publish import publish_with_rejects, publishing
 from rollbook.sinks.workbooks import empty_workbook, write_workbook_files
 from rollbook.sources.workbooks import read_sheets
 
+# The rows of a large report are compressed by several tasks, this many at a time.
+_ROWS_PER_RUN = 4_096
+
 
 def publish_cells(workbooks: DataFrame, output: str) -> DataFrame:
     """Publish `<output>/cells`: every cell of every workbook, and unreadable ones as rejects."""
@@ -104,7 +107,8 @@ def publish_uploaded_reports(
     ):
         reports = uploaded_reports(sheets, judged, requests, dialects, rules)
         table = storage.store(reports, posixpath.join(draft, "table"))
-        in_runs = table.repartition("request_id").sortWithinPartitions("request_id", "row_no")
+        run = ("request_id", F.floor(F.col("row_no") / _ROWS_PER_RUN))
+        in_runs = table.repartition(*run).sortWithinPartitions("request_id", "row_no")
         placed = in_runs.withColumns({"file": file, "row_id": F.col("row_no")})
         written = write_workbook_files(placed, draft, headers)
         manifest = (

@@ -1,4 +1,4 @@
-"""Column statistics, each from one scan of its tables. All take tables by name."""
+"""Column statistics, each from one scan of its tables."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -100,6 +100,7 @@ def heavy_values(table: DataFrame, cell: Column, share: float) -> DataFrame:
     return (
         _by_run_of_tasks(table.select(cell.alias("value")).dropna())
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Combining no sketches fails, so a constant key makes an empty table give no group.
         .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("counted_rows"), heaviest.alias("heaviest"))
         .select("counted_rows", F.inline("heaviest").alias("key_value", "rows_estimate"))

@@ -2,7 +2,7 @@
 
 They take the table that `sources.workbooks.read_sheets` returns. Every row of it holds a sheet's
 headers and a chunk of its data rows, so headers are resolved once per chunk and nothing shuffles.
-Columns that identify the workbook are passed through.
+A data row may be shorter than the headers. Columns that identify the workbook are passed through.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -35,14 +35,14 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per data row and column: `row_no`, `column_no`, `header`, `value`."""
     identity = _identity(sheets)
     cells = _data_rows(sheets, F.col("headers")).select(
-        *identity, "row_no", "headers", F.posexplode("cells").alias("index", "value")
+        *identity, "row_no", "cells", F.posexplode_outer("headers").alias("index", "header")
     )
     return cells.select(
         *identity,
         "row_no",
         (F.col("index") + 1).alias("column_no"),
-        F.get("headers", "index").alias("header"),
-        "value",
+        "header",
+        F.get("cells", "index").alias("value"),
     )
 
 
@@ -60,7 +60,7 @@ def pick_columns(
 
     def cell(index: int, name: str) -> Column:
         place = F.get("places", index)
-        value, default = F.element_at("cells", place), (defaults or {}).get(name)
+        value, default = F.try_element_at("cells", place), (defaults or {}).get(name)
         return value if default is None else F.nvl2(place, value, F.lit(default))
 
     return _data_rows(sheets, places.alias("places")).select(

@@ -14,8 +14,7 @@ from rollbook.operators.joins import join_lookup
 from rollbook.plans.agents import with_agent_records
 from rollbook.plans.applications import is_registered
 from rollbook.rules import ENROLLED
-from rollbook.schemas import CELL_TYPES, CELLS, KINDS, TypeMap
-from rollbook.sources.extracts import Extracts
+from rollbook.schemas import CELLS, CELL_TYPES, KINDS, Extracts, TypeMap
 
 
 def completeness(report: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
-from rollbook.functions.payloads import payload_bytes, utf8_text
+from rollbook.functions.payloads import byte_size, payload_bytes, utf8_text
 from rollbook.functions.text import is_non_empty, strip
 from rollbook.operators.joins import join_lookup
 
@@ -44,7 +44,7 @@ def decode_files(bundle_files: DataFrame) -> DataFrame:
             "file_name",
             status.alias("status"),
             "content",
-            F.octet_length("content").cast("bigint").alias("byte_size"),
+            byte_size("content").alias("byte_size"),
         )
     )
 
@@ -79,6 +79,12 @@ def judge_bundles(
     )
 
 
+def merge_method() -> Column:
+    """How a bundle is merged. A type that is not known exactly concatenates."""
+    merge_type = F.col("merge_type")
+    return F.when(merge_type.isin(*MERGE_TYPES), merge_type).otherwise(CONCATENATE)
+
+
 def target_location() -> Column:
     """Where a bundle asks for its merged file to be stored."""
     default_key = F.concat(

@@ -17,7 +17,7 @@ from rollbook.plans.applications import classify, first_applications, is_registe
 from rollbook.plans.fees import AMOUNTS, enrolled_entries, fee_metrics, is_entry, priced_entries
 from rollbook.plans.reports import as_reported, reported_agents
 from rollbook.rules import DEFAULT_RULES, PAYMENT_ENTRY, Rules
-from rollbook.sources.extracts import Extracts
+from rollbook.schemas import Extracts
 
 TOTALS = ("tuition_total", "scholarship_total", "commissionable_total", "pres_sessional_total")
 PERCENTILES = (10, 25, 50, 75, 90, 99)

@@ -74,7 +74,7 @@ def count_enrolled_entries(sheets: DataFrame) -> DataFrame:
     The two differ only without a status column: the current report then keeps nothing and the
     library report everything.
     """
-    enrolled = F.filter("rows", lambda cells: F.element_at(cells, F.col("place")) == ENROLLED)
+    enrolled = F.filter("rows", lambda cells: F.try_element_at(cells, "place") == ENROLLED)
     kept_by_library = F.when(F.col("has_status"), F.col("kept_current"))
     return (
         readable(sheets)

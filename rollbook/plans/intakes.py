@@ -13,8 +13,7 @@ from rollbook.operators.joins import join_lookup
 from rollbook.plans.applications import first_applications
 from rollbook.plans.reports import CURRENT_COLUMNS, current_report
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.schemas import INTAKE, TAGS
-from rollbook.sources.extracts import Extracts
+from rollbook.schemas import INTAKE, TAGS, Extracts
 
 PER_REQUEST = ("request_id",)
 MAX_BROADCAST_REQUESTS = 1_000_000

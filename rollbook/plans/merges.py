@@ -2,26 +2,24 @@
 
 A merged text is one value, so its files have to meet in one task. They are gathered only once
 their size is known to be bounded: by the required file count, or else by `MAX_BUNDLE_BYTES`.
-`merge_in_pieces` gives the same texts without gathering anything, for bundles of any size.
+`plans.merge_pieces` gives the same texts for bundles of any size. Where a merge takes `among`,
+only those bundles are merged.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook import storage
 from rollbook.functions.json_text import json_object
-from rollbook.functions.payloads import file_stem
+from rollbook.functions.payloads import byte_size, file_stem
 from rollbook.functions.text import strip
-from rollbook.operators.joins import join_lookup
-from rollbook.operators.ordering import number_rows, preceding_total
 from rollbook.plans.bundles import (
     CONCATENATE,
     CSV_MERGE,
     FILE,
     JSON_MERGE,
-    MERGE_TYPES,
     file_text,
     files_of,
+    merge_method,
     target_location,
 )
 
@@ -41,36 +39,42 @@ def csv_block(is_first: Column, text: Column) -> Column:
     return F.when(is_first, strip(text)).otherwise(F.regexp_replace(strip(text), r"\A[^\n]*+", ""))
 
 
-def concatenate(bundle_files: DataFrame, max_bytes: int = MAX_BUNDLE_BYTES) -> DataFrame:
+def concatenate(
+    bundle_files: DataFrame, among: DataFrame | None = None, max_bytes: int = MAX_BUNDLE_BYTES
+) -> DataFrame:
     """Per bundle whose files are all named and decodable: its files under numbered titles."""
     file_count = F.size("files").cast("bigint")
     return (
-        _whole_bundles(bundle_files, max_bytes, named=True)
+        _whole_bundles(bundle_files, among, max_bytes, named=True)
         .select("bundle_id", file_count.alias("file_count"), _concatenated().alias("content"))
-        .withColumn("file_size", _file_size())
+        .withColumn("file_size", byte_size("content"))
     )
 
 
-def merge_csv_lines(bundle_files: DataFrame, max_bytes: int = MAX_BUNDLE_BYTES) -> DataFrame:
+def merge_csv_lines(
+    bundle_files: DataFrame, among: DataFrame | None = None, max_bytes: int = MAX_BUNDLE_BYTES
+) -> DataFrame:
     """Per bundle whose files are all decodable: their lines under the first file's header."""
-    line_feeds = _file_size() - F.octet_length(F.replace("content", F.lit("\n")))
+    line_feeds = byte_size("content") - F.octet_length(F.replace("content", F.lit("\n")))
     return (
-        _whole_bundles(bundle_files, max_bytes, named=False)
+        _whole_bundles(bundle_files, among, max_bytes, named=False)
         .select("bundle_id", _csv_merged().alias("content"))
         .withColumn("line_count", line_feeds + 1)
     )
 
 
-def merge_json_documents(bundle_files: DataFrame, max_bytes: int = MAX_BUNDLE_BYTES) -> DataFrame:
+def merge_json_documents(
+    bundle_files: DataFrame, among: DataFrame | None = None, max_bytes: int = MAX_BUNDLE_BYTES
+) -> DataFrame:
     """Per bundle whose files are all named and decodable: one JSON object keyed by file stem."""
-    bundles = _whole_bundles(bundle_files, max_bytes, named=True)
+    bundles = _whole_bundles(bundle_files, among, max_bytes, named=True)
     return bundles.select("bundle_id", _json_merged(F.col("files")).alias("content"))
 
 
 def merge_accepted(judged: DataFrame, bundle_files: DataFrame) -> DataFrame:
     """Add `merged_as`, `location`, `content` and `file_size` to the result of `judge_bundles`.
 
-    They are null for rejected bundles. A merge type that is not known exactly concatenates.
+    They are null for rejected bundles.
     """
     is_accepted = F.col("error").isNull()
     gathered = _gather(files_of(judged.where(is_accepted), bundle_files))
@@ -82,83 +86,27 @@ def merge_accepted(judged: DataFrame, bundle_files: DataFrame) -> DataFrame:
     )
     return (
         judged.join(gathered, "bundle_id", "left")
-        .withColumn("merged_as", F.when(is_accepted, _method()))
+        .withColumn("merged_as", F.when(is_accepted, merge_method()))
         .withColumns({"location": F.when(is_accepted, target_location()), "content": content})
-        .withColumn("file_size", _file_size())
+        .withColumn("file_size", byte_size("content"))
         .drop("files")
     )
 
 
-def merge_in_pieces(bundles: DataFrame, bundle_files: DataFrame) -> DataFrame:
-    """The merged text of each bundle whose files are all named and decodable, piece by piece.
-
-    Joined in the order of `piece_no`, the pieces are the text. Each has its `byte_offset`, so they
-    can be stored as the parts of one object by many tasks at once.
-    """
-    merged_as, piece_no, text = F.col("merged_as"), F.col("piece_no"), F.col("text")
-    files = join_lookup(
-        bundle_files.select(*FILE, "file_name", file_text().alias("text")),
-        bundles.select("bundle_id", _method().alias("merged_as")),
-        ["bundle_id"],
-        "inner",
-    )
-    # Files with one stem give one member of a JSON object; in other merges each file stands alone.
-    source = F.when(merged_as == JSON_MERGE, file_stem("file_name")).otherwise(
-        F.col("file_no").cast("string")
-    )
-    sources = storage.stage(
-        files.groupBy("bundle_id", "merged_as", source.alias("source")).agg(
-            F.min("file_no").alias("file_no"),
-            F.max_by("file_name", "file_no").alias("file_name"),
-            F.max_by(text, "file_no").alias("text"),
-            F.every(F.col("file_name").isNotNull() & text.isNotNull()).alias("usable"),
-        )
-    )
-    whole = (
-        sources.groupBy("bundle_id")
-        .agg(F.every("usable").alias("whole"), F.count("*").alias("pieces"))
-        .where("whole")
-    )
-    places = join_lookup(sources.select(*FILE), whole, ["bundle_id"], "inner")
-
-    member = json_object(F.when(merged_as == JSON_MERGE, F.array("source")), F.array(text))
-    json_piece = F.concat(
-        F.when(piece_no == 1, "{").otherwise(","),
-        F.regexp_replace(member, r"\A\{|\n\}\z", ""),
-        F.when(piece_no == F.col("pieces"), "\n}").otherwise(""),
-    )
-    titled = titled_block(piece_no, F.col("file_name"), text)
-    piece = (
-        F.when(merged_as == JSON_MERGE, json_piece)
-        .when(merged_as == CSV_MERGE, csv_block(piece_no == 1, text))
-        .otherwise(F.concat(F.when(piece_no == 1, "").otherwise("\n"), titled))
-    )
-    pieces = storage.stage(
-        sources.join(number_rows(places, ["bundle_id"], "file_no", "piece_no"), FILE)
-        .select("bundle_id", "piece_no", merged_as, piece.alias("piece"))
-        .withColumn("byte_size", F.octet_length("piece").cast("bigint"))
-    )
-    sizes = pieces.select("bundle_id", "piece_no", "byte_size")
-    offsets = preceding_total(sizes, ["bundle_id"], "piece_no", "byte_size").drop("byte_size")
-    return pieces.join(offsets, ["bundle_id", "piece_no"]).withColumnRenamed(
-        "preceding", "byte_offset"
-    )
-
-
-def _method() -> Column:
-    merge_type = F.col("merge_type")
-    return F.when(merge_type.isin(*MERGE_TYPES), merge_type).otherwise(CONCATENATE)
-
-
-def _whole_bundles(bundle_files: DataFrame, max_bytes: int, named: bool) -> DataFrame:
-    oversized = (
+def _whole_bundles(
+    bundle_files: DataFrame, among: DataFrame | None, max_bytes: int, named: bool
+) -> DataFrame:
+    """The gathered bundles without an unusable file; fails first if one is too large to gather."""
+    sizes = (
         bundle_files.groupBy(*FILE)
-        .agg(F.max(F.octet_length("payload")).alias("size"))
+        .agg(F.max(byte_size("payload")).alias("size"))
         .groupBy("bundle_id")
         .agg(F.sum("size").alias("size"))
-        .where(F.col("size") > max_bytes)
-        .first()
     )
+    if among is not None:
+        sizes = sizes.join(among.select("bundle_id"), "bundle_id")
+        bundle_files = files_of(among, bundle_files)
+    oversized = sizes.where(F.col("size") > max_bytes).first()
     if oversized:
         raise ValueError(
             f"bundle {oversized.bundle_id} has {oversized.size} bytes of payload, too many for one"
@@ -192,7 +140,3 @@ def _csv_merged() -> Column:
 
 def _json_merged(files: Column) -> Column:
     return json_object(F.transform(files["file_name"], file_stem), files["text"])
-
-
-def _file_size() -> Column:
-    return F.octet_length("content").cast("bigint")

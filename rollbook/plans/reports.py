@@ -41,8 +41,7 @@ from rollbook.plans.fees import (
     priced_entries,
 )
 from rollbook.rules import DEFAULT_RULES, ENROLLED, Rules
-from rollbook.schemas import CELL_TYPES, KINDS, absent_cells
-from rollbook.sources.extracts import Extracts
+from rollbook.schemas import CELL_TYPES, KINDS, Extracts, absent_cells
 
 NET_FIRST_MONTH = 7
 

@@ -12,8 +12,7 @@ from rollbook.operators.joins import join_lookup
 from rollbook.operators.sheets import absent_headers, pick_columns, sheet_summaries
 from rollbook.plans.intakes import PER_REQUEST, request_reports
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.schemas import ESSENTIAL_CELLS, KINDS, absent_cells, header_candidates
-from rollbook.sources.extracts import Extracts
+from rollbook.schemas import ESSENTIAL_CELLS, KINDS, Extracts, absent_cells, header_candidates
 from rollbook.sources.workbooks import read_sheets
 
 # A request's status is the first of these that one of its workbooks has.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.jobs import bundles as jobs
-from rollbook.plans import bundles, csv_tables, merges
+from rollbook.plans import bundles, csv_tables, merge_pieces, merges
 from rollbook.sources.tables import read_table
 from rollbook.storage import scratch_folder
 
@@ -35,22 +35,24 @@ def concat_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV bundle's lines under its first header, as exact text."""
-    return merges.merge_csv_lines(_files_to(spark, data_dir, bundles.CSV_MERGE))
+    chosen, files = _tables(spark, data_dir, bundles.CSV_MERGE)
+    return merges.merge_csv_lines(files, among=chosen)
 
 
 def merge_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON bundle as one object keyed by file stem; invalid JSON stays text."""
-    return merges.merge_json_documents(_files_to(spark, data_dir, bundles.JSON_MERGE))
+    chosen, files = _tables(spark, data_dir, bundles.JSON_MERGE)
+    return merges.merge_json_documents(files, among=chosen)
 
 
 def union_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed records of each CSV bundle, stacked by column position."""
-    return csv_tables.stack_records(_files_to(spark, data_dir, bundles.CSV_MERGE))
+    return csv_tables.stack_records(bundles.files_of(*_tables(spark, data_dir, bundles.CSV_MERGE)))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files whose columns a merge would misalign."""
-    return csv_tables.header_drift(_files_to(spark, data_dir, bundles.CSV_MERGE))
+    return csv_tables.header_drift(bundles.files_of(*_tables(spark, data_dir, bundles.CSV_MERGE)))
 
 
 def merge_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def merge_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bundle's merged text as ordered pieces with byte offsets, for bundles of any size."""
-    return merges.merge_in_pieces(*_tables(spark, data_dir))
+    return merge_pieces.merge_in_pieces(*_tables(spark, data_dir))
 
 
 def write_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +70,10 @@ def write_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_bundle_objects(*_tables(spark, data_dir), scratch_folder(spark, "objects"))
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "bundles"), read_table(spark, data_dir, "bundle_files")
-
-
-def _files_to(spark: SparkSession, data_dir: str, merge_type: str) -> DataFrame:
-    requests, files = _tables(spark, data_dir)
-    return bundles.files_of(requests.where(F.col("merge_type") == merge_type), files)
+def _tables(
+    spark: SparkSession, data_dir: str, merge_type: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The bundles, or those of one merge type, and all delivered files."""
+    listed = read_table(spark, data_dir, "bundles")
+    chosen = listed.where(F.col("merge_type") == merge_type) if merge_type else listed
+    return chosen, read_table(spark, data_dir, "bundle_files")

@@ -1,8 +1,9 @@
 """The standard tables, the headers their cells have in workbooks, and how cells are typed."""
 
 from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -142,6 +143,14 @@ INTAKE = ("uni_id", "intake_id")
 TAGS = (*INTAKE, "bi_log_hint", "requested_by")
 
 
+class Extracts(NamedTuple):
+    """A report's inputs. In applications and agents, `row_id` is unique and gives file order."""
+
+    applications: DataFrame
+    agents: DataFrame
+    fees: DataFrame
+
+
 def header_candidates(kind: str, dialects: Iterable[str] = ("current",)) -> dict[str, list[str]]:
     """For each cell of a kind of sheet, the headers it has in the given dialects, in order."""
     layouts = [DIALECTS[name] for name in dialects] if kind == "applications" else [HEADERS[kind]]

@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import storage
-from rollbook.operators.columns import quoted, require_columns
+from rollbook.operators.columns import quoted, rename_columns, require_columns
 from rollbook.operators.sheets import (
     pick_columns,
     rejected_sheets,
     require_headers,
     sheet_summaries,
 )
-from rollbook.schemas import ESSENTIAL_CELLS, KINDS, TABLES, absent_cells, header_candidates
+from rollbook.schemas import (
+    ESSENTIAL_CELLS,
+    KINDS,
+    TABLES,
+    Extracts,
+    absent_cells,
+    header_candidates,
+)
 from rollbook.sources.workbooks import read_sheets, read_workbook_parts
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
@@ -59,14 +66,6 @@ class Sources(NamedTuple):
     fees: Source | str
 
 
-class Extracts(NamedTuple):
-    """The three inputs. In applications and agents, `row_id` is unique and gives file order."""
-
-    applications: DataFrame
-    agents: DataFrame
-    fees: DataFrame
-
-
 def read_extracts(
     spark: SparkSession,
     sources: Sources,
@@ -75,7 +74,8 @@ def read_extracts(
 ) -> Extracts:
     """Read the three inputs; fail, naming input and column, if one lacks a `required` cell.
 
-    `dialects` says which headers to look for in an applications workbook.
+    `dialects` says which applications headers to recognise; tables may also use the standard names,
+    and JSON lines must. Workbooks, and a single CSV or Parquet file, need no `row_id` column.
     """
     return Extracts(*(
         _read_extract(spark, Source.of(source), kind, dialects, list(required[kind]))
@@ -93,14 +93,18 @@ def _read_extract(
 ) -> DataFrame:
     if not storage.exists(spark, source.location):
         raise FileNotFoundError(f"the {kind} input {source.location} does not exist")
+    candidates = header_candidates(kind, dialects)
     if source.format == "xlsx":
-        return _read_workbooks(spark, source.location, kind, dialects, required)
-    if "row_id" in TABLES[kind].names:
-        required = ["row_id", *required]
+        return _read_workbooks(spark, source.location, kind, candidates, required)
+    needs_order = "row_id" in TABLES[kind].names
+    required = ["row_id", *required] if needs_order else required
     if source.format == "json":
         extract = _read_json_lines(spark, source.location, TABLES[kind], required)
     else:
         extract = _read_self_describing(spark, source, TABLES[kind])
+    if needs_order and "row_id" not in extract.columns:
+        extract = _with_file_order(extract, source.format)
+    extract = rename_columns(extract, _cells_by_header(candidates))
     require_columns(extract, required, kind)
     return extract
 
@@ -118,6 +122,17 @@ def _read_self_describing(spark: SparkSession, source: Source, declared: StructT
     return reader.schema(StructType(fields)).load(source.location)
 
 
+def _with_file_order(scan: DataFrame, file_format: str) -> DataFrame:
+    """Add `row_id` where the scan itself knows the order. A CSV file is read by one task."""
+    places = {"parquet": F.col("_metadata.row_index"), "csv": F.monotonically_increasing_id()}
+    is_known = file_format in places and len(scan.inputFiles()) == 1
+    return scan.withColumn("row_id", places[file_format] + 1) if is_known else scan
+
+
+def _cells_by_header(candidates: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    return {header: cell for cell, headers in candidates.items() for header in headers}
+
+
 def _read_json_lines(
     spark: SparkSession, location: str, declared: StructType, required: list[str]
 ) -> DataFrame:
@@ -130,10 +145,13 @@ def _read_json_lines(
 
 
 def _read_workbooks(
-    spark: SparkSession, location: str, kind: str, dialects: Sequence[str], required: list[str]
+    spark: SparkSession,
+    location: str,
+    kind: str,
+    candidates: Mapping[str, Sequence[str]],
+    required: list[str],
 ) -> DataFrame:
     """The first workbook decides the columns; those that no dialect knows keep their header."""
-    candidates = header_candidates(kind, dialects)
     sheets = storage.stage(read_sheets(read_workbook_parts(spark, location)))
     checked = require_headers(sheets, [candidates[cell] for cell in required])
     if reject := rejected_sheets(checked).first():
@@ -142,8 +160,7 @@ def _read_workbooks(
     first_part = sheet_summaries(sheets).where(F.col("path_no") == 1).first()
     if not first_part:
         raise FileNotFoundError(f"the {kind} input {location} holds no workbook")
-    cells = {header: cell for cell, headers in candidates.items() for header in headers}
-    columns = {}
+    cells, columns = _cells_by_header(candidates), {}
     for column_no, header in enumerate(first_part.headers, start=1):
         name = cells.get(header, f"column {column_no}{_BEFORE_HEADER}{header}")
         columns[name] = candidates.get(name, [header])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rollbook import storage
-from rollbook.functions.payloads import to_payload
+from rollbook.functions.payloads import byte_size, to_payload
 
 _BATCH_BYTES = 16 << 20
 
@@ -65,7 +65,7 @@ def with_file_bytes(manifest: DataFrame, folder: str) -> DataFrame:
 
 def read_payloads(manifest: DataFrame, folder: str) -> DataFrame:
     """The manifest's files as base64 payloads, with a `status` of 'ok', 'empty' or 'missing'."""
-    size = F.octet_length("file_bytes").cast("bigint")
+    size = byte_size("file_bytes")
     status = F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok")
     return (
         with_file_bytes(manifest, folder)

@@ -5,8 +5,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.partitioning import spread
-from rollbook.schemas import KINDS, TABLES
-from rollbook.sources.extracts import Extracts, Sources
+from rollbook.schemas import KINDS, TABLES, Extracts
+from rollbook.sources.extracts import Sources
 
 
 def table_location(data_dir: str, name: str) -> str:

@@ -42,7 +42,7 @@ def read_sheets(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
                 for chunk in _chunks(content.as_py(), with_rows):
                     owners.append(owner)
                     chunks.append(chunk)
-                    cells += (len(chunk["rows"]) + 1) * len(chunk["headers"])
+                    cells += sum(len(row) + 1 for row in [chunk["headers"], *chunk["rows"]])
                     if cells >= _BATCH_CELLS:
                         yield _beside(identity.take(owners), chunks)
                         owners, chunks, cells = [], [], 0
@@ -90,7 +90,8 @@ def _chunks(content: bytes | None, with_rows: bool) -> Iterator[dict]:
     except UnreadableWorkbookError as damage:
         headers, rows, error = [], [], f"unreadable: {damage}"
     wanted = rows if with_rows else []
-    step = max(1, CHUNK_CELLS // max(1, len(headers)))
+    mean_width = sum(map(len, wanted)) // max(1, len(wanted))
+    step = CHUNK_CELLS // max(1, mean_width)
     for start in range(0, max(1, len(wanted)), step):
         yield {
             "error": error,

@@ -39,9 +39,10 @@ class UnreadableWorkbookError(ValueError):
 
 
 def read_first_sheet(content: bytes | None) -> tuple[list[str], list[Row]]:
-    """The headers and the data rows, all equally wide, of the first listed sheet.
+    """The headers and the data rows of the first listed sheet.
 
-    Trailing rows and columns without any content are dropped; inner ones stay.
+    Trailing rows and columns without any content are dropped; inner ones stay. Each row ends at
+    its own last cell, so one stray cell far to the right does not blow up all the others.
     """
     if not content:
         raise UnreadableWorkbookError("the file has no bytes")
@@ -54,7 +55,6 @@ def read_first_sheet(content: bytes | None) -> tuple[list[str], list[Row]]:
     headers = _distinct_headers(rows.pop(0) if rows else [], width)
     for row in rows:
         row[:] = [None if value in MISSING_TEXTS else value for value in row]
-        row.extend([None] * (width - len(row)))
     return headers, rows
 
 

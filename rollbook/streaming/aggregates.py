@@ -21,7 +21,8 @@ class FeeMetricsStream(StreamJob):
     keys = ("student_id",)
 
     def _changes(self, fees: DataFrame) -> DataFrame:
-        return fee_metrics(fees, extra=[F.max("received_at").alias("last_received_at")])
+        latest = F.max("received_at").alias("last_received_at")
+        return fee_metrics(fees, rules=self.rules, extra=[latest])
 
 
 class FirstAgentStream(StreamJob):
@@ -45,7 +46,7 @@ class WeeklyApplicationsStream(StreamJob):
     def _changes(self, applications: DataFrame) -> DataFrame:
         day = F.col("application_date").cast("date")
         return (
-            classify(applications)
+            classify(applications, self.rules)
             .where(day.isNotNull())
             .groupBy(
                 F.date_sub(day, F.weekday(day)).alias("week_start"),

@@ -14,6 +14,7 @@ from rollbook.plans.bundles import FILES_PER_BUNDLE, judge_bundles
 from rollbook.plans.intakes import PER_REQUEST
 from rollbook.plans.merges import merge_accepted
 from rollbook.plans.uploads import counted_sheets, judge_requests, uploaded_reports
+from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.streaming.job import StreamJob
 
 
@@ -67,8 +68,10 @@ class UploadedReportStream(StreamJob):
     inputs = ("workbooks",)
     keys = PER_REQUEST
 
-    def __init__(self, spark: SparkSession, location: str, requests: DataFrame):
-        super().__init__(spark, location)
+    def __init__(
+        self, spark: SparkSession, location: str, requests: DataFrame, rules: Rules = DEFAULT_RULES
+    ):
+        super().__init__(spark, location, rules)
         self.held = self._table("held_sheets", ["request_id", "kind"])
         self.statuses = self._table("statuses", PER_REQUEST)
         self._requests = requests
@@ -88,6 +91,6 @@ class UploadedReportStream(StreamJob):
             storage.staged(self.held.read(among=touched)) as sheets,
             storage.staged(judge_requests(sheets)) as judged,
         ):
-            reports = uploaded_reports(sheets, judged, self._requests)
+            reports = uploaded_reports(sheets, judged, self._requests, rules=self.rules)
             self.statuses.upsert(judged, number=batch_id)
             self.result.upsert(reports, cleared=judged, number=batch_id)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.concurrency import run_together
+from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import TABLES
 from rollbook.sinks.keyed_table import KeyedTable
 
@@ -24,8 +25,9 @@ class StreamJob(ABC):
     inputs: Sequence[str]
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
+        self.rules = rules
         self.location = location
         self.result = self._table("result", self.keys)
 

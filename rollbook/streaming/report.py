@@ -11,7 +11,7 @@ from rollbook.plans.agents import RECORD_CELLS, is_matchable
 from rollbook.plans.applications import with_typed_id
 from rollbook.plans.fees import PEAKS, enrolled_entries, priced_entries
 from rollbook.plans.reports import CURRENT_COLUMNS, current_layout, student_facts
-from rollbook.rules import DEFAULT_RULES
+from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import KINDS, TABLES
 from rollbook.streaming.job import StreamJob
 
@@ -27,9 +27,13 @@ class ReportStream(StreamJob):
     keys = ("row_id",)
 
     def __init__(
-        self, spark: SparkSession, location: str, columns: Sequence[str] = CURRENT_COLUMNS
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Sequence[str] = CURRENT_COLUMNS,
+        rules: Rules = DEFAULT_RULES,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, rules)
         self.applications = self._table("applications", [])
         self.students = self._table("students", ["student_id"])
         self._columns = columns
@@ -47,12 +51,13 @@ class ReportStream(StreamJob):
             applications, agents, fees = (
                 arrivals.where(F.col("kind") == kind).select(TABLES[kind].names) for kind in KINDS
             )
-            news = student_facts(agents, fees).where(is_matchable(DEFAULT_RULES)).drop("fee_rows")
+            facts = student_facts(agents, fees, rules=self.rules)
+            news = facts.where(is_matchable(self.rules)).drop("fee_rows")
             known = self.students.read(batch_id, among=arrivals.select("student_id"), like=news)
             touched = agents.select("student_id").union(fees.select("student_id"))
             earlier = self.applications.read(batch_id, among=touched, like=applications)
             with storage.staged(_combine_facts(news.unionByName(known))) as students:
-                rows = current_layout(applications.union(earlier), students)
+                rows = current_layout(applications.union(earlier), students, rules=self.rules)
                 changes = [
                     (self.students, students),
                     (self.applications, applications),

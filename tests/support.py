@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook import storage
-from rollbook.schemas import TABLES
-from rollbook.sources.extracts import Extracts
+from rollbook.schemas import TABLES, Extracts
 
 NOON = datetime(2024, 1, 1, 12)
 TUITION = {"fee_type": "Tuition Fees", "sponsor_code": "SELF", "sponsor_desc": "Self"}

@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.operators import columns, profiling
@@ -95,6 +96,16 @@ def test_near_pairs_are_exact_for_texts_of_every_length(spark):
     assert_same_rows(near_pairs(frame, "name"), expected)
 
 
+def test_sketches_stay_accurate_when_merged_from_many_tasks(spark):
+    number = F.col("id")
+    value = F.when(number % 200 == 0, -1).when(number % 250 == 1, -2).otherwise(number)
+    table = spark.range(0, 600_000, numPartitions=600).select(value.cast("string").alias("value"))
+    [heavy] = profiling.heavy_values(table, F.col("value"), 0.005).collect()
+    assert heavy == ("-1", 600_000, pytest.approx(3_000, abs=300))
+    estimate = profiling.sketch_columns({"t": table}).first().distinct_estimate
+    assert estimate == pytest.approx(594_602, rel=0.025)
+
+
 def test_integer_widths_hold_the_range_strictly_inside(spark):
     limits = {"a": 126, "b": 127, "c": -128, "d": 32_767, "e": 2**31 - 1}
     frame = spark.createDataFrame([tuple(limits.values())], list(limits))

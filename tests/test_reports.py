@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pytest
 
 from rollbook import cli
@@ -129,6 +130,15 @@ def test_an_extract_may_continue_over_several_workbooks(spark, sources, tmp_path
     assert_same_rows(reports.current_report(inputs).select(*CHECKED_COLUMNS), CURRENT_REPORT)
 
 
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_a_plain_export_needs_neither_standard_names_nor_row_ids(spark, tmp_path, form):
+    for kind in KINDS:
+        export = pd.DataFrame(TABLES[kind]).rename(columns=HEADERS[kind])
+        getattr(export, f"to_{form}")(tmp_path / f"{kind}.{form}", index=False)
+    inputs = read_extracts(spark, Sources(*(f"{tmp_path}/{kind}.{form}" for kind in KINDS)))
+    assert_same_rows(reports.current_report(inputs).select(*CHECKED_COLUMNS), CURRENT_REPORT)
+
+
 @pytest.mark.parametrize("form", ["csv", "json", "orc"])
 def test_stored_extracts_read_back_unchanged(spark, odd_dir, tmp_path, form):
     applications, target = read_table(spark, odd_dir, "applications"), f"{tmp_path}/copy.{form}"

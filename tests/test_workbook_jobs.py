@@ -10,7 +10,7 @@ from rollbook.jobs import workbooks as jobs
 from rollbook.operators.sheets import pick_columns, sheet_summaries
 from rollbook.sources.workbooks import CHUNK_CELLS, read_sheets
 from rollbook.sources.xlsx import read_first_sheet
-from tests.handmade_xlsx import workbook
+from tests.handmade_xlsx import workbook, workbook_from_xml
 from tests.support import assert_same_rows, failing_at, table, write_tables
 
 AGENTS = workbook(["Banner ID", "Agent_Code_Agency_Assisting_Application"], ["1", "D1"])
@@ -36,6 +36,14 @@ def test_a_large_sheet_is_numbered_through_its_chunks(spark):
     assert_same_rows(pick_columns(sheets, {"n": ["n"]}), expected)
 
 
+def test_a_stray_cell_in_the_far_corner_is_affordable(spark):
+    corners = '<row><c><v>7</v></c></row><row r="1048576"><c r="XFD1048576"><v>1</v></c></row>'
+    workbooks = uploaded(spark, workbook_from_xml(corners)).select("workbook_id", "file_bytes")
+    rows = pick_columns(read_sheets(workbooks), {"first": ["7"], "last": ["Unnamed: 16383"]})
+    counts = rows.groupBy("first", "last").count()
+    assert_same_rows(counts, [(None, None, 1_048_574), (None, "1", 1)])
+
+
 def test_strict_loading_says_why_a_workbook_is_rejected(spark, tmp_path):
     workbooks = uploaded(spark, workbook(["C", "B", "A"], ["3", "2", "1"]), workbook(["B"]), b"")
     wanted = {"student_id": "A", "b": "B", "c": "C"}

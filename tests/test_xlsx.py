@@ -67,7 +67,7 @@ def test_dates_follow_the_workbook_epoch():
 def test_only_trailing_emptiness_is_dropped():
     content = workbook(["a", None, "b", ""], [], ["1", "", "", None, "NA"], [""], [None, ""])
     headers = ["a", "Unnamed: 1", "b", "Unnamed: 3", "Unnamed: 4"]
-    assert read_first_sheet(content) == (headers, [[None] * 5, ["1", *[None] * 4]])
+    assert read_first_sheet(content) == (headers, [[], ["1", *[None] * 4]])
     assert read_first_sheet(workbook()) == ([], [])
 
 
@@ -93,7 +93,7 @@ def test_damage_is_only_ever_reported_as_unreadable():
 def test_text_survives_writing():
     texts = [" a ", "<&>\"'", "a\r\nb\r", "\x00\x1c\ufffe", "_x001C_", "_x0041\x01", "é🎓", "=1+1"]
     content, rendered = written(pa.array(["sliced off", None, "", *texts]).slice(1))
-    assert read_first_sheet(content)[1] == [[None], [None], *([text] for text in texts)]
+    assert read_first_sheet(content)[1] == [[], [], *([text] for text in texts)]
     assert rendered.filled_cells.tolist() == [0, 0, *[1] * len(texts)]
 
 
