@@ -30,8 +30,10 @@ from rollbook.session import STATE_ON_DISK, build_session
 from rollbook.sinks.publish import publish_table
 from rollbook.sources.extracts import Source, Sources
 from rollbook.sources.files import read_payloads
+from rollbook.sources.tables import read_table
 from rollbook.sources.workbooks import read_workbook_folder
 from rollbook.streaming import aggregates, deliveries
+from rollbook.streaming.backfill import backfill
 from rollbook.streaming.report import ReportStream
 
 LAYOUTS = {
@@ -127,6 +129,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark.conf.set(setting, value)
     fixed_tables = [_table(spark, fixed, arguments.fixed_table)] if fixed else []
     job = job_type(spark, arguments.state, *fixed_tables)
+    if arguments.backfill:
+        history = {name: read_table(spark, arguments.backfill, name) for name in job.inputs}
+        backfill(job, history, arguments.inbox)
     job.start(arguments.inbox, arguments.files_per_batch, arguments.every).awaitTermination()
 
 
@@ -193,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--state", required=True, help="holds the job's tables and progress")
     stream.add_argument("--fixed-table", help="the report_requests or bundles table")
+    stream.add_argument("--backfill", metavar="DATA", help="first deliver the tables stored here")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 

@@ -1,7 +1,8 @@
 """Ranking student ledgers by how far they are from those of similar students.
 
-What is normal is learned per peer group (study level and residence) as the median and the 5% and
-95% points of each signal. A deviation of 1 means being as far from the median as that point is.
+What is normal is learned per peer group (study level and residence) as the median and the 10% and
+90% points of each signal; points further out would be set by the faults themselves. A deviation of
+1 means being as far from the median as that point is.
 """
 
 import posixpath
@@ -24,12 +25,16 @@ from rollbook.sinks.publish import publishing
 SIGNALS = {
     "tuition": 0.25,
     "reduction_share": 0.15,
-    "positive_reduction_share": 0.1,
+    "positive_reduction_share": 0.05,
     "reversal_share": 0.3,
+    "uncovered_reduction": 0.25,
+    "uncovered_reversal": 0.25,
     "largest_other_entry": 0.5,
     "unusable_amount_share": 0.2,
     "ledger_length": 0.5,
 }
+# For the other signals, only a high value is suspicious.
+SUSPICIOUS_WHEN_LOW = ("tuition",)
 REVIEW_SCORE = 3.0
 EVERYONE = "ALL"
 _LEAST_PEERS = 50
@@ -62,6 +67,11 @@ def ledger_signals(applications: DataFrame, fees: DataFrame) -> DataFrame:
         size = F.greatest(part, F.lit(0))
         return F.coalesce(ratio(size, F.abs("tuition_fee")), F.signum(size))
 
+    def uncovered(credit: str) -> Column:
+        """The share of a credit that goes beyond the largest tuition charge."""
+        excess = F.col(credit) - F.greatest("tuition_fee", F.lit(0))
+        return F.when(excess > 0, ratio(excess, F.col(credit))).otherwise(0)
+
     return ledgers.join(peers, "student_id", "left").select(
         "student_id",
         "peer_group",
@@ -71,6 +81,8 @@ def ledger_signals(applications: DataFrame, fees: DataFrame) -> DataFrame:
         share_of_tuition("reduction").alias("reduction_share"),
         share_of_tuition("positive_reduction").alias("positive_reduction_share"),
         share_of_tuition("reversal").alias("reversal_share"),
+        uncovered("reduction").alias("uncovered_reduction"),
+        uncovered("reversal").alias("uncovered_reversal"),
         F.log("other").alias("largest_other_entry"),
         (F.col("unusable") / F.col("fee_rows")).alias("unusable_amount_share"),
         F.log("fee_rows").alias("ledger_length"),
@@ -80,7 +92,7 @@ def ledger_signals(applications: DataFrame, fees: DataFrame) -> DataFrame:
 def learn_norms(signals: DataFrame) -> DataFrame:
     """The low, middle and high point of each signal, for everyone and each large peer group."""
     points = (
-        F.percentile_approx(signal, [0.05, 0.5, 0.95], 1_000).alias(f"{signal}_norm")
+        F.percentile_approx(signal, [0.1, 0.5, 0.9], 1_000).alias(f"{signal}_norm")
         for signal in SIGNALS
     )
     groups = F.explode(F.array_compact(F.array("peer_group", F.lit(EVERYONE))))
@@ -98,6 +110,8 @@ def score_ledgers(signals: DataFrame, norms: DataFrame) -> DataFrame:
     def deviation(signal: str, least_spread: float) -> Column:
         low, middle, high = (F.col(f"{signal}_norm")[index] for index in range(3))
         distance = F.col(signal) - middle
+        if signal not in SUSPICIOUS_WHEN_LOW:
+            distance = F.greatest(distance, F.lit(0))
         spread = F.when(distance < 0, middle - low).otherwise(high - middle)
         scaled = or_zero(F.abs(distance) / F.greatest(spread, F.lit(least_spread)))
         return F.least(scaled, F.lit(_MAX_DEVIATION)).alias(signal)

@@ -37,9 +37,10 @@ def publish_propensities(applications: DataFrame, cutoff: str, output: str) -> D
     `quality` beside that of a baseline that knows only the domicile.
     """
     labelled = cast_columns(applications, CELL_TYPES).withColumn("enrolled", is_registered())
-    history, recent = labelled.where(dated_before(cutoff)), labelled.where(~dated_before(cutoff))
+    recent = labelled.where(~dated_before(cutoff))
+    counted = labelled.where(dated_before(cutoff)).groupBy(*FEATURES, "enrolled").count()
     location = posixpath.join(output, "propensity")
-    with publishing(applications.sparkSession, location) as draft:
+    with storage.staged(counted) as history, publishing(recent.sparkSession, location) as draft:
         train(history).save(posixpath.join(draft, "model"))
         scored = score(PipelineModel.load(posixpath.join(draft, "model")), recent)
         scores = storage.store(
@@ -52,26 +53,23 @@ def publish_propensities(applications: DataFrame, cutoff: str, output: str) -> D
 
 
 def train(history: DataFrame) -> PipelineModel:
-    """Fit on typed applications labelled `enrolled`; equal rows become one weighted example."""
-    counted = _with_categories(history).groupBy(*_CATEGORIES, "enrolled").count()
+    """Fit on the `count` of applications with each combination of `FEATURES` and `enrolled`."""
     # One featureless example of each outcome keeps the fit defined when history lacks either.
     prior = pa.table({"enrolled": [False, True], "count": [1, 1]})
-    examples = counted.unionByName(
-        history.sparkSession.createDataFrame(prior), allowMissingColumns=True
-    ).withColumn("label", F.col("enrolled").cast("double"))
-    with storage.staged(examples) as examples:
-        rows = examples.agg(F.sum("count")).first()[0]
-        hasher = FeatureHasher(
-            inputCols=_CATEGORIES, outputCol="features", numFeatures=_HASH_BUCKETS
-        )
-        regression = LogisticRegression(
-            weightCol="count",
-            probabilityCol="outcomes",
-            regParam=_PRIOR_STRENGTH / rows,
-            standardization=False,
-            maxIter=25,
-        )
-        return Pipeline(stages=[hasher, regression]).fit(examples)
+    examples = (
+        _with_categories(history)
+        .unionByName(history.sparkSession.createDataFrame(prior), allowMissingColumns=True)
+        .withColumn("label", F.col("enrolled").cast("double"))
+    )
+    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_HASH_BUCKETS)
+    regression = LogisticRegression(
+        weightCol="count",
+        probabilityCol="outcomes",
+        regParam=_PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=25,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def score(model: PipelineModel, applications: DataFrame) -> DataFrame:
@@ -106,7 +104,7 @@ def _with_categories(applications: DataFrame) -> DataFrame:
 
 
 def _with_baseline(applications: DataFrame, history: DataFrame) -> DataFrame:
-    rate = F.avg(F.col("enrolled").cast("double"))
+    rate = ratio(F.sum(F.col("enrolled").cast("int") * F.col("count")), F.sum("count"))
     overall = history.agg(F.coalesce(rate, F.lit(0.5))).first()[0]
     by_domicile = history.groupBy("domicile_desc").agg(rate.alias("baseline")).dropna()
     return join_lookup(applications, by_domicile, ["domicile_desc"]).fillna({"baseline": overall})

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.text import is_non_empty
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.applications import first_applications
@@ -67,7 +68,7 @@ def intake_changes(extracts: Extracts, requests: DataFrame) -> DataFrame:
     or the commissionable amount differs.
     """
     recency = F.row_number().over(Window.partitionBy(*INTAKE).orderBy(sending_order().desc()))
-    compared = (
+    compared = storage.stage(
         eligible_requests(requests, extracts.applications)
         .withColumn("recency", recency)
         .where(F.col("recency") <= 2)
@@ -75,28 +76,28 @@ def intake_changes(extracts: Extracts, requests: DataFrame) -> DataFrame:
         .where(F.col("sendings") == 2)
         .select("request_id", *INTAKE, "recency")
     )
+    extracts = only_requests(extracts, compared)
     students = first_applications(extracts.applications, PER_REQUEST)
     reports = current_report(extracts._replace(applications=students), PER_REQUEST)
 
     def side(recency: int, column: str) -> Column:
         return F.max(F.when(F.col("recency") == recency, F.col(column)))
 
-    pairs = (
-        join_lookup(reports, compared, PER_REQUEST, "inner")
-        .groupBy(*INTAKE, "applicant_no")
-        .agg(
-            side(2, "agent_code").alias("old_agent_code"),
-            side(1, "agent_code").alias("new_agent_code"),
-            side(2, "commissionable_amount").alias("old_amount"),
-            side(1, "commissionable_amount").alias("new_amount"),
-        )
-    )
-    old_code, new_code, old_amount, new_amount = map(F.col, pairs.columns[-4:])
+    sides = {
+        "old_agent_code": side(2, "agent_code"),
+        "new_agent_code": side(1, "agent_code"),
+        "old_amount": side(2, "commissionable_amount"),
+        "new_amount": side(1, "commissionable_amount"),
+    }
+    old_code, new_code, old_amount, new_amount = sides.values()
     change_type = (
         F.when(old_code.isNull(), "added")
         .when(new_code.isNull(), "removed")
         .when((old_code != new_code) | (old_amount != new_amount), "changed")
     )
-    return pairs.select(
-        *INTAKE, "applicant_no", change_type.alias("change_type"), *pairs.columns[-4:]
-    ).where(F.col("change_type").isNotNull())
+    return (
+        join_lookup(reports, compared, PER_REQUEST, "inner")
+        .groupBy(*INTAKE, "applicant_no")
+        .agg(change_type.alias("change_type"), *(sides[name].alias(name) for name in sides))
+        .where(F.col("change_type").isNotNull())
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.concurrency import run_together
+from rollbook.sinks.publish import publishing
 from rollbook.streaming.job import StreamJob
 
 
@@ -17,26 +18,34 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], inbox: str, steps:
 
     History is cut into `steps` periods of about equal size. After each, the job is started from
     its saved progress and stopped again, so no single batch has to hold the whole history. New
-    files can then simply follow into the same inbox.
+    files can then simply follow into the same inbox. A backfill that was stopped resumes when it is
+    called again with the same arguments.
     """
-    spark = job.spark
-    period = _period_of_arrival([tables[name] for name in job.inputs], steps)
-    with storage.temporary_folder(spark, inbox) as waiting:
+    spark, waiting = job.spark, posixpath.join(inbox, "_backfill")
+    if not storage.exists(spark, waiting):
+        _split_into_periods({name: tables[name] for name in job.inputs}, waiting, steps)
+    for step in range(steps):
+        for name in job.inputs:
+            files = posixpath.join(waiting, name, f"period={step}")
+            delivery = posixpath.join(inbox, name, f"backfill-{step}")
+            if storage.exists(spark, files):
+                storage.rename(spark, files, delivery)
+            elif step == 0:
+                # An input without history still needs its folder, and the job a first batch.
+                tables[name].limit(0).write.mode("ignore").parquet(delivery)
+        job.catch_up(inbox)
+
+
+def _split_into_periods(tables: Mapping[str, DataFrame], location: str, steps: int) -> None:
+    spark = next(iter(tables.values())).sparkSession
+    period = _period_of_arrival(list(tables.values()), steps)
+    with publishing(spark, location) as draft:
 
         def split(name: str) -> None:
             history = tables[name].withColumn("period", period)
-            history.write.partitionBy("period").parquet(posixpath.join(waiting, name))
-
-        run_together(spark, *(partial(split, name) for name in job.inputs))
-        for step in range(steps):
-            for name in job.inputs:
-                files = posixpath.join(waiting, name, f"period={step}")
-                if storage.exists(spark, files):
-                    storage.rename(spark, files, posixpath.join(inbox, name, f"backfill-{step}"))
-                elif step == 0:
-                    # An input without history still needs its folder, and the job a first batch.
-                    tables[name].limit(0).write.parquet(posixpath.join(inbox, name, "backfill-0"))
-            job.catch_up(inbox)
+            history.write.partitionBy("period").parquet(posixpath.join(draft, name))
+
+        run_together(spark, *(partial(split, name) for name in tables))
 
 
 def _period_of_arrival(tables: Sequence[DataFrame], steps: int) -> Column:

@@ -136,7 +136,7 @@ def test_planted_ledger_faults_rank_first(spark, tmp_path):
     ledger = [fee(student, str(draw.randrange(18_000, 24_000))) for student in students]
     ledger += [fee(third, str(-draw.randrange(500, 3_000)), REDUCTION) for third in students[::3]]
     ledger += [fee("2", "2000000"), fee("3", "-60000", REDUCTION), fee("5", "15000", REDUCTION)]
-    ledger += [fee("6", "-90000"), *[fee("8", "20000")] * 400]
+    ledger += [fee("6", "-90000"), *[fee("8", "20000")] * 400, fee("301", "-9000")]
     peers = {"levl_code": "UG", "residence_description": "Overseas"}
     inputs = extracts(spark, [{"student_id": s, **peers} for s in students[:-1]], fees=ledger)
     scores = anomalies.publish_anomaly_scores(inputs.applications, inputs.fees, str(tmp_path))
@@ -147,8 +147,9 @@ def test_planted_ledger_faults_rank_first(spark, tmp_path):
         5: "positive_reduction_share",
         6: "reversal_share",
         8: "ledger_length",
+        301: "uncovered_reversal",
     }
-    assert len(ranked) == len(students)
+    assert len(ranked) == len(students) + 1
     for row in ranked:
         assert row.review_rank == 1 + sum(r.anomaly_score > row.anomaly_score for r in ranked)
 

@@ -1,6 +1,7 @@
 """Streams that are stopped, replayed and corrected between deliveries."""
 
 import itertools
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook import cli
 from rollbook.streaming.aggregates import FeeMetricsStream, FirstAgentStream, LoadQualityStream
+from rollbook.streaming.backfill import backfill
 from rollbook.streaming.deliveries import BundleMergeStream, UploadedReportStream
 from rollbook.streaming.report import ReportStream
 from tests.handmade_xlsx import workbook
-from tests.support import REDUCTION, arrow_table, assert_same_rows, failing_at, fee, table
+from tests.support import NOON, REDUCTION, arrow_table, assert_same_rows, failing_at, fee, table
 
 
 class Inbox:
@@ -77,6 +79,17 @@ def test_the_command_line_streams_file_by_file(spark, tmp_path):
     assert cli.main(["stream", "bundles", *places]) == 1
 
 
+def test_a_stopped_backfill_resumes_and_delivers_each_row_once(spark, tmp_path):
+    history = [fee("1", "9", received_at=NOON + timedelta(days=day)) for day in range(30)]
+    job = FeeMetricsStream(spark, f"{tmp_path}/state")
+    arguments = (job, {"fees": table(spark, "fees", history)}, f"{tmp_path}/in")
+    with failing_at("commit_no=1"), pytest.raises(StreamingQueryException, match="stopped before"):
+        backfill(*arguments)
+    assert 0 < job.result.read().first().fee_rows < 15
+    backfill(*arguments)
+    assert (len(job.result.commits()), job.result.read().first().fee_rows) == (3, 30)
+
+
 def test_a_bundle_waits_is_merged_and_is_withdrawn(spark, tmp_path):
     bundles = table(spark, "bundles", [{"bundle_id": 1, "destination": "store"}])
     inbox = Inbox(tmp_path / "in", BundleMergeStream(spark, f"{tmp_path}/state", bundles))
