@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 20_000
@@ -27,6 +27,19 @@ def join_lookup(
     return joined.drop(*aliases.values())
 
 
+def key_range(wanted: DataFrame) -> Column:
+    """A filter that every match of `wanted`'s rows passes, and that reaches a Parquet scan.
+
+    Where keys grow with time, it lets a lookup of recent keys skip most of a large table.
+    """
+    ranges = (F.struct(F.min(key), F.max(key), F.some(F.isnull(key))) for key in wanted.columns)
+    tests = (
+        F.col(key).between(low, high) | (F.isnull(key) & F.lit(bool(has_null)))
+        for key, (low, high, has_null) in zip(wanted.columns, wanted.agg(*ranges).first())
+    )
+    return reduce(operator.and_, tests)
+
+
 def join_detail(
     rows: DataFrame,
     details: DataFrame,

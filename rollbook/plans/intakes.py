@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.functions.text import is_non_empty
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, key_range
 from rollbook.plans.applications import first_applications
 from rollbook.plans.reports import CURRENT_COLUMNS, current_report
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -47,9 +47,9 @@ def only_requests(extracts: Extracts, requests: DataFrame) -> Extracts:
     by being reduced per student than it would be worth shuffling them raw.
     """
     wanted = requests.select("request_id")
-    count, low, high = wanted.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
-    near = Extracts(*(rows.where(F.col("request_id").between(low, high)) for rows in extracts))
-    if count <= MAX_BROADCAST_REQUESTS:
+    in_range = key_range(wanted)
+    near = Extracts(*(rows.where(in_range) for rows in extracts))
+    if wanted.count() <= MAX_BROADCAST_REQUESTS:
         return Extracts(*(rows.join(F.broadcast(wanted), "request_id", "semi") for rows in near))
     return near._replace(applications=join_lookup(near.applications, wanted, PER_REQUEST, "semi"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import storage
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, key_range
 
 # Markers lie in numbered folders, so that a long history is never listed whole.
 _MARKERS_PER_PAGE = 100
@@ -78,7 +78,8 @@ class KeyedTable:
             return like.limit(0)
         rows = self._scan(commits)
         if among is not None:
-            rows = join_lookup(rows, among.distinct(), among.columns, "semi")
+            near = rows.where(key_range(among))
+            rows = join_lookup(near, among.distinct(), among.columns, "semi")
         if self.keys and len(commits) > 1:
             changed = (
                 rows.where(F.col("commit_no") > commits[0].number)

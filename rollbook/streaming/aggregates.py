@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.text import is_blank, or_placeholder
 from rollbook.operators.columns import cast_columns
 from rollbook.operators.dedupe import first_rows
@@ -92,7 +93,9 @@ class LoadQualityStream(StreamJob):
             "uni_id": F.coalesce("uni_id", F.lit("")),
             "late_rows": F.when(is_late, F.col("fee_rows")).otherwise(0),
         })
-        news = counted.select(*self.keys, *self._COUNTS)
-        stored = self.result.read(before=batch_id, among=news.select(*self.keys), like=news)
-        totals = (F.sum(name).alias(name) for name in self._COUNTS)
-        self.result.upsert(news.union(stored).groupBy(*self.keys).agg(*totals), number=batch_id)
+        with storage.staged(self._add_up(counted)) as news:
+            stored = self.result.read(before=batch_id, among=news.select(*self.keys), like=news)
+            self.result.upsert(self._add_up(news.union(stored)), number=batch_id)
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._COUNTS))

@@ -51,9 +51,11 @@ class BundleMergeStream(StreamJob):
             .when(F.col("error").isNull(), "merged")
             .otherwise("rejected")
         )
-        verdicts = judge_bundles(bundles, self.held.read(among=touched), self._files_per_bundle)
-        with storage.staged(verdicts) as judged:
-            outcomes = merge_accepted(judged, self.held.read()).withColumn("status", status)
+        with (
+            storage.staged(self.held.read(among=touched)) as files,
+            storage.staged(judge_bundles(bundles, files, self._files_per_bundle)) as judged,
+        ):
+            outcomes = merge_accepted(judged, files).withColumn("status", status)
             columns = ("bundle_id", "file_count", "status", "location", "content", "file_size")
             self.result.upsert(outcomes.select(*columns), number=batch_id)
 

@@ -1,5 +1,7 @@
 """Publishing, keyed tables and whole files."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import PythonException
 
@@ -31,13 +33,23 @@ def test_a_failed_draft_leaves_no_trace(spark, pairs, tmp_path):
     assert files_under(tmp_path) == before
 
 
-def test_scratch_space_is_the_folder_the_session_names(spark, pairs):
+def test_a_staged_table_lasts_as_long_as_its_block(spark, pairs):
     with storage.staged(pairs((1, "a"))) as staged:
         file = staged.inputFiles()[0]
-        assert spark.conf.get("spark.checkpoint.dir") in file and storage.exists(spark, file)
+        assert storage.scratch_root(spark).removeprefix("file:") in file
+        assert storage.exists(spark, file)
     assert not storage.exists(spark, file)
 
 
+def test_a_cluster_must_name_its_shared_scratch_folder():
+    session = mock.Mock(conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    session.sparkContext = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
+    assert storage.scratch_root(session) == "hdfs:///shared"
+    session.conf = {}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_root(session)
+
+
 def test_upserts_replace_all_rows_of_their_keys(spark, pairs, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
@@ -45,6 +57,9 @@ def test_upserts_replace_all_rows_of_their_keys(spark, pairs, tmp_path):
     table.upsert(pairs())
     assert_same_rows(table.read(), [(1, "f"), (3, "d"), (None, "g")])
     assert table.read(before=1).count() == 5
+    for keys, values in {(1, 2): "f", (None,): "g", (3, None): "dg", (): ""}.items():
+        among = pairs(*((key, None) for key in keys)).select("key")
+        assert_same_rows(table.read(among=among).select("value"), values)
 
 
 def test_a_commit_that_is_repeated_or_cut_short_changes_nothing(spark, pairs, tmp_path):
