@@ -116,6 +116,7 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.as_files:
         publish = bundle_jobs.publish_bundle_objects
     requests = _table(spark, "bundles", arguments.bundles)
+    requests = requests.fillna({"destination": arguments.default_destination})
     publish(requests, files, arguments.output, arguments.files_per_bundle).drop("content").show()
 
 
@@ -190,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--files", required=True, help="the bundle_files table")
     merge.add_argument("--folder", help="holds the files, if --files has a path for a payload")
     merge.add_argument("--output", required=True)
+    merge.add_argument("--default-destination", default="", help="for bundles that name none")
     merge.add_argument("--files-per-bundle", type=int, default=FILES_PER_BUNDLE)
     merge.add_argument("--as-files", action="store_true", help="store named files, not a table")
 

@@ -24,7 +24,8 @@ def preceding_total(
     """Add `preceding`: the sum of `weight` over the group's rows with a lower `order`.
 
     `order` is an integer of `order_bits` bits, unique within its group. No window then holds more
-    than 2 ** (order_bits / 2) rows.
+    than 2 ** (order_bits / 2) rows. Without a `group`, Spark warns of an unpartitioned window; that
+    one holds only the totals of the blocks.
     """
 
     def total_before(partition: Sequence[str], key: str) -> Column:

@@ -247,11 +247,11 @@ def test_the_command_line_merges_the_files_of_a_manifest(spark, tmp_path):
     entries = [(1, 2, "b", "second.csv"), (1, 1, "a", "_first.csv")]
     columns = "bundle_id long, file_no int, file_name string, path string"
     spark.createDataFrame(entries, columns).write.parquet(f"{tmp_path}/manifest")
-    request = {"bundle_id": 1, "merge_type": "csv_merge", "destination": "d", "object_key": "k.csv"}
+    request = {"bundle_id": 1, "merge_type": "csv_merge", "object_key": "k.csv"}
     write_tables(tmp_path, bundles=[request])
     tables = [f"--bundles={tmp_path}/bundles.parquet", f"--files={tmp_path}/manifest"]
     options = [f"--folder={tmp_path}", f"--output={tmp_path}", "--files-per-bundle=2", "--as-files"]
-    assert cli.main(["merge", *tables, *options]) == 0
+    assert cli.main(["merge", *tables, *options, "--default-destination=d"]) == 0
     assert (tmp_path / "object_store/files/d/k.csv").read_bytes() == b"n\n1\n2"
 
 

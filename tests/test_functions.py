@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.functions import dates, numbers, payloads, text
+from rollbook.functions import csv_text, dates, numbers, payloads, text
 
 
 def evaluate(spark, cells, *expressions):
@@ -141,6 +141,24 @@ def test_base64_ignores_ascii_noise_but_needs_its_padding(spark):
     assert evaluate(spark, expected, payloads.payload_bytes) == expected
 
 
+def test_very_long_cells_neither_overflow_nor_stall_the_patterns(spark):
+    size = 400_000
+    texts = {
+        '"' + 'a""\n' * size: (1, 1),
+        '"a",\r' * size: (1, size + 1),
+        "a,b\r\n" * size: (size, 2),
+    }
+    assert texts == evaluate(
+        spark,
+        texts,
+        lambda cell: F.size(csv_text.csv_records(cell)),
+        lambda cell: F.size(csv_text.csv_fields(csv_text.csv_records(cell)[0])),
+    )
+    cells = ["0" * size + "é", "1e" + "0" * size + "é", " " * size + "é", "9" * size + ".5é"]
+    results = evaluate(spark, cells, *NUMBER_READERS, dates.timestamp, payloads.payload_bytes)
+    assert set(results.values()) == {(None, 0, None, None, None)}
+
+
 def test_stems_drop_only_the_last_extension(spark):
     names = ["".join(name) for size in range(7) for name in itertools.product("a./\n", repeat=size)]
     expected = {name: posixpath.splitext(name)[0] for name in names}
