@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.functions.payloads import byte_size
 from rollbook.operators.dedupe import last_rows
+from rollbook.operators.partitioning import spread
 from rollbook.plans.bundles import (
     FILE,
     FILES_PER_BUNDLE,
@@ -77,7 +78,7 @@ def publish_bundle_objects(
         files = merged.select("path", F.col("content").cast("binary").alias("file_bytes"))
         write_files(files, posixpath.join(draft, "files"))
     manifest = storage.read_stored(manifest, posixpath.join(location, "manifest"))
-    entries = manifest.select("location", "bundle_id", "writes", "path")
+    entries = spread(manifest.select("location", "bundle_id", "writes", "path"), "path")
     return with_file_bytes(entries, posixpath.join(location, "files")).select(
         "location",
         "bundle_id",

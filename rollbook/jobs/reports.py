@@ -179,17 +179,23 @@ def publish_detail_report(
 
 
 def handle_stored_inputs(
-    spark: SparkSession, root: str, applications_key: str, agents_key: str, fees_key: str
+    spark: SparkSession,
+    root: str,
+    applications_key: str,
+    agents_key: str,
+    fees_key: str,
+    output: str | None = None,
 ) -> dict[str, str]:
-    """Publish the zero-filled report of three inputs under one storage root, beside them.
+    """Publish the zero-filled report of three inputs under a storage root, by default beside them.
 
     This is for callers that want an answer rather than an exception: it is either
     `{"location": ...}` or `{"error": ...}`.
     """
     keys = (applications_key, agents_key, fees_key)
     sources = Sources(*(posixpath.join(root, key) for key in keys))
+    options = Options(workbook_name="final_report")
     try:
-        report = publish_library_report(spark, sources, root, Options(workbook_name="final_report"))
+        report = publish_library_report(spark, sources, output or root, options)
     except Exception as failure:
         return {"error": str(failure)}
     return {"location": report.location}

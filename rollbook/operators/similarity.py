@@ -53,7 +53,8 @@ def _share_a_remainder(texts: DataFrame) -> DataFrame:
         )
     # Spark's size estimate ignores the fan-out above, so a broadcast is ruled out by the hint.
     signed = remainders.select(F.xxhash64(rest).alias("signature"), "id").hint("merge")
-    pairs = signed.join(signed.toDF("signature", "other_id"), "signature")
+    # Renaming only after the join keeps its two sides equal, so they share one shuffle.
+    pairs = signed.join(signed, "signature").toDF("signature", "id", "other_id")
     return pairs.where(F.col("id") < F.col("other_id")).drop("signature")
 
 

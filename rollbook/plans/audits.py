@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.numbers import MONEY_TOTAL, money, or_zero, ratio, whole_number
 from rollbook.functions.text import blank_to_null, is_blank, is_non_empty, strip
 from rollbook.operators.columns import cast_columns, present_columns, quoted
@@ -148,7 +149,7 @@ def repeated_applications(applications: DataFrame) -> DataFrame:
     Each is a row too many in the report. Rows are compared by a digest, so only keys are shuffled.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*CELLS["applications"])), 256))
-    rows = applications.select("row_id", "request_id", digest.alias("digest"))
+    rows = storage.stage(applications.select("row_id", "request_id", digest.alias("digest")))
     originals = (
         rows.groupBy("request_id", "digest")
         .agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("copies"))

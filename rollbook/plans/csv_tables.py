@@ -41,8 +41,10 @@ def stack_records(bundle_files: DataFrame) -> DataFrame:
     filled = files.where(F.col("record_count") > 0)
     counts = filled.select(*FILE, "record_count")
     starts = preceding_total(counts, ["bundle_id"], "file_no", "record_count")
+    # Stored text compresses so well that Spark would take it for small enough to broadcast.
     records = (
         filled.select(*FILE, "records")
+        .hint("merge")
         .join(join_lookup(starts, headers, ["bundle_id"], "inner"), FILE)
         .select(*FILE, "header", "preceding", F.posexplode("records").alias("offset", "record"))
     )

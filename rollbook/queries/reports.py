@@ -1,5 +1,7 @@
 """The enrolment report in every layout, and its per-request tables."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import reports as jobs
@@ -26,8 +28,11 @@ def report_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with zero-filled ids and commission that may be negative."""
-    output = scratch_folder(spark, "library-report")
-    return jobs.publish_library_report(spark, extract_sources(data_dir), output).rows
+    keys = map(posixpath.basename, extract_sources(data_dir))
+    answer = jobs.handle_stored_inputs(spark, data_dir, *keys, scratch_folder(spark, "library"))
+    if "error" in answer:
+        raise ValueError(answer["error"])
+    return spark.read.parquet(posixpath.join(answer["location"], "table"))
 
 
 def report_library_renamed(spark: SparkSession, data_dir: str) -> DataFrame:

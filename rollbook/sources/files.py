@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rollbook import storage
 from rollbook.functions.payloads import byte_size, to_payload
+from rollbook.operators.partitioning import spread
 
 _BATCH_BYTES = 16 << 20
 
@@ -64,11 +65,11 @@ def with_file_bytes(manifest: DataFrame, folder: str) -> DataFrame:
 
 
 def read_payloads(manifest: DataFrame, folder: str) -> DataFrame:
-    """The manifest's files as base64 payloads, with a `status` of 'ok', 'empty' or 'missing'."""
+    """A stored manifest's files as base64 payloads, with `status` 'ok', 'empty' or 'missing'."""
     size = byte_size("file_bytes")
     status = F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok")
     return (
-        with_file_bytes(manifest, folder)
+        with_file_bytes(spread(manifest, "path"), folder)
         .withColumns({"status": status, "byte_size": size, "payload": to_payload("file_bytes")})
         .drop("path", "file_bytes")
     )
