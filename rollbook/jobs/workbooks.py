@@ -13,6 +13,7 @@ from rollbook import storage
 from rollbook.functions.text import PLACEHOLDER
 from rollbook.jobs.reports import REPORT_NAME, PublishedReport, with_paths
 from rollbook.operators.columns import cast_columns, front_columns
+from rollbook.operators.joins import key_range
 from rollbook.operators.sheets import (
     pick_columns,
     rejected_sheets,
@@ -139,21 +140,25 @@ class UnifiedApplications:
 
     def load(self, workbooks: DataFrame) -> None:
         """Add the applications workbooks that are not on record yet."""
-        has_history = bool(self.loaded.commits())
-        if has_history:
-            workbooks = workbooks.join(self.loaded.read(), "workbook_id", "anti")
+        if not self.loaded.commits():
+            self._add(workbooks)
+            return
+        ids = workbooks.where(F.col("kind") == "applications").select("workbook_id")
+        with storage.staged(ids.join(self.loaded.read(), "workbook_id", "anti")) as new:
+            if not new.isEmpty():
+                self._add(workbooks.where(key_range(new)).join(new, "workbook_id", "semi"))
+
+    def rejects(self) -> DataFrame:
+        """The workbooks that could not be read, with the reason."""
+        return self.loaded.read().where(F.col("error").isNotNull()).drop("data_rows")
+
+    def _add(self, workbooks: DataFrame) -> None:
         with storage.staged(sheets_of_kind(workbooks, "applications")) as sheets:
-            if has_history and sheets.isEmpty():
-                return
             cells = pick_columns(sheets, header_candidates("applications", DIALECTS))
             typed = cast_columns(cells, CELL_TYPES)
             self.rows.upsert(front_columns(typed, ["workbook_id", "row_no"]))
             self.loaded.upsert(sheet_summaries(sheets).drop("headers"))
 
-    def rejects(self) -> DataFrame:
-        """The workbooks that could not be read, with the reason."""
-        return self.loaded.read().where(F.col("error").isNotNull()).drop("data_rows")
-
 
 def _publish(rows: DataFrame, sheets: DataFrame, output: str, name: str) -> DataFrame:
     return publish_with_rejects(rows, rejected_sheets(sheets), posixpath.join(output, name))

@@ -3,7 +3,7 @@
 Files are never gathered here, so a bundle may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
@@ -19,18 +19,7 @@ def stack_records(bundle_files: DataFrame) -> DataFrame:
 
     `fields` is cut or padded to the length of `header`, and empty values are null.
     """
-    files = storage.stage(
-        bundle_files.select(*FILE, "payload")
-        .distinct()
-        .select(*FILE, csv_records(file_text()).alias("all_records"))
-        .select(
-            *FILE,
-            F.col("all_records").isNotNull().alias("decoded"),
-            F.get("all_records", 0).alias("header"),
-            _after_first(F.col("all_records")).alias("records"),
-        )
-        .withColumn("record_count", F.array_size("records"))
-    )
+    files = storage.stage(_split_into_records(bundle_files))
     first_header = F.min_by("header", F.when(F.col("header").isNotNull(), F.col("file_no")))
     headers = (
         files.groupBy("bundle_id")
@@ -93,5 +82,17 @@ def header_drift(bundle_files: DataFrame) -> DataFrame:
     )
 
 
-def _after_first(values: Column) -> Column:
-    return F.filter(values, lambda _, index: index > 0)
+def _split_into_records(bundle_files: DataFrame) -> DataFrame:
+    """Each file once: whether it is `decoded`, its unparsed `header`, and its other `records`."""
+    return (
+        bundle_files.select(*FILE, "payload")
+        .distinct()
+        .select(*FILE, csv_records(file_text()).alias("all_records"))
+        .select(
+            *FILE,
+            F.col("all_records").isNotNull().alias("decoded"),
+            F.get("all_records", 0).alias("header"),
+            F.filter("all_records", lambda _, index: index > 0).alias("records"),
+        )
+        .withColumn("record_count", F.array_size("records"))
+    )

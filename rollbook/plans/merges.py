@@ -9,6 +9,7 @@ only those bundles are merged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.json_text import json_object
 from rollbook.functions.payloads import byte_size, file_stem
 from rollbook.functions.text import strip
@@ -96,28 +97,24 @@ def merge_accepted(judged: DataFrame, bundle_files: DataFrame) -> DataFrame:
 def _whole_bundles(
     bundle_files: DataFrame, among: DataFrame | None, max_bytes: int, named: bool
 ) -> DataFrame:
-    """The gathered bundles without an unusable file; fails first if one is too large to gather."""
+    """The gathered bundles whose files are all usable; fails first if one is too large."""
+    size = byte_size(file_text())
+    usable_size = F.when(F.col("file_name").isNotNull(), size) if named else size
+    # Judging before the join decodes some files needlessly, but shuffles no payload.
     sizes = (
-        bundle_files.groupBy(*FILE)
-        .agg(F.max(byte_size("payload")).alias("size"))
+        bundle_files.select(*FILE, usable_size.alias("size"))
+        .distinct()
         .groupBy("bundle_id")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.every(F.col("size").isNotNull()).alias("usable"), F.sum("size").alias("size"))
+        .where("usable")
     )
-    if among is not None:
-        sizes = sizes.join(among.select("bundle_id"), "bundle_id")
-        bundle_files = files_of(among, bundle_files)
-    oversized = sizes.where(F.col("size") > max_bytes).first()
-    if oversized:
+    usable = storage.stage(sizes if among is None else sizes.join(among, "bundle_id", "semi"))
+    if oversized := usable.where(F.col("size") > max_bytes).first():
         raise ValueError(
-            f"bundle {oversized.bundle_id} has {oversized.size} bytes of payload, too many for one"
-            " value; use merge_in_pieces"
+            f"bundle {oversized.bundle_id} has {oversized.size} bytes, too many for one value;"
+            " use merge_in_pieces"
         )
-
-    def is_usable(file: Column) -> Column:
-        decoded = file["text"].isNotNull()
-        return decoded & file["file_name"].isNotNull() if named else decoded
-
-    return _gather(bundle_files).where(F.forall("files", is_usable))
+    return _gather(files_of(usable, bundle_files))
 
 
 def _gather(bundle_files: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ class ReportStream(StreamJob):
     """One current report row per application, published on arrival with what is known so far.
 
     A batch folds its agent records and fees into one stored row per student. It then reports its
-    own applications and the earlier ones of the students it touched; other rows are not rewritten.
+    own applications, and the earlier ones of students whose agent or amounts it changed. So a busy
+    account is not rewritten with every batch.
     """
 
     inputs = KINDS
@@ -54,20 +55,29 @@ class ReportStream(StreamJob):
             facts = student_facts(agents, fees, rules=self.rules)
             news = facts.where(is_matchable(self.rules)).drop("fee_rows")
             known = self.students.read(batch_id, among=arrivals.select("student_id"), like=news)
-            touched = agents.select("student_id").union(fees.select("student_id"))
-            earlier = self.applications.read(batch_id, among=touched, like=applications)
-            with storage.staged(_combine_facts(news.unionByName(known))) as students:
+            with storage.staged(_combine_facts(known, news)) as students:
+                changed = students.where("changed").drop("changed")
+                earlier = self.applications.read(
+                    batch_id, among=changed.select("student_id"), like=applications
+                )
                 rows = current_layout(applications.union(earlier), students, rules=self.rules)
                 changes = [
-                    (self.students, students),
+                    (self.students, changed),
                     (self.applications, applications),
                     (self.result, rows.select("row_id", *self._columns)),
                 ]
                 self._commit_all(changes, batch_id)
 
 
-def _combine_facts(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("student_id").agg(
-        *(F.min_by(cell, "agent_row_id").alias(cell) for cell in ("agent_row_id", *RECORD_CELLS)),
-        *(F.max(peak).alias(peak) for peak in PEAKS),
+def _combine_facts(known: DataFrame, news: DataFrame) -> DataFrame:
+    """One row per student of either side, and whether the news have `changed` it."""
+    order = "agent_row_id"
+    version = F.struct(order, *PEAKS)
+    record = (F.min_by(cell, order).alias(cell) for cell in (order, *RECORD_CELLS))
+    return (
+        news.unionByName(known.withColumn("stored", version), allowMissingColumns=True)
+        .groupBy("student_id")
+        .agg(*record, *(F.max(column).alias(column) for column in (*PEAKS, "stored")))
+        .withColumn("changed", ~version.eqNullSafe(F.col("stored")))
+        .drop("stored")
     )

@@ -182,10 +182,12 @@ def test_pieces_add_up_to_the_whole_merges(spark, data_dir):
 
 
 def test_a_bundle_too_large_for_one_value_is_refused_before_it_is_gathered(spark):
-    files = table(spark, "bundle_files", delivered(7, ("a", "x" * 30), ("b", "y" * 30)) * 5)
-    assert merges.concatenate(files, max_bytes=80).count() == 1
-    with pytest.raises(ValueError, match="bundle 7 has 80 bytes"):
-        merges.concatenate(files, max_bytes=79)
+    repeated = delivered(7, ("a", "x" * 30), ("b", "y" * 30)) * 5
+    larger_but_unusable = delivered(8, ("a", "x" * 900), (None, "y"))
+    files = table(spark, "bundle_files", repeated + larger_but_unusable)
+    assert merges.concatenate(files, max_bytes=60).count() == 1
+    with pytest.raises(ValueError, match="bundle 7 has 60 bytes"):
+        merges.concatenate(files, max_bytes=59)
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.operators.joins import join_detail
+from rollbook.operators.joins import join_detail, key_range
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.intakes import request_reports
 from rollbook.plans.reports import current_report
@@ -88,6 +88,12 @@ def test_the_report_reads_each_extract_once_and_only_what_it_needs(cluster, typi
     assert "study_level" not in plan and "received_at" not in plan
 
 
+def test_a_range_of_keys_reaches_the_scan(cluster, typical_dir, plan_of):
+    in_range = key_range(cluster.range(40, 43).toDF("workbook_id"))
+    plan = plan_of(read_table(cluster, typical_dir, "workbooks").where(in_range))
+    assert "GreaterThanOrEqual(workbook_id,40), LessThanOrEqual(workbook_id,42)" in plan
+
+
 def test_per_student_joins_reuse_the_shuffles_of_their_aggregates(cluster, typical_dir, plan_of):
     plan = plan_of(analytics.post_app_handovers(cluster, typical_dir))
     assert count_of("Exchange", plan) == 4

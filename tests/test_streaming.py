@@ -132,15 +132,15 @@ def test_published_rows_are_corrected_and_others_left_alone(spark, tmp_path):
     first = inbox.deliver(
         applications=[{"student_id": "1"}, {"student_id": "2"}],
         agents=[{"row_id": 7, "student_id": "1", "assisting_code": "later"}],
-        fees=[fee("1", "900"), fee("3", "50")],
+        fees=[fee("1", "900"), fee("2", "70"), fee("3", "50")],
     )
-    assert_same_rows(first, [(1, "later", 900), (2, "--", 0)])
+    assert_same_rows(first, [(1, "later", 900), (2, "--", 70)])
     second = inbox.deliver_despite_a_stop(
         "result/_commits",
         applications=[{"row_id": 3, "student_id": "3"}],
         agents=[{"row_id": 4, "student_id": "1", "assisting_code": "earlier"}],
-        fees=[fee("1", "-100", REDUCTION)],
+        fees=[fee("1", "-100", REDUCTION), fee("2", "60")],
     )
-    assert_same_rows(second, [(1, "earlier", 800), (2, "--", 0), (3, "--", 50)])
+    assert_same_rows(second, [(1, "earlier", 800), (2, "--", 70), (3, "--", 50)])
     committed = f"{job.result.location}/commit_no=1/attempt={job.result.commits()[-1].attempt}"
     assert_same_rows(spark.read.parquet(committed).select("row_id"), [(1,), (3,)])
