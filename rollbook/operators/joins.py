@@ -1,4 +1,8 @@
-"""Joins that stay spread over the cluster when one key holds a large share of the rows."""
+"""Joins that stay spread over the cluster when one key holds a large share of the rows.
+
+`join_lookup` leaves the splitting to adaptive execution, which costs nothing extra. The joins that
+move the most data count their keys first and split the heavy ones themselves, into *slices*.
+"""
 
 import operator
 from collections.abc import Sequence
@@ -7,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 20_000
-MAX_SLICES = 4_096
+ROWS_PER_SLICE = 5_000
+MAX_SLICES = 65_536
 MAX_SLICED_KEYS = 10_000
 
 
@@ -17,9 +21,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join on equally named keys, null matching null; the result has the keys of `rows`.
 
-    Use this wherever a key of `rows` may be hot. Spark partitions a null-safe join by expressions
-    of the keys, so it never shares its partitioning with an aggregation before or after it. That
-    leaves adaptive execution free to split the oversized partitions.
+    Spark partitions a null-safe join by expressions of the keys, so it never shares its
+    partitioning with an aggregation before or after it. That leaves adaptive execution free to
+    split the partitions of hot keys.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -40,6 +44,20 @@ def key_range(wanted: DataFrame) -> Column:
     return reduce(operator.and_, tests)
 
 
+def join_sliced(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """A left `join_lookup` in which the rows of heavy keys are dealt into slices by `row_id`.
+
+    The lookup is taken to grow with the data, so it is never broadcast. For wide rows, the shuffle
+    also keeps the code generated on either side of it small enough for the JVM to compile.
+    """
+    heavy = _heavy_keys(rows, keys, rows_per_slice)
+    dealt = _deal(rows, heavy, F.xxhash64("row_id"))
+    offered = _offer(lookup, heavy).hint("merge")
+    return join_lookup(dealt, offered, [*keys, "_slice"]).drop("_slice", "_slices")
+
+
 def join_detail(
     rows: DataFrame,
     details: DataFrame,
@@ -49,33 +67,49 @@ def join_detail(
     """Left join where both sides repeat keys; null keys match nothing.
 
     Adaptive execution splits only the left side of a left join, and it weighs a join's input
-    rather than its output. So the details of the heaviest keys are dealt into slices, and each row
-    of such a key is offered to every slice.
+    rather than its output. So here it is the details that are dealt into slices.
     """
-    keys = list(keys)
-    details = details.dropna(subset=keys)
-    slices = F.least(F.ceil(F.col("_details") / rows_per_slice), F.lit(MAX_SLICES))
-    # The limit bounds the broadcast. Keys beyond it are joined all the same, in one slice.
-    heavy_keys = F.broadcast(
-        details.groupBy(*keys)
-        .agg(F.count("*").alias("_details"))
-        .where(F.col("_details") > rows_per_slice)
-        .orderBy(F.desc("_details"), *keys)
-        .limit(MAX_SLICED_KEYS)
-        .select(*keys, slices.alias("_slices"))
-    )
-    slice_count = F.coalesce("_slices", F.lit(1))
-    offered = rows.join(heavy_keys, keys, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slice_count - 1))
-    )
+    details = details.dropna(subset=list(keys))
+    heavy = _heavy_keys(details, keys, rows_per_slice)
     # The partition id spreads exact copies. Unlike a random salt, it is the same on a retry.
     salt = F.xxhash64(F.spark_partition_id(), *details.columns)
-    dealt = details.join(heavy_keys, keys, "left").select(
-        *details.columns, F.pmod(salt, slice_count).alias("_slice"), F.lit(True).alias("_matched")
-    )
+    dealt = _deal(details, heavy, salt).withColumn("_matched", F.lit(True))
     # A heavy key is known to match somewhere, so its empty slices give no unmatched row.
     return (
-        offered.join(dealt, [*keys, "_slice"], "left")
+        _offer(rows, heavy)
+        .join(dealt, [*keys, "_slice"], "left")
         .where(F.col("_matched").isNotNull() | F.col("_slices").isNull())
         .drop("_slice", "_slices", "_matched")
     )
+
+
+def _heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The keys with the most rows, and how many `_slices` each needs.
+
+    The limit bounds the broadcast. Keys beyond it are joined all the same, in one slice.
+    """
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES))
+    return F.broadcast(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > rows_per_slice)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(MAX_SLICED_KEYS)
+        .select(*keys, slices.alias("_slices"))
+    )
+
+
+def _deal(rows: DataFrame, heavy: DataFrame, salt: Column) -> DataFrame:
+    """Put each row in one `_slice` of its key."""
+    slice_no = F.coalesce(F.pmod(salt, "_slices"), F.lit(0))
+    return _with_slices(rows, heavy).withColumn("_slice", slice_no).drop("_slices")
+
+
+def _offer(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Repeat each row for every `_slice` of its key."""
+    slice_nos = F.sequence(F.lit(0), F.coalesce(F.col("_slices") - 1, F.lit(0)))
+    return _with_slices(rows, heavy).withColumn("_slice", F.explode(slice_nos))
+
+
+def _with_slices(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    return join_lookup(rows, heavy, heavy.drop("_slices").columns)

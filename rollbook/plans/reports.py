@@ -19,7 +19,7 @@ from rollbook.operators.columns import (
     fill_placeholder,
     rename_columns,
 )
-from rollbook.operators.joins import join_detail, join_lookup
+from rollbook.operators.joins import join_detail, join_sliced
 from rollbook.plans.agents import (
     AGENT,
     POST_APP_AGENT,
@@ -118,10 +118,7 @@ def enrich(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give classified applications their agent and four amounts from `student_facts`."""
-    # Students grow with the data, so they are never broadcast. The shuffle also keeps the code
-    # generated on either side of the join small enough for the JVM to compile.
-    matchable = students.where(is_matchable(rules)).hint("merge")
-    paired = join_lookup(applications, matchable, [*scope, "student_id"])
+    paired = join_sliced(applications, students.where(is_matchable(rules)), [*scope, "student_id"])
     return fill_measures(choose_agent(paired, rules).withColumns(fee_rule.amounts()), AMOUNTS)
 
 
@@ -213,7 +210,7 @@ def net_report(extracts: Extracts, year: str, rules: Rules = DEFAULT_RULES) -> D
     cohort = cohort.withColumn("application_year", F.lit(year[-5:]))
     records = first_agent_records(extracts.agents, types={})
     students = records.join(net_fees(extracts.fees), "student_id", "full")
-    rows = join_lookup(cohort, students.where(is_matchable(rules)), ["student_id"])
+    rows = join_sliced(cohort, students.where(is_matchable(rules)), ["student_id"])
     return fill_measures(rows, NET_AMOUNTS).drop("agent_row_id")
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One report compiles more classes than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the call site of every column expression doubles the time to build a wide plan.

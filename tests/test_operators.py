@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.operators import columns, profiling
 from rollbook.operators.components import group_by_shared_links
-from rollbook.operators.joins import join_detail
+from rollbook.operators.joins import join_detail, join_sliced
 from rollbook.operators.ordering import number_rows
 from rollbook.operators.similarity import SHORT_TEXT, near_pairs
 from tests.support import assert_same_rows
@@ -50,6 +50,18 @@ def test_sliced_joins_equal_a_plain_left_join(spark):
     assert_same_rows(joined, expected)
 
 
+def test_sliced_lookups_keep_every_row_once_and_match_nulls(spark):
+    rows = [(key, row_id) for row_id, key in enumerate([None] * 30 + [1] * 30 + [2] * 30 + [3, 4])]
+    lookup = {None: "no id", 1: "heavy", 3: "light", 5: "unused"}
+    joined = join_sliced(
+        spark.createDataFrame(rows, "key int, row_id long"),
+        spark.createDataFrame(list(lookup.items()), "key int, value string"),
+        ["key"],
+        rows_per_slice=4,
+    )
+    assert_same_rows(joined, [(key, row_id, lookup.get(key)) for key, row_id in rows])
+
+
 @pytest.fixture(scope="module")
 def ordered_groups():
     """Dense, sparse and extreme keys, in a null group and two others."""

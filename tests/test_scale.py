@@ -16,7 +16,7 @@ from rollbook.sources.tables import read_extract_tables, read_table
 ROWS = 120_000
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def cluster(spark):
     """A session that treats these small tables as a cluster treats large ones."""
     session = spark.newSession()
@@ -66,8 +66,9 @@ def test_a_hot_student_and_request_are_spread_over_tasks(cluster, typical_dir, h
     )
     extracts = read_extract_tables(cluster, typical_dir)._replace(applications=applications)
     requests = read_table(cluster, typical_dir, "report_requests")
-    for report in (current_report(extracts), request_reports(extracts, requests)):
-        assert largest_task_share(report) < 0.12
+    assert largest_task_share(request_reports(extracts, requests)) < 0.12
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    assert largest_task_share(current_report(extracts)) < 0.12
 
 
 def test_exact_copies_of_a_hot_detail_are_spread_over_tasks(cluster):
@@ -81,9 +82,13 @@ def test_one_large_group_is_numbered_by_many_tasks(cluster):
     assert largest_task_share(numbered) < 0.12
 
 
-def test_the_report_reads_each_extract_once_and_only_what_it_needs(cluster, typical_dir, plan_of):
+def test_the_report_reads_and_shuffles_only_what_it_needs(cluster, typical_dir, plan_of):
+    # Only a plan that is not adaptive shows, before it runs, which shuffles are reused.
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
     plan = plan_of(current_report(read_extract_tables(cluster, typical_dir)))
-    assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (3, 4)
+    # One scan of each extract, and one of the applications' ids alone to find the heavy ones.
+    assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (4, 5)
+    assert "ReadSchema: struct<student_id:string>" in plan
     assert "EqualTo(enrolment_status,EN)" in plan and "In(fee_type" in plan
     assert "study_level" not in plan and "received_at" not in plan
 
