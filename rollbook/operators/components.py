@@ -4,8 +4,6 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 needs about log n passes however long the chains are, and the number of edges never grows.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +19,30 @@ def group_by_shared_links(pairs: DataFrame, member: str, link: str) -> DataFrame
     """
     linked = pairs.where(F.col(link).isNotNull())
     anchors = linked.groupBy(link).agg(F.min(member).alias("low"))
-    edges = (
-        join_lookup(linked, anchors, [link], "inner")
-        .select(F.col(member).alias("high"), "low")
-        .where(F.col("high") != F.col("low"))
-    )
-    roots = _contract_to_stars(edges).toDF(member, "least")
+    edges = join_lookup(linked, anchors, [link], "inner").select(F.col(member).alias("high"), "low")
+    roots = contract_to_stars(edges).toDF(member, "least")
     members = pairs.select(member).distinct().join(roots, member, "left")
     return members.withColumn("least", F.coalesce("least", member))
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges `high > low` until each leads straight to the least node of its component."""
-    with ExitStack() as passes:
-        edges = passes.enter_context(storage.staged(edges.distinct()))
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges `high >= low` until each leads straight to the least node of its component.
+
+    The least nodes themselves get no row.
+    """
+    with storage.workspace(edges.sparkSession) as keep:
+        edges = keep(edges.select("high", "low").where(F.col("high") != F.col("low")).distinct())
         while not _are_stars(edges):
-            edges = passes.enter_context(storage.staged(_small_star(_large_star(edges))))
+            edges = keep(_small_star(_large_star(edges)))
         return storage.stage(edges)
 
 
+def relabel(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
+    """Replace each `node` by the least node of its component in `contract_to_stars`'s result."""
+    found = join_lookup(rows, stars.toDF(node, "_least"), [node])
+    return found.withColumn(node, F.coalesce("_least", node)).drop("_least")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to the least neighbour of that end."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")

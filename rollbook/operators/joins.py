@@ -10,7 +10,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+BROADCAST_BYTES = 16 << 20
 ROWS_PER_SLICE = 5_000
 MAX_SLICES = 65_536
 MAX_SLICED_KEYS = 10_000
@@ -31,6 +33,20 @@ def join_lookup(
     return joined.drop(*aliases.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup, and ask for its broadcast only if it holds at most `BROADCAST_BYTES`.
+
+    The lookup is computed once for this, so it should be a stored table.
+    """
+    widths = (
+        F.coalesce(F.octet_length(lookup[field.name].cast("string")), F.lit(0))
+        for field in lookup.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    size = lookup.agg(F.sum(sum(widths, F.lit(16 * len(lookup.columns))))).first()[0] or 0
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+
 def key_range(wanted: DataFrame) -> Column:
     """A filter that every match of `wanted`'s rows passes, and that reaches a Parquet scan.
 

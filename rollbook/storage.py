@@ -4,7 +4,7 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import partial
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.concurrency import run_together
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
@@ -126,9 +128,15 @@ def stage(frame: DataFrame) -> DataFrame:
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """As `stage`, for a frame that is no longer needed after the block."""
-    spark = frame.sparkSession
+    with workspace(frame.sparkSession) as keep:
+        yield keep(frame)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function that works as `stage` does, for tables that go when the block ends."""
     with temporary_folder(spark, scratch_root(spark)) as folder:
-        yield store(frame, posixpath.join(folder, "rows"))
+        yield lambda frame: store(frame, posixpath.join(folder, uuid.uuid4().hex))
 
 
 def _resolve(spark: SparkSession, location: str):
