@@ -83,12 +83,15 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def url_tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A row for each segmented `word` of each (host, path), with the `field` that it is from."""
+    """The distinct segmented `word`s of each (host, path), with the `field` that they are from.
+
+    Counting a word once keeps one endless URL, as a crawler trap makes, from swamping the model.
+    """
     fields = F.create_map(F.lit("host"), "host", F.lit("path"), "path")
     names = urls.select(*_URL, F.explode(fields).alias("field", "text"))
     names = names.select(*_URL, "field", F.explode(letter_runs(F.col("text"))).alias("name"))
     segmented = join_lookup(names, segment_names(names, vocabulary), ["name"], "inner")
-    return segmented.select(*_URL, "field", F.explode("words").alias("word"))
+    return segmented.select(*_URL, "field", F.explode("words").alias("word")).distinct()
 
 
 def _vocabulary(pages: DataFrame, block_words: Sequence[str]) -> DataFrame:
@@ -106,7 +109,7 @@ def _vocabulary(pages: DataFrame, block_words: Sequence[str]) -> DataFrame:
 def _naive_bayes(
     urls: DataFrame, tokens: DataFrame, examples: DataFrame, keep: storage.Keep
 ) -> DataFrame:
-    """Each of `urls` with its `block_score`."""
+    """Each of `urls` with its `block_score`. A word that no example has says nothing."""
     token = ["field", "word"]
     tallies = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
     counts = keep(tokens.join(examples, _URL).groupBy(*token).agg(*tallies))
