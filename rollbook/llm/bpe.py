@@ -36,7 +36,8 @@ from rollbook.llm.batches import (
     share,
 )
 
-# What a word is: merges never cross the border between two matches.
+# What a word is: merges never cross the border between two matches. Letters are those that the
+# installed `regex` knows; a tokenizer built on an older Unicode takes the newest ones for signs.
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
@@ -97,10 +98,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        known_ranks, known_words = shared.value
-        stretches, words = _split(texts)
-        ids = known_words.look_up(words.distinct, partial(replay_merges, known_ranks))
-        return stretches.spell_out(words.spell_out(ids))
+        return encode_texts(texts, *shared.value)
 
     return bpe_encode(text)
 
@@ -128,6 +126,13 @@ def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     return bpe_decode(ids)
 
 
+def encode_texts(texts: pa.Array, ranks: Ranks, lexicon: Lexicon) -> pa.ListArray:
+    """The ids of a batch of texts, with one replay over all the words that the lexicon lacks."""
+    stretches, words = _split(texts)
+    ids = lexicon.look_up(words.distinct, partial(replay_merges, ranks))
+    return stretches.spell_out(words.spell_out(ids))
+
+
 def replay_merges(ranks: Ranks, words: Sequence[str]) -> pa.ListArray:
     """The ids of each word: lowest rank first, and among equal ranks the leftmost pair first.
 

@@ -13,11 +13,11 @@ Other columns are ignored, and an empty table gives an empty result.
 
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,8 +126,25 @@ def fit_secret_model(
         forest = RandomForestClassifier(
             numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=1
         ).fit(vectors)
-    outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
-    return SecretModel(dictionary, tuple(_as_sql(outline, names) for outline in outlines))
+    return SecretModel(dictionary, tuple(tree_as_sql(tree, names) for tree in forest.trees))
+
+
+def tree_as_sql(tree: DecisionTreeClassificationModel, names: Sequence[str]) -> str:
+    """A tree's vote as nested `IF`s over the feature columns `names`.
+
+    Spark ML shows a tree only as an outline, with lines of `If`, `Else` and `Predict`.
+    """
+    outline = map(str.strip, tree.toDebugString.splitlines()[1:])
+
+    def subtree() -> str:
+        line = next(outline)
+        if line.startswith("Predict:"):
+            return str(int(float(line.removeprefix("Predict:"))))
+        feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+        at_most, _, above = subtree(), next(outline), subtree()
+        return f"IF(`{names[int(feature)]}` <= {threshold}D, {at_most}, {above})"
+
+    return subtree()
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
@@ -189,13 +206,3 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     return join_lookup(rows.distinct(), covered, ["digest"]).select(
         "finding", *(feature.cast("double").alias(name) for name, feature in features.items())
     )
-
-
-def _as_sql(outline: Iterator[str], names: list[str]) -> str:
-    """Turn Spark ML's outline of a tree, lines of `If`, `Else` and `Predict`, into SQL."""
-    line = next(outline).strip()
-    if line.startswith("Predict:"):
-        return str(int(float(line.removeprefix("Predict:"))))
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    at_most, _, above = _as_sql(outline, names), next(outline), _as_sql(outline, names)
-    return f"IF(`{names[int(feature)]}` <= {threshold}D, {at_most}, {above})"
