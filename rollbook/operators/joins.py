@@ -8,14 +8,20 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from rollbook import storage
+
 BROADCAST_BYTES = 16 << 20
+FEW_ROWS = 200_000
 ROWS_PER_SLICE = 5_000
-MAX_SLICES = 65_536
-MAX_SLICED_KEYS = 10_000
+# A cell of a many-to-many join may give this many times the rows of a slice.
+_FAN_OUT = 50
+_STRETCHES = 32
 
 
 def join_lookup(
@@ -47,6 +53,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
 
 
+def held_if_few(rows: DataFrame) -> pa.Table | None:
+    """Narrow rows such as keys, computed now; None beyond `FEW_ROWS` or `BROADCAST_BYTES`."""
+    held = rows.limit(FEW_ROWS + 1).toArrow()
+    return held if len(held) <= FEW_ROWS and held.nbytes <= BROADCAST_BYTES else None
+
+
+def broadcast_held(held: pa.Table, like: DataFrame) -> DataFrame:
+    """The result of `held_if_few(like)`, ready to be joined without a shuffle."""
+    frame = like.sparkSession.createDataFrame(held, like.schema.toNullable())
+    return F.broadcast(frame if len(held) else frame.limit(0))
+
+
 def key_range(wanted: DataFrame) -> Column:
     """A filter that every match of `wanted`'s rows passes, and that reaches a Parquet scan.
 
@@ -60,6 +78,18 @@ def key_range(wanted: DataFrame) -> Column:
     return reduce(operator.and_, tests)
 
 
+def key_stretches(key: str, values: pa.ChunkedArray) -> Column:
+    """As `key_range` for known integers, but without the widest gaps between them.
+
+    In a table that is sorted by the key, Parquet then skips the pages in those gaps.
+    """
+    known = np.unique(values.drop_null().to_numpy())
+    gaps = np.sort(np.argsort(np.diff(known.astype(float)))[1 - _STRETCHES :])
+    stretches = (stretch for stretch in np.split(known, gaps + 1) if len(stretch))
+    tests = [f"(`{key}` >= {stretch[0]} AND `{key}` <= {stretch[-1]})" for stretch in stretches]
+    return F.expr(" OR ".join([*tests, f"`{key}` IS NULL" if values.null_count else "false"]))
+
+
 def join_sliced(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
@@ -68,64 +98,87 @@ def join_sliced(
     The lookup is taken to grow with the data, so it is never broadcast. For wide rows, the shuffle
     also keeps the code generated on either side of it small enough for the JVM to compile.
     """
-    heavy = _heavy_keys(rows, keys, rows_per_slice)
-    dealt = _deal(rows, heavy, F.xxhash64("row_id"))
-    offered = _offer(lookup, heavy).hint("merge")
-    return join_lookup(dealt, offered, [*keys, "_slice"]).drop("_slice", "_slices")
+    slices = F.ceil(F.count("*") / rows_per_slice).alias("_slices")
+    heavy = _computed(rows.groupBy(*keys).agg(slices).where(F.col("_slices") > 1))
+    salt = F.xxhash64("row_id")
+    dealt = join_lookup(rows, heavy, keys).withColumn("_slice", _one(salt, "_slices"))
+    offered = join_lookup(lookup, heavy, keys).withColumn("_slice", _each("_slices"))
+    dealt, offered = dealt.drop("_slices"), offered.drop("_slices").hint("merge")
+    return join_lookup(dealt, offered, [*keys, "_slice"]).drop("_slice")
 
 
 def join_detail(
     rows: DataFrame,
     details: DataFrame,
     keys: Sequence[str],
+    how: str = "left",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Left join where both sides repeat keys; null keys match nothing.
+    """A 'left' or 'inner' join where both sides repeat keys; null keys match nothing.
 
-    Adaptive execution splits only the left side of a left join, and it weighs a join's input
-    rather than its output. So here it is the details that are dealt into slices.
+    Adaptive execution weighs a join's input rather than its output, and splits only one side of a
+    left join. Here a heavy key is cut into a grid: its rows are dealt `_down` and its details
+    `_across`, so that each cell has a bounded input and output.
     """
     details = details.dropna(subset=list(keys))
-    heavy = _heavy_keys(details, keys, rows_per_slice)
-    # The partition id spreads exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *details.columns)
-    dealt = _deal(details, heavy, salt).withColumn("_matched", F.lit(True))
-    # A heavy key is known to match somewhere, so its empty slices give no unmatched row.
+    grids = _computed(_grids(rows, details, keys, rows_per_slice))
+    cell = [*keys, "_line", "_column"]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def placed(side: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        # The partition id spreads exact copies. Unlike a random salt, it is the same on a retry.
+        salt = F.xxhash64(F.spark_partition_id(), *side.columns)
+        return (
+            join_lookup(side.withColumn("_salt", salt), grids, keys)
+            .withColumn(own[0], _one(F.col("_salt"), own[1]))
+            .withColumn(other[0], _each(other[1]))
+            .drop("_salt", "_down")
+            # A stated number keeps Spark from merging cells whose input is small.
+            .repartition(partitions, *cell)
+        )
+
+    down, across = ("_line", "_down"), ("_column", "_across")
+    offered = placed(details, across, down).drop("_across").withColumn("_matched", F.lit(True))
+    # A key of several columns is known to match somewhere, so its empty cells give no row.
     return (
-        _offer(rows, heavy)
-        .join(dealt, [*keys, "_slice"], "left")
-        .where(F.col("_matched").isNotNull() | F.col("_slices").isNull())
-        .drop("_slice", "_slices", "_matched")
+        placed(rows, down, across)
+        .join(offered.hint("merge"), cell, how)
+        .where(F.col("_matched").isNotNull() | (F.coalesce("_across", F.lit(1)) == 1))
+        .drop("_line", "_column", "_across", "_matched")
     )
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The keys with the most rows, and how many `_slices` each needs.
+def _grids(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_slice: int
+) -> DataFrame:
+    """The keys that need more than one cell, with the number of cells `_down` and `_across`."""
+    both = rows.select(*keys, F.lit(True).alias("_left")).union(details.select(*keys, F.lit(False)))
+    n_rows, n_details = F.count_if("_left"), F.count_if(~F.col("_left"))
+    cell_output = _FAN_OUT * rows_per_slice
+
+    def cuts(own: Column, other: Column) -> Column:
+        """Cells are square, unless the other side is too short to need cutting."""
+        length = F.greatest(cell_output / F.greatest(other, F.lit(1)), F.lit(cell_output**0.5))
+        return F.greatest(F.ceil(own / F.least(length, F.lit(rows_per_slice))), F.lit(1))
 
-    The limit bounds the broadcast. Keys beyond it are joined all the same, in one slice.
-    """
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES))
-    return F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_SLICED_KEYS)
-        .select(*keys, slices.alias("_slices"))
+    return (
+        both.groupBy(*keys)
+        .agg(cuts(n_rows, n_details).alias("_down"), cuts(n_details, n_rows).alias("_across"))
+        .where((F.col("_down") > 1) | (F.col("_across") > 1))
     )
 
 
-def _deal(rows: DataFrame, heavy: DataFrame, salt: Column) -> DataFrame:
-    """Put each row in one `_slice` of its key."""
-    slice_no = F.coalesce(F.pmod(salt, "_slices"), F.lit(0))
-    return _with_slices(rows, heavy).withColumn("_slice", slice_no).drop("_slices")
+def _computed(heavy_keys: DataFrame) -> DataFrame:
+    """All heavy keys, computed once: broadcast if they are few, and else stored."""
+    held = held_if_few(heavy_keys)
+    return storage.stage(heavy_keys) if held is None else broadcast_held(held, heavy_keys)
 
 
-def _offer(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Repeat each row for every `_slice` of its key."""
-    slice_nos = F.sequence(F.lit(0), F.coalesce(F.col("_slices") - 1, F.lit(0)))
-    return _with_slices(rows, heavy).withColumn("_slice", F.explode(slice_nos))
+def _one(salt: Column, count: str) -> Column:
+    """One of a key's `count` slices; a key without a count has only the first."""
+    return F.coalesce(F.pmod(salt, count), F.lit(0))
 
 
-def _with_slices(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    return join_lookup(rows, heavy, heavy.drop("_slices").columns)
+def _each(count: str) -> Column:
+    """A row for each of a key's `count` slices."""
+    return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(count) - 1, F.lit(0))))

@@ -1,13 +1,15 @@
 """All pairs of texts within two edits of each other, without comparing all pairs.
 
 Candidates come from equi-joins on signatures that no true pair can fail to share, so the result is
-exact. Every candidate is then checked on its whole texts.
+exact. A signature that many texts share is split over many tasks. Every candidate is then checked
+on its whole texts.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import join_lookup
+from rollbook import storage
+from rollbook.operators.joins import join_detail, join_lookup
 from rollbook.operators.partitioning import spread
 
 MAX_EDITS = 2
@@ -51,10 +53,8 @@ def _share_a_remainder(texts: DataFrame) -> DataFrame:
             .where(starts_run)
             .withColumn("rest", F.overlay(rest, F.lit(""), cut, F.lit(1)))
         )
-    # Spark's size estimate ignores the fan-out above, so a broadcast is ruled out by the hint.
-    signed = remainders.select(F.xxhash64(rest).alias("signature"), "id").hint("merge")
-    # Renaming only after the join keeps its two sides equal, so they share one shuffle.
-    pairs = signed.join(signed, "signature").toDF("signature", "id", "other_id")
+    signed = storage.stage(remainders.select(F.xxhash64(rest).alias("signature"), "id"))
+    pairs = join_detail(signed, signed.toDF("signature", "other_id"), ["signature"], "inner")
     return pairs.where(F.col("id") < F.col("other_id")).drop("signature")
 
 
@@ -74,14 +74,14 @@ def _share_a_rare_piece(texts: DataFrame) -> DataFrame:
     separate = pieces.where(F.col("place") % _PIECE_LENGTH == 0)
     frequencies = pieces.groupBy("piece").count().hint("merge")
     rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "place"))
-    rarest = (
+    rarest = storage.stage(
         join_lookup(separate, frequencies, ["piece"])
         .withColumn("rarity", rarity)
         .where(F.col("rarity") <= MAX_EDITS + 1)
         .select("piece", F.struct("id", "length", "place").alias("owner"))
     )
     return (
-        join_lookup(pieces, rarest.hint("merge"), ["piece"], "inner")
+        join_detail(pieces, rarest, ["piece"], "inner")
         .where(F.col("id") < F.col("owner.id"))
         .where(F.abs(F.col("length") - F.col("owner.length")) <= MAX_EDITS)
         .where(F.abs(F.col("place") - F.col("owner.place")) <= MAX_EDITS)

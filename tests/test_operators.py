@@ -34,7 +34,7 @@ def test_column_operators_skip_absent_columns(spark):
 
 
 def test_sliced_joins_equal_a_plain_left_join(spark):
-    rows = [(key, row) for row, key in enumerate([1, 1, 2, 3, 4, 4, None])]
+    rows = [(key, row) for row, key in enumerate([1] * 9 + [2, 3] + [4, None] * 7)]
     details = [(1, value % 7) for value in range(60)] + [(2, 0)] * 40 + [(3, None), (None, 5)]
     joined = join_detail(
         spark.createDataFrame(rows, "key int, row int"),
