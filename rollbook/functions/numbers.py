@@ -33,14 +33,11 @@ def whole_number(cell: Column) -> Column:
 
 
 def whole_number_or_zero(cell: Column) -> Column:
-    """The number cut toward zero as a bigint; 0 if it is missing, no number or too large.
-
-    A number with an exponent is read to 19 decimals before it is cut.
-    """
+    """The number cut toward zero as a bigint; 0 if it is missing, no number or too large."""
     return or_zero(
         _when_only_digits(cell)
         .when(cell.rlike(_PLAIN), F.substring_index(cell, ".", 1).try_cast("bigint"))
-        .when(cell.rlike(_NUMBER), cell.try_cast("decimal(38,19)").try_cast("bigint"))
+        .when(cell.rlike(_NUMBER), _whole_part(cell))
     )
 
 
@@ -74,3 +71,14 @@ def ratio(part: Column, whole: Column) -> Column:
 
 def _when_only_digits(cell: Column) -> Column:
     return F.when(~cell.rlike(r"\D"), cell.try_cast("bigint"))
+
+
+def _whole_part(cell: Column) -> Column:
+    """Move the point by the exponent and cut the digits there, since any cast would round."""
+    digits = F.regexp_replace(cell, r"\A[^1-9eE]*+|[eE].*|\D", "")
+    decimals = F.length(F.regexp_extract(cell, r"\.(\d*+)", 1))
+    exponent = or_zero(F.regexp_extract(cell, r"[eE]([+-]?\d++)", 1).try_cast("int"))
+    # Twenty digits are too many for a bigint already.
+    places = F.least(F.length(digits) - decimals + exponent, F.lit(20))
+    sign = F.regexp_extract(cell, r"\A *+(-?)", 1)
+    return F.concat(sign, F.rpad(digits, places, F.lit("0"))).try_cast("bigint")

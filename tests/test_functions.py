@@ -45,6 +45,7 @@ NUMBER_READERS = (numbers.whole_number, numbers.whole_number_or_zero, numbers.mo
 def test_numbers_are_read_exactly(spark, ansi):
     wholes = ["", "0", "12", "0" * 50 + "7", "9" * 16, str(2**63 - 1), str(2**63), "1" + "0" * 45]
     fractions = ["", ".", ".0", ".5", ".005", ".995", ".0049999", "." + "0" * 45 + "1"]
+    fractions.append("." + "9" * 25)
     exponents = ["", "e0", "E+1", "e-1", "e-045", "e18", "e46", "e400", "e", "e1.0"]
     cells = ["".join(parts) for parts in itertools.product("+- ", wholes, fractions, exponents)]
     cells += [cell.strip() for cell in cells]
