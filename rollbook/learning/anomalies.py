@@ -2,7 +2,8 @@
 
 What is normal is learned per peer group (study level and residence) as the median and the 10% and
 90% points of each signal; points further out would be set by the faults themselves. A deviation of
-1 means being as far from the median as that point is.
+1 means being as far from the median as that point is. The smaller a group, the more its points are
+drawn toward those of all students.
 """
 
 import posixpath
@@ -35,10 +36,12 @@ SIGNALS = {
 }
 # For the other signals, only a high value is suspicious.
 SUSPICIOUS_WHEN_LOW = ("tuition",)
+# These are wrong however small or common, so any amount of them is a reason for review.
+PLAIN_FAULTS = ("positive_reduction_share", "uncovered_reduction")
 REVIEW_SCORE = 3.0
 EVERYONE = "ALL"
-_LEAST_PEERS = 50
-_MAX_DEVIATION = 1_000
+# The norms of a group of this many students count half.
+_PRIOR_PEERS = 50
 
 
 def ledger_signals(applications: DataFrame, fees: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def ledger_signals(applications: DataFrame, fees: DataFrame) -> DataFrame:
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
-    """The low, middle and high point of each signal, for everyone and each large peer group."""
+    """The low, middle and high point of each signal, for everyone and each peer group."""
     points = (
         F.percentile_approx(signal, [0.1, 0.5, 0.9], 1_000).alias(f"{signal}_norm")
         for signal in SIGNALS
@@ -100,25 +103,31 @@ def learn_norms(signals: DataFrame) -> DataFrame:
         signals.withColumn("peer_group", groups)
         .groupBy("peer_group")
         .agg(F.count("*").alias("peers"), *points)
-        .where((F.col("peers") >= _LEAST_PEERS) | (F.col("peer_group") == EVERYONE))
     )
 
 
 def score_ledgers(signals: DataFrame, norms: DataFrame) -> DataFrame:
     """Each student's `anomaly_score`, the length of their deviations, and its `main_reason`."""
+    overall = norms.where(F.col("peer_group") == EVERYONE).first()
+    trust = F.col("peers") / (F.col("peers") + _PRIOR_PEERS)
+
+    def point(signal: str, index: int) -> Column:
+        of_everyone = overall and overall[f"{signal}_norm"]
+        prior = F.lit(of_everyone and of_everyone[index]).cast("double")
+        return prior + or_zero(trust * (F.col(f"{signal}_norm")[index] - prior))
 
     def deviation(signal: str, least_spread: float) -> Column:
-        low, middle, high = (F.col(f"{signal}_norm")[index] for index in range(3))
+        low, middle, high = (point(signal, index) for index in range(3))
         distance = F.col(signal) - middle
         if signal not in SUSPICIOUS_WHEN_LOW:
             distance = F.greatest(distance, F.lit(0))
         spread = F.when(distance < 0, middle - low).otherwise(high - middle)
         scaled = or_zero(F.abs(distance) / F.greatest(spread, F.lit(least_spread)))
-        return F.least(scaled, F.lit(_MAX_DEVIATION)).alias(signal)
+        if signal in PLAIN_FAULTS:
+            scaled += F.when(F.col(signal) > 0, REVIEW_SCORE).otherwise(0)
+        return scaled.alias(signal)
 
-    sized = join_lookup(signals, norms.select("peer_group", "peers"), ["peer_group"])
-    compared_with = F.when(F.col("peers").isNull(), EVERYONE).otherwise(F.col("peer_group"))
-    grouped = sized.withColumn("peer_group", compared_with).drop("peers")
+    grouped = signals.fillna({"peer_group": EVERYONE})
     student = ("student_id", "peer_group", "fee_rows", "commissionable_amount")
     deviations = join_lookup(grouped, norms, ["peer_group"]).select(
         *student, *(deviation(*signal) for signal in SIGNALS.items())
@@ -146,8 +155,10 @@ def publish_anomaly_scores(applications: DataFrame, fees: DataFrame, output: str
         norms = storage.store(learn_norms(signals), posixpath.join(draft, "norms"))
         scores = storage.store(score_ledgers(signals, norms), posixpath.join(draft, "scores"))
     scores = storage.read_stored(scores, posixpath.join(location, "scores"))
-    keyed = scores.withColumn("order", F.round(-1_000 * F.col("anomaly_score")).cast("int"))
-    ranks = preceding_total(keyed.groupBy("order").count(), [], "order", "count")
+    # On a logarithmic scale, any score fits a bigint.
+    order = F.round(-1e15 * F.log1p("anomaly_score")).cast("bigint")
+    keyed = scores.withColumn("order", order)
+    ranks = preceding_total(keyed.groupBy("order").count(), [], "order", "count", order_bits=64)
     return join_lookup(keyed, ranks, ["order"]).select(
         *scores.columns,
         (F.col("anomaly_score") >= REVIEW_SCORE).alias("needs_review"),

@@ -28,7 +28,6 @@ GROUPINGS = {
 }
 # A group of this many students gets half of its factor.
 _PRIOR_STUDENTS = 1
-_STUDENTS_PER_TREND_POINT = 30
 _YEARS_OF_EXTRAPOLATION = 3
 
 
@@ -77,18 +76,7 @@ def train(history: DataFrame, model: str) -> None:
         effects = _save(rows.groupBy(*keys).agg(effect.alias(name + "_effect")), model, name)
         rows = join_lookup(rows, effects, keys)
         rows = rows.withColumn("residual", residual - F.col(name + "_effect"))
-    years = (
-        rows.groupBy("entry_year")
-        .agg(_median(residual).alias("residual"), F.count("entry_year").alias("students"))
-        .where(F.col("students") >= _STUDENTS_PER_TREND_POINT)
-    )
-    trend = years.agg(
-        F.regr_slope(residual, "entry_year").alias("slope"),
-        F.regr_intercept(residual, "entry_year").alias("intercept"),
-        F.min("entry_year").alias("first_year"),
-        F.max("entry_year").alias("last_year"),
-    )
-    _save(trend, model, "trend")
+    _save(_yearly_trend(rows), model, "trend")
 
 
 def estimate(model: str, students: DataFrame) -> DataFrame:
@@ -110,6 +98,33 @@ def estimate(model: str, students: DataFrame) -> DataFrame:
     return rows.select(*students.columns, or_zero(F.exp(log_estimate)).alias("estimated_tuition"))
 
 
+def _yearly_trend(rows: DataFrame) -> DataFrame:
+    """A line through each entry year's median residual, weighted by its students.
+
+    A mistyped year far from the others would tilt the line, so weight also falls with distance.
+    """
+    dated = rows.dropna(subset="entry_year")
+    shares = F.percentile_approx("entry_year", [0.01, 0.5, 0.99])
+    first_year, middle_year, last_year = dated.agg(shares).first()[0] or (0, 0, 0)
+    years = dated.groupBy("entry_year").agg(
+        _median(F.col("residual")).alias("residual"), F.count("*").alias("students")
+    )
+    year, residual = F.col("entry_year") - middle_year, F.col("residual")
+    weight = F.col("students") / (1 + (year / (last_year - first_year + 1)) ** 4)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    variance = mean(year * year) - mean(year) ** 2
+    slope = F.try_divide(mean(year * residual) - mean(year) * mean(residual), variance)
+    return years.agg(
+        slope.alias("slope"),
+        (mean(residual) - slope * (mean(year) + middle_year)).alias("intercept"),
+        F.lit(first_year).alias("first_year"),
+        F.lit(last_year).alias("last_year"),
+    )
+
+
 def _with_features(students: DataFrame) -> DataFrame:
     # 'Home' and 'Home fee' say the same, so either column can give the residency.
     residency = F.coalesce(name_key("residence_description"), name_key("resd_desc"))

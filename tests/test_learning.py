@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.learning import anomalies, header_mapping, propensity, segments, tuition
-from rollbook.queries import learning, reports_sql, steps_sql
+from rollbook.queries import cells_sql, learning, reports_sql, steps_sql
 from rollbook.schemas import DIALECTS, KINDS, header_candidates
 from rollbook.sources.tables import read_extract_tables, read_table, read_workbook_table
 from rollbook.sources.workbooks import read_sheets
@@ -154,6 +154,22 @@ def test_planted_ledger_faults_rank_first(spark, tmp_path):
         assert row.review_rank == 1 + sum(r.anomaly_score > row.anomaly_score for r in ranked)
 
 
+def test_every_positive_or_uncovered_reduction_needs_review(spark, typical_dir):
+    entries = f"""
+    SELECT {steps_sql.TYPED_ID} AS id, {cells_sql.money("amount")} AS value,
+        sponsor_code = 'DET' AND sponsor_desc = 'Tuition Fee Reduction' AS is_reduction,
+        sponsor_code = 'SELF' AND sponsor_desc = 'Self' AS is_tuition
+    FROM fees WHERE enrolment_status = 'EN' AND fee_type = 'Tuition Fees'"""
+    faulty = f"""
+    SELECT id FROM ({entries}) WHERE id IS NOT NULL GROUP BY id
+    HAVING max(value) FILTER (is_reduction) > 0
+        OR max(abs(value)) FILTER (is_reduction) > greatest(max(value) FILTER (is_tuition), 0)"""
+    expected = set(run_sql(typical_dir, faulty)["id"].to_pylist())
+    scores = learning.fee_anomaly_scores(spark, typical_dir).collect()
+    marked = {row.student_id for row in scores if row.needs_review}
+    assert expected and expected <= marked and len(marked) < 0.2 * len(scores)
+
+
 def test_hidden_headers_are_recovered_from_content_alone(spark, data_root):
     workbooks = read_workbook_table(spark, str(data_root / "sf0.1"))
     sheets = storage.stage(read_sheets(workbooks.select("workbook_id", "kind", "file_bytes")))
