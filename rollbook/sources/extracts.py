@@ -1,34 +1,35 @@
 """The three inputs of a report, from workbooks, CSV, JSON lines, Parquet or ORC.
 
 Whatever the format, an extract comes out as raw text cells under the standard column names.
-Columns that the input lacks stay absent, so that each report can apply its own rule to them.
+Columns that the input lacks stay absent, so that each report can apply its own rule to them. An
+input may be a folder of parts, which continue one another in the order of their paths. It has the
+columns of all of them; where a part lacks one, its cells are null.
 """
 
+import csv
+import io
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook import storage
-from rollbook.operators.columns import quoted, rename_columns, require_columns
+from rollbook.operators.columns import present_columns, quoted, rename_columns, require_columns
+from rollbook.operators.joins import broadcast_if_small
 from rollbook.operators.sheets import (
     pick_columns,
     rejected_sheets,
     require_headers,
     sheet_summaries,
 )
-from rollbook.schemas import (
-    ESSENTIAL_CELLS,
-    KINDS,
-    TABLES,
-    Extracts,
-    absent_cells,
-    header_candidates,
-)
+from rollbook.schemas import ESSENTIAL_CELLS, KINDS, TABLES, Extracts, header_candidates
 from rollbook.sources.workbooks import read_sheets, read_workbook_parts
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
@@ -40,6 +41,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _BEFORE_HEADER = ": "
+_SCHEME = r"\A\w+:/+"
+# A part may have 2 ** 33 rows, which is also what one task can number.
+_PART_BITS = 33
 _FORMATS = {".xlsx": "xlsx", ".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 
 
@@ -75,7 +79,7 @@ def read_extracts(
     """Read the three inputs; fail, naming input and column, if one lacks a `required` cell.
 
     `dialects` says which applications headers to recognise; tables may also use the standard names,
-    and JSON lines must. Workbooks, and a single CSV or Parquet file, need no `row_id` column.
+    and JSON lines must. Workbooks, CSV and Parquet need no `row_id` column.
     """
     return Extracts(*(
         _read_extract(spark, Source.of(source), kind, dialects, list(required[kind]))
@@ -99,49 +103,121 @@ def _read_extract(
     needs_order = "row_id" in TABLES[kind].names
     required = ["row_id", *required] if needs_order else required
     if source.format == "json":
-        extract = _read_json_lines(spark, source.location, TABLES[kind], required)
+        extract = _read_json_lines(spark, source.location, TABLES[kind])
     else:
-        extract = _read_self_describing(spark, source, TABLES[kind])
-    if needs_order and "row_id" not in extract.columns:
-        extract = _with_file_order(extract, source.format)
-    extract = rename_columns(extract, _cells_by_header(candidates))
+        if source.format == "csv":
+            scans = _csv_scans(spark, source.location, TABLES[kind])
+        else:
+            scans = [_columnar_scan(spark, source, TABLES[kind])]
+        parts = (
+            _under_cell_names(_in_file_order(scan, source) if needs_order else scan, candidates)
+            for scan in scans
+        )
+        extract = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     require_columns(extract, required, kind)
     return extract
 
 
-def _read_self_describing(spark: SparkSession, source: Source, declared: StructType) -> DataFrame:
-    """Take the column names from the header or footer, and their types from the declaration."""
+def _columnar_scan(spark: SparkSession, source: Source, declared: StructType) -> DataFrame:
+    """Take the column names from the footers of all parts, and their types from the declaration."""
     reader = spark.read.format(source.format)
-    if source.format == "csv":
-        # With a null token that no cell equals, only unquoted empty fields are read as null.
-        reader = reader.options(
-            **CSV_OPTIONS, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
+    stored = reader.load(source.location, mergeSchema=True).schema
+    return reader.schema(_as_declared(stored, declared)).load(source.location)
+
+
+def _csv_scans(spark: SparkSession, location: str, declared: StructType) -> list[DataFrame]:
+    """One scan for each distinct header line, over the parts that begin with it."""
+    # With a null token that no cell equals, only unquoted empty fields are read as null.
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
+    whole = reader.csv(location)
+    if len(whole.inputFiles()) == 1:
+        return [reader.csv(location, _as_declared(whole.schema, declared))]
+
+    def scan(headers: list[str], uris: list[str]) -> DataFrame:
+        taken = [header.lower() for header in headers]
+        names = (
+            header if header and taken.index(header.lower()) == place else _numbered(place, header)
+            for place, header in enumerate(headers)
         )
-    stored = reader.load(source.location).schema
-    fields = [declared[field.name] if field.name in declared.names else field for field in stored]
-    return reader.schema(StructType(fields)).load(source.location)
+        fields = _as_declared([StructField(name, StringType()) for name in names], declared)
+        rows = reader.csv(location, fields)
+        return rows.where(_file_path().isin(*map(_path_of, uris))) if len(groups) > 1 else rows
 
+    files = spark.createDataFrame(pa.table({"uri": whole.inputFiles()}))
+    groups = (
+        files.mapInArrow(_csv_headers, "uri string, headers array<string>")
+        .where(F.size("headers") > 0)
+        .groupBy("headers")
+        .agg(F.sort_array(F.collect_list("uri")).alias("uris"))
+        .orderBy("uris")
+        .toArrow()
+        .to_pylist()
+    )
+    return [scan(**group) for group in groups] or [whole]
 
-def _with_file_order(scan: DataFrame, file_format: str) -> DataFrame:
-    """Add `row_id` where the scan itself knows the order. A CSV file is read by one task."""
-    places = {"parquet": F.col("_metadata.row_index"), "csv": F.monotonically_increasing_id()}
-    is_known = file_format in places and len(scan.inputFiles()) == 1
-    return scan.withColumn("row_id", places[file_format] + 1) if is_known else scan
 
+def _csv_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_record(uri: str) -> list[str]:
+        filesystem, path = storage.arrow_filesystem(uri)
+        with filesystem.open_input_stream(path) as stream:
+            lines = io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="")
+            return next(filter(None, csv.reader(lines)), [])
 
-def _cells_by_header(candidates: Mapping[str, Sequence[str]]) -> dict[str, str]:
-    return {header: cell for cell, headers in candidates.items() for header in headers}
+    for batch in batches:
+        headers = map(first_record, batch["uri"].to_pylist())
+        yield batch.append_column("headers", pa.array(headers, pa.list_(pa.string())))
 
 
-def _read_json_lines(
-    spark: SparkSession, location: str, declared: StructType, required: list[str]
-) -> DataFrame:
+def _as_declared(fields: Iterable[StructField], declared: StructType) -> StructType:
+    return StructType([declared[f.name] if f.name in declared.names else f for f in fields])
+
+
+def _in_file_order(scan: DataFrame, source: Source) -> DataFrame:
+    """Add a missing `row_id` where the scan itself knows the order. One task reads a CSV part."""
+    places = {
+        "parquet": F.col("_metadata.row_index"),
+        "csv": F.monotonically_increasing_id() % (1 << _PART_BITS),
+    }
+    if "row_id" in scan.columns or source.format not in places:
+        return scan
+    paths = sorted(map(_path_of, scan.inputFiles()))
+    parts = pa.table({"_path": paths, "_part_no": pa.array(range(len(paths)), pa.int64())})
+    return (
+        scan.withColumns({"_path": _file_path(), "row_id": places[source.format] + 1})
+        .join(broadcast_if_small(scan.sparkSession.createDataFrame(parts)), "_path")
+        .withColumn("row_id", F.shiftleft("_part_no", _PART_BITS) + F.col("row_id"))
+        .drop("_path", "_part_no")
+    )
+
+
+def _file_path() -> Column:
+    """Spark spells one file's scheme in two ways, so files are compared without it."""
+    return F.regexp_replace("_metadata.file_path", _SCHEME, "")
+
+
+def _path_of(uri: str) -> str:
+    return re.sub(_SCHEME, "", uri)
+
+
+def _under_cell_names(scan: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Give each cell its standard name. Parts may have it under different headers."""
+    found = {cell: present_columns(scan, [cell, *headers]) for cell, headers in candidates.items()}
+    several = [names for names in found.values() if len(names) > 1]
+    merged = scan.withColumns({names[0]: F.coalesce(*map(quoted, names)) for names in several})
+    merged = merged.drop(*(name for names in several for name in names[1:]))
+    return rename_columns(merged, {names[0]: cell for cell, names in found.items() if names})
+
+
+def _numbered(place: int, header: str) -> str:
+    return f"column {place + 1}{_BEFORE_HEADER}{header}"
+
+
+def _read_json_lines(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
     """A key left out of a record is a null cell; a column is absent if no record has its key."""
-    lines = spark.read.text(location)
-    keys = F.json_object_keys("value")
-    absent = [name for name in required if lines.where(F.array_contains(keys, name)).isEmpty()]
+    keys = spark.read.text(location).select(F.json_object_keys("value").alias("keys"))
+    occurs = keys.agg(*(F.some(F.array_contains("keys", name)) for name in declared.names)).first()
     records = spark.read.schema(declared).option("mode", "FAILFAST").json(location)
-    return records.drop(*absent) if absent and not lines.isEmpty() else records
+    return records.drop(*(name for name, found in zip(declared.names, occurs) if found is False))
 
 
 def _read_workbooks(
@@ -151,19 +227,27 @@ def _read_workbooks(
     candidates: Mapping[str, Sequence[str]],
     required: list[str],
 ) -> DataFrame:
-    """The first workbook decides the columns; those that no dialect knows keep their header."""
+    """Headers are resolved in each workbook; those that no dialect knows keep their name."""
     sheets = storage.stage(read_sheets(read_workbook_parts(spark, location)))
     checked = require_headers(sheets, [candidates[cell] for cell in required])
     if reject := rejected_sheets(checked).first():
         raise ValueError(f"the {kind} workbook {reject.path} cannot be used: {reject.error}")
 
-    first_part = sheet_summaries(sheets).where(F.col("path_no") == 1).first()
-    if not first_part:
+    if sheets.isEmpty():
         raise FileNotFoundError(f"the {kind} input {location} holds no workbook")
-    cells, columns = _cells_by_header(candidates), {}
-    for column_no, header in enumerate(first_part.headers, start=1):
-        name = cells.get(header, f"column {column_no}{_BEFORE_HEADER}{header}")
+    headers = (
+        sheet_summaries(sheets)
+        .select("path_no", F.posexplode("headers").alias("place", "header"))
+        .groupBy("header")
+        .agg(F.min(F.struct("path_no", "place")).alias("first"))
+        .select("header", "first.*")
+        .toArrow()
+        .sort_by([("path_no", "ascending"), ("place", "ascending")])
+    )
+    cells = {header: cell for cell, known in candidates.items() for header in known}
+    columns = {}
+    for place, header in enumerate(headers["header"].to_pylist()):
+        name = cells.get(header, _numbered(place, header))
         columns[name] = candidates.get(name, [header])
     row_id = (F.col("path_no") - 1) * MAX_SHEET_ROWS + F.col("row_no")
-    rows = pick_columns(sheets, columns, absent_cells(kind))
-    return rows.select(row_id.alias("row_id"), *map(quoted, columns))
+    return pick_columns(sheets, columns).select(row_id.alias("row_id"), *map(quoted, columns))
