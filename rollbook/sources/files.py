@@ -8,9 +8,11 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rollbook import storage
@@ -18,27 +20,40 @@ from rollbook.functions.payloads import byte_size, to_payload
 from rollbook.operators.partitioning import spread
 
 _BATCH_BYTES = 16 << 20
+_ENTRIES = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
+)
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """A manifest of the files under `folder` whose names end in `suffix`, in any case.
+    """A stored manifest of the files under `folder` whose names end in `suffix`, in any case.
 
-    It has each file's relative `path`, its `modified_at` time, and its place from 1 in the order
-    of paths (`path_no`) and of modification (`arrival_no`). As with any Spark file source, the
-    names are listed while the job is planned; contents are only read by tasks.
+    It has each file's relative `path` and its `modified_at` time. One task lists the folder itself,
+    and all tasks share the trees below it.
     """
-    filesystem, root = storage.arrow_filesystem(storage.absolute_uri(spark, folder))
-    listing = filesystem.get_file_info(FileSelector(root, recursive=True))
-    files = [info for info in listing if info.is_file and info.path.lower().endswith(suffix)]
-    places = pa.array(range(1, len(files) + 1), pa.int64())
-    manifest = pa.table({
-        "path": pa.array([posixpath.relpath(info.path, root) for info in files], pa.string()),
-        "modified_at": pa.array([info.mtime_ns // 1_000 for info in files], pa.timestamp("us")),
-    })
-    manifest = manifest.sort_by("path").append_column("path_no", places)
-    manifest = manifest.sort_by("modified_at").append_column("arrival_no", places)
-    schema = "path string, modified_at timestamp_ntz, path_no bigint, arrival_no bigint"
-    return spark.createDataFrame(manifest, schema)
+    folder_uri = storage.absolute_uri(spark, folder)
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"the folder {folder} does not exist")
+
+    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = storage.arrow_filesystem(folder_uri)
+            for batch in batches:
+                yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRIES)
+                for path in batch.filter(batch["is_folder"])["path"].to_pylist():
+                    below = FileSelector(posixpath.join(root, path), recursive=recursive)
+                    yield _describe(filesystem.get_file_info(below), root)
+
+        return entries.mapInArrow(expand, from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True))
+
+    top = spark.range(1, numPartitions=1).select(
+        F.lit("").alias("path"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        F.lit(True).alias("is_folder"),
+    )
+    shared = open_folders(top, False).repartition(spark.sparkContext.defaultParallelism, "path")
+    is_wanted = ~F.col("is_folder") & F.lower("path").endswith(suffix)
+    return storage.stage(open_folders(shared, True).where(is_wanted).drop("is_folder"))
 
 
 def with_file_bytes(manifest: DataFrame, folder: str) -> DataFrame:
@@ -75,6 +90,15 @@ def read_payloads(manifest: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _describe(listing: list[FileInfo], root: str) -> pa.RecordBatch:
+    columns = {
+        "path": [posixpath.relpath(info.path, root) for info in listing],
+        "modified_at": [(info.mtime_ns or 0) // 1_000 for info in listing],
+        "is_folder": [not info.is_file for info in listing],
+    }
+    return pa.record_batch(columns, _ENTRIES)
+
+
 def _read_file(filesystem: FileSystem, root: str, path: str | None) -> bytes | None:
     if not path or path.startswith("/") or ".." in path.split("/"):
         return None

@@ -10,9 +10,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook import storage
+from rollbook.operators.ordering import number_rows
+from rollbook.operators.partitioning import spread
 from rollbook.schemas import KINDS
 from rollbook.sources.files import list_files, with_file_bytes
-from rollbook.sources.xlsx import UnreadableWorkbookError, read_first_sheet
+from rollbook.sources.xlsx import Sheet, UnreadableWorkbookError, open_first_sheet
 
 CHUNK_CELLS = 20_000
 _BATCH_CELLS = 200_000
@@ -56,18 +58,21 @@ def read_sheets(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files under a folder, in the shape of the `workbooks` table.
 
-    `workbook_id` numbers them in order of arrival. Uploads stored as `<request id>/<kind>...`,
-    such as `17/fees.xlsx` or `17/fees/resent.xlsx`, get that `request_id` and `kind`; for other
-    files the two are null.
+    `workbook_id` is a hash of a file's path and time of modification. So it is the same in every
+    run, and new when the file is overwritten. The order of uploads is in a further column,
+    `arrival`. Uploads stored as `<request id>/<kind>...`, such as `17/fees.xlsx` or
+    `17/fees/resent.xlsx`, get that `request_id` and `kind`; for other files the two are null.
     """
     upload = rf"\A(\d+)/({'|'.join(KINDS)})(?![a-z])"
-    return with_file_bytes(list_files(spark, folder, ".xlsx"), folder).select(
-        F.col("arrival_no").alias("workbook_id"),
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return with_file_bytes(spread(list_files(spark, folder, ".xlsx"), "path"), folder).select(
+        F.xxhash64("path", "modified_at").alias("workbook_id"),
         F.regexp_extract("path", upload, 1).try_cast("bigint").alias("request_id"),
         F.nullif(F.regexp_extract("path", upload, 2), F.lit("")).alias("kind"),
         F.col("path").alias("file_name"),
         "file_bytes",
         F.col("modified_at").alias("received_at"),
+        F.timestamp_diff("MICROSECOND", epoch, "modified_at").alias("arrival"),
     )
 
 
@@ -77,7 +82,9 @@ def read_workbook_parts(spark: SparkSession, location: str) -> DataFrame:
     The columns are `path`, `path_no` (from 1) and `file_bytes`.
     """
     if storage.is_folder(spark, location):
-        folder, manifest = location, list_files(spark, location, ".xlsx")
+        ordered = list_files(spark, location, ".xlsx").orderBy("path")
+        placed = storage.stage(ordered.withColumn("place", F.monotonically_increasing_id()))
+        folder, manifest = location, spread(number_rows(placed, [], "place", "path_no"), "path")
     else:
         folder, name = posixpath.split(location)
         manifest = spark.createDataFrame(pa.table({"path": [name], "path_no": [1]}))
@@ -85,21 +92,22 @@ def read_workbook_parts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _chunks(content: bytes | None, with_rows: bool) -> Iterator[dict]:
+    """A sheet's rows, about `CHUNK_CELLS` at a time, and at least one chunk."""
     try:
-        (headers, rows), error = read_first_sheet(content), None
+        sheet, error = open_first_sheet(content), None
     except UnreadableWorkbookError as damage:
-        headers, rows, error = [], [], f"unreadable: {damage}"
-    wanted = rows if with_rows else []
-    mean_width = sum(map(len, wanted)) // max(1, len(wanted))
-    step = CHUNK_CELLS // max(1, mean_width)
-    for start in range(0, max(1, len(wanted)), step):
-        yield {
-            "error": error,
-            "headers": headers,
-            "data_rows": len(rows),
-            "first_row_no": start + 1,
-            "rows": wanted[start : start + step],
-        }
+        sheet, error = Sheet([], 0, iter(())), f"unreadable: {damage}"
+    summary = {"error": error, "headers": sheet.headers, "data_rows": sheet.data_rows}
+    # Every chunk repeats the headers, so very wide sheets get larger chunks.
+    capacity = max(CHUNK_CELLS, 16 * len(sheet.headers))
+    first_row_no, rows, cells = 1, [], 0
+    for row in sheet.rows if with_rows else ():
+        if cells >= capacity:
+            yield {**summary, "first_row_no": first_row_no, "rows": rows}
+            first_row_no, rows, cells = first_row_no + len(rows), [], 0
+        rows.append(row)
+        cells += len(row) or 1
+    yield {**summary, "first_row_no": first_row_no, "rows": rows}
 
 
 def _beside(identity: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:

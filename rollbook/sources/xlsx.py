@@ -6,10 +6,11 @@ import re
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import cache
 from string import digits
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 MAX_SHEET_ROWS = 1_048_576
@@ -26,40 +27,75 @@ _DATE_FORMAT_IDS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F|FFF[EF])_")
 _SMALL_PART_BYTES = 1 << 20
+_HELD_CELLS = 500_000
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ParseError, EOFError, OSError,
     LookupError, ValueError, OverflowError, RuntimeError,
 )
 
 Row = list[str | None]
+# A row's number, and its cells with content by column number; an error cell is None.
+_SparseRow = tuple[int, dict[int, str | None]]
 
 
 class UnreadableWorkbookError(ValueError):
     """The bytes are missing, cut off or not an XLSX workbook."""
 
 
-def read_first_sheet(content: bytes | None) -> tuple[list[str], list[Row]]:
-    """The headers and the data rows of the first listed sheet.
+class Sheet(NamedTuple):
+    """The headers, and so many data rows, which are made one at a time as they are asked for."""
+
+    headers: list[str]
+    data_rows: int
+    rows: Iterator[Row]
+
+
+def open_first_sheet(content: bytes | None) -> Sheet:
+    """The first listed sheet, after one pass that checks and measures all of it.
 
     Trailing rows and columns without any content are dropped; inner ones stay. Each row ends at
-    its own last cell, so one stray cell far to the right does not blow up all the others.
+    its own last cell. The filled cells of a small sheet are kept from that pass; a large sheet is
+    parsed a second time instead.
     """
     if not content:
         raise UnreadableWorkbookError("the file has no bytes")
+    held, header, cells, width, height, is_ordered = [], {}, 0, 0, 0, True
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = _sheet_rows(archive)
+        for row_no, row in _filled_rows(content):
+            header = row if row_no == 1 else header
+            is_ordered &= row_no > height
+            cells, width, height = cells + len(row), max(width, *row), max(height, row_no)
+            if cells <= _HELD_CELLS:
+                held.append((row_no, row))
     except _DAMAGE as damage:
         raise UnreadableWorkbookError(f"{type(damage).__name__}: {damage}") from damage
-    width = max(map(len, rows), default=0)
-    headers = _distinct_headers(rows.pop(0) if rows else [], width)
-    for row in rows:
-        row[:] = [None if value in MISSING_TEXTS else value for value in row]
-    return headers, rows
+    filled = held if cells <= _HELD_CELLS else _filled_rows(content)
+    headers = _distinct_headers([header.get(column_no) for column_no in range(1, width + 1)])
+    return Sheet(headers, max(height - 1, 0), _data_rows(filled, is_ordered))
 
 
-def _sheet_rows(archive: zipfile.ZipFile) -> list[Row]:
-    """Rows up to the last one with content; an absent cell is '' and an error cell is None."""
+def read_first_sheet(content: bytes | None) -> tuple[list[str], list[Row]]:
+    """The headers and all the data rows of `open_first_sheet`."""
+    sheet = open_first_sheet(content)
+    return sheet.headers, list(sheet.rows)
+
+
+def _data_rows(filled: Iterable[_SparseRow], is_ordered: bool) -> Iterator[Row]:
+    last_no = 1
+    for row_no, cells in filled if is_ordered else sorted(dict(filled).items()):
+        if row_no > 1:
+            yield from ([] for _ in range(row_no - last_no - 1))
+            row: Row = [None] * max(cells)
+            for column_no, text in cells.items():
+                if text not in MISSING_TEXTS:
+                    row[column_no - 1] = text
+            yield row
+            last_no = row_no
+
+
+def _filled_rows(content: bytes) -> Iterator[_SparseRow]:
+    """The rows with content, as the file lists them."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
     workbook_part = _related_parts(archive, "")["officeDocument"]
     workbook = fromstring(archive.read(workbook_part))
     parts = _related_parts(archive, workbook_part)
@@ -69,23 +105,17 @@ def _sheet_rows(archive: zipfile.ZipFile) -> list[Row]:
     cell_text = _cell_reader(archive, parts, workbook, namespace)
     column_no_of = cache(_column_no)
 
-    rows: list[Row] = []
     row_no = 0
     for element in _elements(archive, parts[attributes["id"]], f"{namespace}row"):
-        row_no = int(element.get("r", row_no + 1))
-        row: Row = []
-        column_no = 0
+        row_no, row, column_no = int(element.get("r", row_no + 1)), {}, 0
         for cell in element.findall(f"{namespace}c"):
             column_no = column_no_of(cell.get("r", "").rstrip(digits)) or column_no + 1
             if (text := cell_text(cell)) != "":
-                row += [""] * (column_no - len(row))
-                row[column_no - 1] = text
+                row[column_no] = text
         if row:
             if not 1 <= row_no <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {row_no} is outside the sheet")
-            rows.extend([] for _ in range(row_no - len(rows)))
-            rows[row_no - 1] = row
-    return rows
+            yield row_no, row
 
 
 def _cell_reader(
@@ -191,9 +221,8 @@ def _unescape(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _distinct_headers(cells: Row, width: int) -> list[str]:
-    padded = cells + [None] * (width - len(cells))
-    names = [cell or f"Unnamed: {index}" for index, cell in enumerate(padded)]
+def _distinct_headers(cells: Row) -> list[str]:
+    names = [cell or f"Unnamed: {index}" for index, cell in enumerate(cells)]
     given, repeats = set(names), Counter()
     headers: dict[str, None] = {}
     for name in names:
