@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from rollbook.sinks.zip_pieces import Piece
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
 MAX_DATA_ROWS = MAX_SHEET_ROWS - 1
+_ROWS_PER_RUN = 4_096
 
 # The figures of a piece, and how they add up to those of its file.
 _FIGURES = {
@@ -47,21 +48,34 @@ def export_workbooks(
     A group's files are `<column>=<value>/<name>.xlsx`, `<name>_00002.xlsx` and so on. The result
     is the manifest of `write_workbook_files`, keyed by `group` and `shard`.
     """
-    if not 1 <= shard_rows <= MAX_DATA_ROWS:
-        raise ValueError(f"a sheet holds from 1 to {MAX_DATA_ROWS} data rows")
-    rows_before = F.col("line") - 1
-    sharded = number_rows(table, group, "row_id", "line").withColumns({
-        "shard": (F.floor(rows_before / shard_rows) + 1).cast("int"),
-        "row_no": rows_before % shard_rows + 1,
-    })
     folders = [
         F.concat_ws("=", F.lit(column), F.url_encode(F.col(column).cast("string")))
         for column in group
     ]
-    suffix = F.when(F.col("shard") > 1, F.format_string("_%05d", "shard"))
-    file = F.concat_ws("/", *folders, F.concat_ws("", F.lit(name), suffix, F.lit(".xlsx")))
-    keys = [*group, "shard"]
-    return write_workbook_files(sharded.withColumn("file", file), folder, headers, keys)
+    stem, keys = F.concat_ws("/", *folders, F.lit(name)), [*group, "shard"]
+    sharded = in_shards(number_rows(table, group, "row_id", "line"), "line", stem, shard_rows)
+    if _has_sparse_ids(table):
+        sharded = in_runs(sharded, keys)
+    return write_workbook_files(sharded, folder, headers, keys)
+
+
+def in_shards(
+    rows: DataFrame, line: str, stem: Column, shard_rows: int = MAX_DATA_ROWS
+) -> DataFrame:
+    """Turn each row's `line`, from 1, into its `shard`, its `row_no` there, and its `file`."""
+    if not 1 <= shard_rows <= MAX_DATA_ROWS:
+        raise ValueError(f"a sheet holds from 1 to {MAX_DATA_ROWS} data rows")
+    rows_before = F.col(line) - 1
+    shard = (F.floor(rows_before / shard_rows) + 1).cast("int")
+    suffix = F.when(shard > 1, F.format_string("_%05d", shard))
+    file = F.concat_ws("", stem, suffix, F.lit(".xlsx"))
+    return rows.withColumns({"shard": shard, "row_no": rows_before % shard_rows + 1, "file": file})
+
+
+def in_runs(rows: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Bring a file's rows together in runs of consecutive `row_no`, which compress well."""
+    run = F.floor(F.col("row_no") / _ROWS_PER_RUN)
+    return rows.repartition(*file_keys, run).sortWithinPartitions(*file_keys, "row_no")
 
 
 def write_workbook_files(
@@ -106,6 +120,12 @@ def empty_workbook(headers: Mapping[str, str]) -> bytes:
     return stream.getvalue()
 
 
+def _has_sparse_ids(table: DataFrame) -> bool:
+    """Whether numbering leaves the rows in short runs, as it gathers only ids that lie close."""
+    runs = F.approx_count_distinct(F.floor(F.col("row_id") / _ROWS_PER_RUN), 0.2)
+    return table.agg(F.count("*") < (runs - 1) * (_ROWS_PER_RUN // 16)).first()[0]
+
+
 def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One piece for each run of rows that follow one another in the same file."""
     for batch in batches:

@@ -12,6 +12,7 @@ from typing import BinaryIO, NamedTuple
 
 _ALL_BITS = 0xFFFFFFFF
 _ZIP64_FROM = _ALL_BITS
+_ZIP64_VERSION = 45
 _FINAL_BLOCK = b"\x03\x00"
 _FIRST_OF_JANUARY_1980 = 0x21
 
@@ -32,31 +33,40 @@ def compress(content: bytes) -> Piece:
 
 
 def write_zip(stream: BinaryIO, members: Mapping[str, Sequence[Piece]]) -> None:
-    """Write an archive of less than 4 GiB; its members may be larger once unpacked."""
+    """Write an archive. Sizes and offsets from 4 GiB on go into ZIP64 fields."""
     directory = b""
     for name, pieces in members.items():
-        fields, trailer = _describe(name.encode(), pieces)
-        place = struct.pack("<3H2I", 0, 0, 0, 0, stream.tell())
-        directory += b"PK\x01\x02" + fields[:2] + fields + place + trailer
-        stream.write(b"PK\x03\x04" + fields + trailer)
-        stream.writelines([*(piece.packed for piece in pieces), _FINAL_BLOCK])
-    if stream.tell() >= _ALL_BITS:
-        raise ValueError("a workbook would exceed 4 GiB; export fewer rows per workbook")
-    end = struct.pack("<4H2IH", 0, 0, len(members), len(members), len(directory), stream.tell(), 0)
-    stream.write(directory + b"PK\x05\x06" + end)
+        local_header, entry = _headers(name.encode(), pieces, stream.tell())
+        directory += entry
+        stream.writelines([local_header, *(piece.packed for piece in pieces), _FINAL_BLOCK])
+    count, start = len(members), stream.tell()
+    stream.write(directory)
+    if start >= _ZIP64_FROM:
+        versions = (_ZIP64_VERSION, _ZIP64_VERSION)
+        record = struct.pack("<Q2H2I4Q", 44, *versions, 0, 0, count, count, len(directory), start)
+        locator = struct.pack("<IQI", 0, stream.tell(), 1)
+        stream.write(b"PK\x06\x06" + record + b"PK\x06\x07" + locator)
+        start = _ALL_BITS
+    end = struct.pack("<4H2IH", 0, 0, count, count, len(directory), start, 0)
+    stream.write(b"PK\x05\x06" + end)
 
 
-def _describe(name: bytes, pieces: Sequence[Piece]) -> tuple[bytes, bytes]:
-    """The fixed fields and the variable part that a member's two headers have in common."""
+def _headers(name: bytes, pieces: Sequence[Piece], offset: int) -> tuple[bytes, bytes]:
+    """The header before a member that starts at `offset`, and its entry in the directory."""
     size = sum(piece.size for piece in pieces)
     packed_size = sum(len(piece.packed) for piece in pieces) + len(_FINAL_BLOCK)
-    version, extra = 20, b""
-    if max(size, packed_size) >= _ZIP64_FROM:
-        version, extra = 45, struct.pack("<2H2Q", 1, 16, size, packed_size)
-        size = packed_size = _ALL_BITS
-    kind = struct.pack("<5H", version, 0, zlib.DEFLATED, 0, _FIRST_OF_JANUARY_1980)
-    crc = reduce(_continue_crc, pieces, 0)
-    return kind + struct.pack("<3I2H", crc, packed_size, size, len(name), len(extra)), name + extra
+    version, local_extra, listed_extra = 20, b"", b""
+    if max(size, packed_size, offset) >= _ZIP64_FROM:
+        local_extra = struct.pack("<2H2Q", 1, 16, size, packed_size)
+        listed_extra = struct.pack("<2H3Q", 1, 24, size, packed_size, offset)
+        version, size, packed_size, offset = _ZIP64_VERSION, _ALL_BITS, _ALL_BITS, _ALL_BITS
+    fields = struct.pack("<5H", version, 0, zlib.DEFLATED, 0, _FIRST_OF_JANUARY_1980)
+    fields += struct.pack("<3IH", reduce(_continue_crc, pieces, 0), packed_size, size, len(name))
+    place = struct.pack("<4H2I", len(listed_extra), 0, 0, 0, 0, offset)
+    return (
+        b"PK\x03\x04" + fields + struct.pack("<H", len(local_extra)) + name + local_extra,
+        b"PK\x01\x02" + fields[:2] + fields + place + name + listed_extra,
+    )
 
 
 def _continue_crc(crc: int, piece: Piece) -> int:

@@ -3,6 +3,7 @@
 import io
 import random
 import re
+import tracemalloc
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,7 +14,7 @@ import pytest
 from rollbook.sinks import zip_pieces
 from rollbook.sinks.workbooks import export_workbooks, write_workbook_files
 from rollbook.sinks.xlsx import MAX_CELL_CHARACTERS, compress_rows, render_rows, workbook_writer
-from rollbook.sources.xlsx import UnreadableWorkbookError, read_first_sheet
+from rollbook.sources.xlsx import UnreadableWorkbookError, open_first_sheet, read_first_sheet
 from tests.handmade_xlsx import workbook, workbook_from_xml
 
 SHARED = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch </t></r><rPh><t>reading</t></rPh></si>"
@@ -127,6 +128,32 @@ def test_very_large_sheets_get_64_bit_sizes(monkeypatch):
     assert read_first_sheet(content)[1] == [["x" * 3_000]]
 
 
+def test_very_large_workbooks_get_a_64_bit_directory(monkeypatch):
+    monkeypatch.setattr(zip_pieces, "_ZIP64_FROM", 500)
+    content, _ = written(pa.array(["x"]))
+    assert b"PK\x06\x06" in content[-100:] and content[-6:-2] == b"\xff" * 4
+    assert zipfile.ZipFile(io.BytesIO(content)).testzip() is None
+    assert read_first_sheet(content)[1] == [["x"]]
+
+
+def test_memory_follows_the_filled_cells():
+    far_right = "".join(f'<row><c r="XFD{no}"><v>1</v></c></row>' for no in range(1, 3_001))
+    content = workbook_from_xml(far_right)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, open_first_sheet(content).rows)) == 2_999 * 16_384
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("order", [(1, 2, 5), (5, 1, 2)])
+def test_a_sheet_too_large_to_hold_is_parsed_again(monkeypatch, order):
+    monkeypatch.setattr("rollbook.sources.xlsx._HELD_CELLS", 1)
+    content = workbook_from_xml("".join(f'<row r="{no}"><c><v>{no}</v></c></row>' for no in order))
+    assert read_first_sheet(content) == (["1"], [["2"], [], [], ["5"]])
+
+
 def test_rows_find_their_place_in_whatever_order_they_come(spark, tmp_path):
     rows = [(f"{name}.xlsx", place, place) for name in "ab" for place in range(1, 41)]
     random.Random(6).shuffle(rows)
@@ -150,3 +177,10 @@ def test_only_the_last_shard_is_short(spark, tmp_path, size):
         expected = groups[entry.g][(entry.shard - 1) * size : entry.shard * size]
         _, sheet = read_first_sheet((tmp_path / entry.file).read_bytes())
         assert sheet == [[str(row_id)] for row_id in expected]
+
+
+def test_sparse_row_ids_make_no_larger_workbook(spark, tmp_path):
+    for step in (1, 10_000):
+        rows = spark.range(5_000).selectExpr(f"id * {step} AS row_id", "'the same text' AS a")
+        export_workbooks(rows, str(tmp_path), str(step), {"a": "A"})
+    assert (tmp_path / "10000.xlsx").stat().st_size < 1.1 * (tmp_path / "1.xlsx").stat().st_size
