@@ -2,32 +2,45 @@
 
 Each change is written to a folder of its own and counts once its marker file exists, so it
 appears whole or not at all, and costs only as much as the rows it holds. Readers take each key
-from the last change that mentions it. A table has one writer at a time.
+from the last change that mentions it. A marker is named by its number, so of two writers that
+overlap, the second fails.
 """
 
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import storage
-from rollbook.operators.joins import join_lookup, key_range
+from rollbook.operators.joins import (
+    broadcast_held,
+    held_if_few,
+    join_lookup,
+    key_range,
+    key_stretches,
+)
 
 # Markers lie in numbered folders, so that a long history is never listed whole.
 _MARKERS_PER_PAGE = 100
+_BOOKKEEPING = ("commit_no", "attempt", "bucket_no", "_cleared", "_newest")
 
 
 class Commit(NamedTuple):
-    """A 'change' to the table, or a 'snapshot' of all its rows as of that number."""
+    """A 'change' to the table, or a 'snapshot' that stands for the commits from `first` to it.
+
+    `tier` says how often its rows have been compacted.
+    """
 
     number: int
     kind: str
+    first: int
+    tier: int
     attempt: str
 
 
@@ -35,7 +48,9 @@ class Commit(NamedTuple):
 class KeyedTable:
     """A stored table whose rows are replaced key by key.
 
-    A key may have any number of rows. A table without `keys` is only ever added to.
+    A key may have any number of rows. A table without `keys` is only ever added to. A table that is
+    `looked_up_by` an integer column is sorted by it in `buckets` folders, which must stay the same
+    for its life. More than `compact_every` commits of one tier are compacted into one of the next.
     """
 
     spark: SparkSession
@@ -43,16 +58,24 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    compact_every: int = 100
+    compact_every: int = 16
+    looked_up_by: str | None = None
+    buckets: int = 8
 
     def commits(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the table, oldest first, from the last snapshot on."""
-        commits = []
-        for commit in self._newest_first():
-            if before is None or commit.number < before:
-                commits.append(commit)
-                if commit.kind == "snapshot":
-                    break
+        """The commits that make up the table, oldest first."""
+        markers, commits = posixpath.join(self.location, "_commits"), []
+        end = float("inf") if before is None else before
+        for page in sorted(storage.list_names(self.spark, markers), key=int, reverse=True):
+            folder = posixpath.join(markers, page)
+            is_needed = int(page) * _MARKERS_PER_PAGE < end
+            names = storage.list_names(self.spark, folder) if is_needed else []
+            fields = (name.split("-") for name in names if not name.startswith("_"))
+            for number, kind in sorted(((int(no), kind) for no, kind in fields), reverse=True):
+                if number < end:
+                    marker = storage.read_text(self.spark, f"{folder}/{number}-{kind}")
+                    commits.append(Commit(**json.loads(marker)))
+                    end = commits[-1].first
         return commits[::-1]
 
     def has_commit(self, number: int) -> bool:
@@ -78,50 +101,66 @@ class KeyedTable:
             return like.limit(0)
         rows = self._scan(commits)
         if among is not None:
-            near = rows.where(key_range(among))
-            rows = join_lookup(near, among.distinct(), among.columns, "semi")
-        if self.keys and len(commits) > 1:
-            changed = (
-                rows.where(F.col("commit_no") > commits[0].number)
-                .groupBy(*self.keys)
-                .agg(F.max("commit_no").alias("_newest"))
-            )
-            is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("commit_no"))
-            rows = join_lookup(rows, changed, self.keys).where(is_current)
-        return rows.where(F.col("_cleared").isNull()).drop(
-            "commit_no", "attempt", "_cleared", "_newest"
-        )
+            rows = self._matching(rows, among.distinct())
+        return _visible(self._newest(rows, commits))
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None
-    ) -> None:
+    ) -> DataFrame | None:
         """Replace all stored rows of the keys in `rows`, and of the keys in `cleared`, by `rows`.
 
-        A stream passes its batch id as `number`; a number that is committed already is skipped.
+        Returns `rows` as stored. A stream passes its batch id as `number`; a number that is
+        committed already is skipped, and then nothing is returned.
         """
         commits = self.commits()
         following = commits[-1].number + 1 if commits else 0
         if number is not None and number < following:
-            return
+            return None
         change = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
         if cleared is not None:
             tombstones = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(change, following if number is None else number, "change")
-        if len(commits) >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, after which readers skip the earlier folders."""
-        rows = self.read().withColumn("_cleared", F.lit(None).cast("boolean"))
-        self._commit(rows, self.commits()[-1].number, "snapshot")
-
-    def _newest_first(self) -> Iterator[Commit]:
-        markers = posixpath.join(self.location, "_commits")
-        for page in sorted(storage.list_names(self.spark, markers), key=int, reverse=True):
-            names = storage.list_names(self.spark, posixpath.join(markers, page))
-            fields = (name.split("-") for name in names)
-            yield from sorted((Commit(int(no), *rest) for no, *rest in fields), reverse=True)
+        number = following if number is None else number
+        commits.append(self._commit(change, number, "change", following, tier=0))
+        self._compact(commits)
+        return _visible(self._scan(commits[-1:]))
+
+    def _compact(self, commits: Sequence[Commit]) -> None:
+        """Merge the latest commits if their tier is full. Those of higher tiers stay untouched."""
+        start, tier = len(commits) - 1, 0
+        while (peers := sum(each.tier == tier for each in commits[:start])) >= self.compact_every:
+            start, tier = start - peers, tier + 1
+        if tier:
+            recent = commits[start:]
+            rows = self._newest(self._scan(recent), recent).drop("commit_no", "attempt", "_newest")
+            # A cleared key must stay on record while older commits may hold its rows.
+            rows = rows if start else rows.where(F.col("_cleared").isNull())
+            self._commit(rows, recent[-1].number, "snapshot", recent[0].first, tier)
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """For few keys, only their buckets are opened and only the pages around them are read."""
+        key, held = self.looked_up_by, None
+        if key in wanted.columns:
+            held = held_if_few(wanted.withColumn("bucket_no", self._bucket()))
+        if held is not None:
+            in_buckets = F.col("bucket_no").isin(held["bucket_no"].unique().to_pylist())
+            near = rows.where(in_buckets & key_stretches(key, held[key]))
+            wanted = broadcast_held(held.drop_columns("bucket_no"), wanted)
+        else:
+            near = rows.where(key_range(wanted))
+        return join_lookup(near, wanted, wanted.columns, "semi")
+
+    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """The rows and tombstones of the last commit that mentions each key."""
+        if not self.keys or len(commits) == 1:
+            return rows
+        changed = (
+            rows.where(F.col("commit_no") > commits[0].number)
+            .groupBy(*self.keys)
+            .agg(F.max("commit_no").alias("_newest"))
+        )
+        is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("commit_no"))
+        return join_lookup(rows, changed, self.keys).where(is_current)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         declared = storage.read_text(self.spark, self._schema_file(commits[-1]))
@@ -129,15 +168,25 @@ class KeyedTable:
         reader = self.spark.read.schema(schema.add("commit_no", "long").add("attempt", "string"))
         return reader.option("basePath", self.location).parquet(*map(self._folder, commits))
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
-        commit = Commit(number, kind, uuid.uuid4().hex)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
+    def _commit(self, rows: DataFrame, number: int, kind: str, first: int, tier: int) -> Commit:
+        commit = Commit(number, kind, first, tier, uuid.uuid4().hex)
+        folders, order = list(self.partition_by), list(self.sort_by)
+        if self.looked_up_by:
+            rows = rows.withColumn("bucket_no", self._bucket())
+            folders, order = [*folders, "bucket_no"], [self.looked_up_by, *order]
+        if folders:
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+        rows.write.partitionBy(*folders).parquet(self._folder(commit))
         storage.write_text(self.spark, self._schema_file(commit), rows.schema.json())
-        page, marker = str(number // _MARKERS_PER_PAGE), "-".join(map(str, commit))
-        storage.write_text(self.spark, posixpath.join(self.location, "_commits", page, marker), "")
+
+        page = posixpath.join(self.location, "_commits", str(number // _MARKERS_PER_PAGE))
+        draft = posixpath.join(page, f"_{commit.attempt}")
+        storage.write_text(self.spark, draft, json.dumps(commit._asdict()))
+        storage.rename(self.spark, draft, posixpath.join(page, f"{number}-{kind}"))
+        return commit
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.looked_up_by).cast("bigint")), F.lit(self.buckets))
 
     def _folder(self, commit: Commit) -> str:
         return posixpath.join(
@@ -146,3 +195,7 @@ class KeyedTable:
 
     def _schema_file(self, commit: Commit) -> str:
         return posixpath.join(self._folder(commit), "_schema.json")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_cleared").isNull()).drop(*_BOOKKEEPING)

@@ -21,23 +21,29 @@ _WRITE_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 def publishing(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield a draft location that becomes `location` if the block succeeds.
 
-    If the block fails, the draft is discarded and whatever was published stays as it is.
+    If the block fails, the draft is discarded and whatever was published stays as it is. If a run
+    is killed between moving the old result away and the new one in, the next one first restores it.
     """
     parent, name = posixpath.split(location.rstrip("/"))
+    outgoing = posixpath.join(parent, f"_outgoing-{name}")
+
+    def settle() -> None:
+        if storage.exists(spark, outgoing):
+            stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+            superseded = posixpath.join(parent, "_superseded", f"{name}-{stamp}")
+            was_replaced = storage.exists(spark, location)
+            storage.rename(spark, outgoing, superseded if was_replaced else location)
+
+    settle()
     with storage.temporary_folder(spark, parent) as work:
         draft = posixpath.join(work, name)
         yield draft
-        if not storage.exists(spark, location):
-            storage.rename(spark, draft, location)
-            return
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        superseded = posixpath.join(parent, "_superseded", f"{name}-{stamp}")
-        storage.rename(spark, location, superseded)
         try:
+            if storage.exists(spark, location):
+                storage.rename(spark, location, outgoing)
             storage.rename(spark, draft, location)
-        except BaseException:
-            storage.rename(spark, superseded, location)
-            raise
+        finally:
+            settle()
 
 
 def publish_table(frame: DataFrame, location: str) -> DataFrame:

@@ -33,6 +33,21 @@ def test_a_failed_draft_leaves_no_trace(spark, pairs, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_result_that_a_killed_run_moved_away_is_restored(spark, pairs, tmp_path):
+    publish_table(pairs((1, "old")), f"{tmp_path}/out")
+    renames = [storage.rename]
+
+    def rename_once(*arguments):
+        renames.pop()(*arguments)
+
+    with mock.patch.object(storage, "rename", rename_once), pytest.raises(IndexError):
+        publish_table(pairs((1, "new")), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(InterruptedError), publishing(spark, f"{tmp_path}/out"):
+        raise InterruptedError
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, "old")])
+
+
 def test_a_staged_table_lasts_as_long_as_its_block(spark, pairs):
     with storage.staged(pairs((1, "a"))) as staged:
         file = staged.inputFiles()[0]
@@ -81,6 +96,24 @@ def test_compaction_shortens_the_history_and_keeps_the_rows(spark, pairs, tmp_pa
     assert_same_rows(table.read(), [(2, "kept"), (3, "kept"), (9, "3")])
 
 
+def test_compaction_leaves_older_data_alone_and_cleared_keys_cleared(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=1, looked_up_by="key")
+    for number in range(6):
+        table.upsert(pairs((number, "kept")), cleared=pairs((number - 4, None)))
+    spans = [(commit.first, commit.number, commit.tier) for commit in table.commits()]
+    assert spans == [(0, 3, 2), (4, 5, 1)]
+    assert_same_rows(table.read().select("key"), [(2,), (3,), (4,), (5,)])
+    assert_same_rows(table.read(before=3).select("key"), [(0,), (1,), (2,)])
+
+
+def test_of_two_overlapping_writers_the_second_fails(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(pairs((1, "first")))
+    with mock.patch.object(KeyedTable, "commits", lambda self: []), pytest.raises(FileExistsError):
+        table.upsert(pairs((1, "second")))
+    assert_same_rows(table.read(), [(1, "first")])
+
+
 def test_files_read_back_byte_for_byte(spark, tmp_path):
     folder = f"{tmp_path}/my files 100%"
     (tmp_path / "secret").write_bytes(b"outside the folder")
