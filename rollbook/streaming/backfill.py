@@ -13,12 +13,18 @@ from rollbook.sinks.publish import publishing
 from rollbook.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, tables: Mapping[str, DataFrame], inbox: str, steps: int = 3) -> None:
+def backfill(
+    job: StreamJob,
+    tables: Mapping[str, DataFrame],
+    inbox: str,
+    steps: int = 3,
+    files_per_batch: int | None = None,
+) -> None:
     """Deliver all rows of the job's input tables to its inbox, in their order of arrival.
 
     History is cut into `steps` periods of about equal size. After each, the job is started from
-    its saved progress and stopped again, so no single batch has to hold the whole history. New
-    files can then simply follow into the same inbox. A backfill that was stopped resumes when it is
+    its saved progress, works the period off in batches of bounded size, and stops again. New files
+    can then simply follow into the same inbox. A backfill that was stopped resumes when it is
     called again with the same arguments.
     """
     spark, waiting = job.spark, posixpath.join(inbox, "_backfill")
@@ -33,7 +39,7 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], inbox: str, steps:
             elif step == 0:
                 # An input without history still needs its folder, and the job a first batch.
                 tables[name].limit(0).write.mode("ignore").parquet(delivery)
-        job.catch_up(inbox)
+        job.catch_up(inbox, files_per_batch)
 
 
 def _split_into_periods(tables: Mapping[str, DataFrame], location: str, steps: int) -> None:

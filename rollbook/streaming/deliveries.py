@@ -35,7 +35,7 @@ class BundleMergeStream(StreamJob):
         files_per_bundle: int = FILES_PER_BUNDLE,
     ):
         super().__init__(spark, location)
-        self.held = self._table("held_files", [])
+        self.held = self._table("held_files", [], looked_up_by="bundle_id")
         self._bundles = bundles
         self._files_per_bundle = files_per_bundle
 
@@ -74,7 +74,7 @@ class UploadedReportStream(StreamJob):
         self, spark: SparkSession, location: str, requests: DataFrame, rules: Rules = DEFAULT_RULES
     ):
         super().__init__(spark, location, rules)
-        self.held = self._table("held_sheets", ["request_id", "kind"])
+        self.held = self._table("held_sheets", ["request_id", "kind"], looked_up_by="request_id")
         self.statuses = self._table("statuses", PER_REQUEST)
         self._requests = requests
 

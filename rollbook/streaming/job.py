@@ -13,14 +13,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook import storage
 from rollbook.concurrency import run_together
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import TABLES
+from rollbook.session import STATE_ON_DISK, defaults
 from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.sinks.publish import publishing
+
+BYTES_PER_BATCH = 256 << 30
 
 
 class StreamJob(ABC):
-    """Keeps the tables under `location` current, and its own progress beside them."""
+    """Keeps the tables under `location` current, and its own progress beside them.
+
+    Tables that batches look rows up in have a bucket for each shuffle partition that the session
+    had when the job was first made, as Spark's own streaming state does.
+    """
 
     inputs: Sequence[str]
     keys: Sequence[str]
@@ -37,22 +46,27 @@ class StreamJob(ABC):
         """Start, or resume from saved progress.
 
         The query stops when it has caught up, unless `every` (such as '1 minute') keeps it running.
+        A batch takes `files_per_batch` files of each input, or else about `BYTES_PER_BATCH`.
         """
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         streams = (
             reader.schema(TABLES[name]).parquet(posixpath.join(inbox, name)) for name in self.inputs
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self._changes(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._apply)
-            .option("checkpointLocation", posixpath.join(self.location, "progress"))
-            .trigger(**trigger)
-            .start()
-        )
+        # A query takes its own copy of the settings as it starts.
+        with defaults(self.spark, STATE_ON_DISK):
+            return (
+                self._changes(*streams)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._apply)
+                .option("checkpointLocation", posixpath.join(self.location, "progress"))
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process everything that has arrived since the last run."""
@@ -75,5 +89,14 @@ class StreamJob(ABC):
         commits = (partial(table.upsert, rows, number=batch_id) for table, rows in changes)
         run_together(self.spark, *commits)
 
-    def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, posixpath.join(self.location, name), keys)
+    def _table(self, name: str, keys: Sequence[str], looked_up_by: str | None = None) -> KeyedTable:
+        location = posixpath.join(self.location, name)
+        if not looked_up_by:
+            return KeyedTable(self.spark, location, keys)
+        setting = posixpath.join(location, "_buckets")
+        if not storage.exists(self.spark, setting):
+            with publishing(self.spark, setting) as draft:
+                partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+                storage.write_text(self.spark, draft, partitions)
+        buckets = int(storage.read_text(self.spark, setting))
+        return KeyedTable(self.spark, location, keys, looked_up_by=looked_up_by, buckets=buckets)

@@ -35,8 +35,8 @@ class ReportStream(StreamJob):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, location, rules)
-        self.applications = self._table("applications", [])
-        self.students = self._table("students", ["student_id"])
+        self.applications = self._table("applications", [], looked_up_by="student_id")
+        self.students = self._table("students", ["student_id"], looked_up_by="student_id")
         self._columns = columns
 
     def _changes(self, applications: DataFrame, agents: DataFrame, fees: DataFrame) -> DataFrame:

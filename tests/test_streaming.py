@@ -90,6 +90,16 @@ def test_a_stopped_backfill_resumes_and_delivers_each_row_once(spark, tmp_path):
     assert (len(job.result.commits()), job.result.read().first().fee_rows) == (3, 30)
 
 
+def test_backfill_batches_are_bounded_and_state_is_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.streaming.job.BYTES_PER_BATCH", 1)
+    job = FeeMetricsStream(spark, f"{tmp_path}/state")
+    history = table(spark, "fees", [fee("1", "9")] * 30).repartition(3)
+    backfill(job, {"fees": history}, f"{tmp_path}/in", steps=1)
+    assert (len(job.result.commits()), job.result.read().first().fee_rows) == (3, 30)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "state/progress/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_bundle_waits_is_merged_and_is_withdrawn(spark, tmp_path):
     bundles = table(spark, "bundles", [{"bundle_id": 1, "destination": "store"}])
     inbox = Inbox(tmp_path / "in", BundleMergeStream(spark, f"{tmp_path}/state", bundles))
