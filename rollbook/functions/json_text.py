@@ -1,46 +1,174 @@
 """Texts as the members of an indented JSON object.
 
 Spark's JSON functions accept trailing text, sort keys and reject repeated ones, so they can
-neither say whether a whole file is JSON nor print it faithfully.
+neither say whether a whole file is JSON nor print it faithfully. Indentation can make a text many
+thousand times larger, so results leave Python in batches that are bounded by their bytes.
 """
 
 import json
+import re
 import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+PART_BYTES = 16 << 20
+# The most that one value can hold, in Spark as in Arrow.
+_LARGEST_VALUE = (1 << 31) - 64
+_SPACE = re.compile(r"[ \t\n\r]*")
 
-def json_object(keys: Column, texts: Column) -> Column:
-    """One object from two parallel arrays; null if `keys` is null.
+
+def with_json_object(rows: DataFrame, keys: str, texts: str) -> DataFrame:
+    """Replace two columns of parallel arrays by `json`: one object of them.
 
     Each value is its text read as JSON or, failing that, the text itself. A repeated key keeps its
-    first place and its last value.
+    first place and its last value. The object is null if `keys` is, or if no value could hold it.
+    """
+
+    def render(names: list[str], values: list[str]) -> list[str | None]:
+        members, size = dict(zip(names, values)), 0
+        # Parts are measured first, and made again only if they were too large to keep meanwhile.
+        kept = []
+        for part in _object_parts(members):
+            size += len(part)
+            if size > _LARGEST_VALUE:
+                return [None]
+            if size <= PART_BYTES:
+                kept.append(part)
+        return ["".join(kept if size <= PART_BYTES else _object_parts(members))]
+
+    return _with_parts(rows, keys, texts, render).drop("part_no")
+
+
+def with_json_member(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """A row for each part (`part_no` from 0, `json`) of one member of that object, of any size.
+
+    Where `key` or `text` is null there is one part, which is null.
     """
-    return F.arrow_udf(_render_objects, StringType())(keys, texts)
+    return _with_parts(rows, key, text, _member_parts)
+
+
+def _with_parts(
+    rows: DataFrame, key: str, text: str, render: Callable[..., Iterable[str | None]]
+) -> DataFrame:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, held, size = batch.drop_columns([key, text]), [], 0
+            for owner, pair in enumerate(zip(batch[key].to_pylist(), batch[text].to_pylist())):
+                for part_no, part in enumerate([None] if None in pair else render(*pair)):
+                    if held and size + len(part or "") > PART_BYTES:
+                        yield _beside(others, held)
+                        held, size = [], 0
+                    held.append((owner, part_no, part))
+                    size += len(part or "")
+            if held:
+                yield _beside(others, held)
+
+    added = {"part_no": F.lit(None).cast("int"), "json": F.lit(None).cast("string")}
+    return rows.mapInArrow(expand, rows.drop(key, text).withColumns(added).schema)
+
+
+def _beside(batch: pa.RecordBatch, parts: list[tuple[int, int, str | None]]) -> pa.RecordBatch:
+    owners, part_nos, texts = zip(*parts)
+    rows = batch.take(list(owners)).append_column("part_no", pa.array(part_nos, pa.int32()))
+    return rows.append_column("json", pa.array(texts, pa.string()))
 
 
-def _render_objects(keys: pa.Array, texts: pa.Array) -> pa.Array:
+def _object_parts(members: dict[str, str]) -> Iterator[str]:
+    for place, member in enumerate(members.items()):
+        yield ",\n" if place else "{\n"
+        yield from _member_parts(*member)
+    yield "\n}"
+
+
+def _member_parts(key: str, text: str) -> Iterator[str]:
+    """The member as it stands in the object, in parts of about `PART_BYTES`."""
     digit_limit = sys.get_int_max_str_digits()
     sys.set_int_max_str_digits(0)
     try:
-        return pa.array(map(_render_object, keys.to_pylist(), texts.to_pylist()), pa.string())
+        held, size = [f"  {json.dumps(key)}: "], 0
+        for fragment in _indented(_value_of(text)):
+            if size >= PART_BYTES:
+                yield "".join(held)
+                held, size = [], 0
+            held.append(fragment)
+            size += len(fragment)
+        yield "".join(held)
     finally:
         sys.set_int_max_str_digits(digit_limit)
 
 
-def _render_object(keys: list[str] | None, texts: list[str] | None) -> str | None:
-    if keys is None:
-        return None
-    members = (_render_member(key, text) for key, text in dict(zip(keys, texts)).items())
-    return "{\n" + ",\n".join(members) + "\n}"
+def _value_of(text: str) -> object:
+    try:
+        try:
+            return json.loads(text)
+        except RecursionError:
+            return _load_deep(text)
+    except ValueError:
+        return text
+
 
+def _load_deep(text: str) -> object:
+    """As `json.loads`, with the open containers in a list instead of on the call stack."""
+    read_scalar, place = json.JSONDecoder().raw_decode, 0
 
-def _render_member(key: str, text: str) -> str:
-    try:
-        document = json.dumps({key: json.loads(text)}, indent=2)
-    except (ValueError, RecursionError):
-        document = json.dumps({key: text}, indent=2)
-    return document.removeprefix("{\n").removesuffix("\n}")
+    def skip(token: str) -> bool:
+        nonlocal place
+        place = _SPACE.match(text, place).end()
+        found = text.startswith(token, place)
+        place += found * len(token)
+        return found
+
+    def require(is_met: bool) -> None:
+        if not is_met:
+            raise ValueError(f"not JSON at character {place}")
+
+    result: list = []
+    nesting: list = [result]
+    while True:
+        parent = nesting[-1]
+        if isinstance(parent, dict):
+            require(skip('"'))
+            key, place = read_scalar(text, place - 1)
+            require(skip(":"))
+        if is_container := skip("[") or skip("{"):
+            nesting.append(value := [] if text[place - 1] == "[" else {})
+        else:
+            value, place = read_scalar(text, place)
+        if isinstance(parent, dict):
+            parent[key] = value
+        else:
+            parent.append(value)
+
+        depth = len(nesting)
+        while len(nesting) > 1 and skip("}" if isinstance(nesting[-1], dict) else "]"):
+            nesting.pop()
+        if len(nesting) == 1:
+            require(skip("") and place == len(text))
+            return result[0]
+        require((is_container and len(nesting) == depth) or skip(","))
+
+
+def _indented(member: object) -> Iterator[str]:
+    """As `json.dumps` with an indent of two, one level deep, and without recursion."""
+
+    def entries(container: list | dict, depth: int) -> Iterator[tuple[str, object]]:
+        is_object = isinstance(container, dict)
+        for place, entry in enumerate(container):
+            name, value = (f"{json.dumps(entry)}: ", container[entry]) if is_object else ("", entry)
+            yield f"{',' if place else ''}\n{'  ' * depth}{name}", value
+
+    nesting = [(iter([("", member)]), "")]
+    while nesting:
+        lead, value = next(nesting[-1][0], (None, None))
+        if lead is None:
+            if closing := nesting.pop()[1]:
+                yield f"\n{'  ' * len(nesting)}{closing}"
+        elif value and isinstance(value, (list, dict)):
+            opening, closing = "{}" if isinstance(value, dict) else "[]"
+            yield lead + opening
+            nesting.append((entries(value, len(nesting) + 1), closing))
+        else:
+            yield lead + json.dumps(value)

@@ -1,13 +1,16 @@
 """Jobs that decode, merge and store bundles of files. A bad bundle never stops the others."""
 
 import posixpath
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.functions.payloads import byte_size
 from rollbook.operators.dedupe import last_rows
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.partitioning import spread
 from rollbook.plans.bundles import (
     FILE,
@@ -17,9 +20,11 @@ from rollbook.plans.bundles import (
     judge_bundles,
     target_location,
 )
+from rollbook.plans.merge_pieces import ordered_pieces
 from rollbook.plans.merges import merge_accepted
 from rollbook.sinks.files import write_files
-from rollbook.sinks.publish import publish_with_rejects, publishing
+from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.sinks.publish import publish_with_rejects
 from rollbook.sources.files import with_file_bytes
 
 # Holds the objects whose keys cannot be file names.
@@ -48,38 +53,70 @@ def publish_merged_bundles(
         outcomes = merge_accepted(judged, bundle_files).select(
             "bundle_id", "error", "merged_as", "location", "content", "file_size"
         )
-        rejects = judged.where(F.col("error").isNotNull())
+
+        def rejects(stored: DataFrame) -> DataFrame:
+            failed = stored.select("bundle_id", "error").dropna(subset="error")
+            return judged.drop("error").join(failed, "bundle_id")
+
         return publish_with_rejects(outcomes, rejects, posixpath.join(output, "merged_bundles"))
 
 
+class ObjectStore:
+    """Merged texts as the files `<location>/files/<destination>/<key>`, added to run after run.
+
+    Files are streamed together from pieces, so they may have any size. Each is renamed into place
+    whole, and the manifest follows once all are there; after a stop, run the same bundles again.
+    `objects` has the bundle at each location, and `rejects` the bundles that were last refused.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.objects = KeyedTable(spark, f"{location}/manifest/objects", ["location"])
+        self.rejects = KeyedTable(spark, f"{location}/manifest/rejects", ["bundle_id"])
+        self._location, self._files = location, posixpath.join(location, "files")
+
+    def add(
+        self, bundles: DataFrame, bundle_files: DataFrame, files_per_bundle: int = FILES_PER_BUNDLE
+    ) -> None:
+        """Store the accepted bundles, overwriting their own locations and no others.
+
+        Of those that aim at one location, the last submitted wins, and only that one is merged.
+        """
+        with storage.workspace(bundles.sparkSession) as keep:
+            judged = keep(judge_bundles(bundles, bundle_files, files_per_bundle))
+            is_accepted = F.col("error").isNull()
+            winners = last_rows(
+                judged.where(is_accepted).withColumn("location", target_location()),
+                ["location"],
+                F.struct("submitted_at", "bundle_id"),
+                F.count("*").alias("writes"),
+            )
+            held = self.objects.read(like=winners.withColumn("path", F.lit("")))
+            winners = keep(_with_file_paths(winners, held))
+            pieces = ordered_pieces(winners, bundle_files, keep)
+            placed = join_lookup(pieces, winners.select("bundle_id", "path"), ["bundle_id"])
+            content = F.col("piece").cast("binary").alias("file_bytes")
+            write_files(placed.select("path", "piece_no", content), self._files, self._location)
+            self.objects.upsert(winners.select("location", "bundle_id", "writes", "path"))
+            self.rejects.upsert(judged.where(~is_accepted), cleared=judged.where(is_accepted))
+
+    def read(self) -> DataFrame:
+        """The manifest of `objects`, each with the `file_bytes` that are read from its file."""
+        return with_file_bytes(spread(self.objects.read(), "path"), self._files)
+
+
 def publish_bundle_objects(
     bundles: DataFrame,
     bundle_files: DataFrame,
     output: str,
     files_per_bundle: int = FILES_PER_BUNDLE,
 ) -> DataFrame:
-    """Publish each merged text as the file `<output>/object_store/files/<destination>/<key>`.
+    """Add the bundles to the `ObjectStore` at `<output>/object_store`.
 
-    Of the accepted bundles that aim at one location, the last submitted wins, and only that one is
-    merged. The result has one row per location, with the `content` read back from its file.
+    The result has one row per location of the store, with the `content` read back from its file.
     """
-    spark = bundles.sparkSession
-    judged = judge_bundles(bundles, bundle_files, files_per_bundle)
-    winners = last_rows(
-        judged.where(F.col("error").isNull()).withColumn("location", target_location()),
-        ["location"],
-        F.struct("submitted_at", "bundle_id"),
-        F.count("*").alias("writes"),
-    )
-    location = posixpath.join(output, "object_store")
-    with storage.staged(winners) as winners, publishing(spark, location) as draft:
-        manifest = storage.store(_with_file_paths(winners), posixpath.join(draft, "manifest"))
-        merged = merge_accepted(manifest, bundle_files)
-        files = merged.select("path", F.col("content").cast("binary").alias("file_bytes"))
-        write_files(files, posixpath.join(draft, "files"))
-    manifest = storage.read_stored(manifest, posixpath.join(location, "manifest"))
-    entries = spread(manifest.select("location", "bundle_id", "writes", "path"), "path")
-    return with_file_bytes(entries, posixpath.join(location, "files")).select(
+    store = ObjectStore(bundles.sparkSession, posixpath.join(output, "object_store"))
+    store.add(bundles, bundle_files, files_per_bundle)
+    return store.read().select(
         "location",
         "bundle_id",
         "writes",
@@ -88,11 +125,42 @@ def publish_bundle_objects(
     )
 
 
-def _with_file_paths(objects: DataFrame) -> DataFrame:
+def store_history(
+    store: ObjectStore, runs: Sequence[DataFrame], bundle_files: DataFrame
+) -> DataFrame:
+    """Add each run's bundles in turn, and list what the store then holds, as read from its files.
+
+    `action` says whether that run 'created', 'replaced' or 'kept' the object.
+    """
+    action = (
+        F.when(F.isnull("before"), "created")
+        .when(F.col("before") == F.col("bundle_id"), "kept")
+        .otherwise("replaced")
+    )
+    states = []
+    for run_no, bundles in enumerate(runs, start=1):
+        before = store.objects.read(like=bundles.withColumn("location", F.lit("")))
+        before = before.select("location", F.col("bundle_id").alias("before"))
+        store.add(bundles, bundle_files)
+        after = store.read().select(
+            "location",
+            "bundle_id",
+            byte_size("file_bytes").alias("file_size"),
+            F.sha2("file_bytes", 256).alias("checksum"),
+        )
+        state = after.join(before, "location", "left").select(
+            F.lit(run_no).alias("run_no"), "location", action.alias("action"), *after.columns[1:]
+        )
+        states.append(storage.stage(state))
+    return reduce(DataFrame.union, states)
+
+
+def _with_file_paths(objects: DataFrame, held: DataFrame) -> DataFrame:
     """Give each distinct `location` a distinct `path` that stays inside the output folder.
 
-    Object keys allow what file systems do not: empty, '.' and '..' segments, very long names, and
-    a key that is the folder of another. Those get an escaped name that ends in a digest.
+    A location that is `held` already keeps its path. Object keys allow what file systems do not:
+    empty, '.' and '..' segments, very long names, and a key that is the folder of another. Those
+    get an escaped name that ends in a digest, as does a key below one that is a file already.
     """
     named = objects.withColumn("path", F.substr("location", F.lit(len(LOCATION_SCHEME) + 1)))
     segments = F.split("path", "/")
@@ -109,13 +177,19 @@ def _with_file_paths(objects: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size(segments) - 1),
         lambda depth: F.array_join(F.slice(segments, 1, depth), "/"),
     )
-    folders = named.where(is_plain).select(F.explode(ancestors).alias("path")).distinct()
+    files = held.select("path")
+    plain = named.where(is_plain).select("path")
+    folders = plain.union(files).select(F.explode(ancestors).alias("path"))
+    nested = plain.withColumn("folder", F.explode(ancestors))
+    below_a_file = join_lookup(nested, files.toDF("folder"), ["folder"], "semi").select("path")
+    taken = folders.union(below_a_file).distinct().withColumn("is_taken", F.lit(True))
     escaped = F.format_string(
         "%s/%.160s-%s", F.lit(ESCAPED_FOLDER), F.url_encode("path"), F.sha2("path", 256)
     )
-    keeps_name = is_plain & F.col("is_folder").isNull()
+    fresh = F.when(is_plain & F.col("is_taken").isNull(), F.col("path")).otherwise(escaped)
     return (
-        named.join(folders.withColumn("is_folder", F.lit(True)), "path", "left")
-        .withColumn("path", F.when(keeps_name, F.col("path")).otherwise(escaped))
-        .drop("is_folder")
+        named.join(taken, "path", "left")
+        .join(held.select("location", F.col("path").alias("held_path")), "location", "left")
+        .withColumn("path", F.coalesce("held_path", fresh))
+        .drop("is_taken", "held_path")
     )

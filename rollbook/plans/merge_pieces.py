@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.functions.json_text import json_object
+from rollbook.functions.json_text import with_json_member
 from rollbook.functions.payloads import byte_size, file_stem
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.ordering import number_rows, preceding_total
@@ -12,6 +12,7 @@ from rollbook.plans.bundles import CSV_MERGE, FILE, JSON_MERGE, file_text, merge
 from rollbook.plans.merges import csv_block, titled_block
 
 PIECE = ["bundle_id", "piece_no"]
+_PART = ["bundle_id", "part"]
 
 
 def merge_in_pieces(bundles: DataFrame, bundle_files: DataFrame) -> DataFrame:
@@ -20,17 +21,25 @@ def merge_in_pieces(bundles: DataFrame, bundle_files: DataFrame) -> DataFrame:
     Joined in the order of `piece_no`, the pieces are the text. Each has its `byte_offset`, so they
     can be stored as the parts of one object by many tasks at once.
     """
-    sources = storage.stage(_sources(bundles, bundle_files))
-    pieces = storage.stage(
-        sources.join(_places(sources), FILE)
-        .select(*PIECE, "merged_as", _piece().alias("piece"))
-        .withColumn("byte_size", byte_size("piece"))
-    )
+    with storage.workspace(bundles.sparkSession) as keep:
+        pieces = ordered_pieces(bundles, bundle_files, keep)
+        pieces = storage.stage(pieces.withColumn("byte_size", byte_size("piece")))
     sizes = pieces.select(*PIECE, "byte_size")
     offsets = preceding_total(sizes, ["bundle_id"], "piece_no", "byte_size")
     return pieces.join(offsets.select(*PIECE, F.col("preceding").alias("byte_offset")), PIECE)
 
 
+def ordered_pieces(bundles: DataFrame, bundle_files: DataFrame, keep: storage.Keep) -> DataFrame:
+    """The pieces without their offsets. A file is one piece, or several if it is very long JSON."""
+    is_json = F.col("merged_as") == JSON_MERGE
+    sources = _sources(bundles, bundle_files).withColumns(
+        {"member": F.when(is_json, F.col("text")), "text": F.when(~is_json, F.col("text"))}
+    )
+    part = F.shiftleft(F.col("file_no").cast("bigint"), 31) + F.col("part_no")
+    parts = keep(with_json_member(sources, "stem", "member").withColumn("part", part))
+    return parts.join(_places(parts), _PART).select(*PIECE, "merged_as", _piece().alias("piece"))
+
+
 def _sources(bundles: DataFrame, bundle_files: DataFrame) -> DataFrame:
     """What each piece is made from: a file or, in a JSON merge, the last file of a stem."""
     files = join_lookup(
@@ -49,23 +58,22 @@ def _sources(bundles: DataFrame, bundle_files: DataFrame) -> DataFrame:
     )
 
 
-def _places(sources: DataFrame) -> DataFrame:
-    """The `piece_no` of each source of a usable bundle, and how many `pieces` that bundle has."""
+def _places(parts: DataFrame) -> DataFrame:
+    """The `piece_no` of each part of a usable bundle, and how many `pieces` that bundle has."""
     usable = (
-        sources.groupBy("bundle_id")
+        parts.groupBy("bundle_id")
         .agg(F.every("usable").alias("usable"), F.count("*").alias("pieces"))
         .where("usable")
     )
-    members = join_lookup(sources.select(*FILE), usable.drop("usable"), ["bundle_id"], "inner")
-    return number_rows(members, ["bundle_id"], "file_no", "piece_no")
+    members = join_lookup(parts.select(*_PART), usable.drop("usable"), ["bundle_id"], "inner")
+    return number_rows(members, ["bundle_id"], "part", "piece_no")
 
 
 def _piece() -> Column:
     merged_as, piece_no, text = F.col("merged_as"), F.col("piece_no"), F.col("text")
-    one_member = json_object(F.when(merged_as == JSON_MERGE, F.array("stem")), F.array(text))
     as_json = F.concat(
-        F.when(piece_no == 1, "{").otherwise(","),
-        F.regexp_replace(one_member, r"\A\{|\n\}\z", ""),
+        F.when(piece_no == 1, "{\n").when(F.col("part_no") == 0, ",\n").otherwise(""),
+        "json",
         F.when(piece_no == F.col("pieces"), "\n}").otherwise(""),
     )
     titled = titled_block(piece_no, F.col("file_name"), text)

@@ -1,22 +1,19 @@
 """Merging each bundle's files into one text.
 
-A merged text is one value, so its files have to meet in one task. They are gathered only once
-their size is known to be bounded: by the required file count, or else by `MAX_BUNDLE_BYTES`.
-`plans.merge_pieces` gives the same texts for bundles of any size. Where a merge takes `among`,
-only those bundles are merged.
+A merged text is one value, so its files have to meet in one task, and Spark holds no value of more
+than 2 GB. `plans.merge_pieces` gives the same texts for bundles of any size. Where a merge takes
+`among`, only those bundles are decoded and merged.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook import storage
-from rollbook.functions.json_text import json_object
+from rollbook.functions.json_text import with_json_object
 from rollbook.functions.payloads import byte_size, file_stem
 from rollbook.functions.text import strip
 from rollbook.plans.bundles import (
     CONCATENATE,
     CSV_MERGE,
-    FILE,
     JSON_MERGE,
     file_text,
     files_of,
@@ -24,8 +21,6 @@ from rollbook.plans.bundles import (
     target_location,
 )
 
-MAX_BUNDLE_BYTES = 1 << 30
-
 
 def titled_block(position: Column, name: Column, text: Column) -> Column:
     """A file under its title line, as it stands in a concatenation."""
@@ -40,81 +35,67 @@ def csv_block(is_first: Column, text: Column) -> Column:
     return F.when(is_first, strip(text)).otherwise(F.regexp_replace(strip(text), r"\A[^\n]*+", ""))
 
 
-def concatenate(
-    bundle_files: DataFrame, among: DataFrame | None = None, max_bytes: int = MAX_BUNDLE_BYTES
-) -> DataFrame:
+def concatenate(bundle_files: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Per bundle whose files are all named and decodable: its files under numbered titles."""
     file_count = F.size("files").cast("bigint")
     return (
-        _whole_bundles(bundle_files, among, max_bytes, named=True)
+        _whole_bundles(bundle_files, among, named=True)
         .select("bundle_id", file_count.alias("file_count"), _concatenated().alias("content"))
         .withColumn("file_size", byte_size("content"))
     )
 
 
-def merge_csv_lines(
-    bundle_files: DataFrame, among: DataFrame | None = None, max_bytes: int = MAX_BUNDLE_BYTES
-) -> DataFrame:
+def merge_csv_lines(bundle_files: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Per bundle whose files are all decodable: their lines under the first file's header."""
     line_feeds = byte_size("content") - F.octet_length(F.replace("content", F.lit("\n")))
     return (
-        _whole_bundles(bundle_files, among, max_bytes, named=False)
+        _whole_bundles(bundle_files, among, named=False)
         .select("bundle_id", _csv_merged().alias("content"))
         .withColumn("line_count", line_feeds + 1)
     )
 
 
-def merge_json_documents(
-    bundle_files: DataFrame, among: DataFrame | None = None, max_bytes: int = MAX_BUNDLE_BYTES
-) -> DataFrame:
+def merge_json_documents(bundle_files: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Per bundle whose files are all named and decodable: one JSON object keyed by file stem."""
-    bundles = _whole_bundles(bundle_files, among, max_bytes, named=True)
-    return bundles.select("bundle_id", _json_merged(F.col("files")).alias("content"))
+    bundles = _whole_bundles(bundle_files, among, named=True)
+    return _json_merged(bundles, F.col("files")).withColumnRenamed("json", "content")
 
 
 def merge_accepted(judged: DataFrame, bundle_files: DataFrame) -> DataFrame:
     """Add `merged_as`, `location`, `content` and `file_size` to the result of `judge_bundles`.
 
-    They are null for rejected bundles.
+    They are null for rejected bundles. JSON that is too large for one value once it is indented
+    gets the error 'too_large'.
     """
-    is_accepted = F.col("error").isNull()
+    is_accepted, merged_as = F.col("error").isNull(), F.col("merged_as")
     gathered = _gather(files_of(judged.where(is_accepted), bundle_files))
-    merged_as = F.col("merged_as")
-    content = (
-        F.when(merged_as == CONCATENATE, _concatenated())
-        .when(merged_as == CSV_MERGE, _csv_merged())
-        .otherwise(_json_merged(F.when(merged_as == JSON_MERGE, F.col("files"))))
-    )
-    return (
+    as_text = F.when(merged_as == CONCATENATE, _concatenated())
+    bundles = (
         judged.join(gathered, "bundle_id", "left")
         .withColumn("merged_as", F.when(is_accepted, merge_method()))
-        .withColumns({"location": F.when(is_accepted, target_location()), "content": content})
-        .withColumn("file_size", byte_size("content"))
-        .drop("files")
+        .withColumn("content", as_text.when(merged_as == CSV_MERGE, _csv_merged()))
+    )
+    return (
+        _json_merged(bundles, F.when(merged_as == JSON_MERGE, F.col("files")))
+        .withColumn("content", F.coalesce("content", "json"))
+        .withColumn("error", F.coalesce("error", F.when(F.isnull("content"), "too_large")))
+        .withColumns({
+            "merged_as": F.when(is_accepted, merged_as),
+            "location": F.when(is_accepted, target_location()),
+            "file_size": byte_size("content"),
+        })
+        .drop("json")
     )
 
 
-def _whole_bundles(
-    bundle_files: DataFrame, among: DataFrame | None, max_bytes: int, named: bool
-) -> DataFrame:
-    """The gathered bundles whose files are all usable; fails first if one is too large."""
-    size = byte_size(file_text())
-    usable_size = F.when(F.col("file_name").isNotNull(), size) if named else size
-    # Judging before the join decodes some files needlessly, but shuffles no payload.
-    sizes = (
-        bundle_files.select(*FILE, usable_size.alias("size"))
-        .distinct()
-        .groupBy("bundle_id")
-        .agg(F.every(F.col("size").isNotNull()).alias("usable"), F.sum("size").alias("size"))
-        .where("usable")
-    )
-    usable = storage.stage(sizes if among is None else sizes.join(among, "bundle_id", "semi"))
-    if oversized := usable.where(F.col("size") > max_bytes).first():
-        raise ValueError(
-            f"bundle {oversized.bundle_id} has {oversized.size} bytes, too many for one value;"
-            " use merge_in_pieces"
-        )
-    return _gather(files_of(usable, bundle_files))
+def _whole_bundles(bundle_files: DataFrame, among: DataFrame | None, named: bool) -> DataFrame:
+    """The gathered bundles whose files are all decodable and, if `named`, have names."""
+
+    def is_usable(file: Column) -> Column:
+        return file["text"].isNotNull() & (file["file_name"].isNotNull() | F.lit(not named))
+
+    chosen = bundle_files if among is None else files_of(among, bundle_files)
+    return _gather(chosen).where(F.forall("files", is_usable))
 
 
 def _gather(bundle_files: DataFrame) -> DataFrame:
@@ -135,5 +116,7 @@ def _csv_merged() -> Column:
     return F.array_join(blocks, "")
 
 
-def _json_merged(files: Column) -> Column:
-    return json_object(F.transform(files["file_name"], file_stem), files["text"])
+def _json_merged(bundles: DataFrame, files: Column) -> DataFrame:
+    """Replace each bundle's gathered files by the `json` object of `files`."""
+    members = {"stems": F.transform(files["file_name"], file_stem), "texts": files["text"]}
+    return with_json_object(bundles.withColumns(members).drop("files"), *members)

@@ -70,6 +70,15 @@ def write_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_bundle_objects(*_tables(spark, data_dir), scratch_folder(spark, "objects"))
 
 
+def bundle_store_history(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """What one store holds after runs on the bundles from before, in and after a year."""
+    listed, files = _tables(spark, data_dir)
+    submitted = F.year("submitted_at")
+    run_no = F.when(submitted < year, 1).when(submitted == year, 2).otherwise(3)
+    store = jobs.ObjectStore(spark, scratch_folder(spark, "objects"))
+    return jobs.store_history(store, [listed.where(run_no == no) for no in (1, 2, 3)], files)
+
+
 def _tables(
     spark: SparkSession, data_dir: str, merge_type: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

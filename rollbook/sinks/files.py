@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,18 +48,25 @@ class TaskOutput:
         self._make_folder(self._attempts)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's `file_bytes` to its distinct `path` in `folder`; return how many."""
+def write_files(files: DataFrame, folder: str, work_folder: str | None = None) -> int:
+    """Write each row's `file_bytes` to its `path` in `folder`; return the number of files.
+
+    Paths are distinct, unless there is a column `piece_no`: then a path's rows are its pieces, and
+    are streamed into it in that order. Unfinished files lie in `work_folder`, by default `folder`.
+    """
     spark = files.sparkSession
-    with storage.temporary_folder(spark, folder) as attempts:
+    if "piece_no" in files.columns:
+        files = files.repartition("path").sortWithinPartitions("path", "piece_no")
+    with storage.temporary_folder(spark, work_folder or folder) as attempts:
         output = TaskOutput(spark, folder, attempts)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for path, content in zip(batch["path"].to_pylist(), batch["file_bytes"]):
-                    with output.open(path) as stream:
-                        stream.write(content.as_buffer())
-                yield pa.record_batch({"files": [len(batch)]})
+            rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
+            count = 0
+            for count, (path, pieces) in enumerate(groupby(rows, itemgetter(0)), start=1):
+                with output.open(path) as stream:
+                    stream.writelines(content.as_buffer() for _, content in pieces)
+            yield pa.record_batch({"files": [count]})
 
         written = files.select("path", "file_bytes").mapInArrow(write, "files bigint")
         return written.agg(F.sum("files")).first()[0] or 0

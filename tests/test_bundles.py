@@ -1,13 +1,16 @@
 """Merging and storing bundles, against plain loops and hand-worked cases."""
 
 import base64
+import hashlib
 import json
 import posixpath
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from rollbook import cli
+from rollbook.functions import json_text
 from rollbook.jobs.bundles import (
     publish_bundle_objects,
     publish_decoded_files,
@@ -16,7 +19,15 @@ from rollbook.jobs.bundles import (
 from rollbook.plans import merges
 from rollbook.queries import bundles, bundles_sql, streams
 from rollbook.sources.tables import read_table
-from tests.support import assert_same_rows, files_under, run_sql, stored_rows, table, write_tables
+from tests.support import (
+    assert_same_rows,
+    failing_at,
+    files_under,
+    run_sql,
+    stored_rows,
+    table,
+    write_tables,
+)
 
 
 def delivered(bundle_id, *files):
@@ -181,13 +192,40 @@ def test_pieces_add_up_to_the_whole_merges(spark, data_dir):
     }
 
 
-def test_a_bundle_too_large_for_one_value_is_refused_before_it_is_gathered(spark):
-    repeated = delivered(7, ("a", "x" * 30), ("b", "y" * 30)) * 5
-    larger_but_unusable = delivered(8, ("a", "x" * 900), (None, "y"))
-    files = table(spark, "bundle_files", repeated + larger_but_unusable)
-    assert merges.concatenate(files, max_bytes=60).count() == 1
-    with pytest.raises(ValueError, match="bundle 7 has 60 bytes"):
-        merges.concatenate(files, max_bytes=59)
+def test_the_store_keeps_what_later_runs_do_not_overwrite(spark, data_dir):
+    accepted = sorted(
+        (bundle["submitted_at"], bundle["bundle_id"], outcome[2], outcome[3].encode())
+        for bundle, _, outcome in outcomes(data_dir)
+        if outcome[0] is None
+    )
+    held, expected = {}, []
+    for run_no in (1, 2, 3):
+        written = {
+            location: (bundle_id, len(content), hashlib.sha256(content).hexdigest())
+            for time, bundle_id, location, content in accepted
+            if min(max(time.year - 2022, 1), 3) == run_no
+        }
+        actions = {location: "replaced" if location in held else "created" for location in written}
+        held |= written
+        expected += [(run_no, at, actions.get(at, "kept"), *held[at]) for at in held]
+    assert_same_rows(bundles.bundle_store_history(spark, data_dir), expected)
+
+
+def test_later_keys_may_lie_above_or_below_stored_ones(spark, tmp_path):
+    def store(*keys):
+        requests = [{"bundle_id": len(key), "destination": "d", "object_key": key} for key in keys]
+        files = [row for key in keys for row in delivered(len(key), ("f", key))]
+        tables = table(spark, "bundles", requests), table(spark, "bundle_files", files)
+        return publish_bundle_objects(*tables, str(tmp_path), files_per_bundle=1)
+
+    store("a", "bb/c")
+    with failing_at("objects/_commits"), pytest.raises(InterruptedError):
+        store("a/x", "bb")
+    assert_same_rows(
+        store("a/x", "bb").select("location", "content"),
+        [(f"s3://d/{key}", f"=== FILE 1: f ===\n{key}\n") for key in ("a", "bb/c", "a/x", "bb")],
+    )
+    assert len(files_under(tmp_path / "object_store/files")) == 4
 
 
 @pytest.mark.parametrize(
@@ -198,6 +236,7 @@ def test_a_bundle_too_large_for_one_value_is_refused_before_it_is_gathered(spark
         bundles.union_csv,
         bundles.merge_bundles,
         bundles.write_bundles,
+        bundles.bundle_store_history,
         streams.stream_merge_bundles,
     ],
 )
@@ -233,6 +272,40 @@ def test_json_keeps_long_integers_and_survives_deep_nesting(spark):
     assert merged.first().content == f'{{\n  "a": {digits},\n  "deep": "{nested}"\n}}'
 
 
+def test_json_of_any_depth_is_read_as_the_standard_library_reads_it():
+    def outcome(load, text):
+        try:
+            return json.dumps(load(text))
+        except ValueError:
+            return None
+
+    draw = random.Random(0)
+    tokens = [*"[[]]{}},,: \n", '"a":', '"b":', '"', "1", "-", "NaN", "null", "[]", '{"a":1}']
+    for _ in range(100_000):
+        text = "".join(draw.choices(tokens, k=draw.randint(0, 7)))
+        assert outcome(json_text._load_deep, text) == outcome(json.loads, text), text
+    first_part = next(json_text._member_parts("deep", "[" * 200_000 + "]" * 200_000))
+    assert first_part.startswith('  "deep": [\n    [\n      [\n')
+
+
+def test_json_beyond_one_value_is_a_reject_but_can_be_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_text, "PART_BYTES", 1_000)
+    monkeypatch.setattr(json_text, "_LARGEST_VALUE", 10_000)
+    nested = {depth: "[" * depth + "]" * depth for depth in (1, 40, 300)}
+    merge = {"merge_type": "json_merge", "destination": "d"}
+    requests = [{"bundle_id": depth, "object_key": str(depth), **merge} for depth in nested]
+    requests = table(spark, "bundles", requests)
+    rows = [row for n, text in nested.items() for row in delivered(n, ("a", text), ("b", "1"))]
+    arguments = (requests, table(spark, "bundle_files", rows), str(tmp_path), 2)
+    texts = {n: json.dumps({"a": json.loads(text), "b": 1}, indent=2) for n, text in nested.items()}
+
+    merged = publish_merged_bundles(*arguments).select("bundle_id", "error", "content")
+    assert_same_rows(merged, [(1, None, texts[1]), (40, None, texts[40]), (300, "too_large", None)])
+    assert spark.read.parquet(f"{tmp_path}/merged_bundles/rejects").first().bundle_id == 300
+    stored = publish_bundle_objects(*arguments)
+    assert_same_rows(stored.select("bundle_id", "content"), texts.items())
+
+
 def test_a_rerun_replaces_merged_bundles_and_rejects(spark, tmp_path):
     requests = table(spark, "bundles", [{"bundle_id": i, "destination": "store"} for i in (1, 2)])
     files = table(spark, "bundle_files", delivered(1, ("a", "x"), ("b", "y")))
