@@ -17,7 +17,7 @@ from rollbook.plans.applications import classify, first_applications, is_registe
 from rollbook.plans.fees import AMOUNTS, enrolled_entries, fee_metrics, is_entry, priced_entries
 from rollbook.plans.reports import as_reported, reported_agents
 from rollbook.rules import DEFAULT_RULES, PAYMENT_ENTRY, Rules
-from rollbook.schemas import Extracts
+from rollbook.schemas import CELLS, Extracts
 
 TOTALS = ("tuition_total", "scholarship_total", "commissionable_total", "pres_sessional_total")
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -143,11 +143,12 @@ def contested_students(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> Data
 def payment_cover(credited: DataFrame, fees: DataFrame) -> DataFrame:
     """Per agency, how much of its commissionable income its students have actually paid.
 
-    A resent intake repeats its ledger, so a student's payments are those of the one request in
-    which they add up to most. Refunds count against them, and no student covers more than their
-    own commissionable amount.
+    Entries of a request that are equal in all their cells are one payment. A resent intake repeats
+    its ledger, so a student's payments are those of the one request in which they add up to most.
+    Refunds count against them, and no student covers more than their own commissionable amount.
     """
-    payments = with_typed_id(enrolled_entries(fees).where(is_entry(PAYMENT_ENTRY)))
+    entries = enrolled_entries(fees).where(is_entry(PAYMENT_ENTRY))
+    payments = with_typed_id(entries.select("request_id", *CELLS["fees"]).distinct())
     paid = (
         payments.groupBy("student_id", "request_id")
         .agg(money_total(-money(F.col("amount"))).alias("paid"))

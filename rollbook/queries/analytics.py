@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans import admissions, agencies, commission
+from rollbook.plans import admissions, agencies, commission, month_end
 from rollbook.sinks.publish import publish_table
 from rollbook.sources.tables import read_extract_tables, read_table
 from rollbook.storage import scratch_folder
@@ -14,6 +14,11 @@ def agent_commission_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(statement, scratch_folder(spark, "statement"))
 
 
+def commission_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's arrivals add to or claw back from each agency's commissionable income."""
+    return month_end.month_end_closes(read_extract_tables(spark, data_dir))
+
+
 def agent_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's students and income beside those of its year before."""
     return commission.year_on_year(_credited(spark, data_dir))

@@ -27,6 +27,50 @@ FROM (
     FROM ({CREDITED_STUDENTS}))
 GROUP BY 1, 2"""
 
+# Every month is closed from scratch, over all the rows received by its end.
+MONTH_END_CLOSES = f"""
+WITH
+    months AS (
+        SELECT month_start, month_start + INTERVAL 1 MONTH AS closed_at,
+            row_number() OVER (ORDER BY month_start) AS month_no
+        FROM (
+            SELECT DISTINCT date_trunc('month', received_at)::DATE AS month_start
+            FROM (
+                SELECT received_at FROM applications UNION SELECT received_at FROM agents
+                UNION SELECT received_at FROM fees)
+            WHERE received_at IS NOT NULL)),
+    enrolled AS (
+        SELECT month_no, id, first(agency_code ORDER BY row_id) AS own_code
+        FROM (SELECT {TYPED_ID} AS id, * FROM applications) JOIN months ON received_at < closed_at
+        WHERE registration_code = 'EN' AND id IS NOT NULL GROUP BY ALL),
+    recorded AS (
+        SELECT month_no, id, first(assisting_code ORDER BY row_id) AS record_code
+        FROM (SELECT {TYPED_ID} AS id, * FROM agents) JOIN months ON received_at < closed_at
+        GROUP BY ALL),
+    billed AS (
+        SELECT month_no, id,
+            max(value) FILTER (sponsor_code = 'SELF' AND sponsor_desc = 'Self') AS tuition,
+            max(value) FILTER (sponsor_code = 'DET' AND sponsor_desc = 'Tuition Fee Reduction')
+                AS reduction
+        FROM (SELECT {TYPED_ID} AS id, {money("amount")} AS value, * FROM fees)
+        JOIN months ON received_at < closed_at
+        WHERE enrolment_status = 'EN' AND fee_type = 'Tuition Fees' GROUP BY ALL),
+    credits AS (
+        SELECT month_no, id, {filled("coalesce(nullif(own_code, ''), record_code)")} AS agent_code,
+            greatest(tuition::DECIMAL(28, 2) - coalesce(abs(reduction), 0), 0) AS credit
+        FROM enrolled
+        LEFT JOIN recorded USING (month_no, id) LEFT JOIN billed USING (month_no, id)),
+    changes AS (
+        SELECT month_no, agent_code, coalesce(credit, 0) AS credit,
+            coalesce(credit, 0) - coalesce(earlier, 0) AS change
+        FROM credits FULL JOIN (
+            SELECT month_no + 1 AS month_no, id, agent_code, credit AS earlier FROM credits)
+        USING (month_no, id, agent_code))
+SELECT month_start, agent_code, count(*) FILTER (change <> 0) AS students_changed,
+    sum(greatest(change, 0))::DECIMAL(28, 2) AS accrued,
+    sum(greatest(-change, 0))::DECIMAL(28, 2) AS clawed_back, sum(credit)::DECIMAL(28, 2) AS balance
+FROM changes JOIN months USING (month_no) GROUP BY ALL HAVING students_changed > 0"""
+
 YEAR_ON_YEAR = f"""
 WITH years AS (
     SELECT agent_code, application_year, left(application_year, 4)::INT AS start, {_INCOME}
@@ -68,7 +112,8 @@ HAVING agencies > 1"""
 PAYMENT_COVER = f"""
 WITH payments AS (
     SELECT {TYPED_ID} AS id, request_id, -sum({money("amount")}) AS paid
-    FROM fees WHERE enrolment_status = 'EN' AND transaction_type = 'P' GROUP BY 1, 2)
+    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM fees)
+    WHERE enrolment_status = 'EN' AND transaction_type = 'P' GROUP BY 1, 2)
 SELECT agent_code, count(*) AS students, count(*) FILTER (paid >= due) AS paid_in_full,
     count(*) FILTER (paid = 0) AS paid_nothing, sum(due)::DECIMAL(28, 2) AS commissionable_total,
     sum(least(paid, due))::DECIMAL(28, 2) AS covered_total

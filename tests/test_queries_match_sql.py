@@ -83,6 +83,7 @@ STATED = {
     quality.agent_source_conflicts: quality_sql.AGENT_CONFLICTS,
     quality.fee_rule_comparison: quality_sql.FEE_RULE_DIFFERENCES,
     analytics.agent_commission_statement: analytics_sql.COMMISSION_STATEMENT,
+    analytics.commission_month_end: analytics_sql.MONTH_END_CLOSES,
     analytics.agent_year_on_year: analytics_sql.YEAR_ON_YEAR,
     analytics.top_agents_by_domicile: analytics_sql.TOP_AGENTS_BY_COUNTRY,
     analytics.post_app_handovers: analytics_sql.HANDOVERS,

@@ -11,7 +11,7 @@ import pytest
 from rollbook import cli
 from rollbook.jobs import reports as jobs
 from rollbook.jobs.quality import publish_quarantine
-from rollbook.plans import audits, fees, reports
+from rollbook.plans import audits, commission, fees, reports
 from rollbook.queries import reports_sql
 from rollbook.rules import Rules
 from rollbook.schemas import CELLS, DIALECTS, HEADERS, KINDS
@@ -20,7 +20,7 @@ from rollbook.sources.extracts import Source, Sources, read_extracts
 from rollbook.sources.tables import extract_sources, read_extract_tables, read_table
 from rollbook.sources.xlsx import read_first_sheet
 from tests.handmade_xlsx import workbook
-from tests.support import assert_same_rows, extracts, files_under, run_sql, write_tables
+from tests.support import assert_same_rows, extracts, fee, files_under, run_sql, write_tables
 from tests.worked_example import CHECKED_COLUMNS, CURRENT_REPORT, TABLES
 
 
@@ -139,6 +139,55 @@ def test_a_plain_export_needs_neither_standard_names_nor_row_ids(spark, tmp_path
     assert_same_rows(reports.current_report(inputs).select(*CHECKED_COLUMNS), CURRENT_REPORT)
 
 
+def write_part(path, kind, rows):
+    """One file of an extract, with only the columns that its rows have."""
+    path.parent.mkdir(exist_ok=True)
+    part = pd.DataFrame(rows)
+    if path.suffix == ".xlsx":
+        path.write_bytes(as_workbook(rows, {cell: HEADERS[kind][cell] for cell in part.columns}))
+    elif path.suffix == ".json":
+        part.to_json(path, orient="records", lines=True)
+    else:
+        getattr(part.rename(columns=HEADERS[kind]), f"to_{path.suffix[1:]}")(path, index=False)
+    return Source(str(path.parent), path.suffix[1:])
+
+
+@pytest.mark.parametrize("form", ["xlsx", "csv", "json", "parquet", "orc"])
+def test_amounts_depend_neither_on_the_format_nor_on_the_first_part(spark, sources, tmp_path, form):
+    def tuition(report, fees):
+        rows = report(read_extracts(spark, sources._replace(fees=fees))).where("tuition_fee > 0")
+        return {row.tuition_fee for row in rows.collect()}
+
+    first, second = (row["student_id"] for row in TABLES["applications"][:2])
+    lacking = fee(first, "70")
+    del lacking["enrolment_status"]
+    for name in "ac":
+        parts = write_part(tmp_path / f"my parts/{name}.{form}", "fees", [lacking])
+    assert tuition(reports.library_report, parts) == {70}
+    write_part(tmp_path / f"my parts/b.{form}", "fees", [fee(second, "9000")])
+    assert tuition(reports.current_report, parts) == {9000}
+
+
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_parts_without_row_ids_are_ordered_by_path_and_row(spark, sources, tmp_path, form):
+    for name in "cab":
+        rows = [{"student_id": f"{name}{number}"} for number in range(3)]
+        rows[0] |= {"assisting_code": "two\nlines"} if name == "b" else {}
+        parts = write_part(tmp_path / f"{name} 100%.{form}", "agents", rows)
+    agents = read_extracts(spark, sources._replace(agents=parts)).agents.orderBy("row_id")
+    assert [row.student_id for row in agents.collect()] == [a + b for a in "abc" for b in "012"]
+    assert agents.select("row_id").distinct().count() == 9
+
+
+def test_a_repeated_payment_counts_once(spark):
+    payment = fee("1", "-600", transaction_type="P", sponsor_desc="Card")
+    enrolled = {"student_id": "1", "agency_code": "A", "registration_code": "EN"}
+    ledger = [fee("1", "1000"), payment, payment, payment | {"amount": "-100"}]
+    inputs = extracts(spark, [enrolled], fees=ledger)
+    cover = commission.payment_cover(commission.credited_students(inputs), inputs.fees)
+    assert_same_rows(cover, [("A", 1, 0, 0, 1000, 700)])
+
+
 @pytest.mark.parametrize("form", ["csv", "json", "orc"])
 def test_stored_extracts_read_back_unchanged(spark, odd_dir, tmp_path, form):
     applications, target = read_table(spark, odd_dir, "applications"), f"{tmp_path}/copy.{form}"
