@@ -3,15 +3,18 @@
 import argparse
 import inspect
 import json
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import bundles as bundle_jobs
 from rollbook.jobs import reports as report_jobs
-from rollbook.jobs.workbooks import publish_uploaded_reports
+from rollbook.jobs.uploads import ReportArchive, UploadedReports
+from rollbook.plans import layouts
 from rollbook.plans.bundles import FILES_PER_BUNDLE
 from rollbook.queries import (
     analytics,
@@ -22,11 +25,12 @@ from rollbook.queries import (
     reports,
     steps,
     streams,
+    uploads,
     workbooks,
 )
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import DIALECTS, KINDS, TABLES
-from rollbook.session import STATE_ON_DISK, build_session
+from rollbook.session import build_session
 from rollbook.sinks.publish import publish_table
 from rollbook.sources.extracts import Source, Sources
 from rollbook.sources.files import read_payloads
@@ -41,6 +45,7 @@ LAYOUTS = {
     "previous": report_jobs.publish_previous_report,
     "library": report_jobs.publish_library_report,
     "renamed": report_jobs.publish_renamed_report,
+    "mapped": report_jobs.publish_mapped_report,
     "cohort": report_jobs.publish_cohort_report,
     "net": report_jobs.publish_net_report,
     "detail": report_jobs.publish_detail_report,
@@ -58,7 +63,7 @@ STREAMS = {
 QUERIES = {
     name: query
     for module in (
-        reports, workbooks, bundles, quality, analytics, learning, streams, steps, effects
+        reports, uploads, workbooks, bundles, quality, analytics, learning, streams, steps, effects
     )
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
@@ -85,7 +90,9 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark,
         Sources(*(Source(at, arguments.format) if arguments.format else at for at in locations)),
         arguments.output,
-        report_jobs.Options(arguments.rules, workbooks=not arguments.table_only),
+        report_jobs.Options(
+            arguments.rules, workbooks=not arguments.table_only, header_map=arguments.header_map
+        ),
         **({"year": arguments.year} if arguments.year else {}),
     )
     print(report.location)
@@ -95,15 +102,28 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Make one report workbook for each request's three uploaded workbooks."""
-    if arguments.folder:
-        uploaded = read_workbook_folder(spark, arguments.folder)
-    else:
-        uploaded = _table(spark, "workbooks", arguments.table)
+    if arguments.dialects and arguments.layout != "current":
+        raise ValueError("--dialects applies only to the current layout")
+    settings = {"header_map": arguments.header_map}
+    if arguments.dialects:
+        settings["dialects"] = arguments.dialects
+    names = layouts.BY_DIALECT if arguments.layout == "by-dialect" else [arguments.layout]
+    chosen = {name: replace(layouts.LAYOUTS[name], **settings) for name in names}
+    location = posixpath.join(arguments.output, "request_reports")
+    UploadedReports(spark, location, arguments.rules).publish(*_uploaded(spark, arguments), chosen)
+    print(location)
+
+
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add a numbered version of a request's report for each new workbook that gives one."""
+    ReportArchive(spark, arguments.output, arguments.rules).add(*_uploaded(spark, arguments))
+
+
+def _uploaded(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     requests = _table(spark, "report_requests", arguments.requests)
-    published = publish_uploaded_reports(
-        uploaded, requests, arguments.output, arguments.dialects, arguments.rules
-    )
-    print(published.location)
+    if arguments.folder:
+        return read_workbook_folder(spark, arguments.folder), requests
+    return _table(spark, "workbooks", arguments.table), requests
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -125,14 +145,11 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_type, fixed = STREAMS[arguments.job]
     if fixed and not arguments.fixed_table:
         raise ValueError(f"this job needs the {fixed} table as --fixed-table")
-    spark = spark.newSession()
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     fixed_tables = [_table(spark, fixed, arguments.fixed_table)] if fixed else []
     job = job_type(spark, arguments.state, *fixed_tables)
     if arguments.backfill:
         history = {name: read_table(spark, arguments.backfill, name) for name in job.inputs}
-        backfill(job, history, arguments.inbox)
+        backfill(job, history, arguments.inbox, files_per_batch=arguments.files_per_batch)
     job.start(arguments.inbox, arguments.files_per_batch, arguments.every).awaitTermination()
 
 
@@ -148,11 +165,16 @@ def _table(spark: SparkSession, name: str, location: str | None) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(location)
 
 
-def _rules_file(path: str) -> Rules:
-    try:
-        return Rules(**json.loads(Path(path).read_text()))
-    except (OSError, TypeError, ValueError) as fault:
-        raise argparse.ArgumentTypeError(str(fault)) from fault
+def _json_file(build: Callable[..., object]) -> Callable[[str], object]:
+    """An argument type: the path of a JSON object, whose members are passed to `build`."""
+
+    def read(path: str) -> object:
+        try:
+            return build(**json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, ValueError) as fault:
+            raise argparse.ArgumentTypeError(str(fault)) from fault
+
+    return read
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    rules = {"type": _rules_file, "default": DEFAULT_RULES, "help": "JSON file of code lists"}
+    rules = {"type": _json_file(Rules), "default": DEFAULT_RULES, "help": "JSON file of code lists"}
+    header_map = {"type": _json_file(dict), "default": {}, "help": "JSON file of headers to rename"}
 
     report = command("report", _report)
     for kind in KINDS:
@@ -176,15 +199,19 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--year", help="academic year, such as 2023-24")
     report.add_argument("--table-only", action="store_true", help="write no workbooks")
     report.add_argument("--rules", **rules)
-
-    uploads = command("uploads", _uploads)
-    origin = uploads.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--table", help="the workbooks table")
-    origin.add_argument("--folder", help="holds <request id>/<kind>.xlsx")
-    uploads.add_argument("--requests", help="the report_requests table, for the tags")
-    uploads.add_argument("--output", required=True)
-    uploads.add_argument("--dialects", nargs="+", choices=DIALECTS, default=["current"])
-    uploads.add_argument("--rules", **rules)
+    report.add_argument("--header-map", **header_map)
+
+    latest, archive = command("uploads", _uploads), command("archive", _archive)
+    for from_uploads in (latest, archive):
+        origin = from_uploads.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--table", help="the workbooks table")
+        origin.add_argument("--folder", help="holds <request id>/<kind>.xlsx")
+        from_uploads.add_argument("--requests", help="the report_requests table, for the tags")
+        from_uploads.add_argument("--output", required=True)
+        from_uploads.add_argument("--rules", **rules)
+    latest.add_argument("--layout", choices=[*layouts.LAYOUTS, "by-dialect"], default="current")
+    latest.add_argument("--dialects", nargs="+", choices=DIALECTS, help="headers to recognise")
+    latest.add_argument("--header-map", **header_map)
 
     merge = command("merge", _merge)
     merge.add_argument("--bundles", required=True, help="the bundles table")

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.functions.numbers import money_total
-from rollbook.functions.text import PLACEHOLDER
 from rollbook.operators.columns import fill_measures
 from rollbook.operators.dedupe import last_rows
 from rollbook.operators.joins import join_lookup
@@ -15,6 +13,7 @@ from rollbook.plans.intakes import (
     PER_REQUEST,
     eligible_requests,
     only_requests,
+    report_figures,
     request_reports,
     sending_order,
 )
@@ -140,15 +139,7 @@ class ReportBacklog:
         """Per request, from what is stored: 'published', 'empty' or 'pending', and its figures."""
         ids = requests.select("request_id")
         no_reports = ids.withColumns({"agent_code": F.lit(""), "commissionable_amount": F.lit(0)})
-        figures = (
-            self.reports.read(like=no_reports)
-            .groupBy("request_id")
-            .agg(
-                F.count("*").alias("report_rows"),
-                F.count_if(F.col("agent_code") != PLACEHOLDER).alias("rows_with_agent"),
-                money_total("commissionable_amount").alias("commissionable_total"),
-            )
-        )
+        figures = report_figures(self.reports.read(like=no_reports), PER_REQUEST)
         finished = self.finished.read(like=ids).withColumn("finished", F.lit(True))
         status = (
             F.when(F.col("finished").isNull(), "pending")

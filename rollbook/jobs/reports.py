@@ -7,7 +7,7 @@ tables. A run that fails leaves the earlier report as it was.
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,13 @@ from rollbook.functions.text import or_placeholder
 from rollbook.operators.columns import rename_columns
 from rollbook.plans import audits, reports
 from rollbook.plans.agents import AGENT
+from rollbook.plans.layouts import (
+    COHORT_YEAR,
+    DERIVED_HEADERS,
+    LAYOUTS,
+    MAPPED_NAMES,
+    export_headers,
+)
 from rollbook.rules import DEDUCTION_ENTRY, DEFAULT_RULES, Rules
 from rollbook.schemas import AGENT_HEADERS, CELLS, DIALECTS, ESSENTIAL_CELLS
 from rollbook.sinks.files import write_files
@@ -28,34 +35,19 @@ from rollbook.sources.extracts import Sources, original_header, read_extracts
 REPORT_FOLDER = "final_reports"
 REPORT_NAME = "final_enrolment_report"
 
-# Headers of the derived columns in the layouts that keep the extracts' own headers.
-DERIVED_HEADERS = {
-    "agent_code": "Agent Code",
-    "agent_source": "Agent Source",
-    "agent_name": "Agent Name",
-    "student_id": "Student ID",
-    "application_year": "Application_Year",
-    "pres_sessional_course": "PresessionalCourse",
-    "summer_school": "Summer_School",
-    "pathway": "Pathway",
-    "tuition_fee": "Tuition_Fees",
-    "scholarship": "Scholarship_Discount",
-    "commissionable_amount": "Commissionable_Amount",
-    "pres_sessional_fee": "Presessional_Fee",
-    "tuition_fees": "Tuition_Fees",
-    "fees_deductions": "Fees_Deductions",
-    "net_amount": "Net_Amount",
-}
-
 
 @dataclass(frozen=True)
 class Options:
-    """The business rules of a run, and whether and how it writes workbooks."""
+    """The business rules of a run, and whether and how it writes workbooks.
+
+    `header_map` renames the workbooks' headers by their exact text.
+    """
 
     rules: Rules = DEFAULT_RULES
     workbooks: bool = True
     workbook_name: str = REPORT_NAME
     shard_rows: int = MAX_DATA_ROWS
+    header_map: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -101,7 +93,7 @@ def publish_library_report(
 ) -> PublishedReport:
     """The zero-filled, unclamped report under the headers of its inputs."""
     report = reports.library_report(read_extracts(spark, sources, ["previous"]), options.rules)
-    return _publish(report, output, options, DIALECTS["previous"] | AGENT_HEADERS | DERIVED_HEADERS)
+    return _publish(report, output, options, LAYOUTS["library"].headers)
 
 
 def publish_renamed_report(
@@ -113,8 +105,16 @@ def publish_renamed_report(
 ) -> PublishedReport:
     """The zero-filled, unclamped report with its columns renamed by `names`."""
     report = reports.library_report(read_extracts(spark, sources, ["previous"]), options.rules)
-    headers = {"application_date": DIALECTS["previous"]["application_date"]}
-    return _publish(rename_columns(report, names), output, options, headers)
+    return _publish(rename_columns(report, names), output, options, LAYOUTS["renamed"].headers)
+
+
+def publish_mapped_report(
+    spark: SparkSession, sources: Sources, output: str, options: Options = Options()
+) -> PublishedReport:
+    """The zero-filled, unclamped report in upper case, but for four headers of its input."""
+    report = reports.library_report(read_extracts(spark, sources, ["previous"]), options.rules)
+    mapped = rename_columns(report, MAPPED_NAMES)
+    return _publish(mapped, output, options, LAYOUTS["mapped"].headers)
 
 
 def publish_cohort_report(
@@ -122,17 +122,15 @@ def publish_cohort_report(
     sources: Sources,
     output: str,
     options: Options = Options(),
-    year: str = "2023-24",
+    year: str = COHORT_YEAR,
 ) -> PublishedReport:
     """One enrolled cohort, with `stage_counts` around the filter. No column may be absent."""
-    required = {**CELLS, "applications": DIALECTS["cohort"]}
-    extracts = read_extracts(spark, sources, ["cohort"], required)
-    headers = DIALECTS["cohort"] | AGENT_HEADERS | DERIVED_HEADERS
+    extracts = read_extracts(spark, sources, ["cohort"], LAYOUTS["cohort"].required)
     return _publish(
         reports.cohort_report(extracts, year, options.rules),
         output,
         options,
-        headers | {"level": headers["levl_code"]},
+        LAYOUTS["cohort"].headers,
         audit=lambda report: {
             "stage_counts": audits.row_counts(
                 {"applications_loaded": extracts.applications, "applications_in_cohort": report}
@@ -215,19 +213,19 @@ def publish_grouped_workbooks(
     # The sheets show the cell as it is; only the folders and the manifest get the placeholder.
     headers = {
         "_cell" if name == group else name: header
-        for name, header in _export_headers(report, {}).items()
+        for name, header in export_headers(report.drop("row_id").columns, {}, {}).items()
     }
     grouped = report.withColumns(
         {"_cell": F.col(group), group: or_placeholder(F.col(group).cast("string"))}
     )
     with storage.staged(grouped) as table, publishing(spark, location) as draft:
         files = export_workbooks(table, draft, REPORT_NAME, headers, [group], shard_rows)
-        manifest = with_paths(files, location)
+        manifest = _with_paths(files, location)
         manifest.write.parquet(posixpath.join(draft, "manifest"))
     return storage.read_stored(manifest, posixpath.join(location, "manifest"))
 
 
-def with_paths(manifest: DataFrame, location: str) -> DataFrame:
+def _with_paths(manifest: DataFrame, location: str) -> DataFrame:
     """Turn a manifest's `file` into the `path` it has once its folder is published."""
     path = F.concat(F.lit(posixpath.join(location, "")), "file")
     return manifest.withColumn("file", path).withColumnRenamed("file", "path")
@@ -243,12 +241,13 @@ def _publish(
     """Compute the report once; the workbooks and audit tables are made from the stored rows."""
     spark = report.sparkSession
     location = posixpath.join(output, REPORT_FOLDER)
+    headers = export_headers(report.drop("row_id").columns, headers or {}, options.header_map)
     with publishing(spark, location) as draft:
         table = storage.store(report, posixpath.join(draft, "table"))
         figures = audit(table)
         run_together(
             spark,
-            lambda: _export(table, draft, location, _export_headers(table, headers or {}), options),
+            lambda: _export(table, draft, location, headers, options),
             lambda: storage.store_all(figures, draft),
         )
     rows = storage.read_stored(report, posixpath.join(location, "table"))
@@ -262,12 +261,7 @@ def _export(
         return
     spark, name = table.sparkSession, options.workbook_name
     manifest = export_workbooks(table, draft, name, headers, shard_rows=options.shard_rows)
-    with_paths(manifest, location).write.parquet(posixpath.join(draft, "manifest"))
+    _with_paths(manifest, location).write.parquet(posixpath.join(draft, "manifest"))
     if not storage.exists(spark, posixpath.join(draft, f"{name}.xlsx")):
         header_only = [(f"{name}.xlsx", empty_workbook(headers))]
         write_files(spark.createDataFrame(header_only, "path string, file_bytes binary"), draft)
-
-
-def _export_headers(report: DataFrame, headers: Mapping[str, str]) -> dict[str, str]:
-    """All columns but `row_id`, in upper case unless `headers` says otherwise."""
-    return {name: headers.get(name, name.upper()) for name in report.columns if name != "row_id"}

@@ -4,16 +4,15 @@ They take the `workbooks` table; `sources.workbooks.read_workbook_folder` makes
 """
 
 import posixpath
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.functions.text import PLACEHOLDER
-from rollbook.jobs.reports import REPORT_NAME, PublishedReport, with_paths
 from rollbook.operators.columns import cast_columns, front_columns
-from rollbook.operators.joins import key_range
+from rollbook.operators.joins import broadcast_if_small, key_range
 from rollbook.operators.sheets import (
     pick_columns,
     rejected_sheets,
@@ -23,19 +22,12 @@ from rollbook.operators.sheets import (
     sheet_summaries,
 )
 from rollbook.plans.intakes import with_tags
-from rollbook.plans.reports import CURRENT_COLUMNS
-from rollbook.plans.uploads import counted_sheets, judge_requests, sheets_of_kind, uploaded_reports
-from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.schemas import CELL_TYPES, DIALECTS, INTAKE, TAGS, TypeMap, header_candidates
-from rollbook.sinks.files import write_files
+from rollbook.plans.uploads import counted_sheets, judge_requests, sheets_of_kind
+from rollbook.schemas import CELL_TYPES, DIALECTS, INTAKE, TypeMap, header_candidates
 from rollbook.sinks.keyed_table import KeyedTable
-from rollbook.sinks.publish import publish_with_rejects, publishing
-from rollbook.sinks.workbooks import empty_workbook, write_workbook_files
+from rollbook.sinks.publish import publish_with_rejects
 from rollbook.sources.workbooks import read_sheets
 
-# The rows of a large report are compressed by several tasks, this many at a time.
-_ROWS_PER_RUN = 4_096
-
 
 def publish_cells(workbooks: DataFrame, output: str) -> DataFrame:
     """Publish `<output>/cells`: every cell of every workbook, and unreadable ones as rejects."""
@@ -84,49 +76,6 @@ def publish_request_checks(workbooks: DataFrame, requests: DataFrame, output: st
     )
 
 
-def publish_uploaded_reports(
-    workbooks: DataFrame,
-    requests: DataFrame,
-    output: str,
-    dialects: Iterable[str] = ("current",),
-    rules: Rules = DEFAULT_RULES,
-) -> PublishedReport:
-    """Publish `<output>/request_reports`: one report workbook for each request that is 'ok'.
-
-    Beside `<request id>/final_enrolment_report.xlsx` lie the rows of all reports (`table`), each
-    report's path and tags (`manifest`), and the other requests with their faults (`rejects`).
-    """
-    spark = workbooks.sparkSession
-    location = posixpath.join(output, "request_reports")
-    headers = {name: name.upper() for name in CURRENT_COLUMNS}
-    file = F.concat_ws("/", "request_id", F.lit(f"{REPORT_NAME}.xlsx"))
-    is_ok = F.col("status") == "ok"
-    with (
-        storage.staged(counted_sheets(workbooks)) as sheets,
-        storage.staged(with_tags(judge_requests(sheets), requests)) as judged,
-        publishing(spark, location) as draft,
-    ):
-        reports = uploaded_reports(sheets, judged, requests, dialects, rules)
-        table = storage.store(reports, posixpath.join(draft, "table"))
-        run = ("request_id", F.floor(F.col("row_no") / _ROWS_PER_RUN))
-        in_runs = table.repartition(*run).sortWithinPartitions("request_id", "row_no")
-        placed = in_runs.withColumns({"file": file, "row_id": F.col("row_no")})
-        written = write_workbook_files(placed, draft, headers)
-        manifest = (
-            judged.where(is_ok)
-            .select("request_id", *TAGS, file.alias("file"))
-            .join(written.select("file", "data_rows"), "file", "left")
-            .fillna(0, subset="data_rows")
-        )
-        header_only = manifest.where(F.col("data_rows") == 0).select(
-            F.col("file").alias("path"), F.lit(empty_workbook(headers)).alias("file_bytes")
-        )
-        write_files(header_only, draft)
-        records = {"manifest": with_paths(manifest, location), "rejects": judged.where(~is_ok)}
-        storage.store_all(records, draft)
-    return PublishedReport(location, storage.read_stored(table, posixpath.join(location, "table")))
-
-
 class UnifiedApplications:
     """One typed table of the applications workbooks of every dialect, loaded incrementally.
 
@@ -146,7 +95,8 @@ class UnifiedApplications:
         ids = workbooks.where(F.col("kind") == "applications").select("workbook_id")
         with storage.staged(ids.join(self.loaded.read(), "workbook_id", "anti")) as new:
             if not new.isEmpty():
-                self._add(workbooks.where(key_range(new)).join(new, "workbook_id", "semi"))
+                near = workbooks.where(key_range(new))
+                self._add(near.join(broadcast_if_small(new), "workbook_id", "semi"))
 
     def rejects(self) -> DataFrame:
         """The workbooks that could not be read, with the reason."""

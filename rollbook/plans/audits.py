@@ -12,8 +12,9 @@ from rollbook.functions.numbers import MONEY_TOTAL, money, or_zero, ratio, whole
 from rollbook.functions.text import blank_to_null, is_blank, is_non_empty, strip
 from rollbook.operators.columns import cast_columns, present_columns, quoted
 from rollbook.operators.joins import join_lookup
-from rollbook.plans.agents import with_agent_records
-from rollbook.plans.applications import is_registered
+from rollbook.plans.agents import AGENT, with_agent_records
+from rollbook.plans.applications import is_registered, with_typed_id
+from rollbook.plans.fees import enrolled_entries
 from rollbook.rules import ENROLLED
 from rollbook.schemas import CELLS, CELL_TYPES, KINDS, Extracts, TypeMap
 
@@ -66,6 +67,43 @@ def stage_counts(applications: DataFrame, students: DataFrame, report: DataFrame
     return row_counts({"applications_loaded": applications, "report_rows": report}).union(reduced)
 
 
+def request_counts(extracts: Extracts, report: DataFrame) -> DataFrame:
+    """Each request's stage counts, and the rows of its `report` that fill each agent column."""
+
+    def per_student(rows: DataFrame) -> DataFrame:
+        return with_typed_id(rows).groupBy("request_id", "student_id").count()
+
+    def filled(name: str) -> Column:
+        shown = present_columns(report, [name, f"{name}_x", f"{name}_y"])
+        return reduce(operator.or_, (~is_blank(column) for column in shown), F.lit(False))
+
+    one = F.lit(1)
+    enrolled = {"fees_enrolled": F.col("count"), "fee_students": F.isnotnull("student_id")}
+    stages = (
+        (extracts.applications, {"applications_loaded": one}),
+        (per_student(extracts.agents), {"agents_deduplicated": one}),
+        (per_student(enrolled_entries(extracts.fees)), enrolled),
+        (report, {"report_rows": one, **{f"{name}_rows": filled(name) for name in AGENT}}),
+    )
+    tallies = (
+        rows.select("request_id", *(each.cast("bigint").alias(name) for name, each in adds.items()))
+        for rows, adds in stages
+    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    totals = (F.sum(name).alias(name) for name in stacked.columns[1:])
+    return stacked.groupBy("request_id").agg(*totals)
+
+
+def request_audit(judged: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each request's `request_counts` and their percentages; null unless `status` is 'ok'."""
+    figures = {name: F.col(name) for name in counts.drop("request_id").columns}
+    for name in AGENT:
+        figures[f"{name}_percent"] = ratio(100 * F.col(f"{name}_rows"), F.col("report_rows"))
+    is_ok = F.col("status") == "ok"
+    audited = join_lookup(judged, counts, ["request_id"])
+    return audited.withColumns({name: F.when(is_ok, or_zero(figures[name])) for name in figures})
+
+
 def split_by_bad_cells(
     extract: DataFrame, types: TypeMap = CELL_TYPES
 ) -> tuple[DataFrame, DataFrame]:

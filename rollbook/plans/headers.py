@@ -41,26 +41,13 @@ def detect_dialects(sheets: DataFrame) -> DataFrame:
     Overlap is shared headers over all headers of either; ties go to the newer dialect, and a
     workbook that shares none is 'unknown'.
     """
-
-    def fit(age: int, name: str) -> Column:
-        expected = DIALECTS[name].values()
-        matched = F.size(F.array_intersect("headers", text_array(expected)))
-        return F.struct(
-            (matched / (F.size("headers") + len(expected) - matched)).alias("overlap"),
-            F.lit(-age).alias("newness"),
-            F.lit(name).alias("dialect"),
-            matched.alias("matched"),
-            (len(expected) - matched).alias("missing"),
-        )
-
-    best = F.greatest(*(fit(age, name) for age, name in enumerate(DIALECTS)))
     matched = F.col("best.matched")
     return (
         sheet_summaries(readable(sheets))
-        .withColumn("best", best)
+        .withColumn("best", _best_fit(F.col("headers")))
         .select(
             "workbook_id",
-            F.when(matched > 0, F.col("best.dialect")).otherwise("unknown").alias("dialect"),
+            dialect_of(F.col("headers")).alias("dialect"),
             matched,
             F.when(matched > 0, F.col("best.missing")).otherwise(0).alias("missing"),
             (F.size("headers") - matched).alias("extra"),
@@ -68,6 +55,12 @@ def detect_dialects(sheets: DataFrame) -> DataFrame:
     )
 
 
+def dialect_of(headers: Column) -> Column:
+    """The dialect that `detect_dialects` finds for these headers."""
+    best = _best_fit(headers)
+    return F.when(best["matched"] > 0, best["dialect"]).otherwise("unknown")
+
+
 def count_enrolled_entries(sheets: DataFrame) -> DataFrame:
     """Per readable fees workbook, how many entries each kind of report keeps.
 
@@ -83,3 +76,18 @@ def count_enrolled_entries(sheets: DataFrame) -> DataFrame:
         .agg(or_zero(F.sum(F.size(enrolled))).alias("kept_current"))
         .withColumn("kept_library", kept_by_library.otherwise(F.col("data_rows")))
     )
+
+
+def _best_fit(headers: Column) -> Column:
+    def fit(age: int, name: str) -> Column:
+        expected = DIALECTS[name].values()
+        matched = F.size(F.array_intersect(headers, text_array(expected)))
+        return F.struct(
+            (matched / (F.size(headers) + len(expected) - matched)).alias("overlap"),
+            F.lit(-age).alias("newness"),
+            F.lit(name).alias("dialect"),
+            matched.alias("matched"),
+            (len(expected) - matched).alias("missing"),
+        )
+
+    return F.greatest(*(fit(age, name) for age, name in enumerate(DIALECTS)))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.functions.text import is_non_empty
+from rollbook.functions.numbers import money_total
+from rollbook.functions.text import PLACEHOLDER, is_non_empty
 from rollbook.operators.joins import join_lookup, key_range
 from rollbook.plans.applications import first_applications
 from rollbook.plans.reports import CURRENT_COLUMNS, current_report
@@ -39,6 +40,15 @@ def request_reports(
     return reports.select("row_id", "request_id", *TAGS, *CURRENT_COLUMNS)
 
 
+def report_figures(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each report's rows, those with an agent, and the sum of their commissionable amounts."""
+    return reports.groupBy(*keys).agg(
+        F.count("*").alias("report_rows"),
+        F.count_if(F.col("agent_code") != PLACEHOLDER).alias("rows_with_agent"),
+        money_total("commissionable_amount").alias("commissionable_total"),
+    )
+
+
 def only_requests(extracts: Extracts, requests: DataFrame) -> Extracts:
     """Narrow the extracts so that they give the reports of `requests` and no others.
 

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.numbers import money_or_zero, whole_number, whole_number_or_zero
-from rollbook.functions.text import PLACEHOLDER
+from rollbook.functions.text import PLACEHOLDER, text_array
 from rollbook.operators.columns import (
     add_missing_columns,
     cast_columns,
@@ -20,6 +21,7 @@ from rollbook.operators.columns import (
     rename_columns,
 )
 from rollbook.operators.joins import join_detail, join_sliced
+from rollbook.operators.ordering import number_rows
 from rollbook.plans.agents import (
     AGENT,
     POST_APP_AGENT,
@@ -42,6 +44,7 @@ from rollbook.plans.fees import (
 )
 from rollbook.rules import DEFAULT_RULES, ENROLLED, Rules
 from rollbook.schemas import CELL_TYPES, KINDS, Extracts, absent_cells
+from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
 NET_FIRST_MONTH = 7
 
@@ -163,42 +166,54 @@ def current_layout(
     return _lay_out(rename_columns(rows, FINAL_NAMES), [*scope, *CURRENT_COLUMNS])
 
 
-def previous_report(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def previous_report(
+    extracts: Extracts, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> DataFrame:
     """The earlier layout: programme code and title apart, and no text stripped or filled."""
-    rows = _hide_source(_enriched(conform(extracts), CLAMPED, rules), rules)
-    return _lay_out(rename_columns(rows, FINAL_NAMES), PREVIOUS_COLUMNS)
+    rows = _hide_source(_enriched(conform(extracts), CLAMPED, scope, rules), rules)
+    return _lay_out(rename_columns(rows, FINAL_NAMES), [*scope, *PREVIOUS_COLUMNS])
 
 
-def library_report(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def library_report(
+    extracts: Extracts, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> DataFrame:
     """The report with unclamped commission, where applicants without a usable id are student 0.
 
     It has its own rules for absent columns. Without an enrolment status every fee counts; without
     a programme code the course flags are unknown; without an agency column nothing falls back to
-    the agent record.
+    the agent record. Applications from several sheets list what theirs lacks as `absent`.
     """
     fees = add_missing_columns(extracts.fees, {"enrolment_status": ENROLLED})
     applications, agents, fees = conform(extracts._replace(fees=fees))
-    rows = _enriched(Extracts(_zero_ids(applications), _zero_ids(agents), fees), UNCLAMPED, rules)
-    when_absent = {
-        "program_code": {"pres_sessional_course": PLACEHOLDER, "summer_school": PLACEHOLDER},
-        "agency_code": {"agent_code": None},
-        "agency_name": {"agent_name": ""},
-    }
-    for cell, constants in when_absent.items():
-        if cell not in extracts.applications.columns:
-            rows = add_missing_columns(rows.drop(*constants), constants)
+    if "absent" not in applications.columns:
+        added = applications.drop(*extracts.applications.columns).columns
+        applications = applications.withColumn("absent", text_array(added).cast("array<string>"))
+    zero_filled = Extracts(_zero_ids(applications), _zero_ids(agents), fees)
+    # A report column, the cell that it needs, and its value without that cell.
+    when_absent = (
+        ("pres_sessional_course", "program_code", PLACEHOLDER),
+        ("summer_school", "program_code", PLACEHOLDER),
+        ("agent_code", "agency_code", None),
+        ("agent_name", "agency_name", ""),
+    )
+    rows = _enriched(zero_filled, UNCLAMPED, scope, rules).withColumns({
+        name: F.when(F.array_contains("absent", cell), value).otherwise(F.col(name))
+        for name, cell, value in when_absent
+    })
     rows = _hide_source(rows, rules).withColumn("country_of_domicile", F.col("domicile_desc"))
-    return _lay_out(rows, LIBRARY_COLUMNS)
+    return _lay_out(rows, [*scope, *LIBRARY_COLUMNS])
 
 
-def cohort_report(extracts: Extracts, year: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cohort_report(
+    extracts: Extracts, year: str, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> DataFrame:
     """One academic year's enrolled applications, naming the system behind each agent code.
 
     Commission is unclamped, and unusable ids in all three extracts meet at student 0.
     """
     applications, agents, fees = map(_zero_ids, extracts)
-    cohort = enrolled_cohort(applications, year, rules.first_month)
-    return _lay_out(_enriched(Extracts(cohort, agents, fees), UNCLAMPED, rules), COHORT_COLUMNS)
+    cohort = Extracts(enrolled_cohort(applications, year, rules.first_month), agents, fees)
+    return _lay_out(_enriched(cohort, UNCLAMPED, scope, rules), [*scope, *COHORT_COLUMNS])
 
 
 def net_report(extracts: Extracts, year: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -225,7 +240,9 @@ def net_report_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def detail_report(extracts: Extracts, scope: Sequence[str] = ()) -> DataFrame:
+def detail_report(
+    extracts: Extracts, scope: Sequence[str] = (), more_of_fees: Sequence[str] = ()
+) -> DataFrame:
     """Every application beside its agent record and each of its student's enrolled fee entries.
 
     The application's own agent ends in `_x` and the record's in `_y`. Unusable ids and amounts
@@ -233,7 +250,7 @@ def detail_report(extracts: Extracts, scope: Sequence[str] = ()) -> DataFrame:
     """
     applications, agents, fees = map(_zero_ids, conform(extracts))
     keys = [*scope, "student_id"]
-    entry = ["transaction_type", "sponsor_code", "enrolment_status", "amount"]
+    entry = ["transaction_type", "sponsor_code", "enrolment_status", "amount", *more_of_fees]
     rows = with_agent_records(applications, agents, scope).select(
         *scope,
         "row_id",
@@ -252,6 +269,15 @@ def detail_report(extracts: Extracts, scope: Sequence[str] = ()) -> DataFrame:
     return join_detail(rows, entries, keys).select(*rows.columns, *entry)
 
 
+def ordered_detail_report(extracts: Extracts, scope: Sequence[str]) -> DataFrame:
+    """The detail report of single sheets, whose `row_id` counts lines by application, then fee."""
+    fees = extracts.fees.withColumnRenamed("row_id", "fee_row_id")
+    rows = detail_report(extracts._replace(fees=fees), scope, ["fee_row_id"])
+    order = F.col("row_id") * MAX_SHEET_ROWS + F.coalesce("fee_row_id", F.lit(0))
+    rows = storage.stage(rows.withColumn("order", order).drop("row_id", "fee_row_id"))
+    return number_rows(rows, scope, "order", "row_id").drop("order")
+
+
 def fee_ledger(applications: DataFrame, fees: DataFrame) -> DataFrame:
     """Every enrolled fee entry behind each application, whichever request it came with.
 
@@ -265,9 +291,11 @@ def fee_ledger(applications: DataFrame, fees: DataFrame) -> DataFrame:
     return ledger.select(*rows.columns, *entry)
 
 
-def _enriched(extracts: Extracts, fee_rule: FeeRule, rules: Rules) -> DataFrame:
-    students = student_facts(extracts.agents, priced_entries(extracts.fees), fee_rule, rules=rules)
-    return enrich(classify(extracts.applications, rules), students, fee_rule, rules=rules)
+def _enriched(
+    extracts: Extracts, fee_rule: FeeRule, scope: Sequence[str], rules: Rules
+) -> DataFrame:
+    students = student_facts(extracts.agents, priced_entries(extracts.fees), fee_rule, scope, rules)
+    return enrich(classify(extracts.applications, rules), students, fee_rule, scope, rules)
 
 
 def _zero_ids(extract: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
-"""From each request's three uploaded workbooks to its report."""
+"""From each request's three uploaded workbooks to its report.
 
-from collections.abc import Iterable
+Uploads are in the order of `workbook_id`, unless the table has a column `arrival` that says more.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.text import text_array
 from rollbook.operators.columns import front_columns
-from rollbook.operators.joins import join_lookup
-from rollbook.operators.sheets import absent_headers, pick_columns, sheet_summaries
+from rollbook.operators.joins import broadcast_held, held_if_few, join_lookup
+from rollbook.operators.sheets import absent_headers, first_place, pick_columns, sheet_summaries
 from rollbook.plans.intakes import PER_REQUEST, request_reports
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import ESSENTIAL_CELLS, KINDS, Extracts, absent_cells, header_candidates
@@ -17,6 +21,13 @@ from rollbook.sources.workbooks import read_sheets
 
 # A request's status is the first of these that one of its workbooks has.
 STATUSES = ("missing_workbook", "unreadable_workbook", "missing_column", "ok")
+WORKBOOK_IDS = tuple(f"{kind}_workbook_id" for kind in KINDS)
+
+
+def upload_order(workbooks: DataFrame) -> Column:
+    """Orders workbooks from the first uploaded to the last."""
+    arrival = F.col("arrival" if "arrival" in workbooks.columns else "workbook_id")
+    return F.struct(arrival.alias("arrival"), "workbook_id")
 
 
 def sheets_of_kind(workbooks: DataFrame, kind: str, with_rows: bool = True) -> DataFrame:
@@ -26,67 +37,106 @@ def sheets_of_kind(workbooks: DataFrame, kind: str, with_rows: bool = True) -> D
 
 
 def counted_sheets(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
-    """The sheet of each request's last uploaded workbook of each kind; no other is decoded.
+    """The sheet of each request's last uploaded workbook of each kind.
 
-    Workbooks of unknown kinds keep their request on the list, but are not opened.
+    Files are decoded where they are read and never shuffled for this. Superseded ones are not
+    decoded either, unless there are too many to name in a broadcast. Workbooks of unknown kinds
+    keep their request on the list, but are not opened.
     """
-    latest = workbooks.groupBy("request_id", "kind").agg(F.max("workbook_id").alias("workbook_id"))
+    slot = ["request_id", "kind"]
+    ids = workbooks.select(*slot, "workbook_id", upload_order(workbooks).alias("order"))
+    latest = ids.groupBy(*slot).agg(F.max("order").alias("latest"))
+    superseded = join_lookup(ids, latest, slot).where(F.col("order") < F.col("latest"))
+    superseded = superseded.select("workbook_id")
     content = F.when(F.col("kind").isin(*KINDS), F.col("file_bytes"))
-    counted = workbooks.join(latest, "workbook_id", "semi").select(
-        "workbook_id", "request_id", "kind", content.alias("file_bytes")
-    )
-    return read_sheets(counted, with_rows)
+    files = workbooks.select("workbook_id", *slot, content.alias("file_bytes"))
+    if (few := held_if_few(superseded)) is not None:
+        counted = files.join(broadcast_held(few, superseded), "workbook_id", "anti")
+        return read_sheets(counted, with_rows)
+    return read_sheets(files, with_rows).join(storage.stage(superseded), "workbook_id", "anti")
 
 
-def judge_requests(sheets: DataFrame) -> DataFrame:
-    """Per request of the counted sheets: its `status`, and the first `failed_kind` that has it."""
+def judge_requests(sheets: DataFrame, *extra: Column) -> DataFrame:
+    """Per request of the counted sheets: its `status`, and the first `failed_kind` that has it.
 
-    def verdict(place: int, kind: str) -> Column:
-        essential = [header_candidates(kind)[cell] for cell in ESSENTIAL_CELLS[kind]]
-        status = (
-            F.when(F.col("error").isNotNull(), STATUSES.index("unreadable_workbook"))
-            .when(F.size(absent_headers(essential)) > 0, STATUSES.index("missing_column"))
-            .otherwise(STATUSES.index("ok"))
-        )
-        of_kind = or_zero(F.max(F.when(F.col("kind") == kind, status)))
-        return F.struct(of_kind.alias("status"), F.lit(place).alias("kind"))
-
-    worst = F.least(*(verdict(place, kind) for place, kind in enumerate(KINDS)))
-    failed_kind = F.when(F.col("status") != "ok", text_array(KINDS)[F.col("worst.kind")])
-    return (
-        sheet_summaries(sheets)
-        .groupBy("request_id")
-        .agg(worst.alias("worst"))
-        .withColumn("status", text_array(STATUSES)[F.col("worst.status")])
-        .select("request_id", "status", failed_kind.alias("failed_kind"))
-    )
+    `extra` are further aggregates over the request's workbooks.
+    """
+    grades = (F.max(F.when(F.col("kind") == kind, _grade())).alias(kind) for kind in KINDS)
+    graded = sheet_summaries(sheets).groupBy("request_id").agg(*grades, *extra)
+    return graded.withColumns(_verdict(map(F.col, KINDS))).drop(*KINDS)
 
 
-def sheet_extract(
-    sheets: DataFrame, kind: str, dialects: Iterable[str] = ("current",)
-) -> DataFrame:
-    """The counted sheets of one kind as an extract, whose `row_id` is unique within a request."""
-    of_kind = sheets.where(F.col("kind") == kind).drop("workbook_id", "kind")
-    rows = pick_columns(of_kind, header_candidates(kind, dialects), absent_cells(kind))
-    return rows.withColumnRenamed("row_no", "row_id")
+def judge_each_upload(sheets: DataFrame) -> DataFrame:
+    """As `judge_requests`, after each workbook in `order`, with the `WORKBOOK_IDS` that then count.
 
+    Only a few narrow columns pass through the window over a request's uploads.
+    """
+    so_far = Window.partitionBy("request_id").orderBy("order")
+    graded = sheet_summaries(sheets).withColumn("grade", _grade()).drop("headers", "error")
+    latest = {
+        kind: F.last(F.when(F.col("kind") == kind, F.struct("workbook_id", "grade")), True)
+        for kind in KINDS
+    }
+    ids = {name: F.col(f"{kind}.workbook_id") for name, kind in zip(WORKBOOK_IDS, KINDS)}
+    return (
+        graded.withColumns({kind: last.over(so_far) for kind, last in latest.items()})
+        .withColumns(ids | _verdict(F.col(f"{kind}.grade") for kind in KINDS))
+        .drop(*KINDS)
+    )
 
-def uploaded_reports(
+
+def sheet_extracts(
     sheets: DataFrame,
-    judged: DataFrame,
-    requests: DataFrame,
     dialects: Iterable[str] = ("current",),
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The tagged current report of each request that is 'ok', keyed by its sheet's `row_no`.
+    stand_ins: Mapping[str, str] | None = None,
+) -> Extracts:
+    """The counted sheets as extracts, whose `row_id` is unique within a request.
 
-    `dialects` says which headers to recognise in the applications sheets.
+    A row's `absent` lists the columns that its sheet lacks. They are filled from `stand_ins` and
+    else null; by default, text columns get the placeholder.
     """
-    accepted = judged.where(F.col("status") == "ok").select("request_id")
-    extracts = Extracts(
-        sheet_extract(join_lookup(sheets, accepted, PER_REQUEST, "semi"), "applications", dialects),
-        sheet_extract(sheets, "agents"),
-        sheet_extract(sheets, "fees"),
-    )
+
+    def extract(kind: str) -> DataFrame:
+        candidates = header_candidates(kind, dialects)
+        absent = (F.when(first_place(known).isNull(), cell) for cell, known in candidates.items())
+        of_kind = sheets.where(F.col("kind") == kind).drop("workbook_id", "kind")
+        of_kind = of_kind.withColumn("absent", F.array_compact(F.array(*absent)))
+        defaults = absent_cells(kind) if stand_ins is None else stand_ins
+        return pick_columns(of_kind, candidates, defaults).withColumnRenamed("row_no", "row_id")
+
+    return Extracts(*map(extract, KINDS))
+
+
+def sheets_of(requests: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The sheets that belong to `requests`."""
+    return join_lookup(sheets, requests.select("request_id"), PER_REQUEST, "semi")
+
+
+def uploaded_reports(
+    sheets: DataFrame, judged: DataFrame, requests: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The tagged current report of each request that is 'ok', keyed by its sheet's `row_no`."""
+    extracts = sheet_extracts(sheets_of(judged.where(F.col("status") == "ok"), sheets))
     reports = request_reports(extracts, requests, rules).withColumnRenamed("row_id", "row_no")
     return front_columns(reports, ["request_id", "row_no"])
+
+
+def _grade() -> Column:
+    """The place in `STATUSES` of what one workbook allows its request."""
+    grade = F.when(F.col("error").isNotNull(), STATUSES.index("unreadable_workbook"))
+    for kind in KINDS:
+        essential = [header_candidates(kind)[cell] for cell in ESSENTIAL_CELLS[kind]]
+        is_incomplete = (F.col("kind") == kind) & (F.size(absent_headers(essential)) > 0)
+        grade = grade.when(is_incomplete, STATUSES.index("missing_column"))
+    return grade.otherwise(STATUSES.index("ok"))
+
+
+def _verdict(grades: Iterable[Column]) -> dict[str, Column]:
+    """`status` and `failed_kind` from each kind's grade, which is null without a workbook."""
+    worst = F.least(*(
+        F.struct(or_zero(grade).alias("grade"), F.lit(place).alias("kind"))
+        for place, grade in enumerate(grades)
+    ))
+    status = text_array(STATUSES)[worst["grade"]]
+    failed_kind = F.when(status != "ok", text_array(KINDS)[worst["kind"]])
+    return {"status": status, "failed_kind": failed_kind}

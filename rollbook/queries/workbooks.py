@@ -1,6 +1,6 @@
-"""Reading, checking, conforming and reporting on uploaded workbooks."""
+"""Reading, checking and conforming uploaded workbooks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from rollbook.operators import sheets
 from rollbook.plans import headers
 from rollbook.plans.uploads import sheets_of_kind
 from rollbook.rules import DEFAULT_RULES
-from rollbook.schemas import DIALECTS, HEADERS, ZERO_FILLED_IDS, absent_cells, header_candidates
+from rollbook.schemas import HEADERS, ZERO_FILLED_IDS, absent_cells, header_candidates
 from rollbook.sources.tables import read_table, read_workbook_table
 from rollbook.sources.workbooks import read_sheets
 from rollbook.storage import scratch_folder
@@ -128,22 +128,5 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_from_workbooks(
-    spark: SparkSession, data_dir: str, dialects: Sequence[str] = ("current",)
-) -> DataFrame:
-    """The tagged report of every valid upload, each also written as its own workbook."""
-    return jobs.publish_uploaded_reports(
-        read_workbook_table(spark, data_dir),
-        read_table(spark, data_dir, "report_requests"),
-        scratch_folder(spark, "uploaded-reports"),
-        dialects,
-    ).rows
-
-
-def report_any_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same reports with older headers recognised too, so that their columns are not lost."""
-    return report_from_workbooks(spark, data_dir, list(DIALECTS))
-
-
 def _sheets(spark: SparkSession, data_dir: str, kind: str, with_rows: bool = True) -> DataFrame:
     return sheets_of_kind(read_workbook_table(spark, data_dir), kind, with_rows).drop("request_id")

@@ -9,9 +9,11 @@ from rollbook import storage
 from rollbook.operators.joins import join_detail, key_range
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.intakes import request_reports
-from rollbook.plans.reports import current_report
+from rollbook.plans.reports import current_report, detail_report
+from rollbook.plans.uploads import counted_sheets
 from rollbook.queries import analytics, quality, reports, steps
 from rollbook.sources.tables import read_extract_tables, read_table
+from rollbook.streaming.report import ReportStream
 
 ROWS = 120_000
 
@@ -77,6 +79,61 @@ def test_exact_copies_of_a_hot_detail_are_spread_over_tasks(cluster):
     assert largest_task_share(joined) < 0.12
 
 
+@pytest.mark.parametrize(("n_rows", "n_details"), [(10_000, 4_000), (6_000, 6_000), (300, 200_000)])
+def test_a_key_that_is_heavy_on_both_sides_is_cut_into_a_grid(spark, n_rows, n_details):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+
+    def side(count, name):
+        key = F.when(F.col("id") < count, -1).otherwise(F.col("id") - count)
+        return session.range(count + 30_000).select(key.alias("key"), F.col("id").alias(name))
+
+    joined = join_detail(side(n_rows, "row"), side(n_details, "detail"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows * n_details + 30_000 and max(sizes) < 0.12 * sum(sizes)
+
+
+def test_unusable_ids_in_the_detail_report_are_spread_over_tasks(cluster, typical_dir):
+    def unusable(count, **cells):
+        rows = cluster.range(count).selectExpr("id AS row_id", "concat('x', id) AS student_id")
+        return rows.withColumns(cells)
+
+    fees = unusable(4_000, enrolment_status=F.lit("EN"), amount=F.col("row_id").cast("string"))
+    extracts = read_extract_tables(cluster, typical_dir)
+    report = detail_report(extracts._replace(applications=unusable(10_000), fees=fees))
+    sizes = [size for _, size in report.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000_000 and max(sizes) < 0.12 * sum(sizes)
+
+
+def test_heavy_keys_too_many_to_broadcast_are_still_split(cluster, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.joins.FEW_ROWS", 0)
+    details = cluster.range(ROWS).select(a_third(1, F.col("id")).alias("key"), "id")
+    joined = join_detail(cluster.range(ROWS).toDF("key"), details, ["key"], rows_per_slice=1_000)
+    assert largest_task_share(joined) < 0.12
+
+
+@pytest.mark.parametrize("few_rows", [0, 1_000])
+def test_uploaded_files_are_never_shuffled(cluster, typical_dir, plan_of, monkeypatch, few_rows):
+    monkeypatch.setattr("rollbook.operators.joins.FEW_ROWS", few_rows)
+    workbooks = read_table(cluster, typical_dir, "workbooks")
+    sheets = counted_sheets(workbooks, with_rows=False)
+    assert not re.search(r"\) Exchange\nInput.*file_bytes", plan_of(sheets))
+    assert sheets.count() == workbooks.select("request_id", "kind").distinct().count()
+
+
+def test_a_small_lookup_reads_a_small_part_of_a_long_history(cluster, tmp_path):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster.conf.set("spark.sql.shuffle.partitions", "8")
+    history = ReportStream(cluster, str(tmp_path)).applications
+    for _ in range(2):
+        history.upsert(cluster.range(2_000_000).selectExpr("id * 7919 % 2000000 AS student_id"))
+    touched = cluster.createDataFrame([(3,), (1_999_990,), (None,)], "student_id bigint")
+    found = history.read(among=touched)
+    assert len(found.collect()) == 4
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 4 <= scan.metrics().apply("numOutputRows").value() < 0.05 * 4_000_000
+
+
 def test_one_large_group_is_numbered_by_many_tasks(cluster):
     numbered = number_rows(cluster.range(4 * ROWS), [], "id", "place")
     assert largest_task_share(numbered) < 0.12
@@ -86,9 +143,7 @@ def test_the_report_reads_and_shuffles_only_what_it_needs(cluster, typical_dir,
     # Only a plan that is not adaptive shows, before it runs, which shuffles are reused.
     cluster.conf.set("spark.sql.adaptive.enabled", "false")
     plan = plan_of(current_report(read_extract_tables(cluster, typical_dir)))
-    # One scan of each extract, and one of the applications' ids alone to find the heavy ones.
-    assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (4, 5)
-    assert "ReadSchema: struct<student_id:string>" in plan
+    assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (3, 4)
     assert "EqualTo(enrolment_status,EN)" in plan and "In(fee_type" in plan
     assert "study_level" not in plan and "received_at" not in plan
 

@@ -7,6 +7,7 @@ import pytest
 
 from rollbook import cli
 from rollbook.jobs import workbooks as jobs
+from rollbook.jobs.uploads import UploadedReports
 from rollbook.operators.sheets import pick_columns, sheet_summaries
 from rollbook.sources.workbooks import CHUNK_CELLS, read_sheets
 from rollbook.sources.xlsx import read_first_sheet
@@ -93,13 +94,14 @@ def test_a_folder_of_uploads_gives_one_workbook_per_valid_request(spark, tmp_pat
     assert cli.main(["uploads", f"--folder={tmp_path}/in", requests, f"--output={tmp_path}"]) == 0
 
     location = tmp_path / "request_reports"
-    manifest = spark.read.parquet(f"{location}/manifest").orderBy("request_id").collect()
+    published = UploadedReports(spark, str(location))
+    manifest = published.manifest.read().orderBy("request_id").collect()
     assert [(entry.uni_id, entry.data_rows) for entry in manifest] == [("U/1", 3), ("", 0)]
     assert manifest[0].path == f"{location}/1/final_enrolment_report.xlsx"
     sheets = [read_first_sheet(Path(entry.path).read_bytes()) for entry in manifest]
     assert [len(headers) for headers, _ in sheets] == [35, 35]
     assert [[row[0] for row in rows] for _, rows in sheets] == [["D1", "--", "B2"], []]
     assert_same_rows(
-        spark.read.parquet(f"{location}/rejects").select("request_id", "status"),
+        published.rejects.read().select("request_id", "status"),
         [(3, "unreadable_workbook"), (4, "missing_workbook")],
     )

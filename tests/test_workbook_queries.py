@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from rollbook.queries import reports_sql, steps_sql, streams, workbooks
+from rollbook.queries import uploads as uploaded
 from rollbook.schemas import CELL_TYPES, CELLS, DIALECTS, HEADERS, KINDS
 from tests.plain_xlsx import read_sheet
 from tests.support import assert_same_rows, loosely, run_sql, stored_rows, write_tables
@@ -241,13 +242,13 @@ def test_requests_are_validated(spark, data_dir):
 
 def test_uploads_become_reports(spark, data_dir, tmp_path):
     expected = uploaded_reports(data_dir, tmp_path, "* EXCLUDE (row_id, request_id)")
-    assert_same_rows(workbooks.report_from_workbooks(spark, data_dir), expected)
+    assert_same_rows(uploaded.report_from_workbooks(spark, data_dir), expected)
 
 
 def test_older_dialects_can_be_reported_too(spark, odd_dir, tmp_path):
     columns = "* EXCLUDE (row_id, request_id)"
     expected = uploaded_reports(odd_dir, tmp_path, columns, applications=in_any_dialect())
-    assert_same_rows(workbooks.report_any_dialect(spark, odd_dir), expected)
+    assert_same_rows(uploaded.report_any_dialect(spark, odd_dir), expected)
 
 
 def test_streamed_uploads_become_the_same_reports(spark, data_dir, tmp_path):
@@ -262,7 +263,9 @@ def test_streamed_uploads_become_the_same_reports(spark, data_dir, tmp_path):
         workbooks.header_audit,
         workbooks.unify_dialects,
         workbooks.rename_coalesce,
-        workbooks.report_from_workbooks,
+        uploaded.report_from_workbooks,
+        uploaded.report_layout_by_dialect,
+        uploaded.report_archive,
         streams.stream_report_requests,
     ],
 )
