@@ -52,7 +52,7 @@ def sliding(docs, items):
 def test_hits_are_those_of_sliding_windows(spark, typical_dir, tmp_path):
     passage = " ".join(prose(1, 14))
     items = [(900, passage), (1_000, passage), (1_000, "ho " * 12), (None, "no id"), (901, None)]
-    items += [(902, "?!"), (903, "two, WORDS"), (903, "two, WORDS"), (904, "straße"), (905, "école")]
+    items += [(902, "?!"), *[(903, "two, WORDS")] * 2, (904, "straße"), (905, "école")]
     items += stored_rows(typical_dir, "benchmark")
     docs = [(-1, f"{passage.upper()}; {passage[:-9]}"), (-2, "ho-" * 20_000), (-3, "ho " * 9)]
     docs += [(-4, " ".join(prose(2, 150_000)) + " " + passage), (-1, "same id")]
@@ -102,5 +102,6 @@ def test_only_contaminated_rows_go(spark):
 
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_an_empty_table_gives_no_hits(spark, tmp_path, docs, items):
-    result = queries.benchmark_overlap(spark, write_tables(tmp_path, documents=docs, benchmark=items))
+    write_tables(tmp_path, documents=docs, benchmark=items)
+    result = queries.benchmark_overlap(spark, str(tmp_path))
     assert_same_rows(result.drop("n_near_items"), sliding(docs, items))

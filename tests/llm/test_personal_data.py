@@ -81,7 +81,7 @@ def test_found_identifiers_vouch_for_further_patterns(spark, nothing_is_small, r
 
 def test_copies_and_mixed_company_give_no_confidence(spark):
     copies = ["ring us +1 555 010 0199"] * 50 + ["ring us 555 0100"]
-    mixed = [f"host number 10.0.0.{n}" for n in range(9)] + [f"host number 90000{n}" for n in range(9)]
+    mixed = [f"host number {start}{n}" for start in ("10.0.0.", "90000") for n in range(9)]
     assert discovered(spark, copies + mixed) == []
 
 

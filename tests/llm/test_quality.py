@@ -54,7 +54,7 @@ def test_without_both_classes_the_prior_decides(spark, docs, labels, scores):
 
 
 def test_words_in_like_company_get_like_vectors_however_the_rows_lie(spark):
-    texts = [f"feed your {pet} every morning" for pet in ("cat", "dog")] + ["we sell iron by weight"]
+    texts = ["feed your cat every morning", "feed your dog every morning", "we sell iron by weight"]
     docs = table(spark, "documents", enumerate(texts * 5))
     vectors = word_vectors.learn_context_vectors(docs.repartition(4))
     assert np.array_equal(vectors, word_vectors.learn_context_vectors(docs.coalesce(1)))

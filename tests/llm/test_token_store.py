@@ -31,7 +31,7 @@ def as_bytes(ids, kind="H"):
     return struct.pack(f"<{len(ids)}{kind}", *ids)
 
 
-def test_documents_read_back_in_the_order_of_their_ids(cluster, typical_dir, tmp_path, expected_ids):
+def test_documents_read_back_in_the_order_of_ids(cluster, typical_dir, tmp_path, expected_ids):
     docs = [*odd_documents(), *stored_rows(typical_dir, "documents")[::-1], (-5, "7" * 1_100_000)]
     result = queries.stored_token_ids(cluster, write_tables(tmp_path, documents=docs))
     rows = result.orderBy("start").collect()
@@ -46,7 +46,7 @@ def test_documents_read_back_in_the_order_of_their_ids(cluster, typical_dir, tmp
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("aJΣ's<=|>.1 \n\x1c\u00a0\u030c\u0338", max_size=30) | st.text(), max_size=5))
+@given(st.lists(st.text("aJΣ's<=|>.1 \n\x1c\xa0̸̌", max_size=30) | st.text(), max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoder, expected_ids, texts):
     arrays = encoder.serialize(pa.array(texts, pa.string()))
     assert arrays == [as_bytes(expected_ids(text)) for text in texts]
@@ -83,12 +83,13 @@ def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, encoder, t
 def test_single_documents_are_read_without_the_others(cluster, encoder, expected_ids, tmp_path):
     texts = [" ".join(prose(number, 9)) for number in range(300)]
     folder = tmp_path / "my store 100%"
-    token_store.write_token_store(table(cluster, "documents", enumerate(texts)), encoder, str(folder))
+    docs = table(cluster, "documents", enumerate(texts))
+    token_store.write_token_store(docs, encoder, str(folder))
     # Damage made up for the test: the first frame of every shard.
     for shard in folder.glob("*.tok"):
         shard.write_bytes(b"\0" * 8 + shard.read_bytes()[8:])
     found = token_store.read_token_store(cluster, str(folder), [1, 299, 5_000])
-    starts = {number: sum(len(expected_ids(text)) for text in texts[:number]) for number in (1, 299)}
+    starts = {key: sum(len(expected_ids(text)) for text in texts[:key]) for key in (1, 299)}
     assert_same_rows(
         found.drop("n_tokens"),
         [(number, start, expected_ids(texts[number])) for number, start in starts.items()],
