@@ -5,8 +5,6 @@ All but the last return the columns that they were given. Odd rows are treated a
 module describes: a text that is null or empty is scored, is no duplicate, and encodes to no ids.
 """
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result under the scratch root."""
-    folder = storage.scratch_folder(spark, "corpus")
+    """Apply the stages to `documents`, each to the stored result of the one before."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = storage.store(stage(spark, docs, sf_dir), posixpath.join(folder, name))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with storage.workspace(spark) as keep:
+        for stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return storage.stage(last(spark, docs, sf_dir))
