@@ -100,7 +100,8 @@ def encode(
     def bpe_encode(texts: pa.Array) -> pa.Array:
         return encode_texts(texts, *shared.value)
 
-    return bpe_encode(text)
+    # Without this mark, Spark would encode the text again for each use of its ids.
+    return bpe_encode.asNondeterministic()(text)
 
 
 def encode_corpus(docs: DataFrame, ranks: Ranks) -> DataFrame:
