@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.llm.batches import (
     ID_LISTS,
     Lexicon,
@@ -63,7 +64,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def corpus_lexicon(docs: DataFrame, ranks: Ranks, size: int = LEXICON_WORDS) -> Lexicon:
-    """The ids of the `size` most frequent words, of up to `LEXICON_WORD_BYTES`, in all `text`s."""
+    """The ids of the most frequent words in all `text`s: at most `size`, and no very long ones."""
     bound_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(ranks)
@@ -72,19 +73,25 @@ def corpus_lexicon(docs: DataFrame, ranks: Ranks, size: int = LEXICON_WORDS) ->
         for batch in batches:
             yield batch.append_column("ids", replay_merges(shared.value, batch["word"].to_pylist()))
 
-    table = (
+    counted = (
         docs.select("text")
         .mapInArrow(_count_words, "word string, occurrences bigint")
         .where(F.octet_length("word") <= LEXICON_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(size)
-        .select("word")
-        .repartition(context.defaultParallelism, "word")
-        .mapInArrow(encode_words, "word string, ids array<int>")
-        .toArrow()
     )
+    with storage.staged(counted) as counts:
+        # The cut is found on the few distinct counts, so no task has to sort the words.
+        levels = counts.groupBy("occurrences").count()
+        levels = levels.orderBy(F.desc("occurrences")).limit(size + 1).toArrow()
+        too_rare = levels["occurrences"].to_numpy()[np.cumsum(levels["count"]) > size]
+        table = (
+            counts.where(F.col("occurrences") > int(too_rare.max(initial=0)))
+            .select("word")
+            .repartition(context.defaultParallelism, "word")
+            .mapInArrow(encode_words, "word string, ids array<int>")
+            .toArrow()
+        )
     words, ids = (column.combine_chunks() for column in table.columns)
     return Lexicon(words.cast(pa.string()), ids.cast(ID_LISTS))
 
