@@ -1,8 +1,5 @@
 """Byte-level BPE encoding and decoding, by replaying the merges over a corpus's distinct words.
 
-Words are not encoded one by one. All of a word table lies in one array, an inverted index leads
-from each pair of tokens to its positions there, and the merges are applied in rank order.
-
 Spark counts the words of the whole corpus and replays the merges over the most frequent ones,
 whose ids are broadcast. Each task replays them over the rarer words that it meets. So every word
 gets its exact ids, and no text is shuffled.
@@ -12,11 +9,8 @@ expressions, so repeated rows, other columns and empty tables pass through as th
 """
 
 import base64
-import heapq
 import string
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +30,7 @@ from rollbook.llm.batches import (
     offsets_of,
     share,
 )
+from rollbook.llm.merge_replay import Merges
 
 # What a word is: merges never cross the border between two matches. Letters are those that the
 # installed `regex` knows; a tokenizer built on an older Unicode takes the newest ones for signs.
@@ -67,11 +62,11 @@ def corpus_lexicon(docs: DataFrame, ranks: Ranks, size: int = LEXICON_WORDS) ->
     """The ids of the most frequent words in all `text`s: at most `size`, and no very long ones."""
     bound_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(ranks)
+    shared = share(docs.sparkSession, Merges(ranks))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("ids", replay_merges(shared.value, batch["word"].to_pylist()))
+        if words := [word for batch in batches for word in batch["word"].to_pylist()]:
+            yield pa.record_batch({"word": words, "ids": shared.value.replay(words)})
 
     counted = (
         docs.select("text")
@@ -101,7 +96,7 @@ def encode(
 ) -> Column:
     """The token ids of a whole text. A lexicon made with the same ranks only saves work."""
     bound_batches(spark)
-    shared = share(spark, (ranks, lexicon or Lexicon()))
+    shared = share(spark, (Merges(ranks), lexicon or Lexicon()))
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
@@ -134,65 +129,13 @@ def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     return bpe_decode(ids)
 
 
-def encode_texts(texts: pa.Array, ranks: Ranks, lexicon: Lexicon) -> pa.ListArray:
+def encode_texts(texts: pa.Array, merges: Merges, lexicon: Lexicon) -> pa.ListArray:
     """The ids of a batch of texts, with one replay over all the words that the lexicon lacks."""
     stretches, words = _split(texts)
-    ids = lexicon.look_up(words.distinct, partial(replay_merges, ranks))
+    ids = lexicon.look_up(words.distinct, merges.replay)
     return stretches.spell_out(words.spell_out(ids))
 
 
-def replay_merges(ranks: Ranks, words: Sequence[str]) -> pa.ListArray:
-    """The ids of each word: lowest rank first, and among equal ranks the leftmost pair first.
-
-    A word that is itself a token is that token. The time is n log n in the bytes of all words.
-    """
-    encoded = [word.encode() for word in words]
-    data, bounds = b"".join(encoded), offsets_of([len(word) for word in encoded]).tolist()
-    # The token at position p is data[p:end[p]], and the one before it is at previous[p].
-    end, previous = list(range(1, len(data) + 1)), list(range(-1, len(data)))
-    borders = set(bounds)
-    # A pair is known by the rank of what it merges into. Entries of the index may be out of date.
-    pair_at: list[int | None] = [None] * len(data)
-    positions: dict[int, list[int]] = {}
-    waiting: list[int] = []
-
-    def index_pair(left: int) -> None:
-        right = end[left]
-        rank = pair_at[left] = None if right in borders else ranks.get(data[left : end[right]])
-        if rank in positions:
-            heapq.heappush(positions[rank], left)
-        elif rank is not None:
-            positions[rank] = [left]
-            heapq.heappush(waiting, rank)
-
-    for word, (start, stop) in zip(encoded, pairwise(bounds)):
-        if word in ranks:
-            end[start] = stop
-        else:
-            for position in range(start, stop - 1):
-                index_pair(position)
-
-    while waiting:
-        rank = waiting[0]
-        left = heapq.heappop(positions[rank])
-        if not positions[rank]:
-            del positions[heapq.heappop(waiting)]
-        if pair_at[left] == rank:
-            right = end[left]
-            end[left], end[right], pair_at[right] = end[right], 0, None
-            previous[end[left]] = left
-            index_pair(left)
-            if left not in borders:
-                index_pair(previous[left])
-
-    starts, position = [], 0
-    while position < len(data):
-        starts.append(position)
-        position = end[position]
-    ids = pa.array([ranks[data[start : end[start]]] for start in starts], pa.int32())
-    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), ids)
-
-
 def _split(texts: pa.Array) -> tuple[Words, Words]:
     """The texts' stretches between sure borders, and the words of the distinct stretches."""
     stretches = cut_texts(texts, _SURE_BORDERS)

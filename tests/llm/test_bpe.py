@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import bpe, queries
 from rollbook.llm.batches import Lexicon
+from rollbook.llm.merge_replay import Merges
 from tests.llm.corpus import odd_documents, stored_rows, table, write_tables
 from tests.support import assert_same_rows
 
@@ -30,6 +31,11 @@ def ranks(tokenizer_dir):
     return bpe.load_ranks(queries.tokenizer_file(queries.BYTE_RANKS, tokenizer_dir))
 
 
+@pytest.fixture(scope="module")
+def merges(ranks):
+    return Merges(ranks)
+
+
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
     return library(ranks).encode_ordinary
@@ -43,13 +49,14 @@ def test_documents_encode_as_in_the_library_and_decode(spark, typical_dir, tmp_p
 
     docs = [*stored_rows(typical_dir, "documents"), *odd_documents(), (-1, "so long " * 700_000)]
     result = queries.bpe_round_trip(spark, write_tables(tmp_path, documents=docs))
+    assert result._jdf.queryExecution().executedPlan().toString().count("bpe_encode(") == 1
     assert_same_rows(result, [expected(doc_id, text or "") for doc_id, text in docs])
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text("asltT'.!1 \n\t\x1c\u00a0é日🙂", max_size=30) | st.text(), max_size=5))
-def test_any_texts_encode_as_in_the_library(ranks, expected_ids, texts):
-    ids = bpe.encode_texts(pa.array(texts, pa.string()), ranks, Lexicon())
+def test_any_texts_encode_as_in_the_library(merges, expected_ids, texts):
+    ids = bpe.encode_texts(pa.array(texts, pa.string()), merges, Lexicon())
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
 
 
@@ -60,7 +67,7 @@ def test_every_assigned_character_is_classed_as_in_the_library():
     characters = map(chr, range(sys.maxunicode))
     assigned = (each for each in characters if unicodedata.category(each) not in ("Cn", "Co", "Cs"))
     text = "".join(f"a{each}\n1{each}\n!{each}\n" for each in assigned)
-    ids = bpe.encode_texts(pa.array([text]), probing, Lexicon())
+    ids = bpe.encode_texts(pa.array([text]), Merges(probing), Lexicon())
     assert ids.values.equals(pa.array(library(probing).encode_ordinary(text), pa.int32()))
 
 
@@ -72,7 +79,8 @@ def test_every_assigned_character_is_classed_as_in_the_library():
 def test_replay_is_exact_even_if_merges_come_before_their_parts(tokens, words):
     vocabulary = SINGLE_BYTES + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    assert bpe.replay_merges(ranks, words).to_pylist() == library(ranks).encode_ordinary_batch(words)
+    expected = library(ranks).encode_ordinary_batch(words)
+    assert Merges(ranks).replay(words).to_pylist() == expected
 
 
 def test_the_lexicon_holds_the_most_frequent_words_and_changes_no_id(spark, ranks, expected_ids):
