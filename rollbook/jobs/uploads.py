@@ -16,7 +16,7 @@ from rollbook import storage
 from rollbook.concurrency import run_together
 from rollbook.jobs.reports import REPORT_NAME
 from rollbook.operators.columns import fill_measures, front_columns
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import broadcast_held, held_if_few, join_lookup
 from rollbook.plans import audits
 from rollbook.plans.intakes import PER_REQUEST, report_figures, with_tags
 from rollbook.plans.layouts import LAYOUTS, Layout, assign_layouts, export_headers
@@ -141,11 +141,16 @@ class ReportArchive:
         def decoded(some: DataFrame) -> DataFrame:
             return read_sheets(some).withColumn("versions", F.lit(None).cast("int"))
 
+        def unseen(some: DataFrame, marks: DataFrame) -> DataFrame:
+            is_later = F.isnull("seen") | (F.col("order") > F.col("seen"))
+            return join_lookup(some, marks, PER_REQUEST).where(is_later).drop("seen")
+
         held = keep(self._held.read(among=known.select("request_id"), like=decoded(files)))
         seen = held.groupBy("request_id").agg(F.max("order").alias("seen"))
-        is_unseen = F.isnull("seen") | (F.col("order") > F.col("seen"))
-        unseen = join_lookup(decoded(files), seen, PER_REQUEST).where(is_unseen).drop("seen")
-        return unseen.unionByName(held)
+        # Files are left out before decoding only if that needs no shuffle of their bytes.
+        if (few := held_if_few(seen)) is not None:
+            return decoded(unseen(files, broadcast_held(few, seen))).unionByName(held)
+        return unseen(decoded(files), seen).unionByName(held)
 
     def _write_versions(
         self, versions: DataFrame, sheets: DataFrame, keep: storage.Keep

@@ -86,8 +86,8 @@ class UploadedReportStream(StreamJob):
         held = self.held.read(batch_id, among=touched, like=batch)
         counted = held.groupBy(*slot).agg(F.max("workbook_id").alias("held"))
         is_newer = F.col("held").isNull() | (F.col("workbook_id") > F.col("held"))
-        newer = join_lookup(spread(batch, "workbook_id"), counted, slot).where(is_newer)
-        self.held.upsert(counted_sheets(newer), number=batch_id)
+        arrived = join_lookup(counted_sheets(spread(batch, "workbook_id")), counted, slot)
+        self.held.upsert(arrived.where(is_newer).drop("held"), number=batch_id)
 
         with (
             storage.staged(self.held.read(among=touched)) as sheets,
