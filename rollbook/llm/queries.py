@@ -124,8 +124,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = storage.scratch_folder(spark, "tokens")
     encoder = DocumentEncoder(tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     token_store.write_token_store(read_table(spark, data_dir, "documents"), encoder, folder)
-    return token_store.read_token_store(spark, folder).select(
-        "doc_id", "start", "n_tokens", F.crc32(packed_ids(F.col("token_ids"))).alias("ids_crc32")
+    return token_store.read_token_store(spark, folder, packed=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.llm.batches import BATCH_BYTES, bound_batches, offsets_of, share
+from rollbook.llm.batches import BATCH_BYTES, bound_batches, offsets_of, serialize_ids, share
 from rollbook.llm.tokenizing import DocumentEncoder
 from rollbook.operators.ordering import preceding_total
 from rollbook.sinks.files import TaskOutput
@@ -45,7 +45,7 @@ _ENTRY = np.dtype(
     [("doc_id", "<i8"), ("no_id", "?"), ("offset", "<i8"), ("n_bytes", "<u4"), ("n_tokens", "<u4")]
 )
 _SHARDS = "shard int, n_docs bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint"
-_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids array<int>"
+_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint"
 
 
 def write_token_store(
@@ -90,12 +90,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_store(
-    spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None
+    spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None, packed: bool = False
 ) -> DataFrame:
     """Each document's `doc_id`, `start` (the tokens before it), `n_tokens` and `token_ids`.
 
     With `doc_ids`, only their shards are opened and only their frames are read. A shard that was
-    written with another dictionary fails the read.
+    written with another dictionary fails the read. If `packed`, the ids are not an array but the
+    bytes of little-endian unsigned 32-bit integers, as a training loader takes them.
     """
     shards = read_manifest(spark, folder)
     if doc_ids is not None:
@@ -112,9 +113,10 @@ def read_token_store(
             for row in batch.to_pylist():
                 location = posixpath.join(path, _shard_name(row["shard"]))
                 with filesystem.open_input_file(location) as file:
-                    yield from _read_shard(file, dictionary, row["start"], doc_ids)
+                    yield from _read_shard(file, dictionary, row["start"], doc_ids, packed)
 
-    return shards.repartitionByRange(max(shards.count(), 1), "shard").mapInArrow(read, _DOCUMENTS)
+    schema = f"{_DOCUMENTS}, token_ids {'binary' if packed else 'array<int>'}"
+    return shards.repartitionByRange(max(shards.count(), 1), "shard").mapInArrow(read, schema)
 
 
 def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, sample_documents: int) -> bytes:
@@ -169,7 +171,7 @@ def _describe_shard(shard: int, index: np.ndarray) -> pa.RecordBatch:
 
 
 def _read_shard(
-    file: pa.NativeFile, dictionary: bytes, start: int, doc_ids: Sequence[int] | None
+    file: pa.NativeFile, dictionary: bytes, start: int, doc_ids: Sequence[int] | None, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     footer_at = file.seek(file.size() - struct.calcsize(_FOOTER))
     count, id_bytes, digest, magic = struct.unpack(_FOOTER, file.read())
@@ -189,11 +191,12 @@ def _read_shard(
         frames = pa.BufferReader(file.read_at(entries["n_bytes"].sum(), entries["offset"][0]))
         arrays = (decompressor.decompress(frames.read(size)) for size in entries["n_bytes"])
         ids = np.frombuffer(b"".join(arrays), f"<u{id_bytes}").astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets_of(entries["n_tokens"]), ids)
         yield pa.record_batch({
             "doc_id": pa.array(entries["doc_id"].copy(), mask=entries["no_id"].copy()),
             "start": starts[run],
             "n_tokens": entries["n_tokens"].astype(np.int64),
-            "token_ids": pa.ListArray.from_arrays(offsets_of(entries["n_tokens"]), ids),
+            "token_ids": pa.array(serialize_ids(lists, "<u4")) if packed else lists,
         })
 
 
