@@ -28,6 +28,7 @@ from rollbook.llm.batches import (
     cut_table,
     cut_texts,
     offsets_of,
+    serialize_ids,
     share,
 )
 from rollbook.llm.merge_replay import Merges
@@ -115,20 +116,38 @@ def encode_corpus(docs: DataFrame, ranks: Ranks) -> DataFrame:
 def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     """The bytes that token ids stand for; null if one of them is null or not in the vocabulary."""
     bound_batches(spark)
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    shared = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    shared = spark.sparkContext.broadcast(_tokens_by_id(ranks))
 
     @F.arrow_udf("binary")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = shared.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"")
+        return _decode_lists(lists, shared.value)
 
     return bpe_decode(ids)
 
 
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Each row's `doc_id`, the `packed_ids` of its `text`, and the bytes `decoded` from those.
+
+    Ids are packed as little-endian unsigned 32-bit integers. One Python worker does both steps,
+    where `encode` and `decode` with the ids kept in between would take two.
+    """
+    lexicon = corpus_lexicon(docs, ranks)
+    shared = share(docs.sparkSession, (Merges(ranks), lexicon, _tokens_by_id(ranks)))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merges, known_words, tokens = shared.value
+        for batch in batches:
+            ids = encode_texts(batch["text"], merges, known_words)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "packed_ids": pa.array(serialize_ids(ids, "<u4"), pa.binary()),
+                "decoded": _decode_lists(ids, tokens),
+            })
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return texts.mapInArrow(there_and_back, "doc_id bigint, packed_ids binary, decoded binary")
+
+
 def encode_texts(texts: pa.Array, merges: Merges, lexicon: Lexicon) -> pa.ListArray:
     """The ids of a batch of texts, with one replay over all the words that the lexicon lacks."""
     stretches, words = _split(texts)
@@ -136,6 +155,20 @@ def encode_texts(texts: pa.Array, merges: Merges, lexicon: Lexicon) -> pa.ListAr
     return stretches.spell_out(words.spell_out(ids))
 
 
+def _tokens_by_id(ranks: Ranks) -> pa.BinaryArray:
+    """The last entry, which is null, stands for every unknown id."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+
+def _decode_lists(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    spelt = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, spelt), b"")
+
+
 def _split(texts: pa.Array) -> tuple[Words, Words]:
     """The texts' stretches between sure borders, and the words of the distinct stretches."""
     stretches = cut_texts(texts, _SURE_BORDERS)

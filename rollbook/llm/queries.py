@@ -21,7 +21,6 @@ from rollbook.llm import (
     url_filter,
     web_archives,
 )
-from rollbook.llm.batches import packed_ids
 from rollbook.llm.tokenizing import DocumentEncoder
 from rollbook.sources.tables import table_location
 
@@ -70,12 +69,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = bpe.load_ranks(tokenizer_file(BYTE_RANKS))
-    ids = F.col("token_ids")
-    return bpe.encode_corpus(read_table(spark, data_dir, "documents"), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, ids, ranks), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("packed_ids") / 4).alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

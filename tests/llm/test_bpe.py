@@ -49,7 +49,6 @@ def test_documents_encode_as_in_the_library_and_decode(spark, typical_dir, tmp_p
 
     docs = [*stored_rows(typical_dir, "documents"), *odd_documents(), (-1, "so long " * 700_000)]
     result = queries.bpe_round_trip(spark, write_tables(tmp_path, documents=docs))
-    assert result._jdf.queryExecution().executedPlan().toString().count("bpe_encode(") == 1
     assert_same_rows(result, [expected(doc_id, text or "") for doc_id, text in docs])
 
 
@@ -92,6 +91,13 @@ def test_the_lexicon_holds_the_most_frequent_words_and_changes_no_id(spark, rank
     assert_same_rows(ids, [(expected_ids(text),) for text in texts])
 
 
+def test_ids_that_are_used_twice_are_computed_once(spark, ranks):
+    ids = bpe.encode(spark, F.col("text"), ranks).alias("ids")
+    encoded = table(spark, "documents", [(1, "a")]).select(ids)
+    both = encoded.withColumn("decoded", bpe.decode(spark, F.col("ids"), ranks))
+    assert both._jdf.queryExecution().executedPlan().toString().count("bpe_encode(") == 1
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
     rows = [([ranks[b"a"], ranks[b"\xff"]],), ([],), (None,), ([-1],), ([10**6],), ([None],)]
     ids = spark.createDataFrame(rows, "ids array<int>")
