@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # This zone skipped 30 December 2011, so any use of the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
