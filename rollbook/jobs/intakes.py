@@ -16,6 +16,7 @@ from rollbook.plans.intakes import (
     report_figures,
     request_reports,
     sending_order,
+    with_tags,
 )
 from rollbook.plans.reports import current_report
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -30,23 +31,27 @@ class RequestReports:
     fixed, and tags that are empty or hold '/' are stored as ordinary values. Within a folder the
     rows are sorted by intake, so a reader skips the row groups of the others. `buckets` must stay
     the same for the life of the table.
+
+    A request that is reported again may have other tags. So the folders that each request has been
+    in are kept on record, and a change clears it in all of them. No reader needs another folder.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, buckets: int = 16, rules: Rules = DEFAULT_RULES
     ):
-        self._table = KeyedTable(spark, location, PER_REQUEST, ["intake_bucket"], INTAKE)
+        place = [*PER_REQUEST, "intake_bucket"]
+        self._table = KeyedTable(spark, location, place, ["intake_bucket"], INTAKE)
+        self._places = KeyedTable(spark, posixpath.join(location, "places"), keys=())
         self._buckets = buckets
         self._rules = rules
 
     def publish(self, extracts: Extracts, requests: DataFrame) -> None:
         """Report on every request with applications in `extracts`, replacing only their rows."""
-        self._table.upsert(self._reports(extracts, requests))
+        self._replace(extracts.applications, extracts, requests)
 
     def rerun(self, extracts: Extracts, requests: DataFrame) -> None:
         """Report on `requests` alone. One that no longer has applications loses its rows."""
-        rows = self._reports(only_requests(extracts, requests), requests)
-        self._table.upsert(rows, cleared=requests)
+        self._replace(requests, only_requests(extracts, requests), requests)
 
     def read(self) -> DataFrame:
         """All stored reports."""
@@ -56,11 +61,17 @@ class RequestReports:
         """The stored reports of one university and intake."""
         in_bucket = F.col("intake_bucket") == self._bucket(F.lit(uni_id), F.lit(intake_id))
         tagged = (F.col("uni_id") == uni_id) & (F.col("intake_id") == intake_id)
-        return self._table.read().where(in_bucket & tagged).drop("intake_bucket")
-
-    def _reports(self, extracts: Extracts, requests: DataFrame) -> DataFrame:
+        return self._table.read(within=in_bucket).where(tagged).drop("intake_bucket")
+
+    def _replace(self, replaced: DataFrame, extracts: Extracts, requests: DataFrame) -> None:
+        """Places are recorded first: after a stop, one that holds no rows does no harm."""
+        bucket = self._bucket(*map(F.col, INTAKE)).alias("intake_bucket")
+        ids = replaced.select("request_id").distinct()
+        places = with_tags(ids, requests, INTAKE).select("request_id", bucket)
+        earlier = self._places.read(among=ids, like=places).distinct()
+        self._places.upsert(places.subtract(earlier))
         reports = request_reports(extracts, requests, self._rules)
-        return reports.withColumn("intake_bucket", self._bucket(*map(F.col, INTAKE)))
+        self._table.upsert(reports.select("*", bucket), cleared=earlier)
 
     def _bucket(self, uni_id: Column, intake_id: Column) -> Column:
         return F.pmod(F.xxhash64(uni_id, intake_id), F.lit(self._buckets))

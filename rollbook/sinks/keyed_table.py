@@ -87,12 +87,14 @@ class KeyedTable:
         before: int | None = None,
         among: DataFrame | None = None,
         like: DataFrame | None = None,
+        within: Column | None = None,
     ) -> DataFrame:
         """The current rows, or those before a commit number.
 
         With `among`, only rows that match one of its rows are read, and only their versions are
-        compared; it may have some or all of the key columns. If nothing has been committed, the
-        result is empty with the columns of `like`.
+        compared; it may have some or all of the key columns. A condition on key columns, `within`,
+        does the same. If nothing has been committed, the result is empty with the columns of
+        `like`.
         """
         commits = self.commits(before)
         if not commits:
@@ -100,6 +102,8 @@ class KeyedTable:
                 raise FileNotFoundError(f"nothing has been committed to {self.location}")
             return like.limit(0)
         rows = self._scan(commits)
+        if within is not None:
+            rows = rows.where(within)
         if among is not None:
             rows = self._matching(rows, among.distinct())
         return _visible(self._newest(rows, commits))

@@ -1,5 +1,6 @@
 """Reruns, resent intakes and interrupted backlogs."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -49,9 +50,17 @@ def test_a_rerun_replaces_only_its_own_requests(spark, requests, tmp_path):
 def test_one_intake_is_read_without_the_other_folders(spark, requests, tmp_path, capsys):
     reports = RequestReports(spark, str(tmp_path))
     reports.publish(sent(spark, STUDENTS), requests)
+    retagged = table(spark, "report_requests", [{"request_id": 1, "uni_id": "U 2"}])
+    reports.publish(sent(spark, {1: ["13"]}), retagged)
+    assert_same_rows(figures(reports.read_intake("U 1", "2024/09")), [(2, 10, 2000), (3, 12, 3000)])
+    assert_same_rows(figures(reports.read_intake("U 2", "")), [(1, 13, 1000)])
+    assert reports.read().count() == 4
+
     reports.read_intake("U 1", "2024/09").explain("formatted")
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(intake_bucket" in plan and "EqualTo(uni_id,U 1)" in plan
+    scans = re.findall("PartitionFilters: .*", plan)
+    assert len(scans) == plan.count("ReadSchema") and "EqualTo(uni_id,U 1)" in plan
+    assert all(re.search(r"intake_bucket#\w+ = ", scan) for scan in scans)
 
 
 def test_long_request_lists_narrow_the_reports_without_a_broadcast(spark, requests, monkeypatch):
