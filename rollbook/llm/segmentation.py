@@ -1,7 +1,8 @@
 """Splitting run-together names into words, by the Viterbi path under a unigram model.
 
 The vocabulary grows with the corpus, so it is never broadcast. Each distinct name asks for the
-counts of its own substrings through a join, and a task finds the best path through those.
+counts of its own substrings through a join, and a task finds the best path through those. The cost
+of a name is linear in its length.
 """
 
 import math
@@ -33,22 +34,24 @@ def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     @F.arrow_udf("array<string>")
     def viterbi(texts: pa.Array, lattices: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), lattices.to_pylist())
-        paths = [best_split(name, dict(counts), total) for name, counts in rows]
+        paths = [best_split(name, dict(counts or ()), total) for name, counts in rows]
         return pa.array(paths, pa.list_(pa.string()))
 
-    name, start = F.col("name"), F.col("start")
-    lengths = F.sequence(F.lit(1), F.least(F.length(name) - start + 1, F.lit(LONGEST_WORD)))
+    # Names with the same hash would only be offered counts that they do not need.
+    names = names.select("name").distinct().withColumn("hash", F.xxhash64("name"))
+    from_each_letter = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{LONGEST_WORD}}}))."), 1)
     substrings = (
-        names.select("name")
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .withColumn("length", F.explode(lengths))
-        .select("name", name.substr(start, F.col("length")).alias("word"))
+        names.select("hash", F.explode(from_each_letter).alias("ahead"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .select("hash", F.left("ahead", F.col("length")).alias("word"))
     )
-    known = F.collect_set(F.when(F.isnotnull("count"), F.struct("word", "count")))
-    lattices = join_lookup(substrings, vocabulary, ["word"]).groupBy("name")
-    lattices = lattices.agg(F.map_from_entries(known).alias("counts"))
-    return lattices.select("name", viterbi("name", "counts").alias("words"))
+    lattices = (
+        join_lookup(substrings, vocabulary, ["word"], "inner")
+        .groupBy("hash")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counts"))
+    )
+    words = viterbi("name", "counts").alias("words")
+    return names.join(lattices, "hash", "left").select("name", words)
 
 
 def best_split(name: str, counts: Mapping[str, int], total: int) -> list[str]:

@@ -33,7 +33,6 @@ BLOCK_WORDS = (
 SMOOTHING = 0.5
 # Exact sums keep the scores independent of the order of rows.
 _WEIGHT = "decimal(18,9)"
-_URL = ["host", "path"]
 
 
 class Rule(NamedTuple):
@@ -55,24 +54,25 @@ def judge_urls(
     A row has `page_id`, `host`, `path`, the longest fitting `rule`, the `verdict`, and the model's
     `block_score` from 0 to 1. Of equally long rules the longer host wins, and then `block`.
     """
-    addressed = pages.select("page_id", *split_url(F.col("url")))
-    urls = addressed.select(*_URL)
+    addressed = _addresses(pages, "page_id")
+    urls = addressed.drop("page_id")
     if examples is not None:
-        examples = examples.select(*split_url(F.col("url")), "blocked").dropna().distinct()
-        urls = urls.union(examples.select(*_URL))
+        examples = _addresses(examples, "blocked").dropna()
+        urls = urls.union(examples.drop("blocked"))
+        examples = examples.select("url_key", "blocked").distinct()
 
     with storage.workspace(pages.sparkSession) as keep:
         urls = keep(urls.distinct())
         tokens = keep(url_tokens(urls, keep(_vocabulary(pages, block_words))))
         if examples is None:
             marked = (F.col("field") == "host") & F.col("word").isin(*block_words)
-            examples = tokens.groupBy(*_URL).agg(F.max(marked).alias("blocked"))
-        scores = _naive_bayes(urls, tokens, keep(examples), keep)
-        judged = join_lookup(scores, _longest_rules(urls, rules), _URL)
+            examples = tokens.groupBy("url_key").agg(F.max(marked).alias("blocked"))
+        scores = _naive_bayes(urls.select("url_key"), tokens, keep(examples), keep)
+        judged = scores.join(_longest_rules(urls, rules), "url_key", "left")
         by_model = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
         judged = storage.stage(judged.withColumn("verdict", F.coalesce("verdict", by_model)))
-    columns = ["page_id", *_URL, "rule", "verdict", "block_score"]
-    return join_lookup(addressed, judged, _URL).select(*columns)
+    columns = ["page_id", "host", "path", "rule", "verdict", "block_score"]
+    return join_lookup(addressed, judged, ["url_key"]).select(*columns)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -83,15 +83,24 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def url_tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The distinct segmented `word`s of each (host, path), with the `field` that they are from.
+    """The distinct segmented `word`s of each (url_key, host, path), by `url_key` and `field`.
 
     Counting a word once keeps one endless URL, as a crawler trap makes, from swamping the model.
     """
     fields = F.create_map(F.lit("host"), "host", F.lit("path"), "path")
-    names = urls.select(*_URL, F.explode(fields).alias("field", "text"))
-    names = names.select(*_URL, "field", F.explode(letter_runs(F.col("text"))).alias("name"))
+    names = urls.select("url_key", F.explode(fields).alias("field", "text"))
+    names = names.select("url_key", "field", F.explode(letter_runs(F.col("text"))).alias("name"))
     segmented = join_lookup(names, segment_names(names, vocabulary), ["name"], "inner")
-    return segmented.select(*_URL, "field", F.explode("words").alias("word")).distinct()
+    return segmented.select("url_key", "field", F.explode("words").alias("word")).distinct()
+
+
+def _addresses(rows: DataFrame, carried: str) -> DataFrame:
+    """The `carried` column, the `host` and `path` of `url`, and their 128-bit digest `url_key`.
+
+    Words travel with the digest, or a long URL would be copied once for each word in it.
+    """
+    digest = F.substring(F.unhex(F.sha2(F.concat("host", "path"), 256)), 1, 16)
+    return rows.select(carried, *split_url(F.col("url"))).withColumn("url_key", digest)
 
 
 def _vocabulary(pages: DataFrame, block_words: Sequence[str]) -> DataFrame:
@@ -112,7 +121,7 @@ def _naive_bayes(
     """Each of `urls` with its `block_score`. A word that no example has says nothing."""
     token = ["field", "word"]
     tallies = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
-    counts = keep(tokens.join(examples, _URL).groupBy(*token).agg(*tallies))
+    counts = keep(tokens.join(examples, "url_key").groupBy(*token).agg(*tallies))
     kinds, bad_tokens, good_tokens = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
     bad_urls, good_urls = examples.agg(*tallies).first()
     if not bad_urls or not good_urls:
@@ -123,11 +132,11 @@ def _naive_bayes(
 
     weight = (log_share("bad", bad_tokens) - log_share("good", good_tokens)).cast(_WEIGHT)
     weights = broadcast_if_small(counts.select(*token, weight.alias("weight")))
-    evidence = join_lookup(tokens, weights, token, "inner").groupBy(*_URL)
+    evidence = join_lookup(tokens, weights, token, "inner").groupBy("url_key")
     evidence = evidence.agg(F.sum("weight").cast("double").alias("evidence"))
     log_odds = F.log(F.lit(bad_urls / good_urls)) + F.coalesce("evidence", F.lit(0.0))
     score = (1 + F.tanh(log_odds / 2)) / 2
-    return urls.join(evidence, _URL, "left").select(*_URL, score.alias("block_score"))
+    return urls.join(evidence, "url_key", "left").select("url_key", score.alias("block_score"))
 
 
 def _longest_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -145,9 +154,9 @@ def _longest_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         urls.withColumn("suffix", F.explode(F.array_distinct(F.array(*suffixes))))
         .join(broadcast_if_small(table), "suffix")
         .where(F.col("path").startswith(F.col("prefix")))
-        .groupBy(*_URL)
+        .groupBy("url_key")
         .agg(F.max(ranked).alias("longest"))
-        .select(*_URL, "longest.rule", "longest.verdict")
+        .select("url_key", "longest.rule", "longest.verdict")
     )
 
 

@@ -85,6 +85,28 @@ def test_block_words_teach_their_company_and_spare_longer_words(spark):
     assert_same_rows(judged.select("host"), [(f"{host}.org",) for host in blocked])
 
 
+def test_endless_names_and_paths_are_judged_to_their_last_word(cluster, nothing_is_small):
+    urls = [
+        f"http://{'gardenriver' * 20_000}casino.org/",
+        f"http://news.org/{'school/library/' * 40_000}",
+    ]
+    pages = table(cluster, "pages", [(number, url, PAGE) for number, url in enumerate(urls)])
+    judged = url_filter.judge_urls(pages).select("page_id", "verdict")
+    assert_same_rows(judged, [(0, "block"), (1, "allow")])
+
+
+def test_names_are_split_as_with_the_whole_vocabulary(spark):
+    counts = {"a": 3, "ab": 5, "𝒳é": 4, "b" * segmentation.LONGEST_WORD: 2}
+    names = ["aab", "zzz", "a𝒳é𝒳éab", "b" * 70, "aab"]
+    segmented = segmentation.segment_names(
+        spark.createDataFrame([(name,) for name in names], "name string"),
+        spark.createDataFrame(list(counts.items()), "word string, count bigint"),
+    )
+    total = sum(counts.values())
+    expected = [(name, segmentation.best_split(name, counts, total)) for name in set(names)]
+    assert sorted(map(tuple, segmented.collect())) == sorted(expected)
+
+
 @settings(deadline=None, database=None)
 @given(
     st.text("abc", min_size=1, max_size=9),
