@@ -1,12 +1,14 @@
 """Near-duplicate embeddings: every pair from a cosine on, by a dual traversal of cover trees.
 
 Spark builds and walks the top of the tree. The vectors of a label are split around pivots, level by
-level, until each *cell* fits a task; at each level, pairs of cells whose covering radii cannot
-bridge their distance are dropped. Each remaining pair of cells goes to a task, which goes on with
-the cover trees of the two. Tasks return counts and spanning edges, never the pairs themselves.
+level, until each *cell* fits a task. At each level, a pair of cells is dropped if its covering
+radii cannot bridge its distance, and linked whole if they cannot stretch it too far; so a family of
+near copies costs linear work. Each remaining pair of cells goes to a task, which goes on with the
+cover trees of the two. Tasks return counts and spanning edges, never the pairs themselves.
 
 The result is exact. How much is pruned depends on the data: evenly spread vectors of many
-dimensions leave most pairs of cells, so that the work grows with the square of a label's size.
+dimensions leave most pairs of cells, so that the work grows with the square of a label's size. So
+does a loose family, whose members are further apart than half the distance that links.
 
 Vectors that are null, empty or zero, that hold a null or non-finite number, or that lack a label or
 an id are linked with nothing; nor are vectors of different lengths linked. Rows with the same id
@@ -14,6 +16,8 @@ are one vector, the greatest by (label, embedding). Other columns are ignored, a
 gives an empty result.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -50,8 +54,9 @@ def group_near_vectors(
             .groupBy("label", "unit")
             .agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
         )
-        found = keep(_link_cells(_meeting_cells(points, cosine, cell_size, keep), cosine))
-        stars = contract_to_stars(found.select(F.col("point").alias("high"), "low"))
+        found = keep(_traverse(points, cosine, cell_size, keep))
+        ends = F.greatest("point", "companion"), F.least("point", "companion")
+        stars = contract_to_stars(found.select(*ends).toDF("high", "low"))
         links = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
 
         linked = points.join(links, "point", "left").withColumn("component_id", F.col("point"))
@@ -93,14 +98,12 @@ def _distance(vector: Column | str, other: Column | str) -> Column:
     return _norm(F.zip_with(vector, other, lambda a, b: a - b))
 
 
-def _meeting_cells(
-    points: DataFrame, cosine: float, cell_size: int, keep: storage.Keep
-) -> DataFrame:
-    """Each point with its `cell`, once for each `other` cell in which it may have a link.
+def _traverse(points: DataFrame, cosine: float, cell_size: int, keep: storage.Keep) -> DataFrame:
+    """Rows (point, n_links, companion), whose counts add up to the number of each point's links.
 
-    A cell is named after the point at its centre.
+    Companions connect what the links connect. A cell is named after the point at its centre.
     """
-    reach = reach_of(cosine) + SLACK
+    reach = reach_of(cosine)
     points = points.withColumn("dimensions", F.size("unit"))
     roots = points.groupBy("label", "dimensions").agg(F.min("point").alias("cell"))
     points = join_lookup(points, broadcast_if_small(keep(roots)), ["label", "dimensions"])
@@ -108,54 +111,84 @@ def _meeting_cells(
     cells = keep(_describe_cells(points))
     pairs = cells.select("cell", F.col("cell").alias("other"), "centre", "radius")
 
-    while not (crowded := cells.where(F.col("size") > cell_size)).isEmpty():
-        points = keep(_split_cells(points, crowded, cell_size, keep))
+    found, is_large = [], F.col("size") > cell_size
+    while not (crowded := cells.where(is_large).join(pairs, "cell", "semi")).isEmpty():
+        points = keep(_split_cells(points, crowded, reach, cell_size, keep))
         cells = keep(_describe_cells(points))
-        own = cells.select("parent", "cell", F.struct("centre", "radius").alias("own"))
-        others = cells.withColumnsRenamed({"parent": "other_parent", "cell": "other"})
-        radii = F.col("own.radius") + F.col("radius")
-        pairs = keep(
-            pairs.select(F.col("cell").alias("parent"), F.col("other").alias("other_parent"))
-            .join(own, "parent")
-            .join(others, "other_parent")
-            .where(_distance("own.centre", "centre") <= reach + radii)
-            .select(*pairs.columns)
-        )
+        near = keep(_child_pairs(pairs, cells, reach))
+        found.append(_link_whole_cells(points, near.where("whole")))
+        pairs = near.where(~F.col("whole")).select(*pairs.columns)
+
     visits = points.join(broadcast_if_small(pairs), "cell")
-    visits = visits.where(_distance("unit", "centre") <= reach + F.col("radius"))
-    return visits.select("point", "copies", "unit", "cell", "other")
+    visits = visits.where(_distance("unit", "centre") <= reach + SLACK + F.col("radius"))
+    found.append(_link_cells(visits.select("point", "copies", "unit", "cell", "other"), cosine))
+    return reduce(DataFrame.union, found)
 
 
 def _describe_cells(points: DataFrame) -> DataFrame:
     return points.groupBy("parent", "cell").agg(
         F.count("*").alias("size"),
+        F.sum("copies").alias("n_vectors"),
         F.max(F.when(F.col("point") == F.col("cell"), F.col("unit"))).alias("centre"),
         F.max("distance").alias("radius"),
     )
 
 
+def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
+    """Each `cell` beside each `other` that may hold a link of it, and whether all are (`whole`)."""
+    own = cells.select("parent", "cell", F.struct("centre", "radius").alias("own"))
+    others = cells.withColumnsRenamed({"parent": "other_parent", "cell": "other"})
+    beyond = _distance("own.centre", "centre") - reach
+    radii = F.col("own.radius") + F.col("radius") + SLACK
+    return (
+        pairs.select(F.col("cell").alias("parent"), F.col("other").alias("other_parent"))
+        .join(own, "parent")
+        .join(others, "other_parent")
+        .where(beyond <= radii)
+        .select("cell", "other", "centre", "radius", "n_vectors", (beyond < -radii).alias("whole"))
+    )
+
+
 def _split_cells(
-    points: DataFrame, crowded: DataFrame, cell_size: int, keep: storage.Keep
+    points: DataFrame, crowded: DataFrame, reach: float, cell_size: int, keep: storage.Keep
 ) -> DataFrame:
-    """Draw pivots from each crowded cell, and move each of its points to the nearest one."""
+    """Draw pivots from each crowded cell, and move each of its points to the nearest one.
+
+    Pivots that lie close together betray a family of near copies. The least of them is its *core*,
+    which takes all points within `cover` and no others, so that its radius stays small. The rest
+    of them are no pivots, but a cell's greatest always is: it takes what nothing else does.
+    """
     children = F.least(F.ceil(2 * F.col("size") / cell_size), F.lit(_MAX_CHILDREN))
+    cover = F.least("radius", F.lit(reach)) / 2 - SLACK
     drawn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("point"), "point"))
+
+    def marked(pivot: Column) -> Column:
+        close = F.filter("pivots", lambda each: _distance(each.unit, pivot.unit) < F.col("cover"))
+        is_least = F.array_min(close["point"]) == pivot["point"]
+        stays = is_least | (F.array_max("pivots.point") == pivot["point"])
+        return F.when(stays, pivot.withField("core", (F.size(close) > 1) & is_least))
+
     pivots = keep(
         # With a constant limit, each task cuts its own rows down before the shuffle.
         points.withColumn("drawn", drawn)
         .where(F.col("drawn") <= _MAX_CHILDREN)
-        .join(crowded.select("cell", children.alias("children")), "cell")
+        .join(crowded.select("cell", children.alias("children"), cover.alias("cover")), "cell")
         .where(F.col("drawn") <= F.col("children"))
-        .groupBy("cell")
+        .groupBy("cell", "cover")
         .agg(F.collect_list(F.struct("point", "unit")).alias("pivots"))
+        .withColumn("pivots", F.array_compact(F.transform("pivots", marked)))
     )
 
     def rate(pivot: Column) -> Column:
-        return F.struct(
-            _distance("unit", pivot["unit"]).alias("distance"),
-            (pivot["point"] != F.col("point")).alias("foreign"),
-            pivot["point"].alias("cell"),
-        )
+        def at(distance: Column) -> Column:
+            preference = (
+                F.when(pivot["point"] == F.col("point"), 0)
+                .when(pivot["core"], F.when(distance < F.col("cover"), 1).otherwise(3))
+                .otherwise(2)
+            )
+            return F.struct(preference, distance.alias("distance"), pivot["point"].alias("cell"))
+
+        return let(_distance("unit", pivot["unit"]), at)
 
     moved = join_lookup(points, broadcast_if_small(pivots), ["cell"])
     return moved.withColumn("nearest", F.array_min(F.transform("pivots", rate))).select(
@@ -167,8 +200,19 @@ def _split_cells(
     )
 
 
+def _link_whole_cells(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Link each point with all vectors of the other cells, by one edge to its own centre."""
+    gains = pairs.groupBy("cell").agg(
+        F.sum("n_vectors").alias("gain"), F.some(F.col("cell") == F.col("other")).alias("own")
+    )
+    n_links = F.col("gain") - F.when(F.col("own"), F.col("copies")).otherwise(0)
+    members = join_lookup(points, gains, ["cell"], "inner").select("point", n_links, "cell")
+    centres = pairs.select("cell", F.lit(0), "other")
+    return members.union(centres).toDF("point", "n_links", "companion")
+
+
 def _link_cells(visits: DataFrame, cosine: float) -> DataFrame:
-    """For each pair of cells and each point linked in it: its `n_links` and `low`est companion."""
+    """For each pair of cells and each point linked in it: its `n_links` and least `companion`."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("cell", "ascending"), ("point", "ascending")])
@@ -179,8 +223,8 @@ def _link_cells(visits: DataFrame, cosine: float) -> DataFrame:
         if n_left < len(ids) or cells[0] == tile["other"][0].as_py():
             units = tile["unit"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             n_links, roots = link_points(units, tile["copies"].to_numpy(), n_left, cosine)
-        found = pa.table({"point": ids, "n_links": n_links, "low": least_ids(roots, ids)})
+        found = pa.table({"point": ids, "n_links": n_links, "companion": least_ids(roots, ids)})
         return found.filter(n_links > 0)
 
     tiles = visits.withColumn("tile", F.sort_array(F.array("cell", "other"))).groupBy("tile")
-    return tiles.applyInArrow(link, "point bigint, n_links bigint, low bigint")
+    return tiles.applyInArrow(link, "point bigint, n_links bigint, companion bigint")

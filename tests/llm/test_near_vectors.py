@@ -45,14 +45,30 @@ def test_embeddings_are_linked_as_by_all_pairs(spark, typical_dir, tmp_path):
     assert_same_rows(result, [*all_pairs(rows), (None, 0, None, True)])
 
 
-def test_a_label_of_many_cells_is_pruned_and_loses_no_link(cluster, nothing_is_small, monkeypatch):
-    meetings, link_cells = [], near_vectors._link_cells
+@pytest.fixture
+def meetings(monkeypatch):
+    """Fills with (cell, other cell, the number of points that it sends there)."""
+    counted, link_cells = [], near_vectors._link_cells
 
     def measure_and_link(visits, cosine):
-        meetings.extend(visits.groupBy("cell", "other").count().collect())
+        counted.extend(visits.groupBy("cell", "other").count().collect())
         return link_cells(visits, cosine)
 
     monkeypatch.setattr(near_vectors, "_link_cells", measure_and_link)
+    return counted
+
+
+def test_a_family_of_near_copies_is_linked_without_meeting_itself(cluster, meetings):
+    draw = np.random.default_rng(4)
+    noise = np.repeat([0.03, 0.35, 30], [1_200, 10, 60])[:, None]
+    vectors = (draw.normal(size=64) + noise * draw.normal(size=(len(noise), 64))).tolist()
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors + vectors[::50])]
+    result = near_vectors.group_near_vectors(table(cluster, "embeddings", rows), cell_size=60)
+    assert_same_rows(result, all_pairs(rows))
+    assert sum(count for _, _, count in meetings) < 16 * len(rows)
+
+
+def test_a_label_of_many_cells_is_pruned_and_loses_no_link(cluster, nothing_is_small, meetings):
     rows = [(number, vector, 1) for number, vector in enumerate(clustered(2, 900, 3).tolist())]
     result = near_vectors.group_near_vectors(table(cluster, "embeddings", rows), 0.99, cell_size=60)
     assert_same_rows(result, all_pairs(rows, 0.99))
