@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.llm.masking import mask_spans
 from rollbook.llm.matches import find_matches
 from rollbook.operators.joins import join_lookup
 
@@ -30,6 +31,7 @@ MAX_EXAMPLES = 20_000
 MIN_WORD_COUNT = 3
 TREES = 24
 TREE_DEPTH = 8
+SECRET_FROM = 0.5
 
 # Eight or more characters that are assigned to something; or a token of sixteen or more anywhere,
 # unless it is one plain word.
@@ -160,11 +162,24 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> D
                 "end",
                 F.sha2("value", 256).alias("value_sha256"),
                 "score",
-                (F.col("score") >= 0.5).alias("is_secret"),
+                (F.col("score") >= SECRET_FROM).alias("is_secret"),
             )
         )
 
 
+def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
+    """All rows and columns, with what `scan_secrets` takes for a secret replaced by `<SECRET>`.
+
+    A row is judged by its own text and path, whether its id is null or repeated.
+    """
+    key = F.unhex(F.sha2(F.to_json(F.struct(docs[path], F.sha2("text", 256))), 256))
+    texts = docs.select(key.alias("text_key"), docs[path].alias("path"), "text")
+    with storage.staged(find_matches(texts, ["text_key", "path"], {"secret": _CANDIDATE})) as found:
+        secrets = model.score(found).where(F.col("score") >= SECRET_FROM)
+        spans = storage.stage(secrets.select("text_key", "kind", "start", "end"))
+    return mask_spans(docs, key, spans)
+
+
 def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each distinct row as the struct `finding`, beside a column for each feature."""
     # The parts of snake_case and camelCase.
