@@ -3,16 +3,18 @@
 The index is an external merge sort. Tasks read the archives and store locally sorted *runs* of
 captures. Spark cuts the runs into ranges of keys, and a task merges the pieces of each range with a
 loser tree. A key ends in the record's location, so even one much-visited URL spans many ranges.
+With the index, chosen captures are read by their offsets, and revisits get their payloads back.
 
 Every row becomes a record, repeated ones too. Null HTML is an empty payload, a null or empty URL is
 `about:blank`, and white space in a URL is percent-encoded. A page without an id can revisit but is
 never revisited. Other columns are ignored, and an empty table gives no archive and an empty index.
 """
 
+import gzip
 import posixpath
 from collections.abc import Iterator
-from datetime import datetime
-from itertools import chain, islice, pairwise
+from datetime import datetime, timedelta
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -109,14 +111,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     schema = _CAPTURES.append(pa.field("payload", pa.binary()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for capture in _captures(batches):
-            held.append(capture)
-            size += capture["length"] + len(capture["payload"] or b"")
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(held, schema)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
+        return _bounded_batches(_captures(batches), schema)
 
     return _archive_files(spark, folder).mapInArrow(read, from_arrow_schema(schema, True))
 
@@ -153,6 +148,37 @@ def capture_histories(index: DataFrame) -> DataFrame:
     return join_lookup(index, histories, ["url_key"]).withColumn("visit", visit)
 
 
+def latest_captures(index: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each URL's last capture, or its last one up to `as_of`, which is in UTC if it has no zone."""
+    if as_of is not None:
+        in_utc = as_of.replace(tzinfo=None) - (as_of.utcoffset() or timedelta())
+        index = index.where(F.col("captured_at") <= F.lit(str(in_utc)).cast("timestamp_ntz"))
+    latest = F.max_by(F.struct("*"), "position").alias("capture")
+    return index.groupBy("url_key").agg(latest).select("capture.*")
+
+
+def fetch_payloads(captures: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """Add the full `payload` to some rows of the `index` of `folder`, reading only their records.
+
+    A revisit gets the payload of a response with its digest, or null if the index has none. A task
+    reads each record once, and the revisits of a much-repeated payload are spread over tasks.
+    """
+    is_response, place = F.col("record_type") == "response", F.struct("archive", "offset", "length")
+    holders = index.where(is_response).groupBy("payload_digest").agg(F.min(place).alias("holder"))
+    schema = _CAPTURES.insert(0, pa.field("position", pa.int64()))
+    located = join_lookup(captures.select(*schema.names), holders, ["payload_digest"])
+    located = located.withColumn("holder", F.when(is_response, place).otherwise(F.col("holder")))
+    schema = schema.append(pa.field("payload", pa.binary()))
+    uri = storage.absolute_uri(index.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        return _bounded_batches(_with_payloads(rows, uri), schema)
+
+    ordered = located.repartitionByRange("holder", "position").sortWithinPartitions("holder")
+    return ordered.mapInArrow(read, from_arrow_schema(schema, True))
+
+
 def _describe_pages(pages: DataFrame, captured_at: Column) -> DataFrame:
     """The record id is a name-based UUID, so a task that runs again writes the same one."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -188,6 +214,34 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                     yield {**capture, "archive": archive, "offset": offset, "length": length}
 
 
+def _with_payloads(captures: Iterator[dict], uri: str) -> Iterator[dict]:
+    """Give captures that are sorted by `holder` the payload of the record at that place."""
+    filesystem, folder = storage.arrow_filesystem(uri)
+    for archive, rows in groupby(captures, lambda row: row["holder"] and row["holder"]["archive"]):
+        if archive is None:
+            yield from ({**row, "payload": None} for row in rows)
+            continue
+        with filesystem.open_input_file(posixpath.join(folder, archive)) as file:
+            for holder, sharing in groupby(rows, itemgetter("holder")):
+                member = file.read_at(holder["length"], holder["offset"])
+                record = parse_capture(gzip.decompress(member)) or {}
+                for row in sharing:
+                    if record.get("payload_digest") != row["payload_digest"]:
+                        raise ValueError(f"the index does not describe {archive}")
+                    yield {**row, "payload": record["payload"]}
+
+
+def _bounded_batches(captures: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for capture in captures:
+        held.append(capture)
+        size += capture["length"] + len(capture["payload"] or b"")
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _sorted_runs(files: DataFrame, run_captures: int) -> DataFrame:
     """The captures, each with its `run` and its `rank` in that run."""
 

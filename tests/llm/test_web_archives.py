@@ -55,6 +55,31 @@ def test_payloads_read_back_byte_for_byte(cluster, nothing_is_small, tmp_path):
     assert_same_rows(stored.select("page_id", "payload"), expected)
 
 
+def test_revisits_get_their_payloads_back_through_the_index(cluster, tmp_path):
+    pages = [*odd_pages(), *((number, "http://hot", NESTED) for number in range(700))]
+    folder = f"{tmp_path}/my crawl 100%"
+    web_archives.write_archives(table(cluster, "pages", pages), folder)
+    index = web_archives.index_archives(cluster, folder, f"{tmp_path}/index")
+    fetched = web_archives.fetch_payloads(index, index, folder)
+    expected = [(page_id, (html or "").encode()) for page_id, _, html in pages]
+    assert_same_rows(fetched.select("page_id", "payload"), expected)
+    tasks = fetched.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < len(pages) / 4
+
+    revisits = index.where("record_type = 'revisit'")
+    orphans = web_archives.fetch_payloads(revisits, revisits, folder)
+    assert_same_rows(orphans.select("payload"), [(None,)] * revisits.count())
+    assert web_archives.fetch_payloads(index.limit(0), index, folder).isEmpty()
+
+
+def test_an_index_of_other_archives_is_refused(spark, tmp_path):
+    web_archives.write_archives(table(spark, "pages", [(1, "a", "new")]), f"{tmp_path}/new")
+    index = web_archives.index_archives(spark, f"{tmp_path}/new", f"{tmp_path}/index")
+    stale = index.withColumn("payload_digest", F.sha2(F.lit("old"), 256))
+    with pytest.raises(PythonException, match="does not describe"):
+        web_archives.fetch_payloads(stale, stale, f"{tmp_path}/new").collect()
+
+
 def test_many_runs_merge_into_ordered_histories(spark, tmp_path):
     draw, noon = random.Random(0), datetime(2011, 12, 30, 12)
     urls = ["http://hot.example/", "HTTPS://www.hot.example:443"] * 4
