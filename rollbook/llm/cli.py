@@ -10,6 +10,7 @@ import json
 import posixpath
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,11 +74,15 @@ def _redact(docs: DataFrame, options: Namespace) -> DataFrame:
 
 
 def _secrets(docs: DataFrame, options: Namespace) -> DataFrame:
-    """Score candidate secrets; without labelled findings, list the candidates to label."""
+    """Score or mask candidate secrets; without labelled findings, list the candidates to label."""
     if options.findings is None:
+        if options.mask:
+            raise SystemExit("--mask needs --findings to learn from")
         return secret_scan.find_candidates(docs, options.path_column)
     findings = docs.sparkSession.read.parquet(options.findings)
     model = secret_scan.fit_secret_model(findings, secret_scan.corpus_dictionary(docs))
+    if options.mask:
+        return secret_scan.redact_secrets(docs, model, options.path_column)
     return secret_scan.scan_secrets(docs, model, options.path_column)
 
 
@@ -113,6 +118,12 @@ def _archive(pages: DataFrame, options: Namespace) -> None:
         web_archives.index_archives(pages.sparkSession, archives, index)
 
 
+def _snapshot(index: DataFrame, options: Namespace) -> DataFrame:
+    """Read from archives what each URL last showed, now or at an earlier time."""
+    latest = web_archives.latest_captures(index, options.as_of)
+    return web_archives.fetch_payloads(latest, index, options.archives)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m rollbook.llm", description=__doc__)
     parser.add_argument("--master", help="by default that of spark-submit")
@@ -145,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("secrets", _secrets, f"{docs} and a path")
     option("--findings", help="a table of path, before, value, after, is_secret")
     option("--path-column", default="source")
+    option("--mask", action="store_true", help="publish the documents without their secrets")
 
     option = command("vectors", _vectors, "vec_id, embedding, label")
     option("--cosine", type=float, default=0.93, help="from which two vectors are linked")
@@ -162,4 +174,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("archive", _archive, pages)
     option("--time-column", help="the time of each capture, in UTC")
+
+    option = command("snapshot", _snapshot, "captures, as `archive` writes it to index/")
+    option("--archives", required=True, help="the folder of WARC files")
+    option("--as-of", type=datetime.fromisoformat, help="in UTC, unless it names a zone")
     return parser

@@ -47,3 +47,25 @@ def test_pages_are_judged_by_a_rule_file_and_archived(spark, run, tmp_path):
     index = spark.read.parquet(f"{crawl}/index")
     assert_same_rows(index.select("position", "page_id"), [(0, 2), (1, 1)])
     assert web_archives.read_archives(spark, f"{crawl}/archives").count() == 2
+
+
+def test_a_snapshot_shows_each_url_as_it_was_last_seen(spark, run, tmp_path):
+    old, new = "old " * 30, "new " * 30
+    visits = [
+        (1, "http://a.test/", old, "2011-12-29 12:00:00"),
+        (2, "https://www.a.test", new, "2011-12-30 12:00:00"),
+        (3, "http://a.test/", old, "2011-12-31 12:00:00"),
+        (4, "http://b.test/", new, "2011-12-30 12:00:01"),
+    ]
+    pages = spark.createDataFrame(visits, "page_id long, url string, html string, time string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    crawl = run("archive", "pages", "--time-column", "time")
+
+    def snapshot(*options):
+        places = ["--input", f"{crawl}/index", "--archives", f"{crawl}/archives"]
+        cli.main(["snapshot", *places, "--output", f"{tmp_path}/snapshot", *options], spark)
+        return spark.read.parquet(f"{tmp_path}/snapshot").selectExpr("page_id", "string(payload)")
+
+    assert_same_rows(snapshot(), [(3, old), (4, new)])
+    assert_same_rows(snapshot("--as-of", "2011-12-30T14:00+02:00"), [(2, new)])
+    assert snapshot("--as-of", "2011-01-01").isEmpty()
