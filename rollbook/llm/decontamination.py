@@ -200,7 +200,7 @@ def _compare(
         "doc_id", "doc_key", F.inline_outer(let(words_of(F.col("text")), cut))
     )
     return (
-        passages.join(windows, "window")
+        join_lookup(passages, broadcast_if_small(windows), ["window"], "inner")
         .withColumn("length", _matched_length(F.col("passage"), F.col("words")))
         .dropna(subset="length")
         .withColumn("n_inserted", F.col("length") - F.size("words"))
