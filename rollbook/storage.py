@@ -1,7 +1,9 @@
 """Folders on shared storage: listing, renaming, and scratch space for intermediate tables."""
 
+import atexit
 import posixpath
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -73,7 +75,8 @@ def arrow_filesystem(uri: str) -> tuple[FileSystem, str]:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may do without the setting.
+    Only a session on a single machine may do without the setting. It gets a new temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -81,7 +84,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    own_folder = tempfile.mkdtemp(prefix="rollbook-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

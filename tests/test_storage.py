@@ -149,3 +149,18 @@ def test_no_file_is_written_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a path inside"):
         write_files(files, f"{tmp_path}/out")
     assert files_under(tmp_path) == []
+
+
+@pytest.mark.parametrize("configured", [False, True])
+def test_only_a_scratch_root_of_its_own_goes_when_the_process_ends(tmp_path, configured):
+    shared = tmp_path / "shared"
+    shared.mkdir()
+    session = mock.Mock(conf={"spark.checkpoint.dir": str(shared)} if configured else {})
+    session.sparkContext.master = "local[2]"
+    session.sparkContext.getCheckpointDir.return_value = None
+    with mock.patch("tempfile.tempdir", str(tmp_path)), mock.patch("atexit.register") as at_exit:
+        storage.scratch_root(session)
+    assert len(list(tmp_path.iterdir())) == (1 if configured else 2)
+    for (action, *arguments), options in at_exit.call_args_list:
+        action(*arguments, **options)
+    assert list(tmp_path.iterdir()) == [shared]
