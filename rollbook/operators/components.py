@@ -25,16 +25,16 @@ def group_by_shared_links(pairs: DataFrame, member: str, link: str) -> DataFrame
     return members.withColumn("least", F.coalesce("least", member))
 
 
-def contract_to_stars(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame, keep: storage.Keep = storage.stage) -> DataFrame:
     """Rewire edges `high >= low` until each leads straight to the least node of its component.
 
-    The least nodes themselves get no row.
+    The least nodes themselves get no row. The result is stored by `keep`.
     """
-    with storage.workspace(edges.sparkSession) as keep:
-        edges = keep(edges.select("high", "low").where(F.col("high") != F.col("low")).distinct())
+    with storage.workspace(edges.sparkSession) as hold:
+        edges = hold(edges.select("high", "low").where(F.col("high") != F.col("low")).distinct())
         while not _are_stars(edges):
-            edges = keep(_small_star(_large_star(edges)))
-        return storage.stage(edges)
+            edges = hold(_small_star(_large_star(edges)))
+        return keep(edges)
 
 
 def relabel(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Positions within ordered groups, without sorting any group in one task.
 
-The order key is an integer, so its leading bits cut a group into blocks of a known greatest size.
-That needs no sampling, and gives the same answer when a lost task is run again.
+If the order key is an integer, its leading bits cut a group into blocks of a known greatest size.
+That needs no sampling, and gives the same answer when a lost task is run again. Any other order is
+first turned into such a key, and stored.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.operators.joins import join_lookup
 
 _BLOCK_BITS = 12
+# Spark's increasing ids count a task's rows in this many bits, below the number of the task.
+_TASK_ROW_BITS = 33
 
 
 def preceding_total(
@@ -46,6 +50,20 @@ def preceding_total(
     )
 
 
+def sorted_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, keep: storage.Keep
+) -> DataFrame:
+    """As `preceding_total`, in the order of any columns; `rows` should be a stored table.
+
+    Tied rows get distinct places. However many tie, they are spread over the tasks that read them.
+    """
+    tagged = rows.withColumns({"_weight": weight, "_origin": F.spark_partition_id()})
+    ordered = tagged.orderBy(*group, *order, "_origin").drop("_origin")
+    placed = keep(ordered.withColumn("_order", F.monotonically_increasing_id()))
+    totalled = preceding_total(placed, group, "_order", "_weight", 2 * _TASK_ROW_BITS)
+    return totalled.drop("_order", "_weight")
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
     """Add `name`: each row's place in its group, from 1.
 
