@@ -28,6 +28,16 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def in_slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, about `size` bytes of the text `column` at a time."""
+    for batch in batches:
+        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its classes, which executors may not have.
 

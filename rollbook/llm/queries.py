@@ -13,6 +13,7 @@ from rollbook import storage
 from rollbook.llm import (
     bpe,
     decontamination,
+    divergence,
     near_duplicates,
     near_vectors,
     personal_data,
@@ -149,3 +150,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("bigint").alias("n_near_items"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that it overuses."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
