@@ -22,6 +22,8 @@ ROWS_PER_SLICE = 5_000
 # A cell of a many-to-many join may give this many times the rows of a slice.
 _FAN_OUT = 50
 _STRETCHES = 32
+# No key beyond the heaviest this many can hold more than that fraction of the rows.
+_BYPASSING_KEYS = 4_096
 
 
 def join_lookup(
@@ -39,10 +41,11 @@ def join_lookup(
     return joined.drop(*aliases.values())
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a lookup, and ask for its broadcast only if it holds at most `BROADCAST_BYTES`.
+def broadcast_if_small(lookup: DataFrame, leeway: int = 1) -> DataFrame:
+    """Measure a lookup, and ask for its broadcast only up to `leeway` times `BROADCAST_BYTES`.
 
-    The lookup is computed once for this, so it should be a stored table.
+    A larger one is returned as it is. The lookup is computed once for this, so it should be a
+    stored table.
     """
     widths = (
         F.coalesce(F.octet_length(lookup[field.name].cast("string")), F.lit(0))
@@ -50,7 +53,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
         if not isinstance(field.dataType, NumericType)
     )
     size = lookup.agg(F.sum(sum(widths, F.lit(16 * len(lookup.columns))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if size <= leeway * BROADCAST_BYTES else lookup
 
 
 def held_if_few(rows: DataFrame) -> pa.Table | None:
@@ -65,6 +68,12 @@ def broadcast_held(held: pa.Table, like: DataFrame) -> DataFrame:
     return F.broadcast(frame if len(held) else frame.limit(0))
 
 
+def computed_once(lookup: DataFrame) -> DataFrame:
+    """A narrow lookup, computed now: broadcast if its rows are few, and else stored."""
+    held = held_if_few(lookup)
+    return storage.stage(lookup) if held is None else broadcast_held(held, lookup)
+
+
 def key_range(wanted: DataFrame) -> Column:
     """A filter that every match of `wanted`'s rows passes, and that reaches a Parquet scan.
 
@@ -78,13 +87,13 @@ def key_range(wanted: DataFrame) -> Column:
     return reduce(operator.and_, tests)
 
 
-def key_stretches(key: str, values: pa.ChunkedArray) -> Column:
-    """As `key_range` for known integers, but without the widest gaps between them.
+def key_stretches(key: str, values: pa.ChunkedArray, count: int = _STRETCHES) -> Column:
+    """As `key_range` for known integers, but in `count` stretches without the widest gaps.
 
     In a table that is sorted by the key, Parquet then skips the pages in those gaps.
     """
     known = np.unique(values.drop_null().to_numpy())
-    gaps = np.sort(np.argsort(np.diff(known.astype(float)))[1 - _STRETCHES :])
+    gaps = np.sort(np.argsort(np.diff(known.astype(float)))[1 - count :])
     stretches = (stretch for stretch in np.split(known, gaps + 1) if len(stretch))
     tests = [f"(`{key}` >= {stretch[0]} AND `{key}` <= {stretch[-1]})" for stretch in stretches]
     return F.expr(" OR ".join([*tests, f"`{key}` IS NULL" if values.null_count else "false"]))
@@ -99,7 +108,7 @@ def join_sliced(
     also keeps the code generated on either side of it small enough for the JVM to compile.
     """
     slices = F.ceil(F.count("*") / rows_per_slice).alias("_slices")
-    heavy = _computed(rows.groupBy(*keys).agg(slices).where(F.col("_slices") > 1))
+    heavy = computed_once(rows.groupBy(*keys).agg(slices).where(F.col("_slices") > 1))
     salt = F.xxhash64("row_id")
     dealt = join_lookup(rows, heavy, keys).withColumn("_slice", _one(salt, "_slices"))
     offered = join_lookup(lookup, heavy, keys).withColumn("_slice", _each("_slices"))
@@ -107,6 +116,31 @@ def join_sliced(
     return join_lookup(dealt, offered, [*keys, "_slice"]).drop("_slice")
 
 
+def join_bucketed(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """As `join_sliced`, for a lookup that is `stored` in buckets of its one bigint key.
+
+    The lookup is not shuffled. Rows with a heavy or null key are dealt over all buckets by `row_id`
+    and match nothing there; what belongs to those few keys is joined to them separately.
+    """
+    (key,) = keys
+    counts = rows.groupBy(key).count().where(F.col("count") > rows_per_slice)
+    heavy = counts.dropna().orderBy(F.desc("count")).limit(_BYPASSING_KEYS).toArrow()[key]
+    bypasses = F.isnull(key) | F.col(key).isin(heavy.to_pylist())
+    found = F.struct(*stored.drop(key).columns)
+    few = broadcast_if_small(stored.where(bypasses).select(key, found.alias("_bypassed")))
+    bucketed = stored.select(F.col(key).alias("_key"), found.alias("_found")).hint("merge")
+    routed = rows.withColumn("_route", F.when(bypasses, F.xxhash64("row_id")).otherwise(F.col(key)))
+    joined = routed.join(bucketed, (F.col("_route") == F.col("_key")) & ~bypasses, "left")
+    return (
+        join_lookup(joined, few, keys)
+        .withColumn("_found", F.coalesce("_found", "_bypassed"))
+        .select("*", "_found.*")
+        .drop("_route", "_key", "_found", "_bypassed")
+    )
+
+
 def join_detail(
     rows: DataFrame,
     details: DataFrame,
@@ -121,7 +155,7 @@ def join_detail(
     `_across`, so that each cell has a bounded input and output.
     """
     details = details.dropna(subset=list(keys))
-    grids = _computed(_grids(rows, details, keys, rows_per_slice))
+    grids = computed_once(_grids(rows, details, keys, rows_per_slice))
     cell = [*keys, "_line", "_column"]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -168,12 +202,6 @@ def _grids(
     )
 
 
-def _computed(heavy_keys: DataFrame) -> DataFrame:
-    """All heavy keys, computed once: broadcast if they are few, and else stored."""
-    held = held_if_few(heavy_keys)
-    return storage.stage(heavy_keys) if held is None else broadcast_held(held, heavy_keys)
-
-
 def _one(salt: Column, count: str) -> Column:
     """One of a key's `count` slices; a key without a count has only the first."""
     return F.coalesce(F.pmod(salt, count), F.lit(0))

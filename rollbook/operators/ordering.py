@@ -55,9 +55,9 @@ def sorted_total(
 ) -> DataFrame:
     """As `preceding_total`, in the order of any columns; `rows` should be a stored table.
 
-    Tied rows get distinct places. However many tie, they are spread over the tasks that read them.
+    Tied rows keep their stored order, so even a flood of equal ones is spread over many tasks.
     """
-    tagged = rows.withColumns({"_weight": weight, "_origin": F.spark_partition_id()})
+    tagged = rows.withColumns({"_weight": weight, "_origin": F.monotonically_increasing_id()})
     ordered = tagged.orderBy(*group, *order, "_origin").drop("_origin")
     placed = keep(ordered.withColumn("_order", F.monotonically_increasing_id()))
     totalled = preceding_total(placed, group, "_order", "_weight", 2 * _TASK_ROW_BITS)

@@ -10,3 +10,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a few bytes per row, each of which stands for much work, over all tasks.
+
+    A stated number keeps Spark from merging the partitions for their small size.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, 4 * spark.sparkContext.defaultParallelism), *keys)

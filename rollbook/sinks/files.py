@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.addresses import Address, is_inner_path
 
 
 class TaskOutput:
@@ -23,13 +24,13 @@ class TaskOutput:
     """
 
     def __init__(self, spark: SparkSession, folder: str, attempts: str):
-        self._uris = [storage.absolute_uri(spark, location) for location in (folder, attempts)]
+        self._addresses = [storage.address(spark, location) for location in (folder, attempts)]
         self._filesystem = None
 
     @contextmanager
     def open(self, path: str) -> Iterator[pa.NativeFile]:
         """Write the file at `path`, relative to the folder."""
-        if {"", ".", ".."} & set(path.split("/")):
+        if not is_inner_path(path):
             raise ValueError(f"{path!r} is not a path inside the output folder")
         if self._filesystem is None:
             self._connect()
@@ -42,7 +43,7 @@ class TaskOutput:
 
     def _connect(self) -> None:
         """Runs once in each task, on that task's own copy."""
-        (self._filesystem, self._folder), (_, attempts) = map(storage.arrow_filesystem, self._uris)
+        (self._filesystem, self._folder), (_, attempts) = map(Address.open, self._addresses)
         self._attempts = posixpath.join(attempts, uuid.uuid4().hex)
         self._make_folder = lru_cache(maxsize=1_024)(self._filesystem.create_dir)
         self._make_folder(self._attempts)

@@ -1,59 +1,99 @@
-"""Whole files, read by the tasks that hold their manifest rows.
+"""Whole files, listed and read by the tasks that hold their manifest rows.
 
 Spark's own whole-file source skips empty files and names that start with '_' or '.', so it cannot
 tell an empty file from a missing one.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rollbook import storage
 from rollbook.functions.payloads import byte_size, to_payload
-from rollbook.operators.partitioning import spread
+from rollbook.operators.partitioning import deal, spread
 
 _BATCH_BYTES = 16 << 20
+_BATCH_ENTRIES = 10_000
 _ENTRIES = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
 )
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """A stored manifest of the files under `folder` whose names end in `suffix`, in any case.
+def list_files(
+    spark: SparkSession, folder: str, suffix: str, keep: storage.Keep = storage.stage
+) -> DataFrame:
+    """A manifest, stored by `keep`, of the files under `folder` that end in `suffix`, in any case.
 
-    It has each file's relative `path` and its `modified_at` time. One task lists the folder itself,
-    and all tasks share the trees below it.
+    It has each file's relative `path` and its `modified_at` time.
     """
-    folder_uri = storage.absolute_uri(spark, folder)
+    is_wanted = ~F.col("is_folder") & F.lower("path").endswith(suffix)
+    with storage.workspace(spark) as hold:
+        entries = reduce(DataFrame.union, list_levels(spark, folder, hold))
+        return keep(entries.where(is_wanted).drop("is_folder"))
+
+
+def list_levels(spark: SparkSession, folder: str, keep: storage.Keep) -> Iterator[DataFrame]:
+    """The entries (path, modified_at, is_folder) under `folder`, one depth after the other.
+
+    The folders of each depth are dealt out anew, so all tasks share the work whatever the shape of
+    the tree. A task holds the names directly inside one folder at a time.
+    """
+    top = storage.address(spark, folder)
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"the folder {folder} does not exist")
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = storage.arrow_filesystem(folder_uri)
-            for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRIES)
-                for path in batch.filter(batch["is_folder"])["path"].to_pylist():
-                    below = FileSelector(posixpath.join(root, path), recursive=recursive)
-                    yield _describe(filesystem.get_file_info(below), root)
-
-        return entries.mapInArrow(expand, from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True))
-
-    top = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("path"),
-        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-        F.lit(True).alias("is_folder"),
-    )
-    shared = open_folders(top, False).repartition(spark.sparkContext.defaultParallelism, "path")
-    is_wanted = ~F.col("is_folder") & F.lower("path").endswith(suffix)
-    return storage.stage(open_folders(shared, True).where(is_wanted).drop("is_folder"))
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = top.open()
+        listing = []
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            for info in filesystem.get_file_info(FileSelector(posixpath.join(root, path))):
+                listing.append(info)
+                if len(listing) == _BATCH_ENTRIES:
+                    yield _describe(listing, root)
+                    listing = []
+        yield _describe(listing, root)
+
+    schema = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
+    unopened = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        yield (entries := keep(unopened.mapInArrow(expand, schema)))
+        folders = entries.where("is_folder").select("path")
+        if folders.isEmpty():
+            return
+        unopened = deal(folders, "path")
+
+
+def with_results(
+    rows: DataFrame,
+    columns: Sequence[str],
+    work: Callable[[Iterator[dict]], Iterator[dict]],
+    fields: pa.Schema,
+) -> DataFrame:
+    """Add the `fields` of the result that `work` gives in a task for each row's `columns`.
+
+    Results leave the task in batches whose `file_bytes` are of bounded size.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results, size = [], 0
+            for end, result in enumerate(work(iter(batch.select(columns).to_pylist())), start=1):
+                results.append(result)
+                size += len(result.get("file_bytes") or b"")
+                if size >= _BATCH_BYTES or end == len(batch):
+                    added = pa.RecordBatch.from_pylist(results, fields)
+                    both = batch[end - len(results) : end].columns + added.columns
+                    yield pa.record_batch(both, batch.schema.names + fields.names)
+                    results, size = [], 0
+
+    return rows.mapInArrow(run, StructType([*rows.schema, *from_arrow_schema(fields)]))
 
 
 def with_file_bytes(manifest: DataFrame, folder: str) -> DataFrame:
@@ -61,22 +101,13 @@ def with_file_bytes(manifest: DataFrame, folder: str) -> DataFrame:
 
     It is null where the path is null, names no file, or leads out of the folder.
     """
-    folder_uri = storage.absolute_uri(manifest.sparkSession, folder)
+    top = storage.address(manifest.sparkSession, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = storage.arrow_filesystem(folder_uri)
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), start=1):
-                contents.append(_read_file(filesystem, root, path))
-                size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or end == len(batch):
-                    entries = batch.slice(end - len(contents), len(contents))
-                    yield entries.append_column("file_bytes", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+    def read(rows: Iterator[dict]) -> Iterator[dict]:
+        filesystem, root = top.open()
+        return ({"file_bytes": _read_file(filesystem, root, row["path"])} for row in rows)
 
-    schema = StructType([*manifest.schema, StructField("file_bytes", BinaryType())])
-    return manifest.mapInArrow(read, schema)
+    return with_results(manifest, ["path"], read, pa.schema({"file_bytes": pa.binary()}))
 
 
 def read_payloads(manifest: DataFrame, folder: str) -> DataFrame:
@@ -94,7 +125,7 @@ def _describe(listing: list[FileInfo], root: str) -> pa.RecordBatch:
     columns = {
         "path": [posixpath.relpath(info.path, root) for info in listing],
         "modified_at": [(info.mtime_ns or 0) // 1_000 for info in listing],
-        "is_folder": [not info.is_file for info in listing],
+        "is_folder": [info.type == FileType.Directory for info in listing],
     }
     return pa.record_batch(columns, _ENTRIES)
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook import storage
-from rollbook.operators.ordering import number_rows
+from rollbook.operators.ordering import sorted_total
 from rollbook.operators.partitioning import spread
 from rollbook.schemas import KINDS
 from rollbook.sources.files import list_files, with_file_bytes
@@ -82,9 +82,11 @@ def read_workbook_parts(spark: SparkSession, location: str) -> DataFrame:
     The columns are `path`, `path_no` (from 1) and `file_bytes`.
     """
     if storage.is_folder(spark, location):
-        ordered = list_files(spark, location, ".xlsx").orderBy("path")
-        placed = storage.stage(ordered.withColumn("place", F.monotonically_increasing_id()))
-        folder, manifest = location, spread(number_rows(placed, [], "place", "path_no"), "path")
+        with storage.workspace(spark) as keep:
+            paths = list_files(spark, location, ".xlsx", keep)
+            placed = sorted_total(paths, [], ["path"], F.lit(1), keep)
+            placed = storage.stage(placed.withColumn("path_no", F.col("preceding") + 1))
+        folder, manifest = location, spread(placed, "path")
     else:
         folder, name = posixpath.split(location)
         manifest = spark.createDataFrame(pa.table({"path": [name], "path_no": [1]}))

@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import partial
+from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.addresses import SETTING_PREFIXES, Address
 from rollbook.concurrency import run_together
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -62,14 +63,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def absolute_uri(spark: SparkSession, location: str) -> str:
-    """The location with the scheme Spark gives it, so that it means the same inside a task."""
-    return _resolve(spark, location)[1].toUri().toASCIIString()
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, as Spark spells it."""
+    return _resolve(spark, location)[1].toString()
 
 
-def arrow_filesystem(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of an `absolute_uri`, for tasks, which have no Spark session."""
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def address(spark: SparkSession, location: str) -> Address:
+    """The location for use inside tasks, with the session's settings for its storage."""
+    scheme, separator, rest = location.partition("://")
+    if separator and scheme in SETTING_PREFIXES:
+        uri = f"{scheme}://{quote(rest, safe='/:@')}"
+    else:
+        uri = _resolve(spark, location)[1].toUri().toASCIIString()
+    prefix = SETTING_PREFIXES.get(uri.partition(":")[0])
+    return Address(uri, dict(_hadoop_settings(spark).getPropsWithPrefix(prefix)) if prefix else {})
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -146,5 +153,10 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem = path.getFileSystem(_hadoop_settings(spark))
     return filesystem, filesystem.makeQualified(path)
+
+
+def _hadoop_settings(spark: SparkSession):
+    """Those of the cluster, and over them those of the session, as Spark's own readers see them."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
