@@ -3,19 +3,22 @@
 Each document is a zstandard frame. Alone it would hardly compress, so all frames share one
 dictionary that is trained on serialized id arrays. A store is a folder of:
 
-* `dictionary.zdict`, which is empty if the corpus was too small to train one.
+* `dictionary.zdict`, which is empty, with a warning, if the corpus was too small to train one.
 * `shard-<n>.tok`, ascending by `doc_id` within and across shards: the frames, then an index entry
   for each (`_ENTRY`), then a footer with the SHA-256 of the dictionary (`_FOOTER`).
-* `manifest/`, a Parquet table with each shard's range of ids and the number of its first token.
+* `manifest/`, a Parquet table with each shard's range of ids, the number of its first token, and
+  the size of its dictionary.
 
-A null or empty text is stored as the end id alone. Every row is stored, repeated ones too. Rows
-without an id come first, and those with equal ids stand in the order of their texts' hashes. Other
-columns are ignored, and an empty table gives a store without shards.
+A null or empty text is stored as the end id alone, and a very long one whole, in one frame. Every
+row is stored, repeated ones too. Rows without an id come first, and those with equal ids stand in
+the order of their texts' hashes. Other columns are ignored, and an empty table gives a store
+without shards.
 """
 
 import hashlib
 import posixpath
 import struct
+import warnings
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -35,8 +38,11 @@ from rollbook.sinks.publish import publishing
 
 DICTIONARY_BYTES = 110 << 10
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_DOCUMENT_BYTES = 8 << 10
+SAMPLE_CHARACTERS = 8 << 10
 
+# The trainer needs at least this many examples, and room for a dictionary of this size.
+_LEAST_EXAMPLES = 8
+_LEAST_DICTIONARY_BYTES = 256
 _DICTIONARY = "dictionary.zdict"
 _MAGIC = b"TOKZ0001"
 # Entries, bytes per id, hash of the dictionary, magic.
@@ -53,7 +59,8 @@ def write_token_store(
 ) -> DataFrame:
     """Publish `docs` (doc_id, text) as a store, a shard per shuffle partition; return its manifest.
 
-    The dictionary is trained on at most `sample_documents` distinct short texts.
+    The dictionary is trained on at most `sample_documents` distinct texts, drawn from all of them.
+    A long one lends a stretch of `SAMPLE_CHARACTERS`, from a place that its hash picks.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -80,13 +87,15 @@ def write_token_store(
         with storage.staged(ordered.mapInArrow(write, _SHARDS)) as shards:
             manifest = preceding_total(shards, [], "shard", "n_tokens", order_bits=20)
             manifest = manifest.withColumnRenamed("preceding", "start")
+            manifest = manifest.withColumn("dictionary_bytes", F.lit(len(dictionary)))
             manifest.write.parquet(posixpath.join(draft, "manifest"))
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each shard of a store."""
-    return spark.read.schema(f"{_SHARDS}, start bigint").parquet(posixpath.join(folder, "manifest"))
+    schema = f"{_SHARDS}, start bigint, dictionary_bytes int"
+    return spark.read.schema(schema).parquet(posixpath.join(folder, "manifest"))
 
 
 def read_token_store(
@@ -103,11 +112,11 @@ def read_token_store(
         wanted = F.lit(list(doc_ids)).cast("array<bigint>")
         low, high = F.col("min_doc_id"), F.col("max_doc_id")
         shards = shards.where(F.exists(wanted, lambda doc_id: doc_id.between(low, high)))
-    uri = storage.absolute_uri(spark, folder)
+    address = storage.address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filesystem, path = storage.arrow_filesystem(uri)
+            filesystem, path = address.open()
             with filesystem.open_input_file(posixpath.join(path, _DICTIONARY)) as file:
                 dictionary = file.read()
             for row in batch.to_pylist():
@@ -120,17 +129,18 @@ def read_token_store(
 
 
 def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, sample_documents: int) -> bytes:
-    """Long documents are no examples: they bring enough context of their own."""
-    short = texts.where(F.octet_length("text").between(1, SAMPLE_DOCUMENT_BYTES))
-    chosen = short.select("version").distinct().orderBy("version").limit(sample_documents)
-    sample = short.join(F.broadcast(chosen), "version").select("version", "text").distinct()
-    arrays = encoder.serialize(sample.toArrow().sort_by("version")["text"].combine_chunks())
+    filled = texts.where(F.col("text") != "")
+    chosen = filled.select("version").distinct().orderBy("version").limit(sample_documents)
+    spare = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))
+    stretch = F.substring("text", (F.pmod("version", spare + 1) + 1).cast("int"), SAMPLE_CHARACTERS)
+    sample = filled.join(F.broadcast(chosen), "version").select("version", stretch.alias("text"))
+    examples = sample.distinct().toArrow().sort_by("version")["text"]
+    arrays = encoder.serialize(examples.combine_chunks())
     size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 10)
-    try:
-        return zstandard.train_dictionary(size, arrays, k=200, d=6).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of examples.
+    if len(arrays) < _LEAST_EXAMPLES or size < _LEAST_DICTIONARY_BYTES:
+        warnings.warn("too little text to train a dictionary; the store has none", stacklevel=3)
         return b""
+    return zstandard.train_dictionary(size, arrays, k=200, d=6).as_bytes()
 
 
 def _write_shard(

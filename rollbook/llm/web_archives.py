@@ -5,9 +5,10 @@ captures. Spark cuts the runs into ranges of keys, and a task merges the pieces
 loser tree. A key ends in the record's location, so even one much-visited URL spans many ranges.
 With the index, chosen captures are read by their offsets, and revisits get their payloads back.
 
-Every row becomes a record, repeated ones too. Null HTML is an empty payload, a null or empty URL is
-`about:blank`, and white space in a URL is percent-encoded. A page without an id can revisit but is
-never revisited. Other columns are ignored, and an empty table gives no archive and an empty index.
+Every row becomes one record, however long or often repeated. Null HTML is an empty payload, a null
+or empty URL is `about:blank`, and white space in a URL is percent-encoded. A page without an id can
+revisit but is never revisited. Other columns are ignored, and an empty table gives no archive and
+an empty index.
 """
 
 import gzip
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook import storage
+from rollbook.addresses import Address
 from rollbook.llm.batches import BATCH_BYTES, bound_batches
 from rollbook.llm.loser_tree import merge_runs
 from rollbook.llm.warc_records import gzip_members, parse_capture, render_record
@@ -109,9 +111,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A record that is cut off, or whose payload does not fit its digest, fails the read.
     """
     schema = _CAPTURES.append(pa.field("payload", pa.binary()))
+    address = storage.address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _bounded_batches(_captures(batches), schema)
+        return _bounded_batches(_captures(batches, address), schema)
 
     return _archive_files(spark, folder).mapInArrow(read, from_arrow_schema(schema, True))
 
@@ -129,7 +132,7 @@ def index_archives(
     task holds one run of `run_captures`, or one range of about `range_captures`, at a time.
     """
     with storage.workspace(spark) as keep:
-        runs = keep(_sorted_runs(_archive_files(spark, folder), run_captures))
+        runs = keep(_sorted_runs(spark, folder, run_captures))
         ranges = max(runs.count() // range_captures + 1, spark.sparkContext.defaultParallelism)
         schema = from_arrow_schema(_CAPTURES, True).add("part", "integer").add("line", "long")
         merged = keep(runs.repartitionByRange(ranges, *_ORDER).mapInArrow(_merge_range, schema))
@@ -169,11 +172,11 @@ def fetch_payloads(captures: DataFrame, index: DataFrame, folder: str) -> DataFr
     located = join_lookup(captures.select(*schema.names), holders, ["payload_digest"])
     located = located.withColumn("holder", F.when(is_response, place).otherwise(F.col("holder")))
     schema = schema.append(pa.field("payload", pa.binary()))
-    uri = storage.absolute_uri(index.sparkSession, folder)
+    address = storage.address(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        return _bounded_batches(_with_payloads(rows, uri), schema)
+        return _bounded_batches(_with_payloads(rows, address), schema)
 
     ordered = located.repartitionByRange("holder", "position").sortWithinPartitions("holder")
     return ordered.mapInArrow(read, from_arrow_schema(schema, True))
@@ -204,9 +207,9 @@ def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("uri"))
 
 
-def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _captures(batches: Iterator[pa.RecordBatch], folder: Address) -> Iterator[dict]:
     for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
-        filesystem, path = storage.arrow_filesystem(uri)
+        filesystem, path = Address(uri, folder.settings).open()
         archive = posixpath.basename(path)
         with filesystem.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES) as file:
             for offset, length, record in gzip_members(file):
@@ -214,9 +217,9 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                     yield {**capture, "archive": archive, "offset": offset, "length": length}
 
 
-def _with_payloads(captures: Iterator[dict], uri: str) -> Iterator[dict]:
+def _with_payloads(captures: Iterator[dict], address: Address) -> Iterator[dict]:
     """Give captures that are sorted by `holder` the payload of the record at that place."""
-    filesystem, folder = storage.arrow_filesystem(uri)
+    filesystem, folder = address.open()
     for archive, rows in groupby(captures, lambda row: row["holder"] and row["holder"]["archive"]):
         if archive is None:
             yield from ({**row, "payload": None} for row in rows)
@@ -242,11 +245,12 @@ def _bounded_batches(captures: Iterator[dict], schema: pa.Schema) -> Iterator[pa
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _sorted_runs(files: DataFrame, run_captures: int) -> DataFrame:
+def _sorted_runs(spark: SparkSession, folder: str, run_captures: int) -> DataFrame:
     """The captures, each with its `run` and its `rank` in that run."""
+    files, address = _archive_files(spark, folder), storage.address(spark, folder)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        captures = ({**capture, "payload": None} for capture in _captures(batches))
+        captures = ({**capture, "payload": None} for capture in _captures(batches, address))
         run = TaskContext.get().partitionId() << 32
         while held := sorted(islice(captures, run_captures), key=itemgetter(*_ORDER)):
             batch = pa.RecordBatch.from_pylist(held, _CAPTURES)

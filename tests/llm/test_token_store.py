@@ -98,3 +98,14 @@ def test_single_documents_are_read_without_the_others(cluster, encoder, expected
 
 def test_no_documents_give_no_rows(spark, tmp_path, tokenizer_dir):
     assert queries.stored_token_ids(spark, write_tables(tmp_path, documents=[])).isEmpty()
+
+
+def test_only_long_documents_still_give_a_dictionary_and_too_few_say_so(spark, encoder, tmp_path):
+    texts = [" ".join(prose(number, 4_000)) for number in range(20)]
+    many, few = (table(spark, "documents", enumerate(texts[:count])) for count in (20, 3))
+    manifest = token_store.write_token_store(many, encoder, f"{tmp_path}/many")
+    size = (tmp_path / "many/dictionary.zdict").stat().st_size
+    assert manifest.first().dictionary_bytes == size > 1_000
+    with pytest.warns(UserWarning, match="too little text"):
+        manifest = token_store.write_token_store(few, encoder, f"{tmp_path}/few")
+    assert manifest.first().dictionary_bytes == 0
