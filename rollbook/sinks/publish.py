@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import storage
-from rollbook.sources.extracts import CSV_OPTIONS, Source
+from rollbook.sources.csv_files import CSV_OPTIONS
+from rollbook.sources.extracts import Source
 
 _WRITE_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 

@@ -6,23 +6,17 @@ input may be a folder of parts, which continue one another in the order of their
 columns of all of them; where a part lacks one, its cells are null.
 """
 
-import csv
-import io
 import posixpath
-import re
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook import storage
 from rollbook.operators.columns import present_columns, quoted, rename_columns, require_columns
-from rollbook.operators.joins import broadcast_if_small
 from rollbook.operators.sheets import (
     pick_columns,
     rejected_sheets,
@@ -30,20 +24,12 @@ from rollbook.operators.sheets import (
     sheet_summaries,
 )
 from rollbook.schemas import ESSENTIAL_CELLS, KINDS, TABLES, Extracts, header_candidates
+from rollbook.sources.csv_files import CsvLayout, read_csv_layouts
+from rollbook.sources.splits import in_file_order
 from rollbook.sources.workbooks import read_sheets, read_workbook_parts
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
-# CSV as in RFC 4180, where an unquoted empty field is null and a quoted one is ''.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 _BEFORE_HEADER = ": "
-_SCHEME = r"\A\w+:/+"
-# A part may have 2 ** 33 rows, which is also what one task can number.
-_PART_BITS = 33
 _FORMATS = {".xlsx": "xlsx", ".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 
 
@@ -78,46 +64,51 @@ def read_extracts(
 ) -> Extracts:
     """Read the three inputs; fail, naming input and column, if one lacks a `required` cell.
 
-    `dialects` says which applications headers to recognise; tables may also use the standard names,
-    and JSON lines must. Workbooks, CSV and Parquet need no `row_id` column.
+    `dialects` says which applications headers to recognise; tables may also use the standard names.
+    Without a `row_id` column, rows are numbered in the order of their files.
     """
     return Extracts(*(
-        _read_extract(spark, Source.of(source), kind, dialects, list(required[kind]))
+        read_extract(spark, source, kind, dialects, required[kind])
         for kind, source in zip(KINDS, sources)
     ))
 
 
-def original_header(column: str) -> str:
-    """What a column that is not a standard one was called in its input."""
-    return column.partition(_BEFORE_HEADER)[2] or column
-
-
-def _read_extract(
-    spark: SparkSession, source: Source, kind: str, dialects: Sequence[str], required: list[str]
+def read_extract(
+    spark: SparkSession,
+    source: Source | str,
+    kind: str,
+    dialects: Sequence[str] = ("current",),
+    required: Iterable[str] | None = None,
 ) -> DataFrame:
+    """One input of `read_extracts`; by default only its essential cells are `required`."""
+    source, declared = Source.of(source), TABLES[kind]
+    required = list(ESSENTIAL_CELLS[kind] if required is None else required)
     if not storage.exists(spark, source.location):
         raise FileNotFoundError(f"the {kind} input {source.location} does not exist")
     candidates = header_candidates(kind, dialects)
     if source.format == "xlsx":
         return _read_workbooks(spark, source.location, kind, candidates, required)
-    needs_order = "row_id" in TABLES[kind].names
-    required = ["row_id", *required] if needs_order else required
-    if source.format == "json":
-        extract = _read_json_lines(spark, source.location, TABLES[kind])
+    if source.format == "csv":
+        layouts = read_csv_layouts(spark, source.location)
+        scans = [_parse_csv(layout, declared) for layout in layouts] or [spark.range(0).select()]
     else:
-        if source.format == "csv":
-            scans = _csv_scans(spark, source.location, TABLES[kind])
+        if source.format == "json":
+            scan = _json_scan(spark, source.location, declared, candidates)
         else:
-            scans = [_columnar_scan(spark, source, TABLES[kind])]
-        parts = (
-            _under_cell_names(_in_file_order(scan, source) if needs_order else scan, candidates)
-            for scan in scans
-        )
-        extract = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            scan = _columnar_scan(spark, source, declared)
+        needs_order = _needs_order(scan.schema, declared)
+        scans = [in_file_order(scan, source.format) if needs_order else scan]
+    parts = (_under_cell_names(scan, candidates) for scan in scans)
+    extract = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     require_columns(extract, required, kind)
     return extract
 
 
+def original_header(column: str) -> str:
+    """What a column that is not a standard one was called in its input."""
+    return column.partition(_BEFORE_HEADER)[2] or column
+
+
 def _columnar_scan(spark: SparkSession, source: Source, declared: StructType) -> DataFrame:
     """Take the column names from the footers of all parts, and their types from the declaration."""
     reader = spark.read.format(source.format)
@@ -125,78 +116,22 @@ def _columnar_scan(spark: SparkSession, source: Source, declared: StructType) ->
     return reader.schema(_as_declared(stored, declared)).load(source.location)
 
 
-def _csv_scans(spark: SparkSession, location: str, declared: StructType) -> list[DataFrame]:
-    """One scan for each distinct header line, over the parts that begin with it."""
-    # With a null token that no cell equals, only unquoted empty fields are read as null.
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
-    whole = reader.csv(location)
-    if len(whole.inputFiles()) == 1:
-        return [reader.csv(location, _as_declared(whole.schema, declared))]
-
-    def scan(headers: list[str], uris: list[str]) -> DataFrame:
-        taken = [header.lower() for header in headers]
-        names = (
-            header if header and taken.index(header.lower()) == place else _numbered(place, header)
-            for place, header in enumerate(headers)
-        )
-        fields = _as_declared([StructField(name, StringType()) for name in names], declared)
-        rows = reader.csv(location, fields)
-        return rows.where(_file_path().isin(*map(_path_of, uris))) if len(groups) > 1 else rows
-
-    files = spark.createDataFrame(pa.table({"uri": whole.inputFiles()}))
-    groups = (
-        files.mapInArrow(_csv_headers, "uri string, headers array<string>")
-        .where(F.size("headers") > 0)
-        .groupBy("headers")
-        .agg(F.sort_array(F.collect_list("uri")).alias("uris"))
-        .orderBy("uris")
-        .toArrow()
-        .to_pylist()
+def _parse_csv(layout: CsvLayout, declared: StructType) -> DataFrame:
+    taken = [header.lower() for header in layout.headers]
+    names = (
+        header if header and taken.index(header.lower()) == place else _numbered(place, header)
+        for place, header in enumerate(layout.headers)
     )
-    return [scan(**group) for group in groups] or [whole]
-
-
-def _csv_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def first_record(uri: str) -> list[str]:
-        filesystem, path = storage.arrow_filesystem(uri)
-        with filesystem.open_input_stream(path) as stream:
-            lines = io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="")
-            return next(filter(None, csv.reader(lines)), [])
-
-    for batch in batches:
-        headers = map(first_record, batch["uri"].to_pylist())
-        yield batch.append_column("headers", pa.array(headers, pa.list_(pa.string())))
+    fields = _as_declared([StructField(name, StringType()) for name in names], declared)
+    return layout.parse(fields, numbered=_needs_order(fields, declared))
 
 
 def _as_declared(fields: Iterable[StructField], declared: StructType) -> StructType:
     return StructType([declared[f.name] if f.name in declared.names else f for f in fields])
 
 
-def _in_file_order(scan: DataFrame, source: Source) -> DataFrame:
-    """Add a missing `row_id` where the scan itself knows the order. One task reads a CSV part."""
-    places = {
-        "parquet": F.col("_metadata.row_index"),
-        "csv": F.monotonically_increasing_id() % (1 << _PART_BITS),
-    }
-    if "row_id" in scan.columns or source.format not in places:
-        return scan
-    paths = sorted(map(_path_of, scan.inputFiles()))
-    parts = pa.table({"_path": paths, "_part_no": pa.array(range(len(paths)), pa.int64())})
-    return (
-        scan.withColumns({"_path": _file_path(), "row_id": places[source.format] + 1})
-        .join(broadcast_if_small(scan.sparkSession.createDataFrame(parts)), "_path")
-        .withColumn("row_id", F.shiftleft("_part_no", _PART_BITS) + F.col("row_id"))
-        .drop("_path", "_part_no")
-    )
-
-
-def _file_path() -> Column:
-    """Spark spells one file's scheme in two ways, so files are compared without it."""
-    return F.regexp_replace("_metadata.file_path", _SCHEME, "")
-
-
-def _path_of(uri: str) -> str:
-    return re.sub(_SCHEME, "", uri)
+def _needs_order(stored: StructType, declared: StructType) -> bool:
+    return "row_id" in declared.names and "row_id" not in stored.names
 
 
 def _under_cell_names(scan: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -212,12 +147,16 @@ def _numbered(place: int, header: str) -> str:
     return f"column {place + 1}{_BEFORE_HEADER}{header}"
 
 
-def _read_json_lines(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
+def _json_scan(
+    spark: SparkSession, location: str, declared: StructType, headers: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """A key left out of a record is a null cell; a column is absent if no record has its key."""
+    names = [*declared.names, *(header for known in headers.values() for header in known)]
     keys = spark.read.text(location).select(F.json_object_keys("value").alias("keys"))
-    occurs = keys.agg(*(F.some(F.array_contains("keys", name)) for name in declared.names)).first()
-    records = spark.read.schema(declared).option("mode", "FAILFAST").json(location)
-    return records.drop(*(name for name, found in zip(declared.names, occurs) if found is False))
+    occurs = keys.agg(*(F.some(F.array_contains("keys", name)) for name in names)).first()
+    fields = [StructField(name, StringType()) for name, found in zip(names, occurs) if found]
+    schema = declared if occurs[0] is None else _as_declared(fields, declared)
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(location)
 
 
 def _read_workbooks(

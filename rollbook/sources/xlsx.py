@@ -5,10 +5,11 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import cache
+from itertools import count, filterfalse
 from string import digits
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
@@ -222,13 +223,14 @@ def _unescape(text: str) -> str:
 
 
 def _distinct_headers(cells: Row) -> list[str]:
-    names = [cell or f"Unnamed: {index}" for index, cell in enumerate(cells)]
-    given, repeats = set(names), Counter()
-    headers: dict[str, None] = {}
-    for name in names:
-        header = name
-        while header in headers or (header != name and header in given):
-            repeats[name] += 1
-            header = f"{name}.{repeats[name]}"
-        headers[header] = None
-    return list(headers)
+    """Filled headers claim their names before empty ones. A repeat gets the lowest free number."""
+    headers = [cell or f"Unnamed: {index}" for index, cell in enumerate(cells)]
+    given = frozenset(headers)
+    claimants = defaultdict(list)
+    for index in sorted(range(len(cells)), key=lambda index: not cells[index]):
+        claimants[headers[index]].append(index)
+    for name, (_, *repeats) in claimants.items():
+        numbered = (f"{name}.{number}" for number in count(1))
+        for index, header in zip(repeats, filterfalse(given.__contains__, numbered)):
+            headers[index] = header
+    return headers

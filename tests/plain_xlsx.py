@@ -33,16 +33,26 @@ def read_sheet(content):
         if (text := _cell_text(attributes, body, items, epoch)) != "":
             grid[int(row_no), column_no] = text
     height, width = (max((place[axis] for place in grid), default=0) for axis in (0, 1))
-    names = [grid.get((1, column + 1)) or f"Unnamed: {column}" for column in range(width)]
-    headers = [
-        f"{name}.{names[:index].count(name)}" if name in names[:index] else name
-        for index, name in enumerate(names)
-    ]
+    headers = distinct_headers([grid.get((1, column + 1)) for column in range(width)])
     values = {place: text for place, text in grid.items() if text not in MISSING}
     rows = [[values.get((r, c + 1)) for c in range(width)] for r in range(2, height + 1)]
     return headers, rows
 
 
+def distinct_headers(cells):
+    """Left to right, empty headers last, a repeat takes the lowest number that no column has."""
+    headers = [cell or f"Unnamed: {index}" for index, cell in enumerate(cells)]
+    settled = []
+    for is_filled in (True, False):
+        for index, name in enumerate(headers):
+            if bool(cells[index]) == is_filled:
+                if name in settled:
+                    numbered = (f"{name}.{number}" for number in range(1, len(cells) + 1))
+                    headers[index] = next(each for each in numbered if each not in headers)
+                settled.append(headers[index])
+    return headers
+
+
 def _cell_text(attributes, body, items, epoch):
     if "inlineStr" in attributes:
         return _joined_text(body)

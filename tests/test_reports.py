@@ -168,7 +168,7 @@ def test_amounts_depend_neither_on_the_format_nor_on_the_first_part(spark, sourc
     assert tuition(reports.current_report, parts) == {9000}
 
 
-@pytest.mark.parametrize("form", ["csv", "parquet"])
+@pytest.mark.parametrize("form", ["csv", "json", "parquet", "orc"])
 def test_parts_without_row_ids_are_ordered_by_path_and_row(spark, sources, tmp_path, form):
     for name in "cab":
         rows = [{"student_id": f"{name}{number}"} for number in range(3)]
