@@ -24,13 +24,11 @@ from rollbook.plans.merge_pieces import ordered_pieces
 from rollbook.plans.merges import merge_accepted
 from rollbook.sinks.files import write_files
 from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.sinks.path_index import PathIndex
 from rollbook.sinks.publish import publish_with_rejects
 from rollbook.sources.files import with_file_bytes
 
-# Holds the objects whose keys cannot be file names.
-ESCAPED_FOLDER = "%escaped"
-_MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 1_024
+STORE_FOLDER = "object_store"
 
 
 def publish_decoded_files(bundle_files: DataFrame, output: str) -> DataFrame:
@@ -67,19 +65,22 @@ class ObjectStore:
     Files are streamed together from pieces, so they may have any size. Each is renamed into place
     whole, and the manifest follows once all are there; after a stop, run the same bundles again.
     `objects` has the bundle at each location, and `rejects` the bundles that were last refused.
+    A run reads neither: it looks up only its own keys and their folders, in an index of paths.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.objects = KeyedTable(spark, f"{location}/manifest/objects", ["location"])
         self.rejects = KeyedTable(spark, f"{location}/manifest/rejects", ["bundle_id"])
+        self._paths = PathIndex(spark, f"{location}/manifest/paths")
         self._location, self._files = location, posixpath.join(location, "files")
 
     def add(
         self, bundles: DataFrame, bundle_files: DataFrame, files_per_bundle: int = FILES_PER_BUNDLE
-    ) -> None:
+    ) -> DataFrame:
         """Store the accepted bundles, overwriting their own locations and no others.
 
         Of those that aim at one location, the last submitted wins, and only that one is merged.
+        Returns this run's rows of `objects`.
         """
         with storage.workspace(bundles.sparkSession) as keep:
             judged = keep(judge_bundles(bundles, bundle_files, files_per_bundle))
@@ -90,14 +91,18 @@ class ObjectStore:
                 F.struct("submitted_at", "bundle_id"),
                 F.count("*").alias("writes"),
             )
-            held = self.objects.read(like=winners.withColumn("path", F.lit("")))
-            winners = keep(_with_file_paths(winners, held))
+            if self._paths.is_new() and self.objects.commits():
+                # A store that has no index yet gets one from its manifest, once.
+                self._paths.claim(self.objects.read().select(F.col("path").alias("key")), keep)
+            key = F.substr("location", F.lit(len(LOCATION_SCHEME) + 1))
+            winners = keep(self._paths.claim(keep(winners.withColumn("key", key)), keep))
             pieces = ordered_pieces(winners, bundle_files, keep)
             placed = join_lookup(pieces, winners.select("bundle_id", "path"), ["bundle_id"])
             content = F.col("piece").cast("binary").alias("file_bytes")
             write_files(placed.select("path", "piece_no", content), self._files, self._location)
-            self.objects.upsert(winners.select("location", "bundle_id", "writes", "path"))
+            added = self.objects.upsert(winners.select("location", "bundle_id", "writes", "path"))
             self.rejects.upsert(judged.where(~is_accepted), cleared=judged.where(is_accepted))
+        return added
 
     def read(self) -> DataFrame:
         """The manifest of `objects`, each with the `file_bytes` that are read from its file."""
@@ -114,7 +119,7 @@ def publish_bundle_objects(
 
     The result has one row per location of the store, with the `content` read back from its file.
     """
-    store = ObjectStore(bundles.sparkSession, posixpath.join(output, "object_store"))
+    store = ObjectStore(bundles.sparkSession, posixpath.join(output, STORE_FOLDER))
     store.add(bundles, bundle_files, files_per_bundle)
     return store.read().select(
         "location",
@@ -153,43 +158,3 @@ def store_history(
         )
         states.append(storage.stage(state))
     return reduce(DataFrame.union, states)
-
-
-def _with_file_paths(objects: DataFrame, held: DataFrame) -> DataFrame:
-    """Give each distinct `location` a distinct `path` that stays inside the output folder.
-
-    A location that is `held` already keeps its path. Object keys allow what file systems do not:
-    empty, '.' and '..' segments, very long names, and a key that is the folder of another. Those
-    get an escaped name that ends in a digest, as does a key below one that is a file already.
-    """
-    named = objects.withColumn("path", F.substr("location", F.lit(len(LOCATION_SCHEME) + 1)))
-    segments = F.split("path", "/")
-    is_plain = (
-        (F.octet_length("path") <= _MAX_PATH_BYTES)
-        & ~F.col("path").rlike(r"[\x00-\x1F\\:]")
-        & (segments[0] != ESCAPED_FOLDER)
-        & F.forall(
-            segments,
-            lambda name: ~name.isin("", ".", "..") & (F.octet_length(name) <= _MAX_NAME_BYTES),
-        )
-    )
-    ancestors = F.transform(
-        F.sequence(F.lit(1), F.size(segments) - 1),
-        lambda depth: F.array_join(F.slice(segments, 1, depth), "/"),
-    )
-    files = held.select("path")
-    plain = named.where(is_plain).select("path")
-    folders = plain.union(files).select(F.explode(ancestors).alias("path"))
-    nested = plain.withColumn("folder", F.explode(ancestors))
-    below_a_file = join_lookup(nested, files.toDF("folder"), ["folder"], "semi").select("path")
-    taken = folders.union(below_a_file).distinct().withColumn("is_taken", F.lit(True))
-    escaped = F.format_string(
-        "%s/%.160s-%s", F.lit(ESCAPED_FOLDER), F.url_encode("path"), F.sha2("path", 256)
-    )
-    fresh = F.when(is_plain & F.col("is_taken").isNull(), F.col("path")).otherwise(escaped)
-    return (
-        named.join(taken, "path", "left")
-        .join(held.select("location", F.col("path").alias("held_path")), "location", "left")
-        .withColumn("path", F.coalesce("held_path", fresh))
-        .drop("is_taken", "held_path")
-    )

@@ -180,6 +180,8 @@ class KeyedTable:
             folders, order = [*folders, "bucket_no"], [self.looked_up_by, *order]
         if folders:
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+        elif order:
+            rows = rows.orderBy(*order)
         rows.write.partitionBy(*folders).parquet(self._folder(commit))
         storage.write_text(self.spark, self._schema_file(commit), rows.schema.json())
 
