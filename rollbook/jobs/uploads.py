@@ -74,7 +74,7 @@ class UploadedReports:
                 rows = self._table(f"tables/{name}").upsert(front_columns(report, _ROW), judged)
                 headers = export_headers(rows.columns[2:], layout.headers, layout.header_map)
                 listed = chosen.select("request_id", "layout", *TAGS)
-                files = _write_reports(listed, rows, self._location, headers, PER_REQUEST)
+                files = _published(listed, rows, self._location, headers, PER_REQUEST)
                 return rows, files, audits.request_counts(extracts, rows) if audited else None
 
             runs = run_together(self._spark, *(partial(in_layout, name) for name in layouts))
@@ -100,8 +100,9 @@ class ReportArchive:
 
     Each upload that leaves its request with three sound workbooks adds the next version. `manifest`
     lists the versions, and `statuses` says which requests wait or have failed. A run ends by
-    storing each request's latest sheets and count of versions; until then, running it again makes
-    the same versions once more, and afterwards its workbooks are skipped.
+    storing, in one commit, each request's latest sheets, its count of versions and the ids of all
+    its workbooks. Until then, running it again makes the same versions once more, and afterwards
+    its workbooks are skipped.
     """
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES):
@@ -111,14 +112,15 @@ class ReportArchive:
         self._held = KeyedTable(spark, f"{location}/held", PER_REQUEST, looked_up_by="request_id")
 
     def add(self, workbooks: DataFrame, requests: DataFrame) -> None:
-        """Take in uploads that follow those of earlier runs."""
+        """Take in the unseen workbooks. They follow those of earlier runs, whatever their times."""
         with storage.workspace(workbooks.sparkSession) as keep:
-            sheets = keep(self._with_held_sheets(workbooks, keep))
+            sheets, seen = self._with_held_sheets(workbooks, keep)
+            in_turn = sheets.withColumn("order", F.struct(F.isnull("versions"), "order"))
             so_far = Window.partitionBy("request_id").orderBy("order")
             adds_one = F.isnull("versions") & (F.col("status") == "ok")
             earlier = F.coalesce(F.max("versions").over(so_far), F.lit(0))
             uploads = keep(
-                judge_each_upload(sheets).withColumns({
+                judge_each_upload(in_turn).withColumns({
                     "adds_one": adds_one,
                     "version": (earlier + F.count_if(adds_one).over(so_far)).cast("int"),
                     "is_last": F.lead("workbook_id").over(so_far).isNull(),
@@ -130,10 +132,17 @@ class ReportArchive:
             last = uploads.where("is_last")
             self.statuses.upsert(last.select("request_id", "status", "failed_kind"))
             counted = last.select(_each_workbook(), F.col("version").alias("versions"))
-            self._held.upsert(sheets.drop("versions").join(counted, "workbook_id"))
+            latest = sheets.drop("versions").join(counted, "workbook_id")
+            seen = seen.union(uploads.select(*seen.columns)).distinct()
+            self._held.upsert(latest.unionByName(seen, allowMissingColumns=True))
 
-    def _with_held_sheets(self, workbooks: DataFrame, keep: storage.Keep) -> DataFrame:
-        """The sheets of unseen workbooks, and the held ones, with `versions`, of their requests."""
+    def _with_held_sheets(
+        self, workbooks: DataFrame, keep: storage.Keep
+    ) -> tuple[DataFrame, DataFrame]:
+        """The sheets of unseen workbooks, and the held ones, with `versions`, of their requests.
+
+        Beside them are the ids of all workbooks that those requests had before.
+        """
         known = workbooks.where(F.col("kind").isin(*KINDS))
         order = upload_order(workbooks).alias("order")
         files = known.select("workbook_id", "request_id", "kind", order, "file_bytes")
@@ -141,16 +150,14 @@ class ReportArchive:
         def decoded(some: DataFrame) -> DataFrame:
             return read_sheets(some).withColumn("versions", F.lit(None).cast("int"))
 
-        def unseen(some: DataFrame, marks: DataFrame) -> DataFrame:
-            is_later = F.isnull("seen") | (F.col("order") > F.col("seen"))
-            return join_lookup(some, marks, PER_REQUEST).where(is_later).drop("seen")
-
         held = keep(self._held.read(among=known.select("request_id"), like=decoded(files)))
-        seen = held.groupBy("request_id").agg(F.max("order").alias("seen"))
+        seen = held.select("request_id", "workbook_id").distinct()
         # Files are left out before decoding only if that needs no shuffle of their bytes.
         if (few := held_if_few(seen)) is not None:
-            return decoded(unseen(files, broadcast_held(few, seen))).unionByName(held)
-        return unseen(decoded(files), seen).unionByName(held)
+            unseen = decoded(join_lookup(files, broadcast_held(few, seen), seen.columns, "anti"))
+        else:
+            unseen = join_lookup(decoded(files), seen, seen.columns, "anti")
+        return keep(unseen.unionByName(held.dropna(subset="versions"))), seen
 
     def _write_versions(
         self, versions: DataFrame, sheets: DataFrame, keep: storage.Keep
@@ -165,23 +172,19 @@ class ReportArchive:
         key = list(self.manifest.keys)
         rows = keep(join_lookup(report, versions.select("workbook_id", *key), ["workbook_id"]))
         listed = versions.select(*key, *INTAKE, *WORKBOOK_IDS)
-        files = _write_reports(listed, rows, self._location, headers, key)
+        files = _published(listed, rows, self._location, headers, key)
         files = files.drop("data_rows", "files")
         figures = report_figures(rows, key)
         return fill_measures(join_lookup(files, figures, key), figures.drop(*key).columns)
 
 
-def _each_workbook() -> Column:
-    return F.explode(F.array(*WORKBOOK_IDS)).alias("workbook_id")
-
-
-def _write_reports(
+def write_reports(
     listed: DataFrame, rows: DataFrame, folder: str, headers: Mapping[str, str], key: Sequence[str]
 ) -> DataFrame:
     """Write a workbook for each of the `listed` reports, in a folder named by its `key`.
 
-    Adds its `path`, its `data_rows`, and the number of `files`: beyond the sheet limit, a report
-    continues in numbered workbooks beside the first.
+    Adds its `path` there, its `data_rows`, and the number of `files`: beyond the sheet limit, a
+    report continues in numbered workbooks beside the first.
     """
     stem = F.concat_ws("/", *(F.format_string("%s", name) for name in key), F.lit(REPORT_NAME))
     sharded = in_shards(rows.withColumnRenamed("row_no", "row_id"), "row_id", stem)
@@ -193,8 +196,18 @@ def _write_reports(
     header_only = files.where(F.isnull("files"))
     header_only = header_only.withColumn("file_bytes", F.lit(empty_workbook(headers)))
     write_files(header_only, folder)
-    path = F.concat(F.lit(posixpath.join(folder, "")), "path")
-    return files.withColumn("path", path).fillna({"data_rows": 0, "files": 1})
+    return files.fillna({"data_rows": 0, "files": 1})
+
+
+def _published(
+    listed: DataFrame, rows: DataFrame, folder: str, headers: Mapping[str, str], key: Sequence[str]
+) -> DataFrame:
+    files = write_reports(listed, rows, folder, headers, key)
+    return files.withColumn("path", F.concat(F.lit(posixpath.join(folder, "")), "path"))
+
+
+def _each_workbook() -> Column:
+    return F.explode(F.array(*WORKBOOK_IDS)).alias("workbook_id")
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -210,3 +210,20 @@ def test_files_of_a_folder_are_loaded_once_whenever_they_arrive(spark, tmp_path)
     unified = UnifiedApplications(spark, f"{tmp_path}/table")
     assert load(a=("11", 200), b=("22", 300)) == [11, 22]
     assert load(earlier=("33", 100), b=("44", 400)) == [11, 22, 33, 44]
+
+
+def test_a_late_file_with_an_old_time_gives_its_version_once(spark, tmp_path):
+    def run(**files):
+        for name, (content, time) in files.items():
+            path = tmp_path / f"in/1/{name}.xlsx"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content)
+            os.utime(path, (time, time))
+        archive.add(read_workbook_folder(spark, f"{tmp_path}/in"), requests)
+        return archive.manifest.read().count(), archive.statuses.read().first().status
+
+    archive, requests = ReportArchive(spark, f"{tmp_path}/out"), table(spark, "report_requests", [])
+    early = {"applications": (workbook(["ID"], ["1"]), 300), "agents": (AGENTS, 400)}
+    assert run(**early, agents_draft=(b"", 200)) == (0, "missing_workbook")
+    assert run(fees=(FEES, 100)) == (1, "ok")
+    assert run() == (1, "ok")
