@@ -11,6 +11,13 @@ _ISO = rf"\A *+{_YEAR_1678_TO_2261}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *+\z"
 _DAY_FIRST = rf"\A *+(\d\d)/(\d\d)/({_YEAR_1678_TO_2261}) *+\z"
 _NAMED_MONTH = rf"\A *+\d\d-[A-Za-z]{{3}}-{_YEAR_1678_TO_2261} *+\z"
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+# The fields that a date format may have, and what each matches.
+_FIELDS = {
+    "yyyy": _YEAR_1678_TO_2261,
+    "MMM": "[A-Za-z]{3}",
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d"),
+    **dict.fromkeys(["M", "d", "H"], r"\d\d?"),
+}
 
 
 def timestamp(cell: Column) -> Column:
@@ -20,8 +27,7 @@ def timestamp(cell: Column) -> Column:
     outside 1678 to 2261 are null too.
     """
     text = F.trim(cell)
-    month_name = F.translate(text.substr(4, 3), string.ascii_lowercase, string.ascii_uppercase)
-    month = F.find_in_set(month_name, F.lit(_MONTHS))
+    month = _month_number(text.substr(4, 3))
     return (
         F.when(cell.rlike(_ISO), text)
         .when(cell.rlike(_DAY_FIRST), F.regexp_replace(cell, _DAY_FIRST, "$3-$2-$1"))
@@ -32,6 +38,36 @@ def timestamp(cell: Column) -> Column:
     )
 
 
+def timestamp_in(cell: Column, date_format: str) -> Column:
+    """Read a cell that has, outer spaces aside, exactly the shape of `date_format`; else null.
+
+    A format has the fields yyyy, M, MM or MMM, and d or dd, and may have H or HH, mm and ss. Other
+    letters stand in single quotes. Impossible dates and years outside 1678 to 2261 are null.
+    """
+    shape, groups = "", {}
+    for token in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", date_format, re.DOTALL):
+        if not token[2]:
+            shape += "".join(rf"\x{{{ord(sign):X}}}" for sign in token[1] or token[0][0])
+        elif token[0] in _FIELDS and token[2] not in groups:
+            shape += f"({_FIELDS[token[0]]})"
+            groups[token[2]] = len(groups) + 1
+        else:
+            raise ValueError(f"the date format {date_format!r} cannot have {token[0]!r}")
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"the date format {date_format!r} needs a year, a month and a day")
+
+    def rearranged(fields: str) -> Column:
+        places = {ord(name): f"${groups[name]}" if name in groups else "0" for name in "yMdHms"}
+        return F.regexp_replace(cell, pattern, fields.translate(places))
+
+    pattern = rf"\A *+{shape} *+\z"
+    text = rearranged("y-M-d H:m:s")
+    if _FIELDS["MMM"] in shape:
+        month = _month_number(rearranged("M"))
+        text = F.concat_ws("-", rearranged("y"), month, rearranged("d H:m:s"))
+    return F.when(cell.rlike(pattern), text).try_cast("timestamp_ntz")
+
+
 def academic_start_year(moment: Column | str, first_month: int) -> Column:
     """The calendar year in which the moment's academic year began."""
     return F.year(F.add_months(moment, 1 - first_month))
@@ -54,3 +90,8 @@ def start_year_of(label: str) -> int:
     if not match or (int(match[2]) + 1) % 100 != int(match[3]):
         raise ValueError(f"{label!r} is not an academic year such as '2023-24' or '23-24'")
     return int((match[1] or "20") + match[2])
+
+
+def _month_number(name: Column) -> Column:
+    upper = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+    return F.find_in_set(upper, F.lit(_MONTHS))

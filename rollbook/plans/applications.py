@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import academic_start_year, academic_year, start_year_of
+from rollbook.functions.dates import academic_start_year, academic_year, start_year_of, timestamp_in
 from rollbook.functions.text import recode
-from rollbook.operators.columns import cast_columns
+from rollbook.operators.columns import cast_columns, present_columns
+from rollbook.operators.date_formats import UPLOAD_FORMATS, compare_date_rules, read_date_columns
 from rollbook.operators.dedupe import first_rows
 from rollbook.rules import DEFAULT_RULES, ENROLLED, Rules
 from rollbook.schemas import CELL_TYPES
 
+DATES = ("application_date", "decision_date")
 LABELS = ("application_year", "pres_sessional_course", "summer_school", "pathway")
 
 
@@ -46,9 +48,48 @@ def pathway_label(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(F.col("oncampus") == rules.pathway_marker, rules.pathway_label).otherwise("")
 
 
+def read_dates(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Type the raw `DATES` now, if the rules ask for more than the usual reading of each cell.
+
+    Formats are inferred from all rows of each request, so call this before any filter.
+    """
+    raw = [name for name, kind in applications.dtypes if name in DATES and kind == "string"]
+    if raw and rules.date_rule != "each":
+        if applications.isStreaming:
+            raise ValueError("date formats are inferred from whole uploads, not from streams")
+        upload = present_columns(applications, ["request_id"])
+        formats = rules.date_formats or UPLOAD_FORMATS
+        return read_date_columns(applications, raw, rules.date_rule, upload, formats)
+    if not rules.date_formats:
+        return applications
+
+    def by_first_fit(cell: Column) -> Column:
+        return F.coalesce(*(timestamp_in(cell, each) for each in rules.date_formats))
+
+    return cast_columns(applications, dict.fromkeys(raw, by_first_fit))
+
+
+def upload_date_formats(
+    applications: DataFrame, formats: Sequence[str] = UPLOAD_FORMATS
+) -> DataFrame:
+    """Per request and date column: each rule's format, and the cells read alike or not."""
+    cells = applications.unpivot(["row_id", "request_id"], list(DATES), "column_name", "cell")
+    column = ["request_id", "column_name"]
+    return (
+        compare_date_rules(cells, "cell", column, formats)
+        .groupBy(*column, "first_format", "best_format")
+        .agg(
+            F.count_if(F.col("cell") != "").alias("cells"),
+            F.count("first_value").alias("read_by_first"),
+            F.count("best_value").alias("read_by_best"),
+            F.count_if(F.col("first_value") != F.col("best_value")).alias("read_differently"),
+        )
+    )
+
+
 def classify(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the cells, and add `LABELS` and the recoded `level`."""
-    return cast_columns(applications, CELL_TYPES).withColumns({
+    return cast_columns(read_dates(applications, rules), CELL_TYPES).withColumns({
         "application_year": academic_year("application_date", rules.first_month),
         "pres_sessional_course": programme_flag(rules.pre_sessional_programmes, rules),
         "summer_school": programme_flag(rules.summer_school_programmes, rules),

@@ -13,7 +13,13 @@ from rollbook.functions.numbers import MONEY, MONEY_TOTAL, money, money_total, o
 from rollbook.functions.text import PLACEHOLDER, blank_to_null, or_placeholder
 from rollbook.operators.columns import fill_measures
 from rollbook.plans.agents import choose_agent, first_agent_records
-from rollbook.plans.applications import classify, first_applications, is_registered, with_typed_id
+from rollbook.plans.applications import (
+    classify,
+    first_applications,
+    is_registered,
+    read_dates,
+    with_typed_id,
+)
 from rollbook.plans.fees import AMOUNTS, enrolled_entries, fee_metrics, is_entry, priced_entries
 from rollbook.plans.reports import as_reported, reported_agents
 from rollbook.rules import DEFAULT_RULES, PAYMENT_ENTRY, Rules
@@ -37,7 +43,8 @@ def credited_students(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> DataF
     All three extracts are reduced to one row per student first, so the joins add no shuffle and
     cannot be skewed.
     """
-    enrolled = classify(first_applications(extracts.applications.where(is_registered())), rules)
+    registered = read_dates(extracts.applications, rules).where(is_registered())
+    enrolled = classify(first_applications(registered), rules)
     paired = enrolled.join(first_agent_records(extracts.agents), "student_id", "left").join(
         fee_metrics(priced_entries(extracts.fees), rules=rules), "student_id", "left"
     )

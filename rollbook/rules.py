@@ -16,6 +16,8 @@ DEPOSIT_ENTRY = {"fee_type": "Pre-Sessional Fee Deposit", "sponsor_code": "SELF"
 DEDUCTION_ENTRY = {"transaction_type": "T", "sponsor_code": "DET", "enrolment_status": ENROLLED}
 PAYMENT_ENTRY = {"transaction_type": "P"}
 
+DATE_RULES = ("each", "first", "best")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -45,5 +47,14 @@ class Rules:
     # Whether every layout names the agent's source; by default only the cohort report does.
     always_name_source: bool = False
 
+    # Dates are read 'each' by itself, or all in the format of their upload's 'first' cell, or in
+    # the one that suits the upload 'best'. Formats such as 'MM/dd/yyyy' replace the usual ones.
+    date_rule: str = "each"
+    date_formats: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.date_rule not in DATE_RULES:
+            raise ValueError(f"the date rule must be one of {', '.join(DATE_RULES)}")
+
 
 DEFAULT_RULES = Rules()

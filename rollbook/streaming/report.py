@@ -34,6 +34,8 @@ class ReportStream(StreamJob):
         columns: Sequence[str] = CURRENT_COLUMNS,
         rules: Rules = DEFAULT_RULES,
     ):
+        if rules.date_rule != "each":
+            raise ValueError("date formats are inferred from whole uploads, not from batches")
         super().__init__(spark, location, rules)
         self.applications = self._table("applications", [], looked_up_by="student_id")
         self.students = self._table("students", ["student_id"], looked_up_by="student_id")
