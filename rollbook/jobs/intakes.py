@@ -63,6 +63,19 @@ class RequestReports:
         tagged = (F.col("uni_id") == uni_id) & (F.col("intake_id") == intake_id)
         return self._table.read(within=in_bucket).where(tagged).drop("intake_bucket")
 
+    def read_intakes(self, intakes: DataFrame) -> DataFrame:
+        """The stored reports of the intakes that are rows of `intakes`; a null tag means ''.
+
+        Their folders are found while the query runs, and no others are opened. Only the numbers of
+        those folders are broadcast, however many intakes there are.
+        """
+        wanted = intakes.select(*INTAKE).fillna("")
+        bucket = self._bucket(*map(F.col, INTAKE)).alias("wanted_bucket")
+        # Spark prunes folders by a joined table only if that table has a filter, even an idle one.
+        folders = wanted.select(bucket).where(F.col("wanted_bucket") < self._buckets).distinct()
+        reports = self._table.read(within=F.col("intake_bucket").isin(F.broadcast(folders)))
+        return join_lookup(reports, wanted.distinct(), INTAKE, "semi").drop("intake_bucket")
+
     def _replace(self, replaced: DataFrame, extracts: Extracts, requests: DataFrame) -> None:
         """Places are recorded first: after a stop, one that holds no rows does no harm."""
         bucket = self._bucket(*map(F.col, INTAKE)).alias("intake_bucket")

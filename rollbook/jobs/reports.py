@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.concurrency import run_together
 from rollbook.functions.text import or_placeholder
-from rollbook.operators.columns import rename_columns
+from rollbook.operators.columns import add_missing_columns, rename_columns
+from rollbook.operators.joins import join_bucketed, join_sliced
 from rollbook.plans import audits, reports
 from rollbook.plans.agents import AGENT
 from rollbook.plans.layouts import (
@@ -26,11 +27,12 @@ from rollbook.plans.layouts import (
     export_headers,
 )
 from rollbook.rules import DEDUCTION_ENTRY, DEFAULT_RULES, Rules
-from rollbook.schemas import AGENT_HEADERS, CELLS, DIALECTS, ESSENTIAL_CELLS
+from rollbook.schemas import AGENT_HEADERS, CELLS, DIALECTS, ESSENTIAL_CELLS, absent_cells
+from rollbook.sinks.bucketed_table import publish_bucketed, read_bucketed
 from rollbook.sinks.files import write_files
 from rollbook.sinks.publish import publishing
 from rollbook.sinks.workbooks import MAX_DATA_ROWS, empty_workbook, export_workbooks
-from rollbook.sources.extracts import Sources, original_header, read_extracts
+from rollbook.sources.extracts import Source, Sources, original_header, read_extract, read_extracts
 
 REPORT_FOLDER = "final_reports"
 REPORT_NAME = "final_enrolment_report"
@@ -69,15 +71,41 @@ def publish_current_report(
     """The main report, with its `stage_counts` and the `completeness` of its agent columns."""
     applications, agents, fees = reports.conform(read_extracts(spark, sources))
     with storage.staged(reports.student_facts(agents, fees, rules=options.rules)) as students:
-        return _publish(
-            reports.current_layout(applications, students, rules=options.rules),
-            output,
-            options,
-            audit=lambda report: {
-                "stage_counts": audits.stage_counts(applications, students, report),
-                "completeness": audits.completeness(report, AGENT),
-            },
-        )
+        return _publish_current(applications, students, join_sliced, output, options)
+
+
+def publish_students(
+    spark: SparkSession,
+    agents: Source | str,
+    fees: Source | str,
+    location: str,
+    rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Reduce agents and fees to one row per student once, for any number of later reports.
+
+    The table has `buckets` buckets of `student_id`, by default one per shuffle partition. A report
+    from it has as many tasks.
+    """
+    inputs = (_conformed(spark, agents, "agents"), _conformed(spark, fees, "fees"))
+    students = reports.student_facts(*inputs, rules=rules)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return publish_bucketed(students, location, "student_id", buckets)
+
+
+def publish_report_from_students(
+    spark: SparkSession,
+    applications: Source | str,
+    students: str,
+    output: str,
+    options: Options = Options(),
+) -> PublishedReport:
+    """As `publish_current_report`, from what `publish_students` stored at `students`.
+
+    Only the applications are shuffled, and neither agents nor fees are read.
+    """
+    rows, stored = _conformed(spark, applications, "applications"), read_bucketed(spark, students)
+    return _publish_current(rows, stored, join_bucketed, output, options)
 
 
 def publish_previous_report(
@@ -225,6 +253,24 @@ def publish_grouped_workbooks(
     return storage.read_stored(manifest, posixpath.join(location, "manifest"))
 
 
+def _conformed(spark: SparkSession, source: Source | str, kind: str) -> DataFrame:
+    return add_missing_columns(read_extract(spark, source, kind), absent_cells(kind))
+
+
+def _publish_current(
+    applications: DataFrame, students: DataFrame, join: reports.Join, output: str, options: Options
+) -> PublishedReport:
+    return _publish(
+        reports.current_layout(applications, students, rules=options.rules, join=join),
+        output,
+        options,
+        audit=lambda report: {
+            "stage_counts": audits.stage_counts(applications, students, report),
+            "completeness": audits.completeness(report, AGENT),
+        },
+    )
+
+
 def _with_paths(manifest: DataFrame, location: str) -> DataFrame:
     """Turn a manifest's `file` into the `path` it has once its folder is published."""
     path = F.concat(F.lit(posixpath.join(location, "")), "file")

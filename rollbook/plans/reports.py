@@ -5,7 +5,7 @@ reduced to one narrow row per student, so the wide applications take part in a s
 student's amounts repeat on each application; `plans.commission` counts them once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.functions.numbers import money_or_zero, whole_number, whole_number_or_zero
 from rollbook.functions.text import PLACEHOLDER, text_array
+from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.columns import (
     add_missing_columns,
     cast_columns,
@@ -30,7 +31,7 @@ from rollbook.plans.agents import (
     is_matchable,
     with_agent_records,
 )
-from rollbook.plans.applications import LABELS, classify, enrolled_cohort
+from rollbook.plans.applications import LABELS, classify, enrolled_cohort, read_dates
 from rollbook.plans.fees import (
     AMOUNTS,
     CLAMPED,
@@ -46,6 +47,8 @@ from rollbook.rules import DEFAULT_RULES, ENROLLED, Rules
 from rollbook.schemas import CELL_TYPES, KINDS, Extracts, absent_cells
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 NET_FIRST_MONTH = 7
 
 # Report columns that no extract supplies; they always hold the placeholder.
@@ -119,9 +122,10 @@ def enrich(
     fee_rule: FeeRule = CLAMPED,
     scope: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
+    join: Join = join_sliced,
 ) -> DataFrame:
     """Give classified applications their agent and four amounts from `student_facts`."""
-    paired = join_sliced(applications, students.where(is_matchable(rules)), [*scope, "student_id"])
+    paired = join(applications, students.where(is_matchable(rules)), [*scope, "student_id"])
     return fill_measures(choose_agent(paired, rules).withColumns(fee_rule.amounts()), AMOUNTS)
 
 
@@ -155,9 +159,10 @@ def current_layout(
     students: DataFrame,
     scope: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
+    join: Join = join_sliced,
 ) -> DataFrame:
     """The main report from conformed applications and their `student_facts`."""
-    rows = enrich(classify(applications, rules), students, CLAMPED, scope, rules)
+    rows = enrich(classify(applications, rules), students, CLAMPED, scope, rules, join)
     programme = F.coalesce(F.col("program_code").cast("string"), "program_description")
     rows = rows.withColumns(
         {"programme_name": programme, "residency_description": F.col("resd_desc")}
@@ -212,7 +217,8 @@ def cohort_report(
     Commission is unclamped, and unusable ids in all three extracts meet at student 0.
     """
     applications, agents, fees = map(_zero_ids, extracts)
-    cohort = Extracts(enrolled_cohort(applications, year, rules.first_month), agents, fees)
+    applications = enrolled_cohort(read_dates(applications, rules), year, rules.first_month)
+    cohort = _without_strangers(Extracts(applications, agents, fees), scope)
     return _lay_out(_enriched(cohort, UNCLAMPED, scope, rules), [*scope, *COHORT_COLUMNS])
 
 
@@ -221,10 +227,10 @@ def net_report(extracts: Extracts, year: str, rules: Rules = DEFAULT_RULES) -> D
 
     Ids are not typed here, so they match as exact text.
     """
-    cohort = enrolled_cohort(extracts.applications, year, NET_FIRST_MONTH)
+    cohort = enrolled_cohort(read_dates(extracts.applications, rules), year, NET_FIRST_MONTH)
     cohort = cohort.withColumn("application_year", F.lit(year[-5:]))
-    records = first_agent_records(extracts.agents, types={})
-    students = records.join(net_fees(extracts.fees), "student_id", "full")
+    _, agents, fees = _without_strangers(extracts._replace(applications=cohort))
+    students = first_agent_records(agents, types={}).join(net_fees(fees), "student_id", "full")
     rows = join_sliced(cohort, students.where(is_matchable(rules)), ["student_id"])
     return fill_measures(rows, NET_AMOUNTS).drop("agent_row_id")
 
@@ -298,6 +304,13 @@ def _enriched(
     return enrich(classify(extracts.applications, rules), students, fee_rule, scope, rules)
 
 
+def _without_strangers(extracts: Extracts, scope: Sequence[str] = ()) -> Extracts:
+    """Drop, before their shuffles, nearly all agents and fees of students without applications."""
+    applications, agents, fees = extracts
+    students = BloomFilter.of(applications.select(*scope, "student_id"))
+    return Extracts(applications, students.screen(agents), students.screen(fees))
+
+
 def _zero_ids(extract: DataFrame) -> DataFrame:
     return cast_columns(extract, {"student_id": whole_number_or_zero})
 

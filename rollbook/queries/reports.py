@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.jobs import reports as jobs
 from rollbook.jobs.intakes import IntakeReports, ReportBacklog, RequestReports
@@ -20,6 +21,15 @@ def report_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_current_report(spark, extract_sources(data_dir), output).rows
 
 
+def report_stored_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report, from a bucketed table of students that later reports can use again."""
+    applications, agents, fees = extract_sources(data_dir)
+    output, options = scratch_folder(spark, "stored-students"), jobs.Options(workbooks=False)
+    students = posixpath.join(output, "students")
+    jobs.publish_students(spark, agents, fees, students)
+    return jobs.publish_report_from_students(spark, applications, students, output, options).rows
+
+
 def report_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier layout, with programme code and title apart and no placeholders."""
     output = scratch_folder(spark, "previous-report")
@@ -99,6 +109,15 @@ def report_by_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def report_resent_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report of the intakes that were sent more than once, read from their folders alone."""
+    requests = read_table(spark, data_dir, "report_requests")
+    table = RequestReports(spark, scratch_folder(spark, "request-reports"))
+    table.publish(read_extract_tables(spark, data_dir), requests)
+    named = requests.where((F.col("uni_id") != "") & (F.col("intake_id") != ""))
+    return table.read_intakes(named.groupBy(*INTAKE).count().where(F.col("count") > 1))
+
+
 def report_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intake's report after its first sending is published and all later ones merged in."""
     extracts = read_extract_tables(spark, data_dir)

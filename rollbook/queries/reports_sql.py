@@ -154,3 +154,9 @@ FROM (FROM students WHERE recency = 2) o
 FULL JOIN (FROM students WHERE recency = 1) n USING (uni_id, intake_id, applicant_no)
 WHERE o.agent_code IS DISTINCT FROM n.agent_code
     OR o.commissionable_amount IS DISTINCT FROM n.commissionable_amount"""
+
+RESENT_INTAKE_REPORTS = f"""
+FROM ({REQUEST_REPORTS})
+SEMI JOIN (
+    SELECT uni_id, intake_id FROM report_requests WHERE uni_id <> '' AND intake_id <> ''
+    GROUP BY ALL HAVING count(*) > 1) USING (uni_id, intake_id)"""
