@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import blank_to_null
+from rollbook.jobs.ledger import publish_cleared_ledger
 from rollbook.jobs.quality import publish_quarantine
 from rollbook.operators import profiling
 from rollbook.operators.columns import cast_columns
+from rollbook.plans import applications as application_plans
 from rollbook.plans import audits
 from rollbook.plans.fees import compare_fee_rules
 from rollbook.schemas import CELL_TYPES, CELLS
@@ -83,5 +85,16 @@ def fee_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_fee_rules(read_table(spark, data_dir, "fees"))
 
 
+def clear_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with reversed charges, and the commission that the report draws from those."""
+    fees = read_table(spark, data_dir, "fees")
+    return publish_cleared_ledger(fees, scratch_folder(spark, "ledger"))
+
+
+def upload_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The format of each upload's date columns by either rule, and the cells that each reads."""
+    return application_plans.upload_date_formats(read_table(spark, data_dir, "applications"))
+
+
 def _cells(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {kind: read_table(spark, data_dir, kind).select(*cells) for kind, cells in CELLS.items()}

@@ -4,6 +4,7 @@ from rollbook.queries.cells_sql import filled, moment, money, whole
 from rollbook.queries.steps_sql import (
     CLAMPED_FEES,
     IS_REDUCTION,
+    IS_TUITION,
     TYPED_ID,
     UNCLAMPED_FEES,
     with_agents,
@@ -127,3 +128,26 @@ LEFT JOIN (
     SELECT {TYPED_ID} AS student_id, max(abs({money("amount")})) AS deepest
     FROM fees WHERE enrolment_status = 'EN' AND {IS_REDUCTION} GROUP BY 1) USING (student_id)
 WHERE spread > 0"""
+
+
+def _commission(rows: str) -> str:
+    tuition = f"coalesce(max(amount) FILTER ({IS_TUITION} AND {rows}), 0)::DECIMAL(20, 2)"
+    reduction = f"coalesce(abs(max(amount) FILTER ({IS_REDUCTION} AND {rows})), 0)"
+    return f"greatest({tuition} - {reduction}, 0)::DECIMAL(18, 2)"
+
+
+OVERSTATED_COMMISSION = f"""
+SELECT request_id, student_id, (sum(cancelled) FILTER (amount > 0))::BIGINT AS pairs,
+    (sum(cancelled * amount::DECIMAL(19, 2)) FILTER (amount > 0))::DECIMAL(28, 2) AS reversed_total,
+    {_commission("true")} AS reported_amount, {_commission("n > cancelled")} AS standing_amount,
+    reported_amount::DECIMAL(19, 2) - standing_amount AS overstated_amount
+FROM (
+    SELECT *, if(count(*) OVER signs = 2, min(n) OVER signs, 0) AS cancelled
+    FROM (
+        SELECT request_id, {TYPED_ID} AS student_id, fee_type, sponsor_code, sponsor_desc,
+            {whole("program_code")} AS program_code, {money("amount")} AS amount, count(*) AS n
+        FROM fees WHERE enrolment_status = 'EN' GROUP BY 1, 2, 3, 4, 5, 6, 7)
+    WHERE student_id IS NOT NULL
+    WINDOW signs AS (PARTITION BY
+        request_id, student_id, fee_type, sponsor_code, sponsor_desc, program_code, abs(amount)))
+GROUP BY request_id, student_id HAVING pairs > 0"""
