@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import bundles as bundle_jobs
+from rollbook.jobs import events, ledger
 from rollbook.jobs import reports as report_jobs
 from rollbook.jobs.uploads import ReportArchive, UploadedReports
 from rollbook.plans import layouts
@@ -28,11 +29,11 @@ from rollbook.queries import (
     uploads,
     workbooks,
 )
-from rollbook.rules import DEFAULT_RULES, Rules
+from rollbook.rules import DATE_RULES, DEFAULT_RULES, Rules
 from rollbook.schemas import DIALECTS, KINDS, TABLES
 from rollbook.session import build_session
 from rollbook.sinks.publish import publish_table
-from rollbook.sources.extracts import Source, Sources
+from rollbook.sources.extracts import Source, Sources, read_extract
 from rollbook.sources.files import read_payloads
 from rollbook.sources.tables import read_table
 from rollbook.sources.workbooks import read_workbook_folder
@@ -82,24 +83,50 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Make one report from three extracts."""
+    """Make one report from three extracts, or from applications and stored students."""
     if arguments.year and arguments.layout not in ("cohort", "net"):
         raise ValueError("--year applies only to the cohort and net layouts")
-    locations = (getattr(arguments, kind) for kind in KINDS)
-    report = LAYOUTS[arguments.layout](
-        spark,
-        Sources(*(Source(at, arguments.format) if arguments.format else at for at in locations)),
-        arguments.output,
-        report_jobs.Options(
-            arguments.rules, workbooks=not arguments.table_only, header_map=arguments.header_map
-        ),
-        **({"year": arguments.year} if arguments.year else {}),
+    sources = Sources(*(_source(arguments, kind) for kind in KINDS))
+    options = report_jobs.Options(
+        _rules(arguments), workbooks=not arguments.table_only, header_map=arguments.header_map
     )
+    if arguments.students:
+        if arguments.layout != "current" or sources.agents or sources.fees:
+            raise ValueError("--students stands for --agents and --fees, in the current layout")
+        report = report_jobs.publish_report_from_students(
+            spark, sources.applications, arguments.students, arguments.output, options
+        )
+    elif all(sources):
+        year = {"year": arguments.year} if arguments.year else {}
+        report = LAYOUTS[arguments.layout](spark, sources, arguments.output, options, **year)
+    else:
+        raise ValueError("a report needs --agents and --fees, or else --students")
     print(report.location)
     for name in report.audits:
         report.audit(name).show(truncate=False)
 
 
+def _students(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store each student's agent and fees once, for repeated runs of `report --students`."""
+    inputs = (_source(arguments, kind) for kind in ("agents", "fees"))
+    report_jobs.publish_students(
+        spark, *inputs, arguments.output, arguments.rules, arguments.buckets
+    )
+
+
+def _clear(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Cancel the ledger's reversals against their charges."""
+    fees = read_extract(spark, _source(arguments, "fees"), "fees", required=ledger.REQUIRED_CELLS)
+    ledger.publish_cleared_ledger(fees, arguments.output).show()
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish each bucket's report from the workbooks that events name, and answer the events."""
+    listed = spark.read.parquet(arguments.events)
+    answers = events.serve_report_events(listed, arguments.store, _rules(arguments))
+    publish_table(answers, arguments.output).groupBy("status_code").count().show()
+
+
 def _uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Make one report workbook for each request's three uploaded workbooks."""
     if arguments.dialects and arguments.layout != "current":
@@ -110,13 +137,14 @@ def _uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
     names = layouts.BY_DIALECT if arguments.layout == "by-dialect" else [arguments.layout]
     chosen = {name: replace(layouts.LAYOUTS[name], **settings) for name in names}
     location = posixpath.join(arguments.output, "request_reports")
-    UploadedReports(spark, location, arguments.rules).publish(*_uploaded(spark, arguments), chosen)
+    store = UploadedReports(spark, location, _rules(arguments))
+    store.publish(*_uploaded(spark, arguments), chosen)
     print(location)
 
 
 def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Add a numbered version of a request's report for each new workbook that gives one."""
-    ReportArchive(spark, arguments.output, arguments.rules).add(*_uploaded(spark, arguments))
+    ReportArchive(spark, arguments.output, _rules(arguments)).add(*_uploaded(spark, arguments))
 
 
 def _uploaded(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
@@ -132,12 +160,14 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
         files = read_payloads(spark.read.parquet(arguments.files), arguments.folder)
     else:
         files = _table(spark, "bundle_files", arguments.files)
-    publish = bundle_jobs.publish_merged_bundles
-    if arguments.as_files:
-        publish = bundle_jobs.publish_bundle_objects
     requests = _table(spark, "bundles", arguments.bundles)
     requests = requests.fillna({"destination": arguments.default_destination})
-    publish(requests, files, arguments.output, arguments.files_per_bundle).drop("content").show()
+    output, size = arguments.output, arguments.files_per_bundle
+    if arguments.as_files:
+        store = bundle_jobs.ObjectStore(spark, posixpath.join(output, bundle_jobs.STORE_FOLDER))
+        store.add(requests, files, size).show()
+    else:
+        bundle_jobs.publish_merged_bundles(requests, files, output, size).drop("content").show()
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -159,6 +189,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     (publish_table(result, arguments.output) if arguments.output else result).show()
 
 
+def _source(arguments: argparse.Namespace, kind: str) -> Source | str | None:
+    location = getattr(arguments, kind)
+    return Source(location, arguments.format) if location and arguments.format else location
+
+
+def _rules(arguments: argparse.Namespace) -> Rules:
+    dates = {"date_rule": arguments.date_rule, "date_formats": arguments.date_formats}
+    return replace(arguments.rules, **{name: given for name, given in dates.items() if given})
+
+
 def _table(spark: SparkSession, name: str, location: str | None) -> DataFrame:
     if location is None:
         return spark.createDataFrame([], TABLES[name])
@@ -190,17 +230,35 @@ def _parser() -> argparse.ArgumentParser:
     rules = {"type": _json_file(Rules), "default": DEFAULT_RULES, "help": "JSON file of code lists"}
     header_map = {"type": _json_file(dict), "default": {}, "help": "JSON file of headers to rename"}
 
+    def extracts(of_command: argparse.ArgumentParser, *kinds: str) -> None:
+        for kind in kinds:
+            of_command.add_argument(f"--{kind}", required=True, help="file or folder")
+        of_command.add_argument("--format", help="of the inputs, if their extensions do not tell")
+        of_command.add_argument("--output", required=True)
+
     report = command("report", _report)
-    for kind in KINDS:
-        report.add_argument(f"--{kind}", required=True, help="file or folder")
-    report.add_argument("--output", required=True)
+    extracts(report, "applications")
+    report.add_argument("--agents", help="file or folder")
+    report.add_argument("--fees", help="file or folder")
+    report.add_argument("--students", help="the output of `students`, for --agents and --fees")
     report.add_argument("--layout", choices=LAYOUTS, default="current")
-    report.add_argument("--format", help="of the inputs, if their extensions do not tell")
     report.add_argument("--year", help="academic year, such as 2023-24")
     report.add_argument("--table-only", action="store_true", help="write no workbooks")
-    report.add_argument("--rules", **rules)
     report.add_argument("--header-map", **header_map)
 
+    students = command("students", _students)
+    extracts(students, "agents", "fees")
+    students.add_argument("--buckets", type=int, help="by default one per shuffle partition")
+    students.add_argument("--rules", **rules)
+
+    extracts(command("clear", _clear), "fees")
+
+    serve = command("serve", _serve)
+    columns = ", ".join(["request_id", "bucket", *events.INPUT_KEYS])
+    serve.add_argument("--events", required=True, help=f"a table of {columns}")
+    serve.add_argument("--store", required=True, help="a scheme such as s3a://, or a folder")
+    serve.add_argument("--output", required=True, help="for the table of answers")
+
     latest, archive = command("uploads", _uploads), command("archive", _archive)
     for from_uploads in (latest, archive):
         origin = from_uploads.add_mutually_exclusive_group(required=True)
@@ -208,7 +266,10 @@ def _parser() -> argparse.ArgumentParser:
         origin.add_argument("--folder", help="holds <request id>/<kind>.xlsx")
         from_uploads.add_argument("--requests", help="the report_requests table, for the tags")
         from_uploads.add_argument("--output", required=True)
-        from_uploads.add_argument("--rules", **rules)
+    for dated in (report, serve, latest, archive):
+        dated.add_argument("--rules", **rules)
+        dated.add_argument("--date-rule", choices=DATE_RULES, help="how a date's format is chosen")
+        dated.add_argument("--date-formats", nargs="+", help="in order, such as MM/dd/yyyy")
     latest.add_argument("--layout", choices=[*layouts.LAYOUTS, "by-dialect"], default="current")
     latest.add_argument("--dialects", nargs="+", choices=DIALECTS, help="headers to recognise")
     latest.add_argument("--header-map", **header_map)

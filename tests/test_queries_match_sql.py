@@ -7,6 +7,7 @@ from rollbook.queries import (
     analytics_sql,
     bundles,
     bundles_sql,
+    dates_sql,
     effects,
     effects_sql,
     quality,
@@ -22,6 +23,8 @@ from tests.support import assert_matches_sql
 
 STATED = {
     reports.report_current: reports_sql.CURRENT_REPORT,
+    reports.report_stored_students: reports_sql.CURRENT_REPORT,
+    reports.report_resent_intakes: reports_sql.RESENT_INTAKE_REPORTS,
     reports.report_previous: reports_sql.PREVIOUS_REPORT,
     reports.report_library: reports_sql.LIBRARY_REPORT,
     reports.report_library_renamed: reports_sql.RENAMED_LIBRARY_REPORT,
@@ -82,6 +85,8 @@ STATED = {
     quality.dedupe_losses: quality_sql.DISCARDED_AGENT_CODES,
     quality.agent_source_conflicts: quality_sql.AGENT_CONFLICTS,
     quality.fee_rule_comparison: quality_sql.FEE_RULE_DIFFERENCES,
+    quality.clear_reversals: quality_sql.OVERSTATED_COMMISSION,
+    quality.upload_date_formats: dates_sql.UPLOAD_DATE_FORMATS,
     analytics.agent_commission_statement: analytics_sql.COMMISSION_STATEMENT,
     analytics.commission_month_end: analytics_sql.MONTH_END_CLOSES,
     analytics.agent_year_on_year: analytics_sql.YEAR_ON_YEAR,
