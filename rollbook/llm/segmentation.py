@@ -2,7 +2,8 @@
 
 The vocabulary grows with the corpus, so it is never broadcast. Each distinct name asks for the
 counts of its own substrings through a join, and a task finds the best path through those. The cost
-of a name is linear in its length.
+of a name is linear in its length: the few words of over `HEAD_LETTERS` letters are asked for by
+their heads, and then compared whole.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_lookup
 
-LONGEST_WORD = 32
+HEAD_LETTERS = 32
 # An unknown word is taken to be this much rarer than a word seen once, for each of its letters.
 _UNKNOWN_LETTER_COST = math.log(10)
 
@@ -27,7 +28,7 @@ def letter_runs(text: Column) -> Column:
 def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each distinct `name` with its most probable `words`.
 
-    `vocabulary` (word, count) is a stored table. Words over `LONGEST_WORD` letters are unknown.
+    `vocabulary` (word, count) is a stored table.
     """
     total = vocabulary.agg(F.sum("count")).first()[0] or 1
 
@@ -39,14 +40,13 @@ def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     # Names with the same hash would only be offered counts that they do not need.
     names = names.select("name").distinct().withColumn("hash", F.xxhash64("name"))
-    from_each_letter = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{LONGEST_WORD}}}))."), 1)
-    substrings = (
-        names.select("hash", F.explode(from_each_letter).alias("ahead"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
-        .select("hash", F.left("ahead", F.col("length")).alias("word"))
-    )
+    from_each_letter = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{HEAD_LETTERS}}}))."), 1)
+    heads = names.select("hash", F.explode(F.array_distinct(from_each_letter)).alias("head"))
+    lengths = heads.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("head"))))
+    substrings = lengths.select("hash", F.left("head", F.col("length")).alias("word"))
     lattices = (
         join_lookup(substrings, vocabulary, ["word"], "inner")
+        .unionByName(_long_words(names, heads, vocabulary))
         .groupBy("hash")
         .agg(F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counts"))
     )
@@ -63,13 +63,14 @@ def best_split(name: str, counts: Mapping[str, int], total: int) -> list[str]:
     # For each end, the least cost of the name up to there and the start of its last word.
     best = [(0.0, 0)]
     unknown = (math.inf, 0)
+    lengths = set(map(len, counts))
     for end in range(1, len(name) + 1):
         cost, start = min(unknown, (best[end - 1][0] + once, end - 1))
         unknown = (cost + _UNKNOWN_LETTER_COST, start)
         known = (
-            (best[start][0] + once - math.log(counts[word]), start)
-            for start in range(max(end - LONGEST_WORD, 0), end)
-            if (word := name[start:end]) in counts
+            (best[end - length][0] + once - math.log(counts[word]), end - length)
+            for length in lengths
+            if length <= end and (word := name[end - length : end]) in counts
         )
         best.append(min([unknown, *known]))
 
@@ -78,3 +79,13 @@ def best_split(name: str, counts: Mapping[str, int], total: int) -> list[str]:
         words.append(name[best[end][1] : end])
         end = best[end][1]
     return words[::-1]
+
+
+def _long_words(names: DataFrame, heads: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The `word` and `count` of each long word in the name with that `hash`."""
+    long_words = vocabulary.where(F.length("word") > HEAD_LETTERS)
+    long_words = long_words.withColumn("head", F.left("word", F.lit(HEAD_LETTERS)))
+    full_heads = heads.where(F.length("head") == HEAD_LETTERS)
+    begun = join_lookup(full_heads, long_words, ["head"], "inner")
+    found = join_lookup(begun, names, ["hash"], "inner").where(F.contains("name", "word"))
+    return found.select("hash", "word", "count")

@@ -1,25 +1,32 @@
 """Judging URLs: explicit rules first, and naive Bayes over the words of host and path for the rest.
 
 Names such as `bestcasinobonus` are split into words by `segmentation`, with the word counts of the
-pages themselves. A multinomial naive Bayes model is counted from all labelled URLs. Without labels,
-a URL counts as bad if its host has one of `BLOCK_WORDS`, and the model learns what else goes with
-those.
-
-A URL that is null or lacks `://` has an empty host and path, so the class prior judges it. Ties are
-allowed, and so is everything if there is no bad example. Every row is judged, but repeated URLs
-teach the model only once. Other columns are ignored, and an empty table gives an empty result.
+pages themselves. Multinomial naive Bayes then weighs each word as often as it occurs. It is counted
+from all labelled URLs; without labels, a URL is bad if its host has one of `BLOCK_WORDS`, and the
+model learns what else goes with those.
+
+* Every host weighs the same, so neither a large site nor one endless URL swamps the counts.
+* Bad hosts are rare. Their word shares are therefore shrunk towards those of the good ones
+  (McCallum et al. 1998), and each block word counts as seen once in a bad host.
+* Hosts are dealt into `FOLDS`, and each is scored with the counts of the other folds. So all scores
+  are those of unseen hosts, and the threshold is the one that gives them the best F1.
+
+A URL of any length is read whole. One that is null or lacks `://` has an empty host and path, and
+is allowed like any other of which nothing is known. Every row is judged, but repeated URLs teach
+the model only once. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.llm.matches import ascii_lower
-from rollbook.llm.segmentation import LONGEST_WORD, letter_runs, segment_names
+from rollbook.llm.segmentation import letter_runs, segment_names
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 
 # Words that mark the name of a site for gambling, pornography, drugs, piracy, or advertising.
@@ -30,9 +37,19 @@ BLOCK_WORDS = (
     "keygen", "torrent", "warez",
     "ads", "adserver", "clickbait", "payday", "spam",
 )
-SMOOTHING = 0.5
+FOLDS = 5
+# The counts of each host are scaled to this many words, and each good word gets `SMOOTHING` more.
+HOST_WORDS = 8
+SMOOTHING = 0.01
+# The share of a bad URL's words that are as ordinary as a good one's.
+SHRINKAGE = 0.8
+
+_TOKEN = ["field", "word"]
+# The thresholds that are tried, in log odds. None is negative, so evidence is needed for a block.
+_THRESHOLD_STEP = 0.25
+_THRESHOLDS = 400
 # Exact sums keep the scores independent of the order of rows.
-_WEIGHT = "decimal(18,9)"
+_EXACT = "decimal(28,14)"
 
 
 class Rule(NamedTuple):
@@ -67,7 +84,12 @@ def judge_urls(
         if examples is None:
             marked = (F.col("field") == "host") & F.col("word").isin(*block_words)
             examples = tokens.groupBy("url_key").agg(F.max(marked).alias("blocked"))
-        scores = _naive_bayes(urls.select("url_key"), tokens, keep(examples), keep)
+        hosts = urls.select("url_key", F.sha2("host", 256).alias("site"), _fold())
+        examples = keep(_weighted(examples.join(hosts, "url_key"), tokens))
+        weights = keep(_word_weights(tokens, examples, block_words, keep))
+        evidence = keep(_evidence(hosts.drop("site"), tokens, weights))
+        log_odds = F.col("evidence") - _best_threshold(examples.join(evidence, "url_key"))
+        scores = evidence.select("url_key", ((1 + F.tanh(log_odds / 2)) / 2).alias("block_score"))
         judged = scores.join(_longest_rules(urls, rules), "url_key", "left")
         by_model = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
         judged = storage.stage(judged.withColumn("verdict", F.coalesce("verdict", by_model)))
@@ -83,15 +105,13 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def url_tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The distinct segmented `word`s of each (url_key, host, path), by `url_key` and `field`.
-
-    Counting a word once keeps one endless URL, as a crawler trap makes, from swamping the model.
-    """
+    """The `count` of each segmented `word` in each (url_key, host, path), by `field`."""
     fields = F.create_map(F.lit("host"), "host", F.lit("path"), "path")
     names = urls.select("url_key", F.explode(fields).alias("field", "text"))
     names = names.select("url_key", "field", F.explode(letter_runs(F.col("text"))).alias("name"))
     segmented = join_lookup(names, segment_names(names, vocabulary), ["name"], "inner")
-    return segmented.select("url_key", "field", F.explode("words").alias("word")).distinct()
+    words = segmented.select("url_key", "field", F.explode("words").alias("word"))
+    return words.groupBy("url_key", *_TOKEN).count()
 
 
 def _addresses(rows: DataFrame, carried: str) -> DataFrame:
@@ -112,31 +132,80 @@ def _vocabulary(pages: DataFrame, block_words: Sequence[str]) -> DataFrame:
     text = F.replace(F.regexp_replace("html", "<[^<>]*+>", " "), host, F.lit(" "))
     listed = pages.sparkSession.range(1).select(F.explode(_strings(block_words)))
     words = pages.select(F.explode_outer(letter_runs(text)).alias("word")).union(listed)
-    return words.groupBy("word").count().where(F.length("word") <= LONGEST_WORD)
+    return words.groupBy("word").count()
+
+
+def _fold() -> Column:
+    return (F.crc32("host") % FOLDS).cast("int").alias("fold")
+
 
+def _weighted(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add each example's `share` of its host, and the `mass` that each of its words has."""
+    site = ["site", "blocked"]
+    lengths = tokens.groupBy("url_key").agg(F.sum("count").alias("length"))
+    scales = (1 / F.count("*")).alias("share"), (HOST_WORDS / F.sum("length")).alias("mass")
+    sites = examples.join(lengths, "url_key", "left").groupBy(*site).agg(*scales)
+    return join_lookup(examples, sites, site).drop("site")
 
-def _naive_bayes(
-    urls: DataFrame, tokens: DataFrame, examples: DataFrame, keep: storage.Keep
+
+def _word_weights(
+    tokens: DataFrame, examples: DataFrame, block_words: Sequence[str], keep: storage.Keep
 ) -> DataFrame:
-    """Each of `urls` with its `block_score`. A word that no example has says nothing."""
-    token = ["field", "word"]
-    tallies = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
-    counts = keep(tokens.join(examples, "url_key").groupBy(*token).agg(*tallies))
-    kinds, bad_tokens, good_tokens = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
-    bad_urls, good_urls = examples.agg(*tallies).first()
-    if not bad_urls or not good_urls:
-        return urls.withColumn("block_score", F.lit(float(bool(bad_urls))))
-
-    def log_share(count: str, total: int | None) -> Column:
-        return F.log((F.col(count) + SMOOTHING) / ((total or 0) + SMOOTHING * kinds))
-
-    weight = (log_share("bad", bad_tokens) - log_share("good", good_tokens)).cast(_WEIGHT)
-    weights = broadcast_if_small(counts.select(*token, weight.alias("weight")))
-    evidence = join_lookup(tokens, weights, token, "inner").groupBy("url_key")
-    evidence = evidence.agg(F.sum("weight").cast("double").alias("evidence"))
-    log_odds = F.log(F.lit(bad_urls / good_urls)) + F.coalesce("evidence", F.lit(0.0))
-    score = (1 + F.tanh(log_odds / 2)) / 2
-    return urls.join(evidence, "url_key", "left").select("url_key", score.alias("block_score"))
+    """For each token its `weights`: the log odds that it gives the hosts of each fold.
+
+    A token that the other folds lack says nothing.
+    """
+    mass = (F.col("count") * F.col("mass")).cast(_EXACT).alias("mass")
+    listed = tokens.sparkSession.range(1).select(
+        F.lit("host"), F.explode(_strings(block_words)), F.lit(True), F.lit(FOLDS), F.lit(1)
+    )
+    seen = tokens.join(examples, "url_key").select(*_TOKEN, "blocked", "fold", mass).union(listed)
+
+    def outside(fold: int, blocked: bool) -> Column:
+        counted = (F.col("fold") != fold) & (F.col("blocked") == blocked)
+        return F.sum(F.when(counted, F.col("mass")).otherwise(0)).alias(f"{blocked}_{fold}")
+
+    parts = seen.groupBy(*_TOKEN, "blocked", "fold").agg(F.sum("mass").alias("mass"))
+    masses = [outside(fold, blocked) for fold in range(FOLDS) for blocked in (True, False)]
+    counts = keep(parts.repartition(*_TOKEN).groupBy(*_TOKEN).agg(*masses))
+    sums = (F.sum(name).cast("double").alias(name) for name in counts.drop(*_TOKEN).columns)
+    totals = counts.agg(F.count("*").alias("kinds"), *sums).fillna(0).first()
+
+    def weight(fold: int) -> Column:
+        bad, good = (f"{blocked}_{fold}" for blocked in (True, False))
+        in_good = (F.col(good) + SMOOTHING) / (totals[good] + SMOOTHING * max(totals.kinds, 1))
+        in_bad = F.col(bad).cast("double") / (totals[bad] or 1)
+        odds = SHRINKAGE + (1 - SHRINKAGE) * in_bad / in_good
+        return F.when(F.col(bad) + F.col(good) > 0, F.log(odds))
+
+    return counts.select(*_TOKEN, F.array(*map(weight, range(FOLDS))).alias("weights"))
+
+
+def _evidence(urls: DataFrame, tokens: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each of `urls` (url_key, fold), the log odds that its words give together."""
+    weighed = join_lookup(tokens, broadcast_if_small(weights), _TOKEN, "inner")
+    total = F.sum((F.col("count") * F.col("weights")[F.col("fold")]).cast(_EXACT)).cast("double")
+    evidence = F.coalesce(total, F.lit(0.0)).alias("evidence")
+    return urls.join(weighed, "url_key", "left").groupBy("url_key").agg(evidence)
+
+
+def _best_threshold(examples: DataFrame) -> float:
+    """The middle of the thresholds with the best F1 over hosts, or 0 if none finds a bad one."""
+    passed = F.least(F.ceil(F.col("evidence") / _THRESHOLD_STEP), F.lit(_THRESHOLDS))
+    histogram = (
+        examples.groupBy(F.col("blocked").cast("int"), F.greatest(passed, F.lit(0)))
+        .agg(F.sum(F.col("share").cast(_EXACT)).cast("double"))
+        .toArrow()
+    )
+    blocked, passed, shares = (column.to_numpy() for column in histogram.columns)
+    hosts = np.zeros((2, _THRESHOLDS + 1))
+    hosts[blocked, passed] = shares
+    false_alarms, hits = np.cumsum(hosts[:, :0:-1], axis=1)[:, ::-1]
+    if not hits.any():
+        return 0.0
+    f1 = 2 * hits / (hits + false_alarms + hosts[1].sum())
+    best = np.flatnonzero(f1 >= f1.max() - 1e-9)
+    return float(best[len(best) // 2] * _THRESHOLD_STEP)
 
 
 def _longest_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -161,4 +230,4 @@ def _longest_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _strings(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+    return F.lit(sorted(set(values))).cast("array<string>")

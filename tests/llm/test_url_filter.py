@@ -1,17 +1,21 @@
 """The URL filter, against plain loops and on unseen hosts. All hosts are made up for the tests."""
 
 import math
+import random
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from statistics import fmean as mean
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries, segmentation, url_filter
 from rollbook.llm.url_filter import Rule
-from tests.llm.corpus import ascii_lower, stored_rows, table, write_tables
+from tests.llm.corpus import ascii_lower, prose, stored_rows, table, write_tables
 from tests.support import assert_same_rows
 
 SHADY = ("lucky", "bonus", "spin", "win", "cash")
@@ -31,6 +35,97 @@ def by_rules(url):
     return host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
 
 
+def plain_scores(pages, labelled=None):
+    """Each page's score by multinomial naive Bayes, from the hosts of the other folds."""
+    vocabulary = Counter(url_filter.BLOCK_WORDS)
+    for _, url, html in pages:
+        text = re.sub("<[^<>]*>", " ", html or "").replace(by_rules(url)[0], " ")
+        vocabulary.update(regex.findall(r"\p{L}+", text.lower()))
+    n_words = vocabulary.total()
+
+    def split(name):
+        known = {name[a:b] for a, b in combinations(range(len(name) + 1), 2)} & vocabulary.keys()
+        return segmentation.best_split(name, {word: vocabulary[word] for word in known}, n_words)
+
+    addresses = [by_rules(url)[:2] for _, url, _ in pages]
+    examples = {(by_rules(url)[:2], bad) for url, bad in labelled or () if bad is not None}
+    tokens = {
+        address: Counter(
+            (field, word)
+            for field, text in zip(("host", "path"), address)
+            for name in regex.findall(r"\p{L}+", text.lower())
+            for word in split(name)
+        )
+        for address in {*addresses, *(address for address, _ in examples)}
+    }
+    listed = Counter(("host", word) for word in url_filter.BLOCK_WORDS)
+    sites = defaultdict(list)
+    for address, bad in examples or ((key, bool(own & listed)) for key, own in tokens.items()):
+        sites[address[0], bad].append(address)
+    kinds = len(set(listed).union(*(tokens[key] for own in sites.values() for key in own)))
+
+    evidence = {}
+    for fold in range(5):
+        counts = {True: Counter(listed), False: Counter()}
+        for (host, bad), own in sites.items():
+            words = sum((tokens[address] for address in own), Counter())
+            if zlib.crc32(host.encode()) % 5 != fold:
+                counts[bad].update({token: 8 * n / words.total() for token, n in words.items()})
+        n_bad, n_good = counts[True].total(), counts[False].total() + 0.01 * kinds
+        for address in (key for key in tokens if zlib.crc32(key[0].encode()) % 5 == fold):
+            evidence[address] = 0
+            for token, n in tokens[address].items():
+                good = (counts[False][token] + 0.01) / n_good
+                bad = 0.8 * good + 0.2 * counts[True][token] / n_bad
+                if token in counts[True] or token in counts[False]:
+                    evidence[address] += n * math.log(bad / good)
+
+    def f1(threshold):
+        over = {key: mean(evidence[each] > threshold for each in sites[key]) for key in sites}
+        hits = sum(share for (_, bad), share in over.items() if bad)
+        return round(2 * hits / (sum(over.values()) + sum(bad for _, bad in sites)), 9)
+
+    tried = {step / 4: f1(step / 4) for step in range(400)}
+    best = [threshold for threshold, value in tried.items() if value == max(tried.values())]
+    return [1 / (1 + math.exp(best[len(best) // 2] - evidence[key])) for key in addresses]
+
+
+def test_the_query_is_plain_naive_bayes_and_blocks_listed_hosts(spark, data_root, tmp_path):
+    hosts = ["www.porn.example.org", "freeporn.example.net", "casino.casino.example.org"]
+    pages = [(-n, f"http://{host}/a/a/b", "free") for n, host in enumerate(hosts, start=1)]
+    pages = sorted(pages + stored_rows(data_root / "sf0.1", "pages"))
+    rows = sorted(queries.url_verdicts(spark, write_tables(tmp_path, pages=pages)).collect())
+    assert [row.block_score for row in rows] == pytest.approx(plain_scores(pages))
+    assert [row.verdict for row in rows[:3]] == ["block"] * 3
+
+
+def test_a_rare_class_is_found_among_unseen_hosts(spark):
+    draw, plain = random.Random(5), [word for word in dict.fromkeys(prose(5, 400)) if len(word) > 3]
+    shady, n_shady = [*SHADY, *plain[-15:]], {}
+
+    def site(is_bad):
+        share = 0.7 if is_bad else 0.02
+        words = [draw.choice(shady if draw.random() < share else plain[:-15]) for _ in range(5)]
+        url = f"http://{''.join(words[:3])}.org/{words[3]}/{words[4]}"
+        n_shady[url] = sum(word in shady for word in words)
+        return url, is_bad
+
+    known, unseen = ([site(number % 25 == 0) for number in range(size)] for size in (2_000, 1_500))
+    # One good host has most of the labelled URLs, and a shady word in each.
+    known += [(f"http://big.org/cash/{number}", False) for number in range(5_000)]
+    html = " ".join(plain + shady)
+    pages = table(spark, "pages", [(n, url, html) for n, (url, _) in enumerate(unseen)])
+    examples = spark.createDataFrame(known, "url string, blocked boolean")
+    judged = url_filter.judge_urls(pages, examples=examples).where("verdict = 'block'").collect()
+
+    def f1(blocked):
+        return 2 * sum(unseen[number][1] for number in blocked) / (len(blocked) + 60)
+
+    # The classes overlap, so the yardstick is a rule that knows which words are shady.
+    knowing = [n for n, (url, _) in enumerate(unseen) if n_shady[url] >= 2]
+    assert f1([row.page_id for row in judged]) >= f1(knowing) > 0.85
+
+
 def test_the_longest_rule_decides_and_else_the_model(spark, typical_dir, tmp_path):
     urls = [None, "", "example.com/en/", "://", "http://COM", "http://com/", "http://telecom/"]
     urls += ["http://a.www.Example.com/en/x", "http://wwww.example.com/en/", "http://x.net/ES/"]
@@ -53,26 +148,15 @@ def test_scores_are_those_of_plain_naive_bayes_on_unseen_hosts(cluster, nothing_
     known, unseen = sites[1:], [(pair[::-1], is_bad) for pair, is_bad in sites]
 
     def url(pair):
-        return f"http://{''.join(pair)}.org/{pair[0]}/7"
-
-    def tokens(pair):
-        return [*pair, "org", f"/{pair[0]}"]
-
-    def likelihood(pair, is_bad):
-        examples = [example for example, label in known if label == is_bad]
-        counts = Counter(token for example in examples for token in tokens(example))
-        seen = {token for example, _ in known for token in tokens(example)}
-        total = counts.total() + 0.5 * len(seen)
-        shares = ((counts[token] + 0.5) / total for token in tokens(pair) if token in seen)
-        return len(examples) * math.prod(shares)
+        return f"http://{''.join(pair)}.org/{pair[0]}/7/{pair[0]}"
 
-    pages = table(cluster, "pages", [(n, url(pair), PAGE) for n, (pair, _) in enumerate(unseen)])
+    rows = [(number, url(pair), PAGE) for number, (pair, _) in enumerate(unseen)]
+    pages = table(cluster, "pages", rows)
     labelled = [(url(pair), is_bad) for pair, is_bad in known * 2] + [("http://x.org", None)]
     examples = cluster.createDataFrame(labelled, "url string, blocked boolean")
     judged = url_filter.judge_urls(pages, examples=examples).orderBy("page_id").collect()
     assert [row.verdict == "block" for row in judged] == [is_bad for _, is_bad in unseen]
-    odds = [likelihood(pair, True) / likelihood(pair, False) for pair, _ in unseen]
-    assert [row.block_score for row in judged] == pytest.approx([n / (1 + n) for n in odds])
+    assert [row.block_score for row in judged] == pytest.approx(plain_scores(rows, labelled))
 
 
 def test_block_words_teach_their_company_and_spare_longer_words(spark):
@@ -96,8 +180,9 @@ def test_endless_names_and_paths_are_judged_to_their_last_word(cluster, nothing_
 
 
 def test_names_are_split_as_with_the_whole_vocabulary(spark):
-    counts = {"a": 3, "ab": 5, "𝒳é": 4, "b" * segmentation.LONGEST_WORD: 2}
-    names = ["aab", "zzz", "a𝒳é𝒳éab", "b" * 70, "aab"]
+    counts = {"a": 3, "ab": 5, "𝒳é": 4, "b" * segmentation.HEAD_LETTERS: 2}
+    counts |= {"c" * 33: 1, "c" * 40 + "d": 2, "c" * 40 + "e": 9}
+    names = ["aab", "zzz", "a𝒳é𝒳éab", "b" * 70, "aab", "c" * 66, "ab" + "c" * 40 + "da"]
     segmented = segmentation.segment_names(
         spark.createDataFrame([(name,) for name in names], "name string"),
         spark.createDataFrame(list(counts.items()), "word string, count bigint"),
