@@ -8,10 +8,13 @@ bounded size, where a task compares their full sets and emits one edge for each
    elsewhere. That connects a family of near copies of any size with linear work.
 2. Buckets that still span several components are then searched exhaustively, except within their
    largest component. So no candidate link that could join two components is left unchecked.
+3. Pages of one template fill buckets without being linked, and their tiles would grow with the
+   square of their number. Such *crowds* go to the exact filters of `set_matching` instead, which
+   look at lengths and at the rarest shingles.
 
-Texts without words, null among them, and rows without an id are linked with nothing. Rows with the
-same id are one document, for which the text with the least hash stands. Other columns are ignored,
-and an empty table gives an empty result.
+A text of any length is compared whole. Texts without words, null among them, and rows without an id
+are linked with nothing. Rows with the same id are one document, for which the text with the least
+hash stands. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.llm.batches import bound_batches
 from rollbook.llm.forests import least_ids, unite
+from rollbook.llm.set_matching import link_similar_sets
 from rollbook.llm.sketches import band_keys, overlaps, shingle_sets, similarity_sketches
 from rollbook.operators.components import contract_to_stars, relabel
 from rollbook.operators.dedupe import first_rows
@@ -41,7 +45,8 @@ class Similarity:
 
     A pair of similarity s is no candidate with probability about (1 - s ** band_bins) ** bands: by
     default 3 in a million at 0.8, and 1 in 10 ** 13 at 0.9. A tile holds one or two blocks of about
-    `block_size` short documents, or of fewer long ones.
+    `block_size` short documents, or of fewer long ones. A group whose unsettled documents fill more
+    than `crowd_blocks` blocks is a crowd.
     """
 
     words: int = 5
@@ -49,6 +54,7 @@ class Similarity:
     bands: int = 42
     band_bins: int = 6
     block_size: int = 768
+    crowd_blocks: int = 2
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,9 +77,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         texts = rows.join(broadcast_if_small(wanted), wanted.columns, "semi").drop("version")
         texts = keep(texts.dropDuplicates(["doc_id"]))
 
-        likely = _verify(_likely_tiles(candidates, similarity, keep), texts, similarity)
+        def stars_of(edges: DataFrame) -> DataFrame:
+            return broadcast_if_small(contract_to_stars(edges, keep))
+
+        likely = stars_of(_verify(_likely_tiles(candidates, similarity, keep), texts, similarity))
         labelled = relabel(_alone(candidates), "component_id", likely)
-        remaining = _verify(_open_tiles(labelled, similarity, keep), texts, similarity)
+        members = _open_groups(labelled, similarity, keep)
+        remaining = stars_of(_search(members, texts, similarity, keep))
 
         components = _alone(sets).select("fingerprint", "component_id")
         for stars in (likely, remaining):
@@ -156,12 +166,11 @@ def _likely_tiles(candidates: DataFrame, similarity: Similarity, keep: storage.K
     )
 
 
-def _open_tiles(candidates: DataFrame, similarity: Similarity, keep: storage.Keep) -> DataFrame:
-    """Tiles in which every two candidates of different components meet.
+def _open_groups(candidates: DataFrame, similarity: Similarity, keep: storage.Keep) -> DataFrame:
+    """The stored members of the buckets that span several components, with their group's blocks.
 
     Buckets with the same least component form one group, so that a pair is not compared again for
-    each band it shares. The group's heaviest component is *settled*: its blocks meet those of the
-    other members, but not each other.
+    each band it shares. The group's heaviest component is *settled*.
     """
     least, greatest = F.min("component_id"), F.max("component_id")
     mixed = candidates.groupBy("bucket").agg(F.when(least < greatest, least).alias("group"))
@@ -177,6 +186,24 @@ def _open_tiles(candidates: DataFrame, similarity: Similarity, keep: storage.Kee
             _blocks(F.sum("weight") - F.max("weight"), similarity).alias("open_blocks"),
         )
     )
+    return keep(join_lookup(members, layout, ["group"]))
+
+
+def _search(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, keep: storage.Keep
+) -> DataFrame:
+    """The edges within all open groups. One that lies wholly in the crowd needs no tiles."""
+    crowded = members.where(F.col("open_blocks") > similarity.crowd_blocks)
+    if crowded.isEmpty():
+        return _verify(_open_tiles(members), texts, similarity)
+    crowd = keep(crowded.select("doc_id", "component_id").distinct())
+    tiled = members.join(crowd, "doc_id", "anti").select("group").distinct()
+    edges = _verify(_open_tiles(join_lookup(members, tiled, ["group"], "semi")), texts, similarity)
+    return edges.union(_match_crowd(crowd, texts, similarity, keep))
+
+
+def _open_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a group meet, unless both are settled."""
     settled = F.col("component_id") == F.col("heaviest")
     salt, open_blocks = F.xxhash64("doc_id"), F.col("open_blocks")
     all_blocks = open_blocks + F.col("settled_blocks")
@@ -184,20 +211,36 @@ def _open_tiles(candidates: DataFrame, similarity: Similarity, keep: storage.Kee
     partners = F.sequence(F.lit(0), F.when(settled, open_blocks).otherwise(all_blocks) - 1)
     tile = F.least("block", "partner") * all_blocks + F.greatest("block", "partner")
     return (
-        join_lookup(members, layout, ["group"])
-        .withColumn("block", block.otherwise(F.pmod(salt, open_blocks)))
+        members.withColumn("block", block.otherwise(F.pmod(salt, open_blocks)))
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != F.col("block"))
         .select("doc_id", "component_id", "group", tile.alias("tile"), settled.alias("settled"))
     )
 
 
+def _match_crowd(
+    crowd: DataFrame, texts: DataFrame, similarity: Similarity, keep: storage.Keep
+) -> DataFrame:
+    """Edges between the components of all linked documents. Each text is read once for this."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [each.view(np.int64) for each in shingle_sets(batch["text"], similarity.words)]
+            yield batch.drop_columns("text").append_column("members", pa.array(sets))
+
+    own_texts = texts.join(broadcast_if_small(crowd), "doc_id", "semi").select("doc_id", "text")
+    sets = keep(own_texts.mapInArrow(shingle, "doc_id bigint, members array<bigint>"))
+    links = link_similar_sets(sets, similarity.percent, keep).toDF("one", "other")
+    links = relabel(relabel(links, "one", crowd), "other", crowd)
+    return links.select(F.greatest("one", "other"), F.least("one", "other"))
+
+
 def _blocks(weight: Column, similarity: Similarity) -> Column:
     return F.ceil(weight / similarity.block_size)
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets in each tile; return the stars of the components that this joins."""
+    """Compare the full sets in each tile; return edges between the components that this joins."""
 
     def link(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
@@ -211,5 +254,4 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         return pa.table({"high": ids[least < ids], "low": least[least < ids]})
 
     filled = tiles.join(texts, "doc_id").groupBy("group", "tile")
-    edges = filled.applyInArrow(link, "high bigint, low bigint")
-    return broadcast_if_small(contract_to_stars(edges))
+    return filled.applyInArrow(link, "high bigint, low bigint")
