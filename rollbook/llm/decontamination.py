@@ -2,13 +2,16 @@
 
 The index is a table of postings (term, document, position) for every word of the corpus. Each
 window of a benchmark item is looked up by its two rarest terms: their posting lists are shifted by
-the terms' offsets in the window and intersected. The few places that remain are then compared word
-for word, so the result is exact although terms and documents are keyed by hashes.
+the terms' offsets in the window and intersected, once for all windows that have these terms at this
+distance. The passages at the places that remain are walked through a trie of the windows and then
+compared word for word. So the work for a posting has a bound however many windows there are, and
+the result is exact although terms and documents are keyed by hashes.
 
 Only DataFrame functions are used. A word is a run of ASCII letters, digits and non-ASCII
-characters, with A to Z in lower case. Null and empty texts have no words, in either table. Each row
-of the corpus is judged by its own text, whether its id is null or repeated. An item without an id
-makes hits but is not listed. Other columns are ignored, and empty tables give no matches.
+characters, with A to Z in lower case. Null and empty texts have no words, in either table, and very
+long ones are indexed whole. Each row of the corpus is judged by its own text, whether its id is
+null or repeated. An item without an id makes hits but is not listed. Other columns are ignored, and
+empty tables give no matches.
 """
 
 from dataclasses import dataclass
@@ -51,18 +54,23 @@ def build_postings(docs: DataFrame) -> DataFrame:
 
 
 def find_passages(
-    docs: DataFrame, postings: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    postings: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    keep: storage.Keep = storage.stage,
 ) -> DataFrame:
     """Where windows of `benchmark` (item_id, text) occur in `docs`, whose index is `postings`.
 
     A row has `doc_id`, `doc_key`, `item_id`, the number of the word at its `start` from 0, its
-    `length` in words, and `n_inserted`, which is 0 for an exact phrase.
+    `length` in words, and `n_inserted`, which is 0 for an exact phrase. `keep` stores the result.
     """
-    with storage.workspace(docs.sparkSession) as keep:
-        windows = keep(_windows(benchmark, matching))
-        probes = keep(_probes(windows, postings, keep))
-        places = keep(_intersect(postings, probes, matching, keep))
-        return storage.stage(_compare(docs, places, windows, matching))
+    with storage.workspace(docs.sparkSession) as hold:
+        windows = hold(_windows(benchmark, matching))
+        probes = hold(_probes(windows, postings, matching, hold))
+        places = hold(_intersect(postings, probes, hold))
+        passages = _walk(_passages(docs, places, matching), windows, matching, hold)
+        return keep(_compare(passages, windows))
 
 
 def measure_contamination(
@@ -72,14 +80,17 @@ def measure_contamination(
 
     `items` lists the ids with exact matches, and `near_items` those with only proximity matches.
     """
-    passages = _index_and_search(docs, benchmark, matching)
     exact = F.col("n_inserted") == 0
     stretches = F.collect_set(F.when(exact, F.struct("start", "length")))
-    by_document = passages.groupBy("doc_id", "doc_key").agg(
-        _covered_words(stretches).alias("n_hit"),
-        F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
-        F.sort_array(F.collect_set("item_id")).alias("all_items"),
-    )
+    with storage.workspace(docs.sparkSession) as keep:
+        passages = _index_and_search(docs, benchmark, matching, keep)
+        by_document = storage.stage(
+            passages.groupBy("doc_id", "doc_key").agg(
+                _covered_words(stretches).alias("n_hit"),
+                F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
+                F.sort_array(F.collect_set("item_id")).alias("all_items"),
+            )
+        )
     n_words = F.size(words_of(F.col("text"))).cast("bigint").alias("n_words")
     counted = docs.select("doc_id", _doc_key(), n_words)
     return join_lookup(counted, by_document, ["doc_id", "doc_key"]).select(
@@ -96,14 +107,18 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, whose text matches no window of the benchmark."""
     keys = ["doc_id", "doc_key"]
-    matched = storage.stage(_index_and_search(docs, benchmark, matching).select(*keys).distinct())
+    with storage.workspace(docs.sparkSession) as keep:
+        passages = _index_and_search(docs, benchmark, matching, keep)
+        matched = storage.stage(passages.select(*keys).distinct())
     rows = docs.select("doc_id", _doc_key(), F.struct("*").alias("row"))
     return join_lookup(rows, broadcast_if_small(matched), keys, "anti").select("row.*")
 
 
-def _index_and_search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _index_and_search(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, keep: storage.Keep
+) -> DataFrame:
     with storage.staged(build_postings(docs)) as postings:
-        return find_passages(docs, postings, benchmark, matching)
+        return find_passages(docs, postings, benchmark, matching, keep)
 
 
 def _doc_key() -> Column:
@@ -112,24 +127,40 @@ def _doc_key() -> Column:
 
 
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's distinct windows: their `words`, and the hash of those as `window`."""
+    """Each item's distinct windows: their `words`, and their `nodes` in the trie.
+
+    A node is a hash of the words up to it. Short windows are filled up with '', so that the last
+    node, `window`, lies at the same depth for all.
+    """
+
+    def with_child(nodes: Column, word: Column) -> Column:
+        return F.array_append(nodes, _child(F.try_element_at(nodes, F.lit(-1)), word))
 
     def cut(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - matching.words + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.slice(words, start, matching.words))
 
+    filled = F.concat("words", F.array_repeat(F.lit(""), matching.words - F.size("words")))
     return (
         benchmark.select("item_id", F.explode(let(words_of(F.col("text")), cut)).alias("words"))
         .where(F.size("words") > 0)
         .distinct()
-        .withColumn("window", F.xxhash64("words"))
+        .withColumn("nodes", F.aggregate(filled, F.array().cast("array<bigint>"), with_child))
+        .withColumn("window", F.element_at("nodes", -1))
     )
 
 
-def _probes(windows: DataFrame, postings: DataFrame, keep: storage.Keep) -> DataFrame:
-    """Each window's rarest `term` and its `offset`, and likewise its second rarest.
+def _child(node: Column, word: Column) -> Column:
+    return F.xxhash64(node, word)
 
-    A window with a term that the corpus lacks cannot match. A single word is its own second.
+
+def _probes(
+    windows: DataFrame, postings: DataFrame, matching: Matching, keep: storage.Keep
+) -> DataFrame:
+    """Each rarest `term` of a window, a `second_term`, and a `gap` that a match may leave to it.
+
+    `offsets` says how far before the rarest term such windows may start. A window with a term that
+    the corpus lacks cannot match. A single word is its own second.
     """
     terms = windows.select("window", "words").distinct()
     terms = terms.select("*", F.posexplode("words").alias("offset", "word"))
@@ -144,63 +175,87 @@ def _probes(windows: DataFrame, postings: DataFrame, keep: storage.Keep) -> Data
     )
     rarest = F.get("ranked", 0)
     second = F.coalesce(F.get("ranked", 1), rarest)
-    return ranked.select(
-        "window",
-        F.size("words").alias("length"),
-        *(rarest[name].alias(name) for name in ("term", "offset")),
-        *(second[name].alias(f"second_{name}") for name in ("term", "offset")),
-    )
-
-
-def _intersect(
-    postings: DataFrame, probes: DataFrame, matching: Matching, keep: storage.Keep
-) -> DataFrame:
-    """For each document, the `places` where a window may start because both its probes fit."""
     slack = F.explode(F.sequence(F.lit(0), F.lit(matching.slop)))
-    gap = F.col("second_offset") - F.col("offset")
-    expected = (
-        postings.join(broadcast_if_small(probes), "term")
-        .withColumn("slack", slack)
-        .select(
-            "doc_key",
-            (F.col("position") + gap + F.sign(gap).cast("int") * F.col("slack")).alias("position"),
-            F.col("second_term").alias("term"),
-            (F.col("position") - F.col("offset")).alias("start"),
-            "length",
-            "window",
+    gap = second["offset"] - rarest["offset"]
+    return (
+        ranked.withColumn("between", slack)
+        .withColumn("before", slack)
+        .groupBy(
+            rarest["term"].alias("term"),
+            (gap + F.sign(gap).cast("int") * F.col("between")).alias("gap"),
+            second["term"].alias("second_term"),
         )
+        .agg(F.collect_set(rarest["offset"] + F.col("before")).alias("offsets"))
     )
+
+
+def _shifted(postings: DataFrame, probes: DataFrame, keep: storage.Keep) -> DataFrame:
+    """The postings of the rarest terms, moved by each distinct gap to where a second may stand."""
+    gaps = keep(probes.select("term", "gap").distinct())
+    probed = postings.join(broadcast_if_small(gaps), "term")
+    return probed.withColumn("position", F.col("position") + F.col("gap"))
+
+
+def _intersect(postings: DataFrame, probes: DataFrame, keep: storage.Keep) -> DataFrame:
+    """For each document, the `starts` at which both probes of some window fit."""
     second_terms = keep(probes.select(F.col("second_term").alias("term")).distinct())
     second_lists = postings.join(broadcast_if_small(second_terms), "term", "semi")
+    second_lists = second_lists.withColumnRenamed("term", "second_term")
     return (
-        expected.join(second_lists, ["doc_key", "position", "term"], "semi")
-        .withColumn("slack", slack)
-        .withColumn("start", F.col("start") - F.col("slack"))
+        _shifted(postings, probes, keep)
+        .join(second_lists, ["doc_key", "position"])
+        .join(broadcast_if_small(probes), ["term", "gap", "second_term"])
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("start", F.col("position") - F.col("gap") - F.col("offset"))
         .where(F.col("start") >= 0)
         .groupBy("doc_key")
-        .agg(F.collect_set(F.struct("start", "length", "window")).alias("places"))
+        .agg(F.collect_set("start").alias("starts"))
     )
 
 
-def _compare(
-    docs: DataFrame, places: DataFrame, windows: DataFrame, matching: Matching
-) -> DataFrame:
-    """Cut the passage at each place out of its document, and hold it against the window."""
+def _passages(docs: DataFrame, places: DataFrame, matching: Matching) -> DataFrame:
+    """The `passage` at each `start`: as many words as a match may have."""
 
     def cut(words: Column) -> Column:
-        def at(place: Column) -> Column:
-            passage = F.slice(words, place["start"] + 1, place["length"] + matching.slop)
-            return place.withField("passage", passage).dropFields("length")
+        def at(start: Column) -> Column:
+            passage = F.slice(words, start + 1, matching.words + matching.slop)
+            return F.struct(start.alias("start"), passage.alias("passage"))
 
-        return F.transform("places", at)
+        return F.transform("starts", at)
 
     suspects = docs.select("doc_id", _doc_key(), "text")
     suspects = suspects.join(broadcast_if_small(places.select("doc_key")), "doc_key", "semi")
-    passages = suspects.join(places, "doc_key").select(
+    return suspects.join(places, "doc_key").select(
         "doc_id", "doc_key", F.inline_outer(let(words_of(F.col("text")), cut))
     )
+
+
+def _walk(
+    passages: DataFrame, windows: DataFrame, matching: Matching, keep: storage.Keep
+) -> DataFrame:
+    """Each passage beside each `window` that it leads to in the trie.
+
+    A step takes the next word, or a later one while slop is left, or the '' that ends a window.
+    """
+    trie = broadcast_if_small(keep(windows.select(F.explode("nodes").alias("window")).distinct()))
+    rows = passages.withColumns({"window": F.lit(None).cast("bigint"), "skipped": F.lit(0)})
+    for depth in range(matching.words):
+        reach = matching.slop - F.col("skipped") + 1 if depth else F.lit(1)
+        ahead = F.slice("passage", depth + F.col("skipped") + 1, reach)
+        passed_over = F.greatest(F.array_position(ahead, F.col("word")).cast("int") - 1, F.lit(0))
+        rows = rows.withColumn("word", F.explode_outer(F.array_distinct(F.array_append(ahead, ""))))
+        rows = rows.withColumns({
+            "window": _child(F.col("window"), F.col("word")),
+            "skipped": F.col("skipped") + passed_over,
+        })
+        rows = join_lookup(rows, trie, ["window"], "inner")
+    return rows
+
+
+def _compare(passages: DataFrame, windows: DataFrame) -> DataFrame:
+    """Hold each passage against the words of its window."""
     return (
-        join_lookup(passages, broadcast_if_small(windows), ["window"], "inner")
+        join_lookup(passages, broadcast_if_small(windows.drop("nodes")), ["window"], "inner")
         .withColumn("length", _matched_length(F.col("passage"), F.col("words")))
         .dropna(subset="length")
         .withColumn("n_inserted", F.col("length") - F.size("words"))

@@ -91,6 +91,27 @@ def test_a_stored_index_gives_phrase_and_proximity_matches(cluster, nothing_is_s
     assert_same_rows(found.drop("doc_key"), expected)
 
 
+def test_tables_of_digits_cost_no_more_for_more_windows(spark, tmp_path, monkeypatch):
+    def counting(work):
+        def counted(*arguments):
+            sizes.append((rows := work(*arguments)).count())
+            return rows
+
+        return counted
+
+    for step in ("_shifted", "_passages", "_walk"):
+        monkeypatch.setattr(decontamination, step, counting(getattr(decontamination, step)))
+    draw, sizes = random.Random(2), []
+    docs = [(number, " ".join(draw.choices("0123456789", k=200))) for number in range(100)]
+    items = [(number, " ".join(draw.choices("0123456789", k=30))) for number in range(1_000)]
+    docs[7] = (7, f"{docs[7][1][:339]} {items[3][1]}")
+    write_tables(tmp_path, documents=docs, benchmark=items)
+    result = queries.benchmark_overlap(spark, str(tmp_path))
+    assert_same_rows(result.drop("n_near_items"), sliding(docs, items))
+    n_postings, (shifted, passages, matches) = 20_000, sizes
+    assert shifted <= 22 * n_postings and passages <= n_postings and matches < 1_000
+
+
 def test_only_contaminated_rows_go(spark):
     words = prose(3, 30)
     clean = [(1, " ".join(words[:9])), (2, " ".join(words[::-1])), *odd_documents()]
