@@ -5,16 +5,19 @@
 2. The words around each of them give lexical *patterns*, such as `call me _`.
 3. In the graph of patterns and distinct values, a pattern's confidence is the mean score of its
    values, and a value's score the mean confidence of its contexts. Seeds score 1. Each round lets
-   the values accepted so far vouch for further patterns (Pantel and Pennacchiotti 2006).
+   the values accepted so far vouch for further patterns (Pantel and Pennacchiotti 2006). Words that
+   are common in the corpus stand beside many seeds by chance, so their patterns need more of them.
 4. A candidate becomes a span of kind `identifier` where it stands in a confident pattern, and
    wherever it stands if its value is accepted.
 
 Only DataFrame functions are used. Evidence is counted by distinct values and contexts, so copies of
-a text add none. Spans depend on the text alone: null and empty texts have none, and rows with null
-or repeated ids are treated like any other. An empty table gives an empty result.
+a text add none. Spans depend on the text alone: null and empty texts have none, very long ones are
+searched whole in linear time, and rows with null or repeated ids are treated like any other. Other
+columns are ignored or passed on, and an empty table gives an empty result.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.llm.masking import mask_spans
 from rollbook.llm.matches import find_matches
+from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 
 # Possessive loops and look-behinds change no match. They keep long runs linear and off the stack.
@@ -31,8 +35,17 @@ SEED_PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Further seeds: a value that is given to a name such as `token`, if it is quoted or has a digit,
+# and keys with the prefix of their issuer. The first two tests only spare the costly ones.
+CREDENTIALS = {
+    "secret": (
+        r"""(?<![\w-])(?=[^\s"',;]{8})(?:(?<=[:="'\t]|[:=\t ] |earer )"""
+        r"""(?<=(?i:token|secret|password|passwd|pwd|[a-z][_-]key|apikey)["']?[ \t]{0,24}[:=]"""
+        r"""[ \t]{0,24}["']?|Bearer )(?:(?<=["'])|(?=[^\s"',;0-9]*+[0-9]))[^\s"',;]++"""
+        r"""|AKIA[A-Z0-9]{16}|(?:gh[opsu]_|sk_live_|xox[abp]-)[\w-]{16,}+)"""
+    ),
+}
 DISCOVERED = "identifier"
-KINDS = (*SEED_PATTERNS, DISCOVERED)
 
 # Six or more digits with separators; or a token of six or more characters with a digit or an @.
 _CANDIDATE = (
@@ -49,19 +62,28 @@ class Bootstrapping:
     """A pattern or value is accepted from `confidence` on.
 
     Each pattern starts with `doubt` imaginary values of score 0, so one seed alone proves nothing.
+    It gets one more for every `chance` occurrences of its rarest word in the corpus. `more_seeds`
+    are the patterns of further kinds, such as `CREDENTIALS`.
     """
 
     rounds: int = 3
     confidence: float = 0.7
     doubt: int = 1
+    chance: int = 1_000
+    more_seeds: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def kinds(self) -> dict[str, str]:
+        """The pattern of each kind of span, seeds first."""
+        return {**SEED_PATTERNS, **self.more_seeds, DISCOVERED: _CANDIDATE}
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
-    """Each row's `doc_id` and the `spans` of its `text`, by start and then in the order of `KINDS`.
+    """Each row's `doc_id` and the `spans` of its `text`, by start and then in the order of `kinds`.
 
     A span is (start, kind, end, confidence) in code points, with the end excluded.
     """
-    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
+    rank = F.array_position(F.lit(list(settings.kinds)), F.col("kind")).alias("rank")
     ranked = F.sort_array(F.collect_list(F.struct("start", rank, "kind", "end", "confidence")))
     spans = F.transform(ranked, lambda span: span.dropFields("rank"))
     by_text = _spans(docs, settings).groupBy("text_key").agg(spans.alias("spans"))
@@ -74,23 +96,25 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrappin
 
     Spans that overlap are replaced together, by the kind of the first and longest.
     """
-    masked = mask_spans(docs.where(_may_hold_data()), _text_key(), _spans(docs, settings))
-    return docs.where(~_may_hold_data()).union(masked)
+    is_suspect = _may_hold_data(settings)
+    masked = mask_spans(docs.where(is_suspect), _text_key(), _spans(docs, settings))
+    return docs.where(~is_suspect).union(masked)
 
 
 def _text_key() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("text_key")
 
 
-def _may_hold_data() -> Column:
-    return F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
+def _may_hold_data(settings: Bootstrapping) -> Column:
+    signs = "|".join(["[0-9@]", *(f"(?:{pattern})" for pattern in settings.more_seeds.values())])
+    return F.coalesce(F.col("text").rlike(signs), F.lit(False))
 
 
 def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     """A stored row for each span of each distinct text."""
     with storage.workspace(docs.sparkSession) as keep:
-        mentions = keep(_mentions(docs))
-        patterns, values = _bootstrap(mentions, settings, keep)
+        mentions = keep(_mentions(docs, settings))
+        patterns, values = _bootstrap(mentions, _commonness(mentions, docs, keep), settings, keep)
         span = ["text_key", "kind", "start", "end"]
         is_candidate = F.col("kind") == DISCOVERED
         placed = mentions.where(is_candidate).withColumn("pattern", F.explode_outer("patterns"))
@@ -104,10 +128,10 @@ def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
         return storage.stage(seeds.union(discovered))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     """The seeds, and the candidates that no seed covers, with the `patterns` they stand in."""
-    texts = docs.where(_may_hold_data()).select(_text_key(), "text")
-    matches = find_matches(texts, ["text_key"], {**SEED_PATTERNS, DISCOVERED: _CANDIDATE})
+    texts = docs.where(_may_hold_data(settings)).select(_text_key(), "text")
+    matches = find_matches(texts, ["text_key"], settings.kinds)
     is_seed = F.col("kind") != DISCOVERED
     so_far = Window.partitionBy("text_key").orderBy("start")
     return (
@@ -139,9 +163,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 def _patterns() -> Column:
     """Two words say enough by themselves. One word counts only with the form of the value."""
-    left, right = (
-        F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after")
-    )
+    left, right = _words(F.col("before")), _words(F.col("after"))
     second_last, last = (F.try_element_at(left, F.lit(place)) for place in (-2, -1))
     first, second = (F.try_element_at(right, F.lit(place)) for place in (1, 2))
     form = (
@@ -158,8 +180,27 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*patterns))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
+
+
+def _commonness(mentions: DataFrame, docs: DataFrame, keep: storage.Keep) -> DataFrame:
+    """Each `pattern` that has a candidate, with the `occurrences` of its rarest word in all texts.
+
+    No other pattern can discover anything.
+    """
+    candidates = mentions.where(F.col("kind") == DISCOVERED)
+    patterns = candidates.select(F.explode("patterns").alias("pattern")).distinct()
+    word = F.explode(_words(F.substring_index("pattern", "<", 1)))
+    wanted = keep(patterns.withColumn("word", word))
+    words = docs.select(F.explode_outer(_words(F.col("text"))).alias("word"))
+    counts = BloomFilter.of(wanted.select("word")).screen(words).groupBy("word").count()
+    rarest = F.min(F.coalesce("count", F.lit(0))).alias("occurrences")
+    return keep(join_lookup(wanted, counts, ["word"]).groupBy("pattern").agg(rarest))
+
+
 def _bootstrap(
-    mentions: DataFrame, settings: Bootstrapping, keep: storage.Keep
+    mentions: DataFrame, commonness: DataFrame, settings: Bootstrapping, keep: storage.Keep
 ) -> tuple[DataFrame, DataFrame]:
     """The accepted (pattern, confidence) and (value, score) after the last round."""
 
@@ -176,9 +217,16 @@ def _bootstrap(
 
     scores = broadcast_if_small(seeds)
     for _ in range(max(settings.rounds, 1)):
-        confidence = (F.sum("score") / (F.count("*") + settings.doubt)).cast(_SCORE)
-        patterns = join_lookup(edges, scores, ["value"]).groupBy("pattern")
-        patterns = accepted(patterns.agg(confidence.alias("confidence")), "confidence")
+        doubt = settings.doubt + F.floor(F.col("occurrences") / settings.chance)
+        confidence = (F.col("support") / (F.col("edges") + doubt)).cast(_SCORE)
+        patterns = accepted(
+            join_lookup(edges, scores, ["value"])
+            .groupBy("pattern")
+            .agg(F.sum("score").alias("support"), F.count("*").alias("edges"))
+            .join(commonness, "pattern")
+            .select("pattern", confidence.alias("confidence")),
+            "confidence",
+        )
         patterns = broadcast_if_small(keep(patterns))
         vouched = (
             join_lookup(open_edges, patterns, ["pattern"])

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -85,6 +86,68 @@ def test_copies_and_mixed_company_give_no_confidence(spark):
     assert discovered(spark, copies + mixed) == []
 
 
+def test_a_common_word_is_no_pattern(spark):
+    texts = [f"{'xyz'[n % 3] * (n + 1)} of 10.0.0.{n}" for n in range(9)] + ["a sum of 1234567"]
+    assert discovered(spark, texts) == ["1234567"]
+    assert discovered(spark, [*texts, "one of them " * 5_000]) == []
+
+
+def test_confidences_are_those_of_a_plain_loop_over_the_graph(spark):
+    draw, mentions = random.Random(4), []
+    for _ in range(300):
+        words = draw.choices("abcdef", k=4)
+        is_seed = draw.random() < (0.9 if words[1] in "ab" else 0.3)
+        value = f"10.0.0.{draw.randrange(200)}" if is_seed else str(900_000 + draw.randrange(90))
+        mentions.append((*words[:2], value, *words[2:]))
+    contexts = [
+        (value, (f"{b} <>", f"{a} {b} _", f"{b} _ {c}", f"_ {c} {d}"))
+        for a, b, value, c, d in mentions
+    ]
+    uses = Counter(word for mention in mentions for word in mention)
+    values_of, contexts_of = defaultdict(list), defaultdict(list)
+    for value, patterns in set(contexts):
+        contexts_of[value].append(patterns)
+        for pattern in patterns:
+            values_of[pattern].append(value)
+
+    def accepted(scored):
+        return Counter({key: score for key, score in scored if score >= 0.553})
+
+    def confidence(pattern, values):
+        doubt = 1 + min(uses[word] for word in re.findall("[a-f]", pattern)) // 100
+        return pattern, sum(scores[value] for value in values) / (len(values) + doubt)
+
+    def score(value, own):
+        best = [max(trusted[pattern] for pattern in patterns) for patterns in own]
+        return value, 1 if "." in value else sum(best) / len(best)
+
+    scores = Counter(value for value in contexts_of if "." in value)
+    for _ in range(3):
+        trusted = accepted(confidence(*each) for each in values_of.items())
+        scores = accepted(score(*each) for each in contexts_of.items())
+    expected = [max(scores[value], *map(trusted.__getitem__, own)) for value, own in contexts]
+
+    docs = table(spark, "documents", enumerate(map(" ".join, mentions)))
+    found = personal_data.find_personal_data(docs, Bootstrapping(confidence=0.553, chance=100))
+    confidences = [spans[0].confidence if spans else 0 for _, spans in sorted(found.collect())]
+    assert confidences == pytest.approx(expected, abs=1e-5)
+    assert len(set(expected)) > 10
+
+
+def test_credentials_are_seeds_on_request(spark):
+    masked = {
+        'token = "0f1e2d3c4b5a69788796a5b4"': 'token = "<SECRET>"',
+        "DB_PASSWORD=hunter2hunter; next": "DB_PASSWORD=<SECRET>; next",
+        "api-key:   'only-letters'": "api-key:   '<SECRET>'",
+        "Bearer abc.def.12345 or ghp_madeUpForThisTestOnly": "Bearer <SECRET> or <SECRET>",
+        **{text: text for text in ("the secret: kindness matters", 'name = "something"')},
+    }
+    settings = Bootstrapping(more_seeds=personal_data.CREDENTIALS)
+    docs = table(spark, "documents", enumerate(masked))
+    redacted = personal_data.redact_personal_data(docs, settings)
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(masked.values()))
+
+
 def test_redaction_masks_spans_and_nothing_else(spark):
     masked = {
         "🙂 a@b.co\ufeff, 10.0.0.1.": "🙂 <EMAIL>\ufeff, <IP>.",

@@ -27,7 +27,7 @@ def test_each_stage_takes_effect(spark, typical_dir, good_words, tmp_path, token
         -3: first,
         -2: f"{first} and more",
         -5: f"{second} {benchmark[0][1]}",
-        -6: f"{third} jo@example.org",
+        -6: f'{third} jo@example.org token = "{"0a1b" * 10}"',
     }
     write_tables(
         tmp_path,
@@ -44,7 +44,9 @@ def test_each_stage_takes_effect(spark, typical_dir, good_words, tmp_path, token
     assert left == [{-2, -3, -4, -5, -6}, {-4, -5, -6}, {-4, -6}, {-4, -6}, {-4, -6}]
     assert all(rows.dtypes == results[0].dtypes for rows in results[:-1])
     redacted, encoded = results[-2:]
-    assert redacted.where("doc_id = -6").first().text == f"{third} <EMAIL>"
+    assert redacted.where("doc_id = -6").first().text == f'{third} <EMAIL> token = "<SECRET>"'
+    with_token = F.col("text").rlike('(?i)token = "[0-9a-f]{40}"')
+    assert results[-3].where(with_token).count() > 5 and redacted.where(with_token).isEmpty()
     assert redacted.where(F.col("n_chars") != F.length("text")).isEmpty()
     ranks = bpe.load_ranks(queries.tokenizer_file(queries.BYTE_RANKS, tokenizer_dir))
     decoded = encoded.select("doc_id", bpe.decode(spark, F.col("token_ids"), ranks).cast("string"))
@@ -56,3 +58,5 @@ def test_empty_tables_give_no_rows(spark, tmp_path, tokenizer_dir):
     write_tables(tmp_path, documents=[], labels=[], benchmark=[])
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.columns == ["doc_id", "n_tokens", "token_ids"] and encoded.isEmpty()
+    docs = queries.read_table(spark, str(tmp_path), "documents")
+    assert corpus_pipeline.redact(spark, docs, str(tmp_path)).columns == docs.columns
