@@ -5,10 +5,10 @@ it is dictionary words, the path of its file, and the words around it. It is fit
 bounded sample of labelled findings and then turned into one SQL expression, so that scanning uses
 DataFrame functions alone.
 
-Null and empty texts have no findings, and a null path or context is empty. Copies of a row are
-reported once, and a null id is an id like any other. Findings without a label or a value teach
-nothing, and if only one class is left every candidate gets that verdict (with none, it is kept).
-Other columns are ignored, and an empty table gives an empty result.
+Null and empty texts have no findings, very long ones are scanned whole, and a null path or context
+is empty. Copies of a row are reported once, and a null id is an id like any other. Findings without
+a label or a value teach nothing, and if only one class is left every candidate gets that verdict
+(with none, it is kept). Other columns are ignored, and an empty table gives an empty result.
 """
 
 import operator
@@ -33,11 +33,12 @@ TREES = 24
 TREE_DEPTH = 8
 SECRET_FROM = 0.5
 
-# Eight or more characters that are assigned to something; or a token of sixteen or more anywhere,
-# unless it is one plain word.
+# A token of sixteen or more characters anywhere, unless it is one plain word; or eight or more that
+# are assigned to something. Where the padding is too wide to look past, an assignment is assumed.
 _CANDIDATE = (
     r"""(?<![\w+/-])(?:(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++={0,2}"""
-    r"""|(?=[^\s"',;/=][^\s"',;]{7})(?<=[:=] ?["']?)[^\s"',;]++)"""
+    r"""|(?=[^\s"',;/=][^\s"',;]{7})(?<![\w.,] )(?<=(?:[:=][ \t]{0,23}|[ \t]{24})["']?)"""
+    r"""[^\s"',;]++)"""
 )
 # Words that stand in for a secret in examples. They count as dictionary words in any corpus.
 PLACEHOLDER_WORDS = (
@@ -216,7 +217,7 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         **speaks_of(path, _PATHS, "path"),
         **speaks_of(F.substring_index(before, "\n", -1), _NEIGHBOURS, "before"),
         **speaks_of(F.substring_index(after, "\n", 1), _NEIGHBOURS, "after"),
-        "assigned": before.rlike("""[:=] ?["']?\\z"""),
+        "assigned": before.rlike(r"""(?:[:=][ \t]*+|[ \t]{24})["']?\z"""),
     }
     return join_lookup(rows.distinct(), covered, ["digest"]).select(
         "finding", *(feature.cast("double").alias(name) for name, feature in features.items())
