@@ -154,7 +154,7 @@ def write_manifest(docs: DataFrame, location: str, shape: Shape = Shape()) -> Ma
         tiers = _grow(leaves, shape, keep)
         subroots = stored("subroots", placed(_tops(tiers), [], ["source"]))
         # The tree over the subroots is grown like that of one source.
-        crown = _grow(subroots.withColumn("source", F.lit("")), shape, keep)
+        crown = _grow(keep(subroots.withColumn("source", F.lit(""))), shape, keep)
 
         summit = _tops(crown).select("source", F.array().cast(_PATH).alias("above"))
         to_root = _paths_below(_hand_down(crown, summit, shape), shape).drop("source")

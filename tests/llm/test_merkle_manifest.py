@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.merkle_manifest import Manifest, Shape, write_manifest
 from tests.llm import plain_merkle
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, only_sql_functions
 from tests.support import assert_same_rows
 
 COLUMNS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -33,7 +33,8 @@ def frame(spark, rows):
 @pytest.fixture(scope="module")
 def manifest(spark, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("merkle") / "manifest")
-    write_manifest(frame(spark, ROWS + ODD_ROWS), location, Shape(block_levels=2))
+    with only_sql_functions():
+        write_manifest(frame(spark, ROWS + ODD_ROWS), location, Shape(block_levels=2))
     return Manifest(spark, location)
 
 
