@@ -4,8 +4,9 @@ Spark counts the words of the whole corpus and replays the merges over the most
 whose ids are broadcast. Each task replays them over the rarer words that it meets. So every word
 gets its exact ids, and no text is shuffled.
 
-Null and empty texts have no ids, and null ids decode to no bytes. Both directions are column
-expressions, so repeated rows, other columns and empty tables pass through as they are.
+Null and empty texts have no ids, null ids decode to no bytes, and a very long text is encoded whole
+by one task. Both directions are column expressions, so repeated rows, other columns and empty
+tables pass through as they are.
 """
 
 import base64

@@ -8,6 +8,7 @@ A score depends on the text alone.
   labels is ignored too, and one with several texts lends its label to one of them.
 * Without examples of both classes every text scores (good + 1) / (examples + 2).
 * Repeated rows are each scored, and an empty table gives an empty result.
+* Other columns, whatever their names, are never read, and stay with the rows that are kept.
 """
 
 from dataclasses import dataclass

@@ -1,6 +1,7 @@
 """The quality classifier, on held-out labels."""
 
 import zlib
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import network, quality, queries, word_vectors
+from rollbook.llm.batches import split_words
 from tests.llm.corpus import ODD_TEXTS, odd_documents, prose, stored_rows, table, write_tables
 from tests.support import assert_same_rows
 
@@ -35,7 +37,7 @@ def test_odd_rows_are_scored_and_rejected_ones_go(spark):
     junk = [(number, "!! ".join(prose(number, 80)).upper()) for number in range(30, 50)]
     labels = [(number, int(number < 30)) for number in range(0, 50, 2)]
     labels += [(0, 1), (1, 0), (1, 1), (3, None), (5, 7), (None, 0), (999, 0)]
-    docs = table(spark, "documents", [*good, *junk, *odd_documents()])
+    docs = table(spark, "documents", [*good, *junk, *odd_documents(), (-1, "so long " * 700_000)])
     model = quality.fit_quality_model(docs, table(spark, "labels", labels), max_examples=22)
     assert all(0 <= score <= 1 for (score,) in docs.select(model.score(F.col("text"))).collect())
     kept = quality.keep_good_documents(table(spark, "documents", good + junk), model)
@@ -63,6 +65,36 @@ def test_words_in_like_company_get_like_vectors_however_the_rows_lie(spark):
     assert cat @ dog > cat @ iron + 0.1
 
 
+def test_context_sums_and_pooling_are_those_of_plain_loops(spark):
+    def unit(vector):
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    def index(word):
+        rows, places = word_vectors._index(split_words(pa.array([word])))
+        vector = np.zeros(word_vectors.DIMENSIONS)
+        for place, sign in zip(places, (1, -1, 1, -1)):
+            vector[place[0]] += sign
+        return rows[0], vector
+
+    texts = [prose(1, 40), ["One"], ["é!", "é!", "7"], prose(2, 9), prose(1, 40)]
+    indexed = [[index(word) for word in words] for words in texts]
+    sums = np.zeros((word_vectors.ROWS, word_vectors.DIMENSIONS))
+    for words in indexed:
+        for (at, (row, _)), (other, (_, vector)) in permutations(enumerate(words), 2):
+            sums[row] += np.roll(vector, int(other < at)) * (abs(at - other) <= 2)
+    joined = [" ".join(words) for words in texts]
+    learnt = word_vectors.learn_context_vectors(table(spark, "documents", enumerate(joined)))
+    assert np.allclose(learnt, np.apply_along_axis(unit, 1, sums), atol=1e-3)
+
+    rows = word_vectors.pool_texts(pa.array(joined), learnt)
+    for text, words, pooled in zip(texts, indexed, rows):
+        vectors = np.array([unit(learnt[row] + vector / 2) for row, vector in words])
+        mean, count = vectors.mean(axis=0), len(words)
+        cosines = [sum(map(np.dot, vectors, vectors[gap:])) / count for gap in (1, 2, 3, 4)]
+        overall = [np.linalg.norm(mean), len(set(text)) / count, np.log1p(count) / 10]
+        assert np.allclose(pooled, [*mean, *vectors.std(axis=0), *cosines, *overall], atol=1e-3)
+
+
 def test_a_long_text_pools_as_if_in_one_piece(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(word_vectors.ROWS, word_vectors.DIMENSIONS))
     texts = pa.array([" ".join(prose(1, 1_000)), *ODD_TEXTS])
