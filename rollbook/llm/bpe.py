@@ -34,11 +34,20 @@ from rollbook.llm.batches import (
 )
 from rollbook.llm.merge_replay import Merges
 
-# What a word is: merges never cross the border between two matches. Letters are those that the
-# installed `regex` knows; a tokenizer built on an older Unicode takes the newest ones for signs.
+# What a word is: merges never cross the border between two matches.
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The letters and digits that came after Unicode 16.0. They count as signs, as they do in tiktoken.
+_NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_RANGES) + "]"
 LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 32
 # A match of the pattern always ends between a visible character and white space.
@@ -174,10 +183,17 @@ def _split(texts: pa.Array) -> tuple[Words, Words]:
     """The texts' stretches between sure borders, and the words of the distinct stretches."""
     stretches = cut_texts(texts, _SURE_BORDERS)
     distinct = stretches.distinct.to_numpy(zero_copy_only=False)
-    matches = pa.array(map(SPLIT_PATTERN.findall, distinct), pa.list_(pa.string()))
+    has_newer = pc.any(pc.match_substring_regex(stretches.distinct, _NEWER)).as_py()
+    split = _split_at_newer if has_newer else SPLIT_PATTERN.findall
+    matches = pa.array(map(split, distinct), pa.list_(pa.string()))
     return stretches, Words.of(matches.values, matches.offsets.to_numpy())
 
 
+def _split_at_newer(stretch: str) -> list[str]:
+    as_signs = regex.sub(_NEWER, "!", stretch)
+    return [stretch[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(as_signs)]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         stretches, words = _split(batch["text"])

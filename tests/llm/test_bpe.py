@@ -59,13 +59,13 @@ def test_any_texts_encode_as_in_the_library(merges, expected_ids, texts):
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
 
 
-def test_every_assigned_character_is_classed_as_in_the_library():
+def test_every_code_point_is_classed_as_in_the_library():
     # With these merges, the ids show whether a character joins the letter, digit or sign before it.
     merges = [first + second for first in (b"a", b"1", b"!") for second in SINGLE_BYTES]
     probing = {token: rank for rank, token in enumerate(SINGLE_BYTES + merges)}
-    characters = map(chr, range(sys.maxunicode))
-    assigned = (each for each in characters if unicodedata.category(each) not in ("Cn", "Co", "Cs"))
-    text = "".join(f"a{each}\n1{each}\n!{each}\n" for each in assigned)
+    characters = map(chr, range(sys.maxunicode + 1))
+    encodable = (each for each in characters if unicodedata.category(each) != "Cs")
+    text = "".join(f"a{each}\n1{each}\n!{each}\n" for each in encodable)
     ids = bpe.encode_texts(pa.array([text]), Merges(probing), Lexicon())
     assert ids.values.equals(pa.array(library(probing).encode_ordinary(text), pa.int32()))
 
