@@ -11,7 +11,7 @@ from rollbook import storage
 from rollbook.functions.payloads import byte_size
 from rollbook.operators.dedupe import last_rows
 from rollbook.operators.joins import join_lookup
-from rollbook.operators.partitioning import spread
+from rollbook.operators.partitioning import deal, spread
 from rollbook.plans.bundles import (
     FILE,
     FILES_PER_BUNDLE,
@@ -91,11 +91,7 @@ class ObjectStore:
                 F.struct("submitted_at", "bundle_id"),
                 F.count("*").alias("writes"),
             )
-            if self._paths.is_new() and self.objects.commits():
-                # A store that has no index yet gets one from its manifest, once.
-                self._paths.claim(self.objects.read().select(F.col("path").alias("key")), keep)
-            key = F.substr("location", F.lit(len(LOCATION_SCHEME) + 1))
-            winners = keep(self._paths.claim(keep(winners.withColumn("key", key)), keep))
+            winners = keep(self._indexed().claim(keep(_with_key(winners)), keep))
             pieces = ordered_pieces(winners, bundle_files, keep)
             placed = join_lookup(pieces, winners.select("bundle_id", "path"), ["bundle_id"])
             content = F.col("piece").cast("binary").alias("file_bytes")
@@ -108,6 +104,18 @@ class ObjectStore:
         """The manifest of `objects`, each with the `file_bytes` that are read from its file."""
         return with_file_bytes(spread(self.objects.read(), "path"), self._files)
 
+    def get(self, wanted: DataFrame) -> DataFrame:
+        """Add the `file_bytes` at each row's `location`, or null, without reading the manifest."""
+        located = self._indexed().locate(_with_key(wanted))
+        return with_file_bytes(deal(located, "path"), self._files).drop("key", "path")
+
+    def _indexed(self) -> PathIndex:
+        """A store that has no index yet gets one from its manifest, once."""
+        if self._paths.is_new() and self.objects.commits():
+            with storage.workspace(self.objects.spark) as keep:
+                self._paths.claim(self.objects.read().select(F.col("path").alias("key")), keep)
+        return self._paths
+
 
 def publish_bundle_objects(
     bundles: DataFrame,
@@ -158,3 +166,8 @@ def store_history(
         )
         states.append(storage.stage(state))
     return reduce(DataFrame.union, states)
+
+
+def _with_key(objects: DataFrame) -> DataFrame:
+    key = F.substr("location", F.lit(len(LOCATION_SCHEME) + 1))
+    return objects.withColumn("key", F.when(F.col("location").startswith(LOCATION_SCHEME), key))

@@ -52,13 +52,15 @@ class PathIndex:
         needed = join_lookup(judged.drop("clashes"), blocked, ["key"]).where(is_needed)
         self._entries.upsert(keep(needed.select("hash", "prefix", "is_file").distinct()))
 
-        escaped = F.format_string(
-            "%s/%.160s-%s", F.lit(ESCAPED_FOLDER), F.url_encode("key"), F.sha2("key", 256)
-        )
-        is_usable = _is_plain(F.col("key")) & F.isnull("clashes")
-        path = F.when(is_usable, F.col("key")).otherwise(escaped)
+        path = _path(_is_plain(F.col("key")) & F.isnull("clashes"))
         return join_lookup(objects, blocked, ["key"]).withColumn("path", path).drop("clashes")
 
+    def locate(self, objects: DataFrame) -> DataFrame:
+        """Add the `path` at which the `key` of each of the stored `objects` lies, if anywhere."""
+        asked = objects.select(F.xxhash64("key").alias("hash"), F.col("key").alias("prefix"))
+        found = join_lookup(objects, self.look_up(asked).toDF("key", "is_file"), ["key"])
+        return found.withColumn("path", _path(F.col("is_file"))).drop("is_file")
+
     def look_up(self, prefixes: DataFrame) -> DataFrame:
         """Those of the stored `prefixes` (hash, prefix) that are in use, with `is_file`."""
         if self.is_new():
@@ -69,6 +71,13 @@ class PathIndex:
         return self._entries.read(among=asked, within=pages).drop("hash")
 
 
+def _path(is_usable: Column) -> Column:
+    escaped = F.format_string(
+        "%s/%.160s-%s", F.lit(ESCAPED_FOLDER), F.url_encode("key"), F.sha2("key", 256)
+    )
+    return F.when(is_usable, F.col("key")).otherwise(escaped)
+
+
 def _is_plain(key: Column) -> Column:
     segments = F.split(key, "/")
     return (
