@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from rollbook.llm import (
     bpe,
     decontamination,
+    divergence,
+    merkle_manifest,
     near_duplicates,
     near_vectors,
     personal_data,
     quality,
     secret_scan,
+    spot_signatures,
     token_store,
     url_filter,
     web_archives,
@@ -68,9 +71,11 @@ def _decontaminate(docs: DataFrame, options: Namespace) -> DataFrame:
 
 def _redact(docs: DataFrame, options: Namespace) -> DataFrame:
     """Mask personal data in all documents."""
+    more_seeds = personal_data.CREDENTIALS if options.credentials else {}
+    settings = personal_data.Bootstrapping(more_seeds=more_seeds)
     if options.report:
-        return personal_data.find_personal_data(docs)
-    return personal_data.redact_personal_data(docs)
+        return personal_data.find_personal_data(docs, settings)
+    return personal_data.redact_personal_data(docs, settings)
 
 
 def _secrets(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -124,6 +129,33 @@ def _snapshot(index: DataFrame, options: Namespace) -> DataFrame:
     return web_archives.fetch_payloads(latest, index, options.archives)
 
 
+def _fingerprint(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Fingerprint each document, or group those whose fingerprints are alike."""
+    if options.group_from is None:
+        return spot_signatures.fingerprint_documents(docs)
+    return spot_signatures.group_by_fingerprint(docs, options.group_from)
+
+
+def _seal(docs: DataFrame, options: Namespace) -> None:
+    """Write the table's Merkle manifest, and print its root."""
+    shape = merkle_manifest.Shape(options.columns)
+    print(merkle_manifest.write_manifest(docs, options.output, shape).root)
+
+
+def _verify(docs: DataFrame, options: Namespace) -> DataFrame:
+    """List the rows that were changed, added or removed since a manifest was written."""
+    manifest = merkle_manifest.Manifest(docs.sparkSession, options.manifest)
+    if options.root not in (None, manifest.root):
+        raise SystemExit(f"the manifest has another root: {manifest.root}")
+    return manifest.differences(docs)
+
+
+def _divergence(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Rank how far each source's vocabulary lies from the others', and the terms it overuses."""
+    audit = divergence.Audit(options.min_documents, top_terms=options.top_terms)
+    return divergence.audit_sources(docs, audit)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m rollbook.llm", description=__doc__)
     parser.add_argument("--master", help="by default that of spark-submit")
@@ -151,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--words", type=int, default=decontamination.Matching.words, help="per passage")
     option("--slop", type=int, default=decontamination.Matching.slop, help="words put in between")
 
-    command("redact", _redact, docs, cleans=True)
+    option = command("redact", _redact, docs, cleans=True)
+    option("--credentials", action="store_true", help="also mask tokens, keys and passwords")
 
     option = command("secrets", _secrets, f"{docs} and a path")
     option("--findings", help="a table of path, before, value, after, is_secret")
@@ -178,4 +211,18 @@ def _parser() -> argparse.ArgumentParser:
     option = command("snapshot", _snapshot, "captures, as `archive` writes it to index/")
     option("--archives", required=True, help="the folder of WARC files")
     option("--as-of", type=datetime.fromisoformat, help="in UTC, unless it names a zone")
+
+    option = command("fingerprint", _fingerprint, docs)
+    option("--group-from", type=int, metavar="PERCENT", help="the likeness that links documents")
+
+    option = command("seal", _seal, "doc_id, source and the covered columns")
+    option("--columns", nargs="+", default=merkle_manifest.Shape.columns, help="of each leaf")
+
+    option = command("verify", _verify, "the columns that the manifest covers")
+    option("--manifest", required=True, help="the output of `seal`")
+    option("--root", help="what `seal` printed, to be sure of the manifest itself")
+
+    option = command("divergence", _divergence, "lang, source, text")
+    option("--min-documents", type=int, default=divergence.Audit.min_documents, help="per term")
+    option("--top-terms", type=int, default=divergence.Audit.top_terms, help="per source")
     return parser

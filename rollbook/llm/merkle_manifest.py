@@ -116,10 +116,18 @@ class Manifest:
             .drop("digest")
         )
 
-    def missing(self, docs: DataFrame) -> DataFrame:
-        """The `leaves` whose id no row of `docs` has."""
-        ids = docs.select(F.col("doc_id").cast("bigint")).distinct()
-        return join_lookup(self.leaves(), ids, ["doc_id"], "anti")
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id` whose rows in `docs` are not those of the manifest, with the `change`.
+
+        It was 'added' or 'removed' if it has more or fewer rows than leaves, and else 'changed'.
+        """
+        rows = self.versions(docs).select("doc_id", F.when(F.col("verified"), F.col("leaf")))
+        both = self.leaves().select("doc_id", "digest", F.lit(-1).alias("surplus"))
+        both = both.union(rows.withColumn("surplus", F.lit(1)))
+        surplus = F.sum("surplus")
+        change = F.when(surplus > 0, "added").when(surplus < 0, "removed").otherwise("changed")
+        balances = both.groupBy("doc_id", "digest").agg(surplus.alias("surplus"))
+        return balances.where(F.col("surplus") != 0).groupBy("doc_id").agg(change.alias("change"))
 
     def _with_proofs(self, rows: DataFrame) -> DataFrame:
         """Replace `source` and `place` by what the block of that place knows."""

@@ -69,3 +69,22 @@ def test_a_snapshot_shows_each_url_as_it_was_last_seen(spark, run, tmp_path):
     assert_same_rows(snapshot(), [(3, old), (4, new)])
     assert_same_rows(snapshot("--as-of", "2011-12-30T14:00+02:00"), [(2, new)])
     assert snapshot("--as-of", "2011-01-01").isEmpty()
+
+
+def test_a_sealed_table_is_verified_fingerprinted_and_audited(spark, run, tmp_path, capsys):
+    write_tables(tmp_path, documents=[(1, "the one text"), (2, "The one text!"), (3, "a third")])
+    manifest = run("seal", "documents", "--columns", "doc_id", "text")
+    sealed = ["--manifest", manifest, "--root", capsys.readouterr().out.strip()]
+    prints = spark.read.parquet(run("fingerprint", "documents")).groupBy("fingerprint").count()
+    assert_same_rows(prints.select("count"), [(1,), (2,)])
+
+    later = [(1, "en", "a", "the one text"), (2, "en", "b", "the the end"), (4, "en", "b", "one")]
+    docs = spark.createDataFrame(later, ["doc_id", "lang", "source", "text"])
+    docs.write.parquet(f"{tmp_path}/later.parquet")
+    changes = spark.read.parquet(run("verify", "later", *sealed))
+    assert_same_rows(changes, [(2, "changed"), (3, "removed"), (4, "added")])
+    with pytest.raises(SystemExit, match="another root"):
+        run("verify", "later", *sealed[:3], "0" * 64)
+    audit = spark.read.parquet(run("divergence", "later", "--min-documents", 2))
+    overused = audit.where("part = 'term'").select("source", "item")
+    assert_same_rows(overused, [("a", "one"), ("b", "the")])

@@ -77,10 +77,13 @@ def test_a_changed_row_makes_a_version_that_shares_all_other_nodes(spark, manife
 
 def test_unknown_and_missing_rows_are_told(spark, manifest):
     moved = (ROWS[1][0], "elsewhere", *ROWS[1][2:])
-    docs = frame(spark, [moved, *ROWS[2:], *ODD_ROWS, (30_000, "a", "en", 3, "new")])
+    docs = frame(spark, [moved, *ROWS[2:], ROWS[5], *ODD_ROWS, (30_000, "a", "en", 3, "new")])
     failed = manifest.versions(docs).where(~F.col("verified")).select("doc_id", "leaf")
     assert_same_rows(failed, [(moved[0], plain_merkle.leaf(ROWS[1])), (30_000, None)])
-    assert_same_rows(manifest.missing(docs).select("doc_id"), [ROWS[0][:1]])
+    assert_same_rows(
+        manifest.differences(docs),
+        [(ROWS[0][0], "removed"), (moved[0], "changed"), (ROWS[5][0], "added"), (30_000, "added")],
+    )
 
 
 def test_a_hot_source_and_copies_of_one_row_are_spread_over_tasks(cluster, tmp_path):
