@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook import storage
 from rollbook.jobs import bundles as bundle_jobs
 from rollbook.jobs import events, ledger
 from rollbook.jobs import reports as report_jobs
@@ -71,6 +72,7 @@ QUERIES = {
 }
 
 
+@storage.tidy()
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. An unusable input is reported in one line, with exit status 1."""
     arguments = _parser().parse_args(argv)

@@ -74,6 +74,7 @@ class ObjectStore:
         self._paths = PathIndex(spark, f"{location}/manifest/paths")
         self._location, self._files = location, posixpath.join(location, "files")
 
+    @storage.tidy()
     def add(
         self, bundles: DataFrame, bundle_files: DataFrame, files_per_bundle: int = FILES_PER_BUNDLE
     ) -> DataFrame:

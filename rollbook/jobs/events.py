@@ -106,6 +106,7 @@ def _errors(sheets: DataFrame) -> DataFrame:
     return join_lookup(judged, unfetched, PER_REQUEST).select("request_id", error.alias("error"))
 
 
+@storage.tidy()
 def _publish(
     latest: DataFrame, sheets: DataFrame, buckets: Buckets, rules: Rules, keep: storage.Keep
 ) -> DataFrame:

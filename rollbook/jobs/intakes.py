@@ -76,6 +76,7 @@ class RequestReports:
         reports = self._table.read(within=F.col("intake_bucket").isin(F.broadcast(folders)))
         return join_lookup(reports, wanted.distinct(), INTAKE, "semi").drop("intake_bucket")
 
+    @storage.tidy()
     def _replace(self, replaced: DataFrame, extracts: Extracts, requests: DataFrame) -> None:
         """Places are recorded first: after a stop, one that holds no rows does no harm."""
         bucket = self._bucket(*map(F.col, INTAKE)).alias("intake_bucket")
@@ -97,6 +98,7 @@ class IntakeReports:
         self._table = KeyedTable(spark, location, INTAKE)
         self._rules = rules
 
+    @storage.tidy()
     def merge(self, extracts: Extracts, requests: DataFrame) -> None:
         """Replace, in one commit, each intake for which `requests` holds a later sending.
 
@@ -138,6 +140,7 @@ class ReportBacklog:
         finished = self.finished.read(like=requests.select("request_id"))
         return requests.join(finished, "request_id", "anti")
 
+    @storage.tidy()
     def work(
         self, extracts: Extracts, requests: DataFrame, waves: int = 1, stop_after: int | None = None
     ) -> int:

@@ -65,6 +65,7 @@ class PublishedReport:
         return self.rows.sparkSession.read.parquet(posixpath.join(self.location, name))
 
 
+@storage.tidy()
 def publish_current_report(
     spark: SparkSession, sources: Sources, output: str, options: Options = Options()
 ) -> PublishedReport:
@@ -74,6 +75,7 @@ def publish_current_report(
         return _publish_current(applications, students, join_sliced, output, options)
 
 
+@storage.tidy()
 def publish_students(
     spark: SparkSession,
     agents: Source | str,
@@ -93,6 +95,7 @@ def publish_students(
     return publish_bucketed(students, location, "student_id", buckets)
 
 
+@storage.tidy()
 def publish_report_from_students(
     spark: SparkSession,
     applications: Source | str,
@@ -108,6 +111,7 @@ def publish_report_from_students(
     return _publish_current(rows, stored, join_bucketed, output, options)
 
 
+@storage.tidy()
 def publish_previous_report(
     spark: SparkSession, sources: Sources, output: str, options: Options = Options()
 ) -> PublishedReport:
@@ -116,6 +120,7 @@ def publish_previous_report(
     return _publish(reports.previous_report(extracts, options.rules), output, options)
 
 
+@storage.tidy()
 def publish_library_report(
     spark: SparkSession, sources: Sources, output: str, options: Options = Options()
 ) -> PublishedReport:
@@ -124,6 +129,7 @@ def publish_library_report(
     return _publish(report, output, options, LAYOUTS["library"].headers)
 
 
+@storage.tidy()
 def publish_renamed_report(
     spark: SparkSession,
     sources: Sources,
@@ -136,6 +142,7 @@ def publish_renamed_report(
     return _publish(rename_columns(report, names), output, options, LAYOUTS["renamed"].headers)
 
 
+@storage.tidy()
 def publish_mapped_report(
     spark: SparkSession, sources: Sources, output: str, options: Options = Options()
 ) -> PublishedReport:
@@ -145,6 +152,7 @@ def publish_mapped_report(
     return _publish(mapped, output, options, LAYOUTS["mapped"].headers)
 
 
+@storage.tidy()
 def publish_cohort_report(
     spark: SparkSession,
     sources: Sources,
@@ -167,6 +175,7 @@ def publish_cohort_report(
     )
 
 
+@storage.tidy()
 def publish_net_report(
     spark: SparkSession,
     sources: Sources,
@@ -191,6 +200,7 @@ def publish_net_report(
     )
 
 
+@storage.tidy()
 def publish_detail_report(
     spark: SparkSession, sources: Sources, output: str, options: Options = Options()
 ) -> PublishedReport:
@@ -227,6 +237,7 @@ def handle_stored_inputs(
     return {"location": report.location}
 
 
+@storage.tidy()
 def publish_grouped_workbooks(
     report: DataFrame,
     location: str,

@@ -50,6 +50,7 @@ class UploadedReports:
         self._spark, self._location, self._rules = spark, location, rules
         self.manifest, self.rejects, self.audit = map(self._table, ("manifest", "rejects", "audit"))
 
+    @storage.tidy()
     def publish(
         self,
         workbooks: DataFrame,
@@ -111,6 +112,7 @@ class ReportArchive:
         self.statuses = KeyedTable(spark, f"{location}/statuses", PER_REQUEST)
         self._held = KeyedTable(spark, f"{location}/held", PER_REQUEST, looked_up_by="request_id")
 
+    @storage.tidy()
     def add(self, workbooks: DataFrame, requests: DataFrame) -> None:
         """Take in the unseen workbooks. They follow those of earlier runs, whatever their times."""
         with storage.workspace(workbooks.sparkSession) as keep:

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import storage
 from rollbook.addresses import Address, is_inner_path
+from rollbook.storage import address, temporary_folder
 
 
 class TaskOutput:
@@ -24,7 +24,7 @@ class TaskOutput:
     """
 
     def __init__(self, spark: SparkSession, folder: str, attempts: str):
-        self._addresses = [storage.address(spark, location) for location in (folder, attempts)]
+        self._addresses = [address(spark, location) for location in (folder, attempts)]
         self._filesystem = None
 
     @contextmanager
@@ -58,7 +58,7 @@ def write_files(files: DataFrame, folder: str, work_folder: str | None = None) -
     spark = files.sparkSession
     if "piece_no" in files.columns:
         files = files.repartition("path").sortWithinPartitions("path", "piece_no")
-    with storage.temporary_folder(spark, work_folder or folder) as attempts:
+    with temporary_folder(spark, work_folder or folder) as attempts:
         output = TaskOutput(spark, folder, attempts)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

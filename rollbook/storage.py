@@ -7,7 +7,8 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from urllib.parse import quote
 
@@ -18,6 +19,8 @@ from rollbook.concurrency import run_together
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_tidying: ContextVar[ExitStack | None] = ContextVar("tidying", default=None)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
@@ -133,10 +136,26 @@ def read_stored(frame: DataFrame, location: str) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the scratch root, where it outlives any executor."""
+    """Compute a frame once into the scratch root, where it outlives any executor.
+
+    A lazy result may need it at any time, so it stays there, unless this is in a `tidy` block.
+    """
+    if (cleanup := _tidying.get()) is not None:
+        return cleanup.enter_context(staged(frame))
     return store(frame, scratch_folder(frame.sparkSession, "stage"))
 
 
+@contextmanager
+def tidy() -> Iterator[None]:
+    """Remove all that is staged in the block when it ends; for work that publishes its results.
+
+    It also serves as a decorator.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_tidying.reset, _tidying.set(cleanup))
+        yield
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """As `stage`, for a frame that is no longer needed after the block."""

@@ -62,7 +62,7 @@ class StreamJob(ABC):
             return (
                 self._changes(*streams)
                 .writeStream.outputMode("update")
-                .foreachBatch(self._apply)
+                .foreachBatch(storage.tidy()(self._apply))
                 .option("checkpointLocation", posixpath.join(self.location, "progress"))
                 .trigger(**trigger)
                 .start()

@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from rollbook import storage
+from rollbook.concurrency import run_together
+from rollbook.jobs.reports import publish_current_report
 from rollbook.sinks.files import TaskOutput, write_files
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.publish import publish_table, publishing
 from rollbook.sources.files import read_payloads
-from tests.support import assert_same_rows, failing_at, files_under
+from rollbook.sources.tables import extract_sources
+from tests.support import assert_same_rows, failing_at, files_under, write_tables
 
 
 @pytest.fixture
@@ -56,6 +59,19 @@ def test_a_staged_table_lasts_as_long_as_its_block(spark, pairs):
     assert not storage.exists(spark, file)
 
 
+def test_a_job_leaves_nothing_in_scratch(spark, pairs, tmp_path, monkeypatch):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr(storage, "scratch_root", lambda session: str(scratch))
+    with storage.tidy():
+        assert run_together(spark, lambda: storage.stage(pairs((1, "a"))).count()) == [1]
+        assert files_under(scratch)
+    (tmp_path / "applications.csv").write_text("ID\n1\n")
+    sources = extract_sources(write_tables(tmp_path, agents=[], fees=[]))
+    sources = sources._replace(applications=f"{tmp_path}/applications.csv")
+    report = publish_current_report(spark, sources, str(tmp_path))
+    assert not list(scratch.iterdir()) and report.rows.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_scratch_folder():
     session = mock.Mock(conf={"spark.checkpoint.dir": "hdfs:///shared"})
     session.sparkContext = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
