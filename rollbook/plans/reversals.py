@@ -9,19 +9,27 @@ Pairs are counted by an aggregation. Only the entries that have any are then put
 that split even a flood of identical rows over many tasks.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.functions.numbers import MONEY, money, money_total, or_zero, whole_number
+from rollbook.functions.numbers import (
+    MONEY,
+    money,
+    money_or_zero,
+    money_total,
+    or_zero,
+    whole_number,
+)
 from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.columns import present_columns, quoted
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.operators.ordering import sorted_total
 from rollbook.plans.applications import with_typed_id
-from rollbook.plans.fees import clamped_commission, enrolled_entries, fee_peaks, priced_entries
+from rollbook.plans.fees import clamped_commission, fee_peaks, priced_entries
 from rollbook.rules import ENROLLED
 from rollbook.schemas import CELL_TYPES
 
@@ -39,20 +47,21 @@ class ClearedLedger(NamedTuple):
 def clear_ledger(fees: DataFrame, keep: storage.Keep = storage.stage) -> ClearedLedger:
     """Where more entries could be cancelled than there are pairs, those received first are."""
     amount, cells = money(F.col("amount")), [*map(quoted, fees.columns)]
-    entries = fees.withColumns({"_entry": _entry(fees), "_is_charge": amount > 0})
+    entries = fees.where(_can_cancel())
+    entries = entries.withColumns({"_entry": _entry(fees), "_is_charge": amount > 0})
     n_pairs = F.least(F.count_if("_is_charge"), F.count_if(~F.col("_is_charge"))).alias("_pairs")
-    signed = enrolled_entries(entries).select("_entry", "_is_charge")
-    pairs = signed.groupBy("_entry").agg(n_pairs).where(F.nvl2("_entry", "_pairs", F.lit(0)) > 0)
-    pairs = broadcast_if_small(keep(pairs))
+    pairs = keep(entries.groupBy("_entry").agg(n_pairs).where(F.col("_pairs") > 0))
+    pairs = broadcast_if_small(pairs)
 
-    paired = join_lookup(enrolled_entries(entries), pairs, ["_entry"], "inner")
+    paired = join_lookup(entries, pairs, ["_entry"], "inner")
     paired = keep(paired.withColumn("_tie", F.xxhash64(*cells)))
     turn = [*present_columns(fees, ["received_at"]), "_tie"]
     queued = keep(sorted_total(paired, ["_entry", "_is_charge"], turn, F.lit(1), keep))
     is_cancelled = F.col("preceding") < F.col("_pairs")
-    unpaired = join_lookup(entries, pairs, ["_entry"]).where(F.isnull("_pairs"))
+    unpaired = join_lookup(entries, pairs, ["_entry"], "anti")
+    standing = (fees.where(~_can_cancel()), unpaired, queued.where(~is_cancelled))
     return ClearedLedger(
-        unpaired.select(*cells).union(queued.where(~is_cancelled).select(*cells)),
+        reduce(DataFrame.union, (rows.select(*cells) for rows in standing)),
         queued.where(is_cancelled).select(*cells),
     )
 
@@ -80,13 +89,17 @@ def overstated_commission(ledger: ClearedLedger) -> DataFrame:
     return rows.withColumn("overstated_amount", rows.reported_amount - rows.standing_amount)
 
 
+def _can_cancel() -> Column:
+    has_student = whole_number(F.col("student_id")).isNotNull()
+    has_size = money_or_zero(F.col("amount")) != 0
+    return F.col("enrolment_status").eqNullSafe(ENROLLED) & has_student & has_size
+
+
 def _entry(fees: DataFrame) -> Column:
-    """A digest of the account and the size of the amount; null for a row that cannot cancel."""
+    """A digest of the account and the size of the amount."""
     size = F.abs(money(F.col("amount"))).alias("size")
     account = (
         CELL_TYPES[name](F.col(name)).alias(name) if name in CELL_TYPES else F.col(name)
         for name in present_columns(fees, ACCOUNT)
     )
-    has_student = whole_number(F.col("student_id")).isNotNull()
-    can_cancel = (F.col("enrolment_status") == ENROLLED) & has_student & (size > 0)
-    return F.when(can_cancel, F.unhex(F.sha2(F.to_json(F.struct(*account, size)), 256)))
+    return F.unhex(F.sha2(F.to_json(F.struct(*account, size)), 256))

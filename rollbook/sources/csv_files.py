@@ -40,6 +40,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Each header line becomes a branch of the plan. More than this means that the parts have none.
+MAX_LAYOUTS = 1_000
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE = rf'\A(?:(?:{_OPEN_FIELD}"[^,]*+|[^",][^,]*+|),)*+{_OPEN_FIELD}\z'
 # The length is part of a split's key, so that files which are cut anew are noticed.
@@ -74,8 +76,10 @@ def read_csv_layouts(spark: SparkSession, location: str) -> list[CsvLayout]:
         return CsvLayout(headers, below.where(F.col("row_id") > F.col("head")))
 
     heads = heads.withColumn("text", F.make_valid_utf8("text"))
-    lines = heads.groupBy("text").agg(F.min("part").alias("first")).toArrow().sort_by("first")
-    return [layout(line) for line in lines["text"].to_pylist()]
+    lines = heads.groupBy("text").agg(F.min("part").alias("first")).limit(MAX_LAYOUTS + 1).toArrow()
+    if len(lines) > MAX_LAYOUTS:
+        raise ValueError(f"the parts of {location} begin with over {MAX_LAYOUTS} different lines")
+    return [layout(line) for line in lines.sort_by("first")["text"].to_pylist()]
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
