@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.llm.iceberg import frequent_terms, terms_of
+from rollbook.llm.iceberg import frequent_terms, tally_terms
 from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 
@@ -58,8 +58,9 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """
     rows = docs.select(*(F.col(name).cast("string") for name in (*_GROUP, "text"))).fillna("")
     with storage.workspace(docs.sparkSession) as keep:
-        kept = keep(frequent_terms(rows, audit.min_documents, keep).select(*_TERM))
-        counts = keep(_count_terms(rows, kept))
+        tallies = keep(tally_terms(rows))
+        kept = keep(frequent_terms(tallies, audit.min_documents, keep))
+        counts = keep(_count_terms(tallies, kept))
         langs, groups = _totals(rows, kept, counts, keep)
         shares = join_lookup(counts, groups, _GROUP).withColumn("share", _share("count", audit))
         pairs = _ranked(_distances(shares, groups, audit), "pair")
@@ -67,11 +68,11 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
         return storage.stage(pairs.union(terms.where(F.col("rank") <= audit.top_terms)))
 
 
-def _count_terms(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each group's `count` of the kept terms that it has. Few others get as far as a shuffle."""
-    occurrences = rows.select(*_GROUP, F.explode_outer(terms_of(F.col("text"))).alias("term"))
-    counts = BloomFilter.of(kept).screen(occurrences).groupBy(*_GROUP, "term").count()
-    return join_lookup(counts, kept, _TERM, "semi")
+def _count_terms(tallies: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each group's `count` of the kept terms that it has. Few others get as far as this shuffle."""
+    likely = BloomFilter.of(kept).screen(tallies)
+    counts = likely.groupBy(*_GROUP, "term").agg(F.sum("count").alias("count"))
+    return join_lookup(counts, broadcast_if_small(kept), _TERM, "inner")
 
 
 def _totals(
@@ -92,10 +93,11 @@ def _totals(
 
 
 def _share(count: str, audit: Audit) -> Column:
+    part = F.col(count).cast("bigint") + audit.smoothing
+    whole = F.greatest(F.col("total") + audit.smoothing * F.col("n_terms"), F.lit(1))
     # The product outgrows 64 bits once a term has some nine billion occurrences.
-    scaled = (F.col(count) + audit.smoothing).cast("decimal(19,0)") * audit.scale
-    whole = F.col("total") + audit.smoothing * F.col("n_terms")
-    return 1 + F.call_function("div", scaled, F.greatest(whole, F.lit(1)).cast("decimal(19,0)"))
+    products = F.try_multiply(part, F.lit(audit.scale)), part.cast("decimal(19,0)") * audit.scale
+    return 1 + F.coalesce(*(F.call_function("div", product, whole) for product in products))
 
 
 def _excesses(shares: DataFrame, counts: DataFrame, langs: DataFrame, audit: Audit) -> DataFrame:
@@ -103,7 +105,8 @@ def _excesses(shares: DataFrame, counts: DataFrame, langs: DataFrame, audit: Aud
     usual = join_lookup(overall, langs, ["lang"]).withColumn("usual", _share("count", audit))
     return (
         join_lookup(shares, usual.select(*_TERM, "usual"), _TERM)
-        .withColumns({"item": F.col("term"), "value": F.col("share") - F.col("usual")})
+        .withColumn("item", F.col("term").cast("string"))
+        .withColumn("value", F.col("share") - F.col("usual"))
         .where(F.col("value") > 0)
     )
 

@@ -2,7 +2,9 @@
 
 Most distinct terms are rare, and a term is in no more documents than any of its prefixes. So byte
 prefixes are lengthened level by level, and one that too few documents have is discarded with all
-terms below it, before those are shuffled.
+terms below it, which are then never added up over the corpus.
+
+A term is a run of ASCII letters and non-ASCII characters, with A to Z in lower case.
 
 A document may have many terms with one prefix, but only the least of them *opens* it. The texts are
 read once, to note from which level on each term opens its prefixes. A prefix's distinct documents
@@ -16,15 +18,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.llm.batches import in_slices, split_words, string_buffers
-from rollbook.llm.matches import ascii_lower
 from rollbook.operators.bloom import BloomFilter
 
-_SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Each byte as it stands in a term, or a space if it separates terms.
 _FOLDED = np.array(
     [
@@ -40,34 +40,46 @@ _LEVELS = 64
 _SHRINKAGE = 4
 
 
-def terms_of(text: Column) -> Column:
-    """A text's runs of ASCII letters and non-ASCII characters, with A to Z in lower case."""
-    return F.array_remove(F.split(ascii_lower(text), _SEPARATORS), "")
+def tally_terms(texts: DataFrame) -> DataFrame:
+    """Partial sums over `texts` (lang, source, text), whose rows are documents and have no nulls.
+
+    A row says in how many of a source's documents (`n_documents`) the bytes `term` open their
+    prefixes from `level` on, and the `count` of the term in those. Store it for `frequent_terms`.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_tally_slice, in_slices(batches, "text", _SLICE_BYTES))
+
+    # Sums shrink most where a task has few sources. Ranges split even the copies of one text.
+    order = ["lang", "source", "salt"]
+    salted = texts.withColumn("salt", F.xxhash64("text", F.spark_partition_id()))
+    gathered = salted.repartitionByRange(*order).sortWithinPartitions(*order[:2])
+    return gathered.select("lang", "source", "text").mapInArrow(
+        describe,
+        "lang string, source string, term binary, level tinyint, n_documents bigint, count bigint",
+    )
 
 
 def prefix_widths() -> Iterator[int]:
     """The bytes that a prefix has at each level. Growing steps keep long terms to few levels."""
-    width = 0
+    width = 4
     while True:
-        width += max(2, width // 2)
         yield width
+        width += width // 2 + 1
 
 
-def frequent_terms(texts: DataFrame, min_documents: int, keep: storage.Keep) -> DataFrame:
-    """Each `lang` and `term` with its `n_documents`, where those are at least `min_documents`.
-
-    Each row of `texts` (lang, text) is one document; neither column is null.
-    """
-    levels = refine_prefixes(texts, min_documents, keep)
+def frequent_terms(tallies: DataFrame, min_documents: int, keep: storage.Keep) -> DataFrame:
+    """Each `lang` and `term` of `tally_terms` that at least `min_documents` have."""
+    levels = refine_prefixes(tallies, min_documents, keep)
     found = reduce(DataFrame.union, levels).where("is_term")
-    return found.select("lang", F.col("prefix").cast("string").alias("term"), "n_documents")
+    return found.select("lang", F.col("prefix").alias("term"))
 
 
 def refine_prefixes(
-    texts: DataFrame, min_documents: int, keep: storage.Keep
+    tallies: DataFrame, min_documents: int, keep: storage.Keep
 ) -> Iterator[DataFrame]:
     """For each level, the `lang`, `prefix` and `n_documents` that remain, and if it `is_term`."""
-    rows = candidates = keep(_openings(texts))
+    rows = candidates = tallies
     n_rows, shortest = rows.count(), 0
     for level, width in enumerate(prefix_widths()):
         prefix = F.substring("term", 1, width).alias("prefix")
@@ -94,17 +106,7 @@ def refine_prefixes(
             n_rows = rows.count()
 
 
-def _openings(texts: DataFrame) -> DataFrame:
-    """In how many documents of a slice each `term` opens its prefixes from `level` on."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_count_openings, in_slices(batches, "text", _SLICE_BYTES))
-
-    schema = "lang string, term binary, level tinyint, n_documents bigint"
-    return texts.select("lang", "text").mapInArrow(describe, schema)
-
-
-def _count_openings(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _tally_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
     offsets, data = string_buffers(batch["text"].cast(pa.string()))
     buffers = map(pa.py_buffer, (offsets, _FOLDED[data]))
     words = split_words(pa.StringArray.from_buffers(len(batch), *buffers))
@@ -114,17 +116,22 @@ def _count_openings(batch: pa.RecordBatch) -> pa.RecordBatch:
     # Each document's distinct terms, in byte order.
     n_terms = max(len(terms), 1)
     owners = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
-    owners, ranks = np.divmod(_tally(owners * n_terms + ranks[words.codes])[0], n_terms)
-
-    langs = batch["lang"].dictionary_encode()
-    keys = langs.indices.to_numpy().astype(np.int64)[owners] * n_terms + ranks
-    keys, counts = _tally(keys * _LEVELS + _opening_levels(terms, owners, ranks))
-    keys, levels = np.divmod(keys, _LEVELS)
+    pairs, counts = np.unique(owners * n_terms + ranks[words.codes], return_counts=True)
+    owners, ranks = np.divmod(pairs, n_terms)
+
+    # A run of documents from one source is known by the last of them.
+    ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("lang", "source")))
+    lasts = np.repeat(ends.astype(np.int64) - 1, np.diff(ends, prepend=0))
+    keys = (lasts[owners] * n_terms + ranks) * _LEVELS + _opening_levels(terms, owners, ranks)
+    by_key = pa.table({"key": keys, "count": counts}).group_by("key", use_threads=False)
+    sums = by_key.aggregate([([], "count_all"), ("count", "sum")]).sort_by("key")
+    keys, levels = np.divmod(sums["key"].to_numpy(), _LEVELS)
     return pa.record_batch({
-        "lang": langs.dictionary.take(keys // n_terms),
+        **{name: batch[name].take(keys // n_terms) for name in ("lang", "source")},
         "term": terms.take(keys % n_terms),
         "level": levels.astype(np.int8),
-        "n_documents": counts,
+        "n_documents": sums["count_all"].to_numpy(),
+        "count": sums["count_sum"].to_numpy(),
     })
 
 
@@ -138,7 +145,3 @@ def _opening_levels(terms: pa.BinaryArray, owners: np.ndarray, ranks: np.ndarray
         shadowed = shadowed[prefixes[ranks[shadowed]] == prefixes[ranks[shadowed - 1]]]
         levels[shadowed] += 1
     return levels
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)

@@ -17,6 +17,7 @@ ROWS = [
     *((lang, source, text) for text in ODD_TEXTS for lang, source in [(None, "é"), ("", None)] * 2),
     *[("en", "twin a", "The tie, tied; TIES tie7tie")] * 3,
     *[("en", "twin b", "The tie, tied; TIES tie7tie")] * 3,
+    *(("de", "s1", f"überlänge überlängen {'ä' * 9}{'xy'[n % 2] * (n % 5)}") for n in range(30)),
     ("en", "silent", "12 34"),
     ("en", "long", "ab abc abcd " * 300_000 + "tied"),
     ("xx", "one", "seldom"),
@@ -82,7 +83,8 @@ def test_odd_rows_in_many_tiles_match_a_plain_loop(cluster, nothing_is_small, mo
 def test_each_level_keeps_the_prefixes_that_enough_distinct_documents_have(spark):
     texts = frame(spark, ROWS).fillna("")
     with storage.workspace(spark) as keep:
-        levels = [level.collect() for level in iceberg.refine_prefixes(texts, 5, keep)]
+        tallies = keep(iceberg.tally_terms(texts))
+        levels = [level.collect() for level in iceberg.refine_prefixes(tallies, 5, keep)]
     shortest = 0
     for level, width in zip(levels, iceberg.prefix_widths()):
         spread = Counter(
