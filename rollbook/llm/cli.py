@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import storage
 from rollbook.llm import (
     bpe,
     decontamination,
@@ -36,6 +37,7 @@ from rollbook.session import build_session
 from rollbook.sinks.publish import publish_table, publishing
 
 
+@storage.tidy()
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or else in a session of its own."""
     options = _parser().parse_args(argv)
