@@ -165,7 +165,10 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     requests = _table(spark, "bundles", arguments.bundles)
     requests = requests.fillna({"destination": arguments.default_destination})
     output, size = arguments.output, arguments.files_per_bundle
-    if arguments.as_files:
+    if arguments.store:
+        answers = bundle_jobs.upload_bundles(requests, files, arguments.store, size)
+        publish_table(answers, posixpath.join(output, "answers")).show()
+    elif arguments.as_files:
         store = bundle_jobs.ObjectStore(spark, posixpath.join(output, bundle_jobs.STORE_FOLDER))
         store.add(requests, files, size).show()
     else:
@@ -283,7 +286,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--output", required=True)
     merge.add_argument("--default-destination", default="", help="for bundles that name none")
     merge.add_argument("--files-per-bundle", type=int, default=FILES_PER_BUNDLE)
-    merge.add_argument("--as-files", action="store_true", help="store named files, not a table")
+    target = merge.add_mutually_exclusive_group()
+    target.add_argument("--as-files", action="store_true", help="store named files, not a table")
+    target.add_argument("--store", help="upload to each bundle's own bucket here, such as s3a://")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

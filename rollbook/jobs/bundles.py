@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.buckets import Buckets
 from rollbook.functions.payloads import byte_size
 from rollbook.operators.dedupe import last_rows
 from rollbook.operators.joins import join_lookup
@@ -86,17 +87,8 @@ class ObjectStore:
         with storage.workspace(bundles.sparkSession) as keep:
             judged = keep(judge_bundles(bundles, bundle_files, files_per_bundle))
             is_accepted = F.col("error").isNull()
-            winners = last_rows(
-                judged.where(is_accepted).withColumn("location", target_location()),
-                ["location"],
-                F.struct("submitted_at", "bundle_id"),
-                F.count("*").alias("writes"),
-            )
-            winners = keep(self._indexed().claim(keep(_with_key(winners)), keep))
-            pieces = ordered_pieces(winners, bundle_files, keep)
-            placed = join_lookup(pieces, winners.select("bundle_id", "path"), ["bundle_id"])
-            content = F.col("piece").cast("binary").alias("file_bytes")
-            write_files(placed.select("path", "piece_no", content), self._files, self._location)
+            winners = keep(self._indexed().claim(keep(_with_key(_winners(judged))), keep))
+            write_files(_file_pieces(winners, bundle_files, keep), self._files, self._location)
             added = self.objects.upsert(winners.select("location", "bundle_id", "writes", "path"))
             self.rejects.upsert(judged.where(~is_accepted), cleared=judged.where(is_accepted))
         return added
@@ -139,6 +131,45 @@ def publish_bundle_objects(
     )
 
 
+def upload_bundles(
+    bundles: DataFrame,
+    bundle_files: DataFrame,
+    store: str,
+    files_per_bundle: int = FILES_PER_BUNDLE,
+) -> DataFrame:
+    """Put each merged text into the bucket that its bundle names, among the `Buckets` of `store`.
+
+    Every bundle is answered with its `location` there or with an `error`, which may be the store's.
+    Of those that aim at one location the last submitted `is_current`, and has the `file_size`.
+    """
+    spark = bundles.sparkSession
+    buckets, root = Buckets(spark, store), storage.scratch_root(spark)
+    with storage.workspace(spark) as keep, storage.temporary_folder(spark, root) as drafts:
+        judged = keep(judge_bundles(bundles, bundle_files, files_per_bundle))
+        winners = keep(_winners(judged).withColumn("path", F.col("bundle_id").cast("string")))
+        pieces = keep(_file_pieces(winners, bundle_files, keep))
+        write_files(pieces, drafts)
+        sizes = pieces.groupBy("path").agg(F.sum(byte_size("file_bytes")).alias("file_size"))
+        parts = F.split("key", "/", 2)
+        files = _with_key(winners).withColumns({"bucket": parts[0], "key": parts[1]})
+        stored = keep(buckets.put(deal(files.join(sizes, "path"), "path"), drafts))
+
+        outcome = F.struct("bundle_id", buckets.location().alias("address"), "file_size", "fault")
+        outcomes = stored.select("location", outcome.alias("stored"))
+        aimed = judged.withColumn("location", target_location())
+        error = F.coalesce("error", F.concat(F.lit("upload failed: "), "stored.fault"))
+        is_current = error.isNull() & F.equal_null("bundle_id", "stored.bundle_id")
+        return storage.stage(
+            join_lookup(aimed, outcomes, ["location"]).select(
+                "bundle_id",
+                error.alias("error"),
+                F.when(error.isNull(), F.col("stored.address")).alias("location"),
+                is_current.alias("is_current"),
+                F.when(is_current, F.col("stored.file_size")).alias("file_size"),
+            )
+        )
+
+
 def store_history(
     store: ObjectStore, runs: Sequence[DataFrame], bundle_files: DataFrame
 ) -> DataFrame:
@@ -169,6 +200,20 @@ def store_history(
     return reduce(DataFrame.union, states)
 
 
+def _winners(judged: DataFrame) -> DataFrame:
+    """The last accepted bundle of each `location`, and the number of `writes` aimed there."""
+    accepted = judged.where(F.isnull("error")).withColumn("location", target_location())
+    order = F.struct("submitted_at", "bundle_id")
+    return last_rows(accepted, ["location"], order, F.count("*").alias("writes"))
+
+
+def _file_pieces(winners: DataFrame, bundle_files: DataFrame, keep: storage.Keep) -> DataFrame:
+    """The merged text of each bundle as `write_files` takes it for the bundle's `path`."""
+    pieces = ordered_pieces(winners, bundle_files, keep)
+    placed = join_lookup(pieces, winners.select("bundle_id", "path"), ["bundle_id"])
+    return placed.select("path", "piece_no", F.col("piece").cast("binary").alias("file_bytes"))
+
+
 def _with_key(objects: DataFrame) -> DataFrame:
     key = F.substr("location", F.lit(len(LOCATION_SCHEME) + 1))
     return objects.withColumn("key", F.when(F.col("location").startswith(LOCATION_SCHEME), key))

@@ -29,9 +29,16 @@ from rollbook.operators.columns import present_columns, quoted
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.operators.ordering import sorted_total
 from rollbook.plans.applications import with_typed_id
-from rollbook.plans.fees import clamped_commission, fee_peaks, priced_entries
-from rollbook.rules import ENROLLED
-from rollbook.schemas import CELL_TYPES
+from rollbook.plans.commission import credited_students
+from rollbook.plans.fees import (
+    clamped_commission,
+    enrolled_entries,
+    fee_metrics,
+    fee_peaks,
+    priced_entries,
+)
+from rollbook.rules import DEFAULT_RULES, ENROLLED, Rules
+from rollbook.schemas import CELL_TYPES, Extracts
 
 # A ledger that lacks one of these cells has the same value for it throughout.
 ACCOUNT = ("request_id", "student_id", "fee_type", "sponsor_code", "sponsor_desc", "program_code")
@@ -89,6 +96,27 @@ def overstated_commission(ledger: ClearedLedger) -> DataFrame:
     return rows.withColumn("overstated_amount", rows.reported_amount - rows.standing_amount)
 
 
+def commission_after_reversals(extracts: Extracts, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per agency: its statement's `reported_total`, and the `standing_total` of the cleared ledger.
+
+    `students_affected` counts those of its `students` for whom the two differ.
+    """
+    reported, standing = F.col("commissionable_amount"), or_zero("standing_amount")
+    with storage.workspace(extracts.fees.sparkSession) as keep:
+        ledger = clear_ledger(priced_entries(enrolled_entries(extracts.fees)), keep).standing
+        amounts = fee_metrics(ledger, rules=rules)
+        amounts = amounts.select("student_id", reported.alias("standing_amount"))
+        students = credited_students(extracts, rules).join(amounts, "student_id", "left")
+        return storage.stage(
+            students.groupBy("agent_code").agg(
+                F.count("*").alias("students"),
+                F.count_if(reported != standing).alias("students_affected"),
+                money_total(reported).alias("reported_total"),
+                money_total(standing).alias("standing_total"),
+            )
+        )
+
+
 def _can_cancel() -> Column:
     has_student = whole_number(F.col("student_id")).isNotNull()
     has_size = money_or_zero(F.col("amount")) != 0

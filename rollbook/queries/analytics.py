@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans import admissions, agencies, commission, month_end
+from rollbook.plans import admissions, agencies, commission, month_end, reversals
 from rollbook.sinks.publish import publish_table
 from rollbook.sources.tables import read_extract_tables, read_table
 from rollbook.storage import scratch_folder
@@ -19,6 +19,11 @@ def commission_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_end.month_end_closes(read_extract_tables(spark, data_dir))
 
 
+def commission_after_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's commissionable income as reported, and once reversed charges are cancelled."""
+    return reversals.commission_after_reversals(read_extract_tables(spark, data_dir))
+
+
 def agent_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's students and income beside those of its year before."""
     return commission.year_on_year(_credited(spark, data_dir))

@@ -1,6 +1,6 @@
 """The commission, agency and admissions figures, in DuckDB SQL."""
 
-from rollbook.queries.cells_sql import filled, money, name
+from rollbook.queries.cells_sql import filled, money, name, whole
 from rollbook.queries.reports_sql import CURRENT_REPORT
 from rollbook.queries.steps_sql import TYPED_ID, classified
 
@@ -172,3 +172,21 @@ FROM (
     FROM (SELECT *, decision_date::DATE - application_date::DATE AS wait FROM ({classified()}))
     WHERE application_date IS NOT NULL
     GROUP BY 1, 2)"""
+
+_STANDING_FEES = f"""
+SELECT * EXCLUDE (typed, entry) FROM (
+    SELECT *, {money("amount")} AS typed,
+        row(request_id, {TYPED_ID}, fee_type, sponsor_code, sponsor_desc, {whole("program_code")},
+            abs(typed)) AS entry
+    FROM main.fees WHERE enrolment_status = 'EN')
+QUALIFY row_number() OVER (PARTITION BY entry, typed) > least(
+    count(*) FILTER (typed > 0) OVER (PARTITION BY entry),
+    count(*) FILTER (typed < 0) OVER (PARTITION BY entry))"""
+
+INCOME_AFTER_REVERSALS = f"""
+SELECT r.agent_code, count(*) AS students,
+    count(*) FILTER (r.commissionable_amount <> s.commissionable_amount) AS students_affected,
+    sum(r.commissionable_amount)::DECIMAL(28, 2) AS reported_total,
+    sum(s.commissionable_amount)::DECIMAL(28, 2) AS standing_total
+FROM ({CREDITED_STUDENTS}) r
+JOIN (WITH fees AS ({_STANDING_FEES}) {CREDITED_STUDENTS}) s USING (applicant_no) GROUP BY 1"""

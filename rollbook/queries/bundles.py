@@ -70,6 +70,11 @@ def write_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_bundle_objects(*_tables(spark, data_dir), scratch_folder(spark, "objects"))
 
 
+def upload_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bundle's answer when merged texts go to the buckets that their bundles name."""
+    return jobs.upload_bundles(*_tables(spark, data_dir), scratch_folder(spark, "buckets"))
+
+
 def bundle_store_history(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """What one store holds after runs on the bundles from before, in and after a year."""
     listed, files = _tables(spark, data_dir)

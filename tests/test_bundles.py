@@ -6,6 +6,8 @@ import json
 import posixpath
 import random
 from collections import Counter, defaultdict
+from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -211,6 +213,38 @@ def test_the_store_keeps_what_later_runs_do_not_overwrite(spark, data_dir):
     assert_same_rows(bundles.bundle_store_history(spark, data_dir), expected)
 
 
+def test_each_bundle_goes_to_its_own_bucket_and_is_answered(spark, typical_dir):
+    sending_order = itemgetter("submitted_at", "bundle_id")
+    listed = sorted(outcomes(typical_dir), key=lambda each: sending_order(each[0]))
+    last = {location: bundle["bundle_id"] for bundle, _, (_, _, location, *_) in listed}
+    answers = {row.bundle_id: row for row in bundles.upload_bundles(spark, typical_dir).collect()}
+    assert len(answers) == len(listed)
+    for bundle, _, (error, _, location, content, size) in listed:
+        answer = answers[bundle["bundle_id"]]
+        is_current = error is None and last[location] == answer.bundle_id
+        assert (answer.error, answer.is_current) == (error, is_current)
+        assert answer.location is None if error else answer.location.endswith(location[4:])
+        if is_current:
+            assert Path(answer.location.removeprefix("file:")).read_bytes() == content.encode()
+            assert answer.file_size == size
+
+
+def test_an_upload_that_the_store_refuses_stops_no_other(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    (tmp_path / "store/jammed").write_text("a file, where a bucket should be")
+    aims = [("open", "a/b"), ("jammed", "a/b"), ("open", "../out"), ("..", "out")]
+    listed = [{"bundle_id": n, "destination": d, "object_key": k} for n, (d, k) in enumerate(aims)]
+    files = [row for number in range(4) for row in delivered(number, ("f", "text"))]
+    write_tables(tmp_path / "in", bundles=listed, bundle_files=files)
+    inputs = f"--bundles={tmp_path}/in/bundles.parquet --files={tmp_path}/in/bundle_files.parquet"
+    options = [f"--store={tmp_path}/store", f"--output={tmp_path}", "--files-per-bundle=1"]
+    assert cli.main(["merge", *inputs.split(), *options]) == 0
+    answers = sorted(spark.read.parquet(f"{tmp_path}/answers").collect())
+    assert [row.error and row.error[:13] for row in answers] == [None, *["upload failed"] * 3]
+    assert files_under(tmp_path / "store") == ["jammed", "open/a/b"]
+    assert not (tmp_path / "out").exists()
+
+
 def test_later_keys_may_lie_above_or_below_stored_ones(spark, tmp_path):
     def store(*keys):
         requests = [{"bundle_id": len(key), "destination": "d", "object_key": key} for key in keys]
@@ -236,6 +270,7 @@ def test_later_keys_may_lie_above_or_below_stored_ones(spark, tmp_path):
         bundles.union_csv,
         bundles.merge_bundles,
         bundles.write_bundles,
+        bundles.upload_bundles,
         bundles.bundle_store_history,
         streams.stream_merge_bundles,
     ],

@@ -89,6 +89,7 @@ STATED = {
     quality.upload_date_formats: dates_sql.UPLOAD_DATE_FORMATS,
     analytics.agent_commission_statement: analytics_sql.COMMISSION_STATEMENT,
     analytics.commission_month_end: analytics_sql.MONTH_END_CLOSES,
+    analytics.commission_after_reversals: analytics_sql.INCOME_AFTER_REVERSALS,
     analytics.agent_year_on_year: analytics_sql.YEAR_ON_YEAR,
     analytics.top_agents_by_domicile: analytics_sql.TOP_AGENTS_BY_COUNTRY,
     analytics.post_app_handovers: analytics_sql.HANDOVERS,
