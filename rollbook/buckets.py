@@ -7,6 +7,7 @@ from contextlib import suppress
 from functools import lru_cache
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _locator(store: Address) -> Callable[[str | None, str | None], Opened]:
     return locate
 
 
-def _replace(filesystem: pa.fs.FileSystem, path: str, content: pa.NativeFile) -> None:
+def _replace(filesystem: FileSystem, path: str, content: pa.NativeFile) -> None:
     folder = posixpath.dirname(path)
     attempt = posixpath.join(folder, f"_attempt-{uuid.uuid4().hex}")
     filesystem.create_dir(folder)

@@ -88,7 +88,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with defaults(spark, fixed_splits), storage.workspace(spark) as keep:
         lines = _lines(spark, location)
-        splits = keep(_chained(keep(_survey(lines)), keep))
+        splits = keep(_chained(keep(_summaries(lines)), keep))
         known = broadcast_if_small(splits, SPLIT_LEEWAY)
         lines = lines.join(known, list(_EXTENT), "left").drop("_path", "_length")
         if known is splits:
@@ -125,7 +125,7 @@ def _lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _summaries(lines: DataFrame) -> DataFrame:
     """For each split and either start: whether it ends inside quotes, and the records it begins."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
