@@ -4,6 +4,7 @@ A corpus repeats its words endlessly. So a batch is reduced to its distinct word
 is done once for each of those, and the results are laid out again by array lookups.
 """
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -38,6 +39,13 @@ def in_slices(
         yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its tasks, and counts against its executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its classes, which executors may not have.
 
@@ -129,7 +137,10 @@ class Lexicon:
 
     def look_up(self, words: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
         """The ids of distinct words; `encode` is called once, with all the unknown ones."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built of the few words and not of the many.
+        asked = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         unknown = words.filter(places < 0)
         if not len(unknown):
             return self.ids.take(places)

@@ -29,6 +29,7 @@ from rollbook.llm.batches import (
     cut_table,
     cut_texts,
     offsets_of,
+    release_memory,
     serialize_ids,
     share,
 )
@@ -161,7 +162,9 @@ def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
 def encode_texts(texts: pa.Array, merges: Merges, lexicon: Lexicon) -> pa.ListArray:
     """The ids of a batch of texts, with one replay over all the words that the lexicon lacks."""
     stretches, words = _split(texts)
+    release_memory()
     ids = lexicon.look_up(words.distinct, merges.replay)
+    release_memory()
     return stretches.spell_out(words.spell_out(ids))
 
 

@@ -38,10 +38,8 @@ class Merges:
         A word that is itself a token is that token.
         """
         tokens, borders = self._lay_out(words)
-        places = np.arange(len(tokens))
-        following, preceding = places + 1, places - 1
-        index = _PairIndex(len(tokens))
-        index.put(places[:-1], self._rank(tokens[:-1], tokens[1:]))
+        index = _PairIndex(np.append(self._rank(tokens[:-1], tokens[1:]), _NONE))
+        following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
 
         while index.waiting:
             rank, found = index.pop_lowest()
@@ -92,15 +90,19 @@ class Merges:
 class _PairIndex:
     """The positions of pairs by rank. An entry is dropped only when it is found out of date."""
 
-    def __init__(self, size: int):
-        self.rank_at = np.full(size, _NONE)
+    def __init__(self, rank_at: np.ndarray):
+        self.rank_at = rank_at
         self.waiting: list[int] = []
         self._positions: dict[int, list[np.ndarray]] = {}
+        order = rank_at.argsort()
+        self._enter(order, rank_at[order])
 
     def put(self, positions: np.ndarray, ranks: np.ndarray) -> None:
         self.rank_at[positions] = ranks
         order = ranks.argsort()
-        positions, ranks = positions[order], ranks[order]
+        self._enter(positions[order], ranks[order])
+
+    def _enter(self, positions: np.ndarray, ranks: np.ndarray) -> None:
         starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()][: len(ranks)]
         for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts, len(ranks)])):
             if rank in self._positions:

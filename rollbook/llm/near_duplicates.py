@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.llm.batches import bound_batches
+from rollbook.llm.batches import bound_batches, release_memory
 from rollbook.llm.forests import least_ids, unite
 from rollbook.llm.set_matching import link_similar_sets
 from rollbook.llm.sketches import band_keys, overlaps, shingle_sets, similarity_sketches
@@ -37,6 +37,7 @@ from rollbook.operators.joins import broadcast_if_small, join_lookup
 
 _ONE_SCOUT_IN = 8
 _BYTES_PER_WEIGHT = 2_048
+_LARGE_TILE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -136,6 +137,7 @@ def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
                 "fingerprint": pa.array(digests, pa.binary(), mask=unlinkable),
                 "buckets": pa.array(list(keys), pa.list_(pa.int64())),
             })
+            release_memory()
 
     weight = F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT).cast("int")
     return rows.withColumn("weight", F.least(weight, F.lit(similarity.block_size))).mapInArrow(
@@ -251,6 +253,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         rows, columns = np.nonzero(shared >= similarity.percent * (sizes[unsettled, None] + sizes))
         ids = tile["component_id"].to_numpy()
         least = least_ids(unite(np.arange(len(sets)), unsettled[rows], columns), ids)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
         return pa.table({"high": ids[least < ids], "low": least[least < ids]})
 
     filled = tiles.join(texts, "doc_id").groupBy("group", "tile")

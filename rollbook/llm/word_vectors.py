@@ -18,7 +18,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import Words, bound_batches, split_words, string_buffers
+from rollbook.llm.batches import (
+    Words,
+    bound_batches,
+    in_slices,
+    release_memory,
+    split_words,
+    string_buffers,
+)
 
 ROWS = 1 << 17
 DIMENSIONS = 64
@@ -30,6 +37,7 @@ _SIGNS = (1, -1, 1, -1)
 _BLOCKS = 128
 _TASKS_PER_SUM = 1_024
 _WORDS_PER_STEP = 16_384
+_SLICE_BYTES = 1 << 20
 # Each byte's kind: small letters and non-ASCII, capitals, digits, or else the byte itself.
 _KINDS = np.arange(256, dtype=np.uint64)
 _KINDS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
@@ -69,6 +77,7 @@ def pool_texts(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
     """
     words = split_words(texts)
     rows, places = _index(words)
+    release_memory()
     vectors = context_vectors[rows].astype(np.float32)
     for place, sign in zip(places, _SIGNS):
         vectors[np.arange(len(rows)), place] += sign / 2
@@ -108,8 +117,9 @@ def _index(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     sums = np.zeros(ROWS * DIMENSIONS, np.int64)
-    for batch in batches:
+    for batch in in_slices(batches, "text", _SLICE_BYTES):
         words = split_words(batch["text"])
         rows, places = _index(words)
         cells = (rows * DIMENSIONS)[words.codes]
