@@ -31,8 +31,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and credentials in every document, and bring any `n_chars` up to date."""
-    settings = personal_data.Bootstrapping(more_seeds=personal_data.CREDENTIALS)
-    redacted = personal_data.redact_personal_data(docs, settings)
+    redacted = personal_data.redact_personal_data(docs, personal_data.WITH_CREDENTIALS)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -73,8 +73,8 @@ def _decontaminate(docs: DataFrame, options: Namespace) -> DataFrame:
 
 def _redact(docs: DataFrame, options: Namespace) -> DataFrame:
     """Mask personal data in all documents."""
-    more_seeds = personal_data.CREDENTIALS if options.credentials else {}
-    settings = personal_data.Bootstrapping(more_seeds=more_seeds)
+    usual = personal_data.Bootstrapping()
+    settings = personal_data.WITH_CREDENTIALS if options.credentials else usual
     if options.report:
         return personal_data.find_personal_data(docs, settings)
     return personal_data.redact_personal_data(docs, settings)

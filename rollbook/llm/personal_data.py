@@ -63,7 +63,8 @@ class Bootstrapping:
 
     Each pattern starts with `doubt` imaginary values of score 0, so one seed alone proves nothing.
     It gets one more for every `chance` occurrences of its rarest word in the corpus. `more_seeds`
-    are the patterns of further kinds, such as `CREDENTIALS`.
+    are the patterns of further kinds. Only texts that match the cheap pattern `hint` are searched,
+    so it must match wherever any kind can.
     """
 
     rounds: int = 3
@@ -71,6 +72,7 @@ class Bootstrapping:
     doubt: int = 1
     chance: int = 1_000
     more_seeds: Mapping[str, str] = field(default_factory=dict)
+    hint: str = "[0-9@]"
 
     @property
     def kinds(self) -> dict[str, str]:
@@ -78,6 +80,9 @@ class Bootstrapping:
         return {**SEED_PATTERNS, **self.more_seeds, DISCOVERED: _CANDIDATE}
 
 
+WITH_CREDENTIALS = Bootstrapping(more_seeds=CREDENTIALS, hint="[0-9@:=_-]|AKIA")
+
+
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """Each row's `doc_id` and the `spans` of its `text`, by start and then in the order of `kinds`.
 
@@ -106,8 +111,7 @@ def _text_key() -> Column:
 
 
 def _may_hold_data(settings: Bootstrapping) -> Column:
-    signs = "|".join(["[0-9@]", *(f"(?:{pattern})" for pattern in settings.more_seeds.values())])
-    return F.coalesce(F.col("text").rlike(signs), F.lit(False))
+    return F.coalesce(F.col("text").rlike(settings.hint), F.lit(False))
 
 
 def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:

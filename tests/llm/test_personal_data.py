@@ -139,12 +139,12 @@ def test_credentials_are_seeds_on_request(spark):
         'token = "0f1e2d3c4b5a69788796a5b4"': 'token = "<SECRET>"',
         "DB_PASSWORD=hunter2hunter; next": "DB_PASSWORD=<SECRET>; next",
         "api-key:   'only-letters'": "api-key:   '<SECRET>'",
+        f"use AKIA{'MADEUP' * 2}ONLY here": "use <SECRET> here",
         "Bearer abc.def.12345 or ghp_madeUpForThisTestOnly": "Bearer <SECRET> or <SECRET>",
         **{text: text for text in ("the secret: kindness matters", 'name = "something"')},
     }
-    settings = Bootstrapping(more_seeds=personal_data.CREDENTIALS)
     docs = table(spark, "documents", enumerate(masked))
-    redacted = personal_data.redact_personal_data(docs, settings)
+    redacted = personal_data.redact_personal_data(docs, personal_data.WITH_CREDENTIALS)
     assert_same_rows(redacted.select("doc_id", "text"), enumerate(masked.values()))
 
 
