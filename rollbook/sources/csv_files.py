@@ -113,7 +113,8 @@ def _lines(spark: SparkSession, location: str) -> DataFrame:
         return F.when(F.col("line").contains('"'), read).otherwise(bool(start))
 
     ended = F.concat("value", F.lit("\n"))
-    has_lone_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    is_early = F.instr("value", "\r") < F.length("value")
+    has_lone_return = F.col("value").contains("\r") & is_early
     cut = F.when(has_lone_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
     return (
         spark.read.text(location, lineSep="\n")
