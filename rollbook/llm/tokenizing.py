@@ -6,7 +6,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollbook.llm.batches import ID_LISTS, Lexicon, cut_table, cut_texts, serialize_ids
 
@@ -27,6 +29,8 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# Those steps do no more to such a word than strip it, lower A to Z, and spell out its bytes.
+_PLAIN_WORD = r"\A[ \n]*[A-Za-zß-öø-ÿ]+\z"
 _WORDS_PER_CALL = 2_048
 
 
@@ -34,7 +38,8 @@ class DocumentEncoder:
     """Gives each text the library's ids, without added special tokens, and then `end_id`.
 
     If the tokenizer is known to treat each word alone, the library is asked once for each distinct
-    word, which gives the same ids several times faster. Any other tokenizer gets whole texts.
+    word, which gives the same ids several times faster. Plain words even go straight to its model.
+    Any other tokenizer gets whole texts.
     With `specials_as_text`, the name of a special token inside a text is ordinary text.
     """
 
@@ -75,7 +80,24 @@ class DocumentEncoder:
         return tokenizer
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        lists = []
+        given = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(given, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = (given.filter(chosen).to_pylist() for chosen in (is_plain, ~is_plain))
+        ids = pa.concat_arrays([self._by_model(plain), self._by_all_steps(others)])
+        return ids.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _by_model(self, words: list[str]) -> pa.ListArray:
+        normalizer, tokenize = self._tokenizer.normalizer, self._tokenizer.model.tokenize
+        joined = "!".join(map(str.lstrip, words))
+        if normalizer is not None and normalizer.normalize_str("A") == "a":
+            joined = joined.lower()
+        speller = ByteLevel(add_prefix_space=False, use_regex=False)
+        spellings = {ord(sign): speller.pre_tokenize_str(sign)[0][0] for sign in set(joined)}
+        spelt = joined.translate(spellings).split("!") if words else []
+        return pa.array([[token.id for token in tokenize(word)] for word in spelt], ID_LISTS)
+
+    def _by_all_steps(self, words: list[str]) -> pa.ListArray:
+        lists = [pa.array([], ID_LISTS)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -93,10 +115,14 @@ def _word_borders(definition: dict) -> np.ndarray | None:
         (definition.get("pre_tokenizer") or {}).get("pretokenizers") != _WORD_SPLITTER
         or any(step not in _WORDWISE_NORMALIZERS for step in normalizers)
         or any(token["single_word"] or token["normalized"] for token in added)
+        or any(not set(token["content"]) & set(string.punctuation) for token in added)
     ):
         return None
     reserved = set("".join(token["content"] for token in added))
     spaces = "".join(set(string.whitespace) - reserved)
     signs = "".join(set(string.punctuation) - reserved)
     visible = string.ascii_letters + string.digits + string.punctuation
-    return cut_table((visible, spaces), (string.ascii_letters, signs))
+    cuts = cut_table((visible, spaces), (string.ascii_letters, signs))
+    # White space also ends a word whose last character is not ASCII.
+    cuts.reshape(256, 256)[128:, list(spaces.encode())] = True
+    return cuts

@@ -46,7 +46,7 @@ def test_documents_read_back_in_the_order_of_ids(cluster, typical_dir, tmp_path,
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("aJΣ's<=|>.1 \n\x1c\xa0̸̌", max_size=30) | st.text(), max_size=5))
+@given(st.lists(st.text("aJßÿéÉ÷!Σ's<=|>.1 \n\x1c\xa0̸̌", max_size=30) | st.text(), max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoder, expected_ids, texts):
     arrays = encoder.serialize(pa.array(texts, pa.string()))
     assert arrays == [as_bytes(expected_ids(text)) for text in texts]
