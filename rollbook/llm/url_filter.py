@@ -10,6 +10,8 @@ model learns what else goes with those.
   (McCallum et al. 1998), and each block word counts as seen once in a bad host.
 * Hosts are dealt into `FOLDS`, and each is scored with the counts of the other folds. So all scores
   are those of unseen hosts, and the threshold is the one that gives them the best F1.
+* A long path that speaks for its URL is scaled to `HOST_WORDS` words, as in training. Else any
+  site could pass by padding its paths with ordinary words (Lowd and Meek 2005).
 
 A URL of any length is read whole. One that is null or lacks `://` has an empty host and path, and
 is allowed like any other of which nothing is known. Every row is judged, but repeated URLs teach
@@ -184,8 +186,15 @@ def _word_weights(
 def _evidence(urls: DataFrame, tokens: DataFrame, weights: DataFrame) -> DataFrame:
     """For each of `urls` (url_key, fold), the log odds that its words give together."""
     weighed = join_lookup(tokens, broadcast_if_small(weights), _TOKEN, "inner")
-    total = F.sum((F.col("count") * F.col("weights")[F.col("fold")]).cast(_EXACT)).cast("double")
-    evidence = F.coalesce(total, F.lit(0.0)).alias("evidence")
+    odds = (F.col("count") * F.col("weights")[F.col("fold")]).cast(_EXACT)
+
+    def total(field: str, value: Column) -> Column:
+        says_something = (F.col("field") == field) & odds.isNotNull()
+        return F.sum(F.when(says_something, value).otherwise(0)).cast("double")
+
+    of_path = total("path", odds)
+    scaled = of_path / F.greatest(total("path", F.col("count")) / HOST_WORDS, F.lit(1))
+    evidence = (total("host", odds) + F.greatest(of_path, scaled)).alias("evidence")
     return urls.join(weighed, "url_key", "left").groupBy("url_key").agg(evidence)
 
 

@@ -73,12 +73,16 @@ def plain_scores(pages, labelled=None):
                 counts[bad].update({token: 8 * n / words.total() for token, n in words.items()})
         n_bad, n_good = counts[True].total(), counts[False].total() + 0.01 * kinds
         for address in (key for key in tokens if zlib.crc32(key[0].encode()) % 5 == fold):
-            evidence[address] = 0
+            odds, known = Counter(), Counter()
             for token, n in tokens[address].items():
                 good = (counts[False][token] + 0.01) / n_good
                 bad = 0.8 * good + 0.2 * counts[True][token] / n_bad
                 if token in counts[True] or token in counts[False]:
-                    evidence[address] += n * math.log(bad / good)
+                    odds[token[0]] += n * math.log(bad / good)
+                    known[token[0]] += n
+            if odds["path"] < 0 and known["path"] > 8:
+                odds["path"] *= 8 / known["path"]
+            evidence[address] = odds.total()
 
     def f1(threshold):
         over = {key: mean(evidence[each] > threshold for each in sites[key]) for key in sites}
@@ -92,11 +96,13 @@ def plain_scores(pages, labelled=None):
 
 def test_the_query_is_plain_naive_bayes_and_blocks_listed_hosts(spark, data_root, tmp_path):
     hosts = ["www.porn.example.org", "freeporn.example.net", "casino.casino.example.org"]
-    pages = [(-n, f"http://{host}/a/a/b", "free") for n, host in enumerate(hosts, start=1)]
-    pages = sorted(pages + stored_rows(data_root / "sf0.1", "pages"))
+    pages = stored_rows(data_root / "sf0.1", "pages")
+    ordinary_paths = "".join(by_rules(url)[1] for _, url, _ in pages[:50])
+    urls = [f"http://{host}{path}" for host in hosts for path in ("/a/a/b", ordinary_paths)]
+    pages = sorted(pages + [(-n, url, "free") for n, url in enumerate(urls, start=1)])
     rows = sorted(queries.url_verdicts(spark, write_tables(tmp_path, pages=pages)).collect())
     assert [row.block_score for row in rows] == pytest.approx(plain_scores(pages))
-    assert [row.verdict for row in rows[:3]] == ["block"] * 3
+    assert [row.verdict for row in rows[:6]] == ["block"] * 6
 
 
 def test_a_rare_class_is_found_among_unseen_hosts(spark):
