@@ -56,7 +56,7 @@ def group_near_vectors(
         )
         found = keep(_traverse(points, cosine, cell_size, keep))
         ends = F.greatest("point", "companion"), F.least("point", "companion")
-        stars = contract_to_stars(found.select(*ends).toDF("high", "low"))
+        stars = contract_to_stars(found.select(*ends).toDF("high", "low"), keep)
         links = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
 
         linked = points.join(links, "point", "left").withColumn("component_id", F.col("point"))
