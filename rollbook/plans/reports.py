@@ -307,7 +307,8 @@ def _enriched(
 def _without_strangers(extracts: Extracts, scope: Sequence[str] = ()) -> Extracts:
     """Drop, before their shuffles, nearly all agents and fees of students without applications."""
     applications, agents, fees = extracts
-    students = BloomFilter.of(applications.select(*scope, "student_id"))
+    # Few students enrol twice in a year, so counting rows sizes the filter as well as a sketch.
+    students = BloomFilter.of(applications.select(*scope, "student_id"), applications.count())
     return Extracts(applications, students.screen(agents), students.screen(fees))
 
 
