@@ -10,6 +10,7 @@ from rollbook.operators.joins import join_lookup
 from rollbook.operators.similarity import near_pairs
 
 
+@storage.settled
 def alias_groups(applications: DataFrame, agents: DataFrame) -> DataFrame:
     """Each agency code with the least code, and the number of codes, of its group.
 
@@ -26,6 +27,7 @@ def alias_groups(applications: DataFrame, agents: DataFrame) -> DataFrame:
     return join_lookup(codes, sizes, ["group_code"])
 
 
+@storage.settled
 def similar_names(applications: DataFrame, agents: DataFrame) -> DataFrame:
     """Pairs of agency names at most two edits apart, with how many cells hold each."""
     names = storage.stage(

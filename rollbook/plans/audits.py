@@ -181,6 +181,7 @@ def repeated_entries(fees: DataFrame) -> DataFrame:
     )
 
 
+@storage.settled
 def repeated_applications(applications: DataFrame) -> DataFrame:
     """Applications whose cells all equal those of an earlier one in the same request.
 

@@ -71,6 +71,7 @@ def eligible_requests(requests: DataFrame, applications: DataFrame) -> DataFrame
     return named.join(sent, "request_id").select("request_id", *INTAKE, "requested_at")
 
 
+@storage.settled
 def intake_changes(extracts: Extracts, requests: DataFrame) -> DataFrame:
     """The students added, removed or changed between the last two sendings of each intake.
 

@@ -8,8 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
-from contextvars import ContextVar
-from functools import partial
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,6 +156,22 @@ def tidy() -> Iterator[None]:
         yield
 
 
+def settled(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a plan so that its result is staged, and all that it staged on the way is removed.
+
+    It suits plans whose intermediate tables are larger than their result.
+    """
+
+    @wraps(plan)
+    def compute(*arguments, **options) -> DataFrame:
+        with ExitStack() as cleanup:
+            inside = copy_context()
+            inside.run(_tidying.set, cleanup)
+            return stage(inside.run(plan, *arguments, **options))
+
+    return compute
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """As `stage`, for a frame that is no longer needed after the block."""

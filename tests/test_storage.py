@@ -8,6 +8,9 @@ from pyspark.errors import PythonException
 from rollbook import storage
 from rollbook.concurrency import run_together
 from rollbook.jobs.reports import publish_current_report
+from rollbook.queries.analytics import agency_alias_groups, similar_agency_names
+from rollbook.queries.quality import repeated_applications
+from rollbook.queries.reports import report_changes
 from rollbook.sinks.files import TaskOutput, write_files
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.publish import publish_table, publishing
@@ -72,6 +75,31 @@ def test_a_job_leaves_nothing_in_scratch(spark, pairs, tmp_path, monkeypatch):
     assert not list(scratch.iterdir()) and report.rows.count() == 1
 
 
+@pytest.mark.parametrize(
+    "query", [agency_alias_groups, similar_agency_names, repeated_applications, report_changes]
+)
+def test_a_settled_plan_leaves_only_its_result(spark, odd_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(storage, "scratch_root", lambda session: str(tmp_path))
+    result = query(spark, odd_dir)
+    (left,) = tmp_path.iterdir()
+    assert_same_rows(spark.read.parquet(str(left)), result)
+
+
+def test_a_settled_plan_leaves_nothing_in_a_job_or_on_failure(pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_root", lambda session: str(tmp_path))
+
+    @storage.settled
+    def column(place):
+        rows = storage.stage(pairs((1, "a")))
+        return rows.select(rows.columns[place])
+
+    with storage.tidy():
+        assert_same_rows(column(1), [("a",)])
+    with pytest.raises(IndexError):
+        column(2)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_must_name_its_shared_scratch_folder():
     session = mock.Mock(conf={"spark.checkpoint.dir": "hdfs:///shared"})
     session.sparkContext = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
