@@ -1,6 +1,7 @@
 """The plans keep the shape that large inputs and hot keys need."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,5 +177,7 @@ def test_per_student_joins_reuse_the_shuffles_of_their_aggregates(cluster, typic
     ],
 )
 def test_plans_stay_in_the_jvm_and_join_on_keys(cluster, typical_dir, plan_of, query):
-    plan = plan_of(query(cluster, typical_dir))
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan)
+    with mock.patch.object(storage, "store", wraps=storage.store) as store:
+        result = query(cluster, typical_dir)
+    for frame in (result, *(call.args[0] for call in store.call_args_list)):
+        assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan_of(frame))
