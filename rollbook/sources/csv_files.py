@@ -11,6 +11,9 @@ starts inside quotes. Here the files are read as lines, in two passes:
 In a sound file, being inside quotes is the parity of the quotes so far. But a quote opens a field
 only at the field's start, so a stray one, as in `5" disk`, does not upset the rest of the file.
 Records end in LF, CRLF or CR, and empty lines are skipped.
+
+Most exports have one header and no quoted break at all. One scan proves that, and Spark's own
+reader then takes them where they lie, with the same rows and without Python.
 """
 
 import csv
@@ -31,7 +34,7 @@ from rollbook import storage
 from rollbook.operators.joins import broadcast_if_small
 from rollbook.operators.ordering import sorted_total
 from rollbook.session import defaults
-from rollbook.sources.splits import SPLIT, SPLIT_LEEWAY, split_places
+from rollbook.sources.splits import SPLIT, SPLIT_LEEWAY, in_file_order, split_places
 
 # CSV as in RFC 4180, where an unquoted empty field is null and a quoted one is ''.
 CSV_OPTIONS = {
@@ -42,6 +45,10 @@ CSV_OPTIONS = {
 }
 # Each header line becomes a branch of the plan. More than this means that the parts have none.
 MAX_LAYOUTS = 1_000
+# One task puts a record together. A quote that stays open for longer than this was never closed.
+MAX_OPEN_BYTES = 256 << 20
+# A quoted break among this many lines saves the scan that would look for one.
+_FIRST_LINES = 10_000
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE = rf'\A(?:(?:{_OPEN_FIELD}"[^,]*+|[^",][^,]*+|),)*+{_OPEN_FIELD}\z'
 # The length is part of a split's key, so that files which are cut anew are noticed.
@@ -56,15 +63,62 @@ class CsvLayout(NamedTuple):
 
     def parse(self, fields: StructType, numbered: bool) -> DataFrame:
         """The records as rows of `fields`; if `numbered`, with a `row_id` in file order."""
-        # With a null token that no cell equals, only unquoted empty fields are read as null.
-        options = CSV_OPTIONS | {"header": "false", "nullValue": uuid.uuid4().hex}
+        options = _read_options() | {"header": "false"}
         cells = F.from_csv("text", fields.toDDL(), options).alias("cells")
         order = ["row_id"] if numbered else []
         return self.records.select(cells, "row_id").select("cells.*", *order)
 
 
-def read_csv_layouts(spark: SparkSession, location: str) -> list[CsvLayout]:
+class PlainLayout(NamedTuple):
+    """The parts at `location`, which all begin with `headers` and have a record on every line."""
+
+    headers: list[str]
+    spark: SparkSession
+    location: str
+
+    def parse(self, fields: StructType, numbered: bool) -> DataFrame:
+        """As `CsvLayout.parse`. Filters and the choice of columns reach an unnumbered scan."""
+        scan = self.spark.read.options(**_read_options()).csv(self.location, fields)
+        return in_file_order(scan, "csv") if numbered else scan
+
+
+Layout = CsvLayout | PlainLayout
+
+
+def read_csv_layouts(spark: SparkSession, location: str) -> list[Layout]:
     """A file, or the parts in a folder, by their distinct header lines in path order."""
+    plain = plain_layout(spark, location)
+    return [plain] if plain else joined_layouts(spark, location)
+
+
+def plain_layout(spark: SparkSession, location: str) -> PlainLayout | None:
+    """The one layout of parts that Spark's line-wise reader gets right, if these are such."""
+    scan = spark.read.text(location)
+    # That reader would skip a line of white space, and take folders like `a=1` for columns.
+    is_open = F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE)
+    is_blank = (F.ascii("value") <= 0x20) & ~F.col("value").rlike(r"[^\x00-\x20]")
+    lines = scan.where(F.col("value") != "").withColumns(split_places())
+    lines = lines.withColumn("is_plain", ~(is_open | is_blank))
+    at_start = F.col("_start") == 0
+    if scan.columns != ["value"] or not (head := lines.where(at_start).first()):
+        return None
+    if not all(line.is_plain for line in lines.select("is_plain").take(_FIRST_LINES)):
+        return None
+
+    first = F.min(F.when(at_start, F.col("_place")))
+    header = F.min(F.when(at_start & (F.col("value") == head.value), F.col("_place")))
+    is_plain = F.every("is_plain") & F.coalesce(first == header, F.lit(False))
+    parts = lines.groupBy("_path").agg(is_plain.alias("is_plain"))
+    if not parts.where(~F.col("is_plain")).isEmpty():
+        return None
+    headers = _headers(head.value)
+    # Such a name could hide one of the columns by which rows are numbered.
+    is_reserved = any(name.startswith("_") for name in headers)
+    return None if is_reserved else PlainLayout(headers, spark, location)
+
+
+def joined_layouts(spark: SparkSession, location: str) -> list[CsvLayout]:
+    """The layouts of any parts, whose lines are first joined into records."""
     records = read_records(spark, location)
     with storage.staged(records.groupBy("part").agg(F.min("row_id").alias("row_id"))) as firsts:
         heads = storage.stage(records.join(broadcast_if_small(firsts), firsts.columns, "semi"))
@@ -72,8 +126,7 @@ def read_csv_layouts(spark: SparkSession, location: str) -> list[CsvLayout]:
     def layout(line: str) -> CsvLayout:
         parts = heads.where(F.col("text") == line).select("part", F.col("row_id").alias("head"))
         below = records.join(broadcast_if_small(parts, SPLIT_LEEWAY), "part")
-        headers = next(csv.reader(io.StringIO(line, newline="")))
-        return CsvLayout(headers, below.where(F.col("row_id") > F.col("head")))
+        return CsvLayout(_headers(line), below.where(F.col("row_id") > F.col("head")))
 
     heads = heads.withColumn("text", F.make_valid_utf8("text"))
     lines = heads.groupBy("text").agg(F.min("part").alias("first")).limit(MAX_LAYOUTS + 1).toArrow()
@@ -88,7 +141,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with defaults(spark, fixed_splits), storage.workspace(spark) as keep:
         lines = _lines(spark, location)
-        splits = keep(_chained(keep(_summaries(lines)), keep))
+        splits = _bounded(keep(_chained(keep(_summaries(lines)), keep)))
         known = broadcast_if_small(splits, SPLIT_LEEWAY)
         lines = lines.join(known, list(_EXTENT), "left").drop("_path", "_length")
         if known is splits:
@@ -105,6 +158,19 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     return records.withColumn("text", F.rtrim("text", F.lit("\r\n")))
 
 
+def _read_options() -> dict[str, str]:
+    return CSV_OPTIONS | {
+        # With a null token that no cell equals, only unquoted empty fields are read as null.
+        "nullValue": uuid.uuid4().hex,
+        # The default is U+0000, which the parser would then drop from quoted cells.
+        "charToEscapeQuoteEscaping": '"',
+    }
+
+
+def _headers(record: str) -> list[str]:
+    return next(csv.reader(io.StringIO(record, newline="")))
+
+
 def _lines(spark: SparkSession, location: str) -> DataFrame:
     """Each `line` with its break, and whether it ends inside quotes from either start."""
 
@@ -145,7 +211,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
 
 
 def _chained(splits: DataFrame, keep: storage.Keep) -> DataFrame:
-    """Whether each split `is_inside` quotes at its start, and the records `preceding` it."""
+    """Whether each split starts inside quotes, and the records `preceding` it and `begun` in it."""
     of_file = Window.partitionBy("_path")
     earlier = of_file.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
@@ -154,11 +220,24 @@ def _chained(splits: DataFrame, keep: storage.Keep) -> DataFrame:
     splits = splits.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
     splits = splits.withColumn("is_inside", parity == 1)
     begun = F.col("begun")[F.col("is_inside").cast("int")]
+    part = F.min("preceding").over(of_file)
     return sorted_total(splits, [], SPLIT, begun, keep).select(
-        *_EXTENT, "is_inside", "preceding", F.min("preceding").over(of_file).alias("part")
+        *_EXTENT, "is_inside", "preceding", part.alias("part"), begun.alias("begun")
     )
 
 
+def _bounded(splits: DataFrame) -> DataFrame:
+    """Fail, before any text is moved, if one record fills splits of over `MAX_OPEN_BYTES`."""
+    filled = splits.where(F.col("begun") == 0).groupBy("_path", "preceding")
+    records = filled.agg(F.min("_start").alias("start"), F.sum("_length").alias("size"))
+    if endless := records.where(F.col("size") > MAX_OPEN_BYTES).first():
+        raise ValueError(
+            f"a quote before byte {endless.start} of {endless['_path']} "
+            f"is not closed within {MAX_OPEN_BYTES} bytes"
+        )
+    return splits.drop("begun")
+
+
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records; those that cross the border of a split or batch come as numbered pieces."""
     for (part, start, is_inside, begun), slices in _by_split(

@@ -24,7 +24,7 @@ from rollbook.operators.sheets import (
     sheet_summaries,
 )
 from rollbook.schemas import ESSENTIAL_CELLS, KINDS, TABLES, Extracts, header_candidates
-from rollbook.sources.csv_files import CsvLayout, read_csv_layouts
+from rollbook.sources.csv_files import Layout, read_csv_layouts
 from rollbook.sources.splits import in_file_order
 from rollbook.sources.workbooks import read_sheets, read_workbook_parts
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
@@ -116,7 +116,7 @@ def _columnar_scan(spark: SparkSession, source: Source, declared: StructType) ->
     return reader.schema(_as_declared(stored, declared)).load(source.location)
 
 
-def _parse_csv(layout: CsvLayout, declared: StructType) -> DataFrame:
+def _parse_csv(layout: Layout, declared: StructType) -> DataFrame:
     taken = [header.lower() for header in layout.headers]
     names = (
         header if header and taken.index(header.lower()) == place else _numbered(place, header)

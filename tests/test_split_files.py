@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook import storage
 from rollbook.plans.reports import current_report
@@ -28,6 +29,7 @@ from tests.support import assert_same_rows, stored_rows
 CELLS = ["student_id", "assisting_code", "assisting_name"]
 # Cells that look like whole records, or like the end of one, when a task starts inside them.
 TRICKY = ("a", " é🙂 ", '"', '""', ",", "\n", "\n\n", "\r\n", "\r", '",\n"', "1,x,y\n2,x,y\n", "\\")
+UNBROKEN = (*filter({"\r", "\n"}.isdisjoint, TRICKY), "#", "\t", "\0", "\x85")
 
 
 def cut_at(spark, size):
@@ -51,10 +53,10 @@ def as_csv(rows, ending="\n"):
     return "".join(",".join(map(field, row)) + ending for row in [CELLS, *rows])
 
 
-def tricky_rows(seed, count):
+def tricky_rows(seed, count, pieces=TRICKY):
     draw = random.Random(seed)
     return [
-        [str(number), *("".join(draw.choices(TRICKY, k=draw.randint(1, 4))) for _ in range(2))]
+        [str(number), *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(2))]
         for number in range(count)
     ]
 
@@ -96,6 +98,68 @@ def test_a_stray_quote_upsets_no_other_record(spark, tmp_path):
     assert ["99", '5" disk', "x"] in rows
 
 
+def test_files_without_quoted_breaks_give_the_same_rows_by_either_way(spark, tmp_path):
+    parts = [tricky_rows(seed, 80, UNBROKEN) for seed in range(4)]
+    odd = b'#1,,""\n2,\xff\n3,5" disk,"a"b,surplus\n , ,\n,\n\x004,a,b\n' + as_csv([]).encode()
+    (tmp_path / "a.csv").write_bytes(as_csv(parts[0], "\r\n").encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_bytes(as_csv(parts[1], "\r").encode())
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(as_csv(parts[2]).rstrip("\n").encode()))
+    (tmp_path / "d.csv").write_bytes(b"")
+    (tmp_path / "e.csv").write_bytes(("\n" + as_csv(parts[3], "\n\n")).encode() + odd)
+    session, fields = cut_at(spark, 500), StructType([TABLES["agents"][name] for name in CELLS])
+    layouts = csv_files.joined_layouts(session, str(tmp_path))
+    joined, plain = (
+        [list(row) for row in layout.parse(fields, True).orderBy("row_id").select(*CELLS).collect()]
+        for layout in [*layouts, csv_files.plain_layout(session, str(tmp_path))]
+    )
+    assert plain == joined and plain[-1] == CELLS
+    assert plain[:-7] == [row for part in parts for row in part]
+
+
+def test_a_ledger_without_quoted_breaks_is_read_where_it_lies(spark, tmp_path):
+    lines = (f'{number},"1,250.00",{"EN" if number % 2 else "WD"}\n' for number in range(2_000))
+    (tmp_path / "fees.csv").write_text("student_id,amount,enrolment_status\n" + "".join(lines))
+    fees = read_extract(cut_at(spark, 4_000), str(tmp_path / "fees.csv"), "fees")
+    enrolled = fees.where("enrolment_status = 'EN'").select("student_id")
+    assert_same_rows(enrolled, [(str(number),) for number in range(1, 2_000, 2)])
+    assert fees.inputFiles() == [(tmp_path / "fees.csv").as_uri()]
+    assert fees.select(F.spark_partition_id()).distinct().count() >= 8
+    plan = enrolled._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(enrolment_status,EN)" in plan and "amount" not in plan
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        {"a.csv": "a,b\n" + "1,2\n" * 20_000 + '3,"late\nbreak"\n'},
+        {"a.csv": 'a,b\n1,"lone\rreturn"\n'},
+        {"a.csv": "a,b\n \t\n"},
+        {"a.csv": "\n" * 40_000 + "a,b\n1,2\n", "b.csv": "a,b\n"},
+        {"a.csv": "a,b\nb,a\n", "b.csv": "b,a\na,b\n"},
+        {"a.csv": "a,_path\n1,2\n"},
+        {"a=1/part.csv": "a,b\n2,3\n"},
+        {"a.csv": ""},
+    ],
+    ids=["break", "return", "blank", "late header", "two headers", "reserved", "folder", "empty"],
+)
+def test_files_that_a_line_wise_reader_gets_wrong_are_not_plain(spark, tmp_path, files):
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    assert csv_files.plain_layout(cut_at(spark, 30_000), str(tmp_path)) is None
+
+
+def test_a_quote_that_is_never_closed_is_named_with_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_OPEN_BYTES", 5_000)
+    long_cells = [[str(number), "x\n" * 2_000, "y"] for number in range(3)]
+    (tmp_path / "a.csv").write_text(as_csv(long_cells))
+    assert agents_in_order(cut_at(spark, 1_000), tmp_path) == long_cells
+    # This file is damaged on purpose.
+    (tmp_path / "b.csv").write_text(as_csv([]) + '1,"open\n' + "2,a,b\n" * 2_000)
+    with pytest.raises(ValueError, match=r"before byte 1000 of .*b\.csv is not closed"):
+        agents_in_order(cut_at(spark, 1_000), tmp_path)
+
+
 @pytest.mark.parametrize(("form", "size"), [("json", 90_000), ("json", 10**8), ("orc", 20_000)])
 def test_inputs_without_row_ids_give_the_parquet_report(spark, typical_dir, tmp_path, form, size):
     rows = sorted(stored_rows(typical_dir, "agents"), key=lambda row: row["row_id"])
