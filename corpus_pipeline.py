@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.llm import bpe, decontamination, near_duplicates, personal_data, quality
+from rollbook.llm.batches import small_batches
 from rollbook.llm.queries import BYTE_RANKS, read_table, tokenizer_file, training_labels
 
 
@@ -57,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each to the stored result of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    with storage.workspace(spark) as keep:
+    with small_batches(spark), storage.workspace(spark) as keep:
         for stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
         return storage.stage(last(spark, docs, sf_dir))

@@ -2,12 +2,17 @@
 
 A corpus repeats its words endlessly. So a batch is reduced to its distinct words, the costly work
 is done once for each of those, and the results are laid out again by array lookups.
+
+Work that runs at once asks Spark for small batches while it lasts. A lazy result runs under the
+settings of whoever uses it, so its tasks cut whatever they are given into slices.
 """
 
 import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,17 +21,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.session import defaults
 
 BATCH_BYTES = 4 << 20
 ID_LISTS = pa.list_(pa.int32())
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session has its own limit."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Python gets a few megabytes at a time, unless the session has its own limit."""
+    return defaults(spark, {_BATCH_SETTING: str(BATCH_BYTES)})
+
+
+def in_small_batches(job: Callable) -> Callable:
+    """Decorate a job to run with `small_batches` in the session of its first DataFrame."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        rows = next(each for each in (*arguments, *options.values()) if isinstance(each, DataFrame))
+        with small_batches(rows.sparkSession):
+            return job(*arguments, **options)
+
+    return run
 
 
 def in_slices(
@@ -34,9 +52,26 @@ def in_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, about `size` bytes of the text `column` at a time."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
-        yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+        yield from (batch[start:end] for start, end in _slice_bounds(batch[column], size))
+
+
+def map_slices(
+    work: Callable[[pa.Array], pa.Array], values: pa.Array, size: int = BATCH_BYTES
+) -> pa.Array:
+    """What `work` gives for texts or lists of ids, taken about `size` bytes at a time."""
+    bounds = _slice_bounds(values, size)
+    if len(bounds) < 2:
+        return work(values)
+    return pa.concat_arrays([work(values[start:end]) for start, end in bounds])
+
+
+def _slice_bounds(values: pa.Array, size: int) -> list[tuple[int, int]]:
+    if pa.types.is_list(values.type):
+        lengths = values.value_lengths().fill_null(0).to_numpy() * values.type.value_type.byte_width
+    else:
+        lengths = pc.binary_length(values).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1)).tolist()
+    return list(pairwise([*cuts, len(values)]))
 
 
 def release_memory() -> None:

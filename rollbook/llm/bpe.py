@@ -25,9 +25,11 @@ from rollbook.llm.batches import (
     ID_LISTS,
     Lexicon,
     Words,
-    bound_batches,
     cut_table,
     cut_texts,
+    in_slices,
+    in_small_batches,
+    map_slices,
     offsets_of,
     release_memory,
     serialize_ids,
@@ -70,9 +72,9 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@in_small_batches
 def corpus_lexicon(docs: DataFrame, ranks: Ranks, size: int = LEXICON_WORDS) -> Lexicon:
     """The ids of the most frequent words in all `text`s: at most `size`, and no very long ones."""
-    bound_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     shared = share(docs.sparkSession, Merges(ranks))
 
@@ -107,12 +109,11 @@ def encode(
     spark: SparkSession, text: Column, ranks: Ranks, lexicon: Lexicon | None = None
 ) -> Column:
     """The token ids of a whole text. A lexicon made with the same ranks only saves work."""
-    bound_batches(spark)
     shared = share(spark, (Merges(ranks), lexicon or Lexicon()))
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, *shared.value)
+        return map_slices(lambda some: encode_texts(some, *shared.value), texts)
 
     # Without this mark, Spark would encode the text again for each use of its ids.
     return bpe_encode.asNondeterministic()(text)
@@ -126,12 +127,11 @@ def encode_corpus(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
 def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     """The bytes that token ids stand for; null if one of them is null or not in the vocabulary."""
-    bound_batches(spark)
     shared = spark.sparkContext.broadcast(_tokens_by_id(ranks))
 
     @F.arrow_udf("binary")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        return _decode_lists(lists, shared.value)
+        return map_slices(lambda some: _decode_lists(some, shared.value), lists)
 
     return bpe_decode(ids)
 
@@ -147,7 +147,7 @@ def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, known_words, tokens = shared.value
-        for batch in batches:
+        for batch in in_slices(batches, "text"):
             ids = encode_texts(batch["text"], merges, known_words)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],

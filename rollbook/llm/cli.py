@@ -32,6 +32,7 @@ from rollbook.llm import (
     url_filter,
     web_archives,
 )
+from rollbook.llm.batches import small_batches
 from rollbook.llm.tokenizing import DocumentEncoder
 from rollbook.session import build_session
 from rollbook.sinks.publish import publish_table, publishing
@@ -42,8 +43,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in `spark` or else in a session of its own."""
     options = _parser().parse_args(argv)
     rows = (spark or build_session(options.master)).read.parquet(options.input)
-    if (table := options.run(rows, options)) is not None:
-        publish_table(table, options.output)
+    with small_batches(rows.sparkSession):
+        if (table := options.run(rows, options)) is not None:
+            publish_table(table, options.output)
 
 
 def _quality(docs: DataFrame, options: Namespace) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.llm.batches import bound_batches, release_memory
+from rollbook.llm.batches import in_small_batches, release_memory
 from rollbook.llm.forests import least_ids, unite
 from rollbook.llm.set_matching import link_similar_sets
 from rollbook.llm.sketches import band_keys, overlaps, shingle_sets, similarity_sketches
@@ -58,13 +58,13 @@ class Similarity:
     crowd_blocks: int = 2
 
 
+@in_small_batches
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each `doc_id` of `docs` (doc_id, text).
 
     It has `n_shingles`, `component_id` (the least id that links reach), `kept` (whether that is its
     own), and the `n_rows` with that id, of which the one with the text hash `version` was used.
     """
-    bound_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     with storage.workspace(docs.sparkSession) as keep:
         count = F.count("*").alias("n_rows")

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import in_small_batches, map_slices
 from rollbook.llm.network import Network, fit_network
 from rollbook.llm.word_vectors import POOLED_WIDTH, learn_context_vectors, pool_texts
 from rollbook.operators.dedupe import first_rows
@@ -37,14 +38,18 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The probability, from 0 to 1, that a text is good."""
 
-        @F.arrow_udf("double")
-        def quality_score(texts: pa.Array) -> pa.Array:
+        def probabilities(texts: pa.Array) -> pa.Array:
             pooled = pool_texts(texts, self.context_vectors.value)
             return pa.array(self.network.probabilities(pooled).round(12))
 
+        @F.arrow_udf("double")
+        def quality_score(texts: pa.Array) -> pa.Array:
+            return map_slices(probabilities, texts)
+
         return quality_score(text)
 
 
+@in_small_batches
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> QualityModel:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.llm.batches import BATCH_BYTES, bound_batches, offsets_of, serialize_ids, share
+from rollbook.llm.batches import BATCH_BYTES, in_small_batches, offsets_of, serialize_ids, share
 from rollbook.llm.tokenizing import DocumentEncoder
 from rollbook.operators.ordering import preceding_total
 from rollbook.sinks.files import TaskOutput
@@ -54,6 +54,7 @@ _SHARDS = "shard int, n_docs bigint, n_tokens bigint, min_doc_id bigint, max_doc
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint"
 
 
+@in_small_batches
 def write_token_store(
     docs: DataFrame, encoder: DocumentEncoder, folder: str, sample_documents: int = SAMPLE_DOCUMENTS
 ) -> DataFrame:
@@ -63,7 +64,6 @@ def write_token_store(
     A long one lends a stretch of `SAMPLE_CHARACTERS`, from a place that its hash picks.
     """
     spark = docs.sparkSession
-    bound_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     dictionary = _train_dictionary(texts, encoder, sample_documents)
     shared = share(spark, (encoder, dictionary))

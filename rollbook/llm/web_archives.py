@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook import storage
 from rollbook.addresses import Address
-from rollbook.llm.batches import BATCH_BYTES, bound_batches
+from rollbook.llm.batches import BATCH_BYTES, in_small_batches, small_batches
 from rollbook.llm.loser_tree import merge_runs
 from rollbook.llm.warc_records import gzip_members, parse_capture, render_record
 from rollbook.operators.joins import broadcast_if_small, join_lookup
@@ -56,6 +56,7 @@ _CAPTURES = pa.schema({
 })
 
 
+@in_small_batches
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -68,7 +69,6 @@ def write_archives(
     and the others revisit it. `captured_at` is a time in UTC; without one it is `UNKNOWN_TIME`.
     """
     spark = pages.sparkSession
-    bound_batches(spark)
     records = _describe_pages(pages, F.lit(None) if captured_at is None else captured_at)
     originals = (
         records.where(F.col("payload_bytes") >= min_revisit_bytes)
@@ -131,7 +131,7 @@ def index_archives(
     Each capture has its `position`, from 0, in the order of URL key, time, archive and offset. A
     task holds one run of `run_captures`, or one range of about `range_captures`, at a time.
     """
-    with storage.workspace(spark) as keep:
+    with small_batches(spark), storage.workspace(spark) as keep:
         runs = keep(_sorted_runs(spark, folder, run_captures))
         ranges = max(runs.count() // range_captures + 1, spark.sparkContext.defaultParallelism)
         schema = from_arrow_schema(_CAPTURES, True).add("part", "integer").add("line", "long")

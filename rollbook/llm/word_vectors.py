@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import (
     Words,
-    bound_batches,
     in_slices,
+    in_small_batches,
     release_memory,
     split_words,
     string_buffers,
@@ -45,12 +45,12 @@ _KINDS[list(string.ascii_uppercase.encode())] = ord("A")
 _KINDS[list(string.digits.encode())] = ord("0")
 
 
+@in_small_batches
 def learn_context_vectors(docs: DataFrame) -> np.ndarray:
     """The table of unit context vectors, from every word of every `text`.
 
     Each task sums its own table. These are added up block by block, in two levels.
     """
-    bound_batches(docs.sparkSession)
     schema = "block int, sums binary"
     totals = (
         docs.select("text")
