@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the `labels` and `benchmark` tables.
 All but the last return the columns that they were given. Odd rows are treated as each operator's
 module describes: a text that is null or empty is scored, is no duplicate, and encodes to no ids.
+
+`run` leaves the session's settings as they were. Called alone, the first and the last stage keep
+Python's batches small from then on, because their results are computed only when they are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +13,13 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.llm import bpe, decontamination, near_duplicates, personal_data, quality
-from rollbook.llm.batches import small_batches
+from rollbook.llm.batches import keep_batches_small, small_batches
 from rollbook.llm.queries import BYTE_RANKS, read_table, tokenizer_file, training_labels
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    keep_batches_small(spark)
     model = quality.fit_quality_model(docs, training_labels(spark, sf_dir))
     return quality.keep_good_documents(docs, model)
 
@@ -40,6 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` and byte-level BPE `token_ids`."""
+    keep_batches_small(spark)
     encoded = bpe.encode_corpus(docs, bpe.load_ranks(tokenizer_file(BYTE_RANKS)))
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "token_ids")

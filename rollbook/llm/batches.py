@@ -35,6 +35,12 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {_BATCH_SETTING: str(BATCH_BYTES)})
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """As `small_batches`, for the rest of a session that the calling application owns."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def in_small_batches(job: Callable) -> Callable:
     """Decorate a job to run with `small_batches` in the session of its first DataFrame."""
 

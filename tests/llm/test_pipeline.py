@@ -56,7 +56,10 @@ def test_each_stage_takes_effect(spark, typical_dir, good_words, tmp_path, token
 
 def test_empty_tables_give_no_rows(spark, tmp_path, tokenizer_dir):
     write_tables(tmp_path, documents=[], labels=[], benchmark=[])
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    session = spark.newSession()
+    settings = session.conf.getAll
+    encoded = corpus_pipeline.run(session, str(tmp_path))
+    assert session.conf.getAll == settings
     assert encoded.columns == ["doc_id", "n_tokens", "token_ids"] and encoded.isEmpty()
     docs = queries.read_table(spark, str(tmp_path), "documents")
     assert corpus_pipeline.redact(spark, docs, str(tmp_path)).columns == docs.columns
