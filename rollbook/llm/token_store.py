@@ -138,7 +138,7 @@ def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, sample_documen
     arrays = encoder.serialize(examples.combine_chunks())
     size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 10)
     if len(arrays) < _LEAST_EXAMPLES or size < _LEAST_DICTIONARY_BYTES:
-        warnings.warn("too little text to train a dictionary; the store has none", stacklevel=3)
+        warnings.warn("too little text to train a dictionary; the store has none", stacklevel=4)
         return b""
     return zstandard.train_dictionary(size, arrays, k=200, d=6).as_bytes()
 
