@@ -60,11 +60,21 @@ class BloomFilter:
         """
         if self.blocks is None:
             return rows
+        # Spark would push a semi join below the hash, and compute the keys anew for each bit.
+        return self._asked(rows, "inner").drop("_block")
+
+    def screened_out(self, rows: DataFrame) -> DataFrame:
+        """Just the rows that `screen` drops. None of them holds one of the keys."""
+        if self.blocks is None:
+            return rows.limit(0)
+        return self._asked(rows, "left").where(F.isnull("_block")).drop("_block")
+
+    def _asked(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows joined to the filter; those that pass have a `_block`."""
         tests = (F.bit_get(word, _bit(place)) == 1 for place, word in enumerate(_WORDS))
         passes = reduce(operator.and_, tests, F.col("_block") == _block(self.n_blocks))
-        # Spark would push a semi join below the hash, and compute the keys anew for each bit.
-        passed = _hashed(rows, self.keys).join(F.broadcast(self.blocks), passes, "inner")
-        return passed.drop("_hash", "_block", *_WORDS)
+        joined = _hashed(rows, self.keys).join(F.broadcast(self.blocks), passes, how)
+        return joined.drop("_hash", *_WORDS)
 
 
 def _hashed(rows: DataFrame, keys: StructType) -> DataFrame:

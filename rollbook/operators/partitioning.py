@@ -1,6 +1,12 @@
 """Parallelism for scans whose rows cost far more to process than their size suggests."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+GROUPS_PER_TASK = 500_000
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -20,3 +26,16 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(min(partitions, 4 * spark.sparkContext.defaultParallelism), *keys)
+
+
+def many_groups(rows: DataFrame, keys: Sequence[str], count: int) -> GroupedData:
+    """As `rows.groupBy(*keys)`, for up to about `count` groups that mostly have very few rows.
+
+    A task that aggregates its own split would hold nearly all of it, unpacked. So the rows are
+    first dealt over tasks of `GROUPS_PER_TASK`. The split's number spreads a flood of equal rows.
+    """
+    if count > GROUPS_PER_TASK:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(count / GROUPS_PER_TASK), cores)
+        rows = rows.repartition(tasks, *keys, F.spark_partition_id())
+    return rows.groupBy(*keys)

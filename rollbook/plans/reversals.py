@@ -5,8 +5,9 @@ commission. Within an `ACCOUNT`, a positive and a negative amount of one size ca
 as often as they can. Only enrolled entries with a usable id take part, and a repeated row counts
 each time. Clearing changes no account's sum, and clearing again cancels nothing.
 
-Pairs are counted by an aggregation. Only the entries that have any are then put in order, by ranges
-that split even a flood of identical rows over many tasks.
+Few entries are ever reversed. They are looked for by a short hash, so the rows of all others stay
+where they are read. Pairs are then counted exactly by an aggregation. Only the entries that have
+any are put in order, by ranges that split even a flood of identical rows over many tasks.
 """
 
 from functools import reduce
@@ -28,6 +29,7 @@ from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.columns import present_columns, quoted
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.operators.ordering import sorted_total
+from rollbook.operators.partitioning import many_groups
 from rollbook.plans.applications import with_typed_id
 from rollbook.plans.commission import credited_students
 from rollbook.plans.fees import (
@@ -54,8 +56,10 @@ class ClearedLedger(NamedTuple):
 def clear_ledger(fees: DataFrame, keep: storage.Keep = storage.stage) -> ClearedLedger:
     """Where more entries could be cancelled than there are pairs, those received first are."""
     amount, cells = money(F.col("amount")), [*map(quoted, fees.columns)]
-    entries = fees.where(_can_cancel())
-    entries = entries.withColumns({"_entry": _entry(fees), "_is_charge": amount > 0})
+    candidates, others = _split_off_candidates(fees, keep)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_entry(fees))), 256))
+    entries = candidates.where(_can_cancel())
+    entries = entries.withColumns({"_entry": digest, "_is_charge": amount > 0})
     n_pairs = F.least(F.count_if("_is_charge"), F.count_if(~F.col("_is_charge"))).alias("_pairs")
     pairs = keep(entries.groupBy("_entry").agg(n_pairs).where(F.col("_pairs") > 0))
     pairs = broadcast_if_small(pairs)
@@ -66,7 +70,7 @@ def clear_ledger(fees: DataFrame, keep: storage.Keep = storage.stage) -> Cleared
     queued = keep(sorted_total(paired, ["_entry", "_is_charge"], turn, F.lit(1), keep))
     is_cancelled = F.col("preceding") < F.col("_pairs")
     unpaired = join_lookup(entries, pairs, ["_entry"], "anti")
-    standing = (fees.where(~_can_cancel()), unpaired, queued.where(~is_cancelled))
+    standing = (others, candidates.where(~_can_cancel()), unpaired, queued.where(~is_cancelled))
     return ClearedLedger(
         reduce(DataFrame.union, (rows.select(*cells) for rows in standing)),
         queued.where(is_cancelled).select(*cells),
@@ -117,17 +121,29 @@ def commission_after_reversals(extracts: Extracts, rules: Rules = DEFAULT_RULES)
         )
 
 
+def _split_off_candidates(fees: DataFrame, keep: storage.Keep) -> tuple[DataFrame, DataFrame]:
+    """All rows whose entry occurs with both signs and a few more, stored; and all other rows."""
+    hashed = fees.withColumn("_entry_hash", F.xxhash64(*_entry(fees)))
+    is_charge = (money(F.col("amount")) > 0).alias("_is_charge")
+    signs = enrolled_entries(hashed).select("_entry_hash", is_charge)
+    has_both = (F.min("_is_charge") != F.max("_is_charge")).alias("_has_both")
+    entries = many_groups(signs, ["_entry_hash"], signs.count()).agg(has_both)
+    reversed_entries = keep(entries.where("_has_both").select("_entry_hash"))
+    likely = BloomFilter.of(reversed_entries, reversed_entries.count())
+    return keep(likely.screen(hashed).drop("_entry_hash")), likely.screened_out(hashed)
+
+
 def _can_cancel() -> Column:
     has_student = whole_number(F.col("student_id")).isNotNull()
     has_size = money_or_zero(F.col("amount")) != 0
     return F.col("enrolment_status").eqNullSafe(ENROLLED) & has_student & has_size
 
 
-def _entry(fees: DataFrame) -> Column:
-    """A digest of the account and the size of the amount."""
+def _entry(fees: DataFrame) -> list[Column]:
+    """The typed cells of the account, and the size of the amount."""
     size = F.abs(money(F.col("amount"))).alias("size")
     account = (
         CELL_TYPES[name](F.col(name)).alias(name) if name in CELL_TYPES else F.col(name)
         for name in present_columns(fees, ACCOUNT)
     )
-    return F.unhex(F.sha2(F.to_json(F.struct(*account, size)), 256))
+    return [*account, size]

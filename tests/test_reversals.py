@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook import cli, storage
@@ -13,6 +14,7 @@ from rollbook.schemas import CELL_TYPES
 from rollbook.sources.extracts import read_extract
 from rollbook.sources.tables import read_table
 from tests.support import REDUCTION, TUITION, assert_same_rows, fee, table, write_tables
+from tests.usage import shuffled_bytes, task_metrics
 
 CANCELLED = [
     fee("1", "9000", received_at=datetime(2023, 1, 1)),
@@ -93,3 +95,29 @@ def test_a_flood_of_identical_entries_is_cleared_by_many_tasks(spark, monkeypatc
     assert_same_rows(standing.groupBy("amount").count(), [("9", 30_000)])
     assert_same_rows(cancelled.groupBy("amount").count(), [("9", 30_000), ("-9", 30_000)])
     assert max(largest) < 0.4 * 90_000
+
+
+def test_rows_without_a_reversal_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.joins.BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fees = session.range(0, 20_100, numPartitions=4).selectExpr(
+        "string(id % 20000) AS student_id",
+        "if(id < 20000, '9', '-9') AS amount",
+        "'EN' AS enrolment_status",
+        "sha2(string(id), 512) AS study_level",
+    )
+    with task_metrics(session, tmp_path) as tasks:
+        standing, cancelled = map(storage.stage, clear_ledger(fees))
+    assert (standing.count(), cancelled.count()) == (19_900, 200)
+    assert 0 < shuffled_bytes(tasks) < 40 * 20_100
+
+
+@pytest.mark.parametrize("setting", [("BITS_PER_KEY", 3), ("MAX_BYTES", 0)])
+def test_an_overfilled_filter_cancels_the_same_rows(spark, monkeypatch, setting):
+    monkeypatch.setattr(f"rollbook.operators.bloom.{setting[0]}", setting[1])
+    pairs = [fee(str(student), amount) for student in range(10, 500) for amount in ("7", "-7")]
+    singles = [fee(str(student), "-8") for student in range(10, 500)]
+    standing, cancelled = clear_ledger(table(spark, "fees", STANDING + CANCELLED + pairs + singles))
+    assert_same_rows(standing, table(spark, "fees", STANDING + singles))
+    assert_same_rows(cancelled, table(spark, "fees", CANCELLED + pairs))

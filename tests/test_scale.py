@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.operators.joins import join_detail, key_range
 from rollbook.operators.ordering import number_rows
+from rollbook.operators.partitioning import many_groups
 from rollbook.plans.intakes import request_reports
 from rollbook.plans.reports import current_report, detail_report
 from rollbook.plans.uploads import counted_sheets
 from rollbook.queries import analytics, quality, reports, steps
 from rollbook.sources.tables import read_extract_tables, read_table
 from rollbook.streaming.report import ReportStream
+from tests.usage import task_metrics
 
 ROWS = 120_000
 
@@ -135,6 +137,16 @@ def test_a_small_lookup_reads_a_small_part_of_a_long_history(cluster, tmp_path):
     assert 4 <= scan.metrics().apply("numOutputRows").value() < 0.05 * 4_000_000
 
 
+def test_many_groups_and_a_flood_are_counted_in_small_tasks(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.partitioning.GROUPS_PER_TASK", 3_000)
+    rows = cluster.range(0, ROWS, numPartitions=16).select(a_third(-1, F.col("id")).alias("key"))
+    with task_metrics(cluster, tmp_path) as tasks:
+        repeated = many_groups(rows, ["key"], ROWS).count().where("count > 1").collect()
+    assert repeated == [(-1, ROWS // 3)]
+    sizes = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert len(sizes) >= 16 + ROWS // 3_000 + 32 and max(sizes) < 0.12 * ROWS
+
+
 def test_one_large_group_is_numbered_by_many_tasks(cluster):
     numbered = number_rows(cluster.range(4 * ROWS), [], "id", "place")
     assert largest_task_share(numbered) < 0.12
