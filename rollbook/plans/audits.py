@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.functions.numbers import MONEY_TOTAL, money, or_zero, ratio, whole_number
 from rollbook.functions.text import blank_to_null, is_blank, is_non_empty, strip
+from rollbook.operators.bloom import BloomFilter
 from rollbook.operators.columns import cast_columns, present_columns, quoted
 from rollbook.operators.joins import join_lookup
+from rollbook.operators.partitioning import many_groups
 from rollbook.plans.agents import AGENT, with_agent_records
 from rollbook.plans.applications import is_registered, with_typed_id
 from rollbook.plans.fees import enrolled_entries
@@ -170,11 +172,21 @@ def reconcile_students(extracts: Extracts) -> DataFrame:
     )
 
 
+@storage.settled
 def repeated_entries(fees: DataFrame) -> DataFrame:
-    """Ledger entries that occur more than once in a request, and by how much they inflate sums."""
+    """Ledger entries that occur more than once in a request, and by how much they inflate sums.
+
+    A row whose hash occurs once has no copy. Only the others are compared cell by cell.
+    """
+    cells = ["request_id", *CELLS["fees"]]
+    rows = fees.select(*cells, F.xxhash64(*cells).alias("_row_hash"))
+    hashes = many_groups(rows.select("_row_hash"), ["_row_hash"], fees.count()).count()
+    repeated = storage.stage(hashes.where(F.col("count") > 1).select("_row_hash"))
+    n_repeated = repeated.count()
+    candidates = BloomFilter.of(repeated, n_repeated).screen(rows)
     surplus = money(F.col("amount")) * (F.col("copies") - 1).cast("decimal(19,0)")
     return (
-        fees.groupBy("request_id", *CELLS["fees"])
+        many_groups(candidates, cells, n_repeated)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .withColumn("surplus_amount", surplus.cast(MONEY_TOTAL))

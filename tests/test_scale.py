@@ -10,13 +10,16 @@ from rollbook import storage
 from rollbook.operators.joins import join_detail, key_range
 from rollbook.operators.ordering import number_rows
 from rollbook.operators.partitioning import many_groups
+from rollbook.plans.audits import repeated_entries
 from rollbook.plans.intakes import request_reports
 from rollbook.plans.reports import current_report, detail_report
 from rollbook.plans.uploads import counted_sheets
 from rollbook.queries import analytics, quality, reports, steps
+from rollbook.schemas import CELLS
 from rollbook.sources.tables import read_extract_tables, read_table
 from rollbook.streaming.report import ReportStream
-from tests.usage import task_metrics
+from tests.support import assert_same_rows, table
+from tests.usage import shuffled_bytes, task_metrics
 
 ROWS = 120_000
 
@@ -147,6 +150,21 @@ def test_many_groups_and_a_flood_are_counted_in_small_tasks(cluster, tmp_path, m
     assert len(sizes) >= 16 + ROWS // 3_000 + 32 and max(sizes) < 0.12 * ROWS
 
 
+def test_only_likely_copies_are_grouped_by_their_cells(cluster, tmp_path):
+    cells = dict.fromkeys(["request_id", *CELLS["fees"]], F.lit("9"))
+    cells["sponsor_desc"] = F.sha2((F.col("id") % 20_000).cast("string"), 512)
+    fees = cluster.range(0, 20_100, numPartitions=2).withColumns(cells)
+    with task_metrics(cluster, tmp_path) as tasks:
+        assert_same_rows(repeated_entries(fees).select("copies", "surplus_amount"), [(2, 9)] * 100)
+    assert 0 < shuffled_bytes(tasks) < 40 * 20_100
+
+
+def test_rows_that_only_share_a_hash_are_not_copies(spark):
+    # Spark's hashes skip nulls, so all three rows have the same one.
+    fees = table(spark, "fees", [{"amount": "5"}, {"amount": "5"}, {"fee_type": "5"}])
+    assert_same_rows(repeated_entries(fees).select("amount", "copies"), [("5", 2)])
+
+
 def test_one_large_group_is_numbered_by_many_tasks(cluster):
     numbered = number_rows(cluster.range(4 * ROWS), [], "id", "place")
     assert largest_task_share(numbered) < 0.12
