@@ -1,11 +1,12 @@
 """A table as XLSX workbooks.
 
 Rows are rendered and compressed in parallel, wherever they are. Only the compressed pieces of a
-workbook, which the sheet limit bounds, meet in the task that writes its file.
+workbook, which the sheet limit bounds, meet in the task that streams them into its file.
 """
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql.types import StructType
 from rollbook import storage
 from rollbook.operators.columns import quoted
 from rollbook.operators.ordering import number_rows
+from rollbook.session import defaults
 from rollbook.sinks.files import TaskOutput
 from rollbook.sinks.xlsx import compress_rows, render_rows, workbook_writer
-from rollbook.sinks.zip_pieces import Piece
+from rollbook.sinks.zip_pieces import Outline, Piece
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
 MAX_DATA_ROWS = MAX_SHEET_ROWS - 1
 _ROWS_PER_RUN = 4_096
+# A piece stands for thousands of rows, so a limit on rows alone would not keep a batch small.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 # The figures of a piece, and how they add up to those of its file.
 _FIGURES = {
@@ -99,16 +103,11 @@ def write_workbook_files(
     )
     write_workbook = workbook_writer(list(headers.values()))
 
-    with storage.temporary_folder(spark, folder) as attempts:
+    with storage.temporary_folder(spark, folder) as attempts, defaults(spark, _SMALL_BATCHES):
         output = TaskOutput(spark, folder, attempts)
-
-        def assemble(of_file: pa.Table) -> pa.Table:
-            ordered = sorted(zip(*(of_file[name].to_pylist() for name in piece_fields.names)))
-            with output.open(of_file["file"][0].as_py()) as stream:
-                write_workbook(stream, [Piece(*piece) for _, *piece in ordered])
-            return of_file.select(described.names)
-
-        written = pieces.groupBy("file").applyInArrow(assemble, described)
+        written = _outlines_first(pieces).mapInArrow(
+            lambda batches: _assemble(batches, output, write_workbook, described.names), described
+        )
         totals = (add_up(figure).alias(figure) for figure, add_up in _FIGURES.items())
         return storage.stage(written.groupBy(*keys, "file").agg(*totals))
 
@@ -146,3 +145,35 @@ def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             "row_no": row_nos[starts],
             **dict(zip(Piece._fields, map(list, zip(*pieces)))),
         })
+
+
+def _outlines_first(pieces: DataFrame) -> DataFrame:
+    """Each file's pieces in order, twice: first without their `packed` bytes, then with them."""
+    measured = pieces.withColumn("packed_size", F.octet_length("packed"))
+    twice = measured.withColumn("packed", F.explode(F.array(F.lit(None), "packed")))
+    return twice.repartition("file").sortWithinPartitions("file", F.isnotnull("packed"), "row_no")
+
+
+def _assemble(
+    batches: Iterator[pa.RecordBatch],
+    output: TaskOutput,
+    write_workbook: Callable[..., None],
+    described: Sequence[str],
+) -> Iterator[pa.RecordBatch]:
+    """Write the files of `_outlines_first`, and give the `described` columns of each piece."""
+    figures = []
+
+    def pieces() -> Iterator[dict]:
+        for batch in batches:
+            figures.append(batch.select(described).filter(batch["packed"].is_null()))
+            yield from batch.select(["file", "packed", *Outline._fields]).to_pylist()
+
+    runs = groupby(pieces(), lambda piece: (piece["file"], piece["packed"] is None))
+    for (file, is_outline), run in runs:
+        if is_outline:
+            outlines = [Outline(*map(piece.get, Outline._fields)) for piece in run]
+            continue
+        with output.open(file) as stream:
+            write_workbook(stream, outlines, (piece["packed"] for piece in run))
+        yield from figures
+        figures.clear()

@@ -1,14 +1,14 @@
 """The XML of a workbook with one sheet, rendered from Arrow arrays."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollbook.sinks.zip_pieces import Piece, compress, write_zip
+from rollbook.sinks.zip_pieces import Outline, Piece, compress, write_zip
 
 MAX_CELL_CHARACTERS = 32_767
 
@@ -97,15 +97,20 @@ def compress_rows(xml: pa.Array) -> Piece:
     return compress(pc.binary_join(together, "")[0].as_buffer())
 
 
-def workbook_writer(headers: Sequence[str]) -> Callable[[BinaryIO, Sequence[Piece]], None]:
-    """A function that writes a workbook with these headers above the given pieces of rows."""
+def workbook_writer(headers: Sequence[str]) -> Callable[..., None]:
+    """A function that writes a workbook with these headers above the given pieces of rows.
+
+    As for `write_zip`, these may be outlines whose `packed` bytes follow.
+    """
     header_row = render_rows([pa.array([header]) for header in headers], pa.array([1])).xml[0]
     sheet_start = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>{header_row}'
     opening, closing = compress(sheet_start.encode()), compress(b"</sheetData></worksheet>")
     fixed = {name: [compress((_DECLARATION + xml).encode())] for name, xml in _FIXED_PARTS.items()}
 
-    def write(stream: BinaryIO, rows: Sequence[Piece]) -> None:
-        write_zip(stream, {**fixed, _SHEET_PART: [opening, *rows, closing]})
+    def write(
+        stream: BinaryIO, rows: Sequence[Piece | Outline], packed: Iterable[bytes] = ()
+    ) -> None:
+        write_zip(stream, {**fixed, _SHEET_PART: [opening, *rows, closing]}, packed)
 
     return write
 

@@ -6,7 +6,7 @@ only copies bytes. The standard `zipfile` module accepts no data that is compres
 
 import struct
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import BinaryIO, NamedTuple
 
@@ -24,6 +24,19 @@ class Piece(NamedTuple):
     size: int
     crc: int
 
+    @property
+    def packed_size(self) -> int:
+        """The number of compressed bytes."""
+        return len(self.packed)
+
+
+class Outline(NamedTuple):
+    """A piece without its bytes: all that the header before them must tell."""
+
+    packed_size: int
+    size: int
+    crc: int
+
 
 def compress(content: bytes) -> Piece:
     """One piece of a member."""
@@ -32,13 +45,21 @@ def compress(content: bytes) -> Piece:
     return Piece(packed, len(content), zlib.crc32(content))
 
 
-def write_zip(stream: BinaryIO, members: Mapping[str, Sequence[Piece]]) -> None:
-    """Write an archive. Sizes and offsets from 4 GiB on go into ZIP64 fields."""
-    directory = b""
+def write_zip(
+    stream: BinaryIO, members: Mapping[str, Sequence[Piece | Outline]], packed: Iterable[bytes] = ()
+) -> None:
+    """Write an archive. Sizes and offsets from 4 GiB on go into ZIP64 fields.
+
+    `packed` gives the bytes of each `Outline` in turn, and is read only as they are written.
+    """
+    directory, packed = b"", iter(packed)
     for name, pieces in members.items():
         local_header, entry = _headers(name.encode(), pieces, stream.tell())
         directory += entry
-        stream.writelines([local_header, *(piece.packed for piece in pieces), _FINAL_BLOCK])
+        stream.write(local_header)
+        for piece in pieces:
+            stream.write(piece.packed if isinstance(piece, Piece) else next(packed))
+        stream.write(_FINAL_BLOCK)
     count, start = len(members), stream.tell()
     stream.write(directory)
     if start >= _ZIP64_FROM:
@@ -51,10 +72,10 @@ def write_zip(stream: BinaryIO, members: Mapping[str, Sequence[Piece]]) -> None:
     stream.write(b"PK\x05\x06" + end)
 
 
-def _headers(name: bytes, pieces: Sequence[Piece], offset: int) -> tuple[bytes, bytes]:
+def _headers(name: bytes, pieces: Sequence[Piece | Outline], offset: int) -> tuple[bytes, bytes]:
     """The header before a member that starts at `offset`, and its entry in the directory."""
     size = sum(piece.size for piece in pieces)
-    packed_size = sum(len(piece.packed) for piece in pieces) + len(_FINAL_BLOCK)
+    packed_size = sum(piece.packed_size for piece in pieces) + len(_FINAL_BLOCK)
     version, local_extra, listed_extra = 20, b"", b""
     if max(size, packed_size, offset) >= _ZIP64_FROM:
         local_extra = struct.pack("<2H2Q", 1, 16, size, packed_size)
@@ -69,6 +90,6 @@ def _headers(name: bytes, pieces: Sequence[Piece], offset: int) -> tuple[bytes,
     )
 
 
-def _continue_crc(crc: int, piece: Piece) -> int:
+def _continue_crc(crc: int, piece: Piece | Outline) -> int:
     """CRC-32 is linear: run the checksum so far over as many zeros, then add the piece's own."""
     return zlib.crc32(bytes(piece.size), crc ^ _ALL_BITS) ^ _ALL_BITS ^ piece.crc

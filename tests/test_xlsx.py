@@ -16,6 +16,7 @@ from rollbook.sinks.workbooks import export_workbooks, write_workbook_files
 from rollbook.sinks.xlsx import MAX_CELL_CHARACTERS, compress_rows, render_rows, workbook_writer
 from rollbook.sources.xlsx import UnreadableWorkbookError, open_first_sheet, read_first_sheet
 from tests.handmade_xlsx import workbook, workbook_from_xml
+from tests.usage import workbook_memory
 
 SHARED = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch </t></r><rPh><t>reading</t></rPh></si>"
 
@@ -184,3 +185,12 @@ def test_sparse_row_ids_make_no_larger_workbook(spark, tmp_path):
         rows = spark.range(5_000).selectExpr(f"id * {step} AS row_id", "'the same text' AS a")
         export_workbooks(rows, str(tmp_path), str(step), {"a": "A"})
     assert (tmp_path / "10000.xlsx").stat().st_size < 1.1 * (tmp_path / "1.xlsx").stat().st_size
+
+
+def test_a_workbook_is_not_held_whole_while_it_is_written(spark, tmp_path):
+    text = "array_join(transform(sequence(1, 4), n -> sha2(concat(id, '-', n), 512)), '') AS a"
+    rows = spark.range(200_000).selectExpr("id AS row_id", text)
+    with workbook_memory(tmp_path) as peaks:
+        assert export_workbooks(rows, str(tmp_path), "out", {"a": "A"}).first().data_rows == 200_000
+    assert max(peaks) < 0.3 * (tmp_path / "out.xlsx").stat().st_size
+    assert zipfile.ZipFile(tmp_path / "out.xlsx").testzip() is None

@@ -2,8 +2,12 @@
 
 import json
 import tempfile
+import tracemalloc
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
+
+from rollbook.sinks import workbooks
 
 
 @contextmanager
@@ -33,3 +37,26 @@ def task_metrics(spark, folder):
 
 def shuffled_bytes(tasks):
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+@contextmanager
+def workbook_memory(folder):
+    """Yield a list that, after the block, holds the most bytes that writing each workbook held."""
+    folder, make_writer, peaks = tempfile.mkdtemp(dir=folder), workbooks.workbook_writer, []
+
+    def measured_writer(headers):
+        def write(stream, pieces, *packed):
+            held = sum(len(getattr(piece, "packed", b"")) for piece in pieces)
+            tracemalloc.start()
+            try:
+                make_writer(headers)(stream, pieces, *packed)
+                held += tracemalloc.get_traced_memory()[1]
+            finally:
+                tracemalloc.stop()
+            Path(folder, str(held)).touch()
+
+        return write
+
+    with mock.patch.object(workbooks, "workbook_writer", measured_writer):
+        yield peaks
+    peaks.extend(int(path.name) for path in Path(folder).iterdir())
