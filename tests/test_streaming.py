@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from rollbook.streaming.deliveries import BundleMergeStream, UploadedReportStrea
 from rollbook.streaming.report import ReportStream
 from tests.handmade_xlsx import workbook
 from tests.support import NOON, REDUCTION, arrow_table, assert_same_rows, failing_at, fee, table
+from tests.usage import task_metrics
 
 
 class Inbox:
@@ -43,6 +45,17 @@ def forget_that_the_first_batch_finished(state):
         (state / "progress" / "commits" / name).unlink(missing_ok=True)
 
 
+def memory_to_cut_history(job, folder):
+    """Backfill 30 days of each input; the memory of the tasks that cut those into periods."""
+    days = [fee("1", "9", received_at=NOON + timedelta(days=day * 7 % 30)) for day in range(30)]
+    history = {name: table(job.spark, name, days).coalesce(1) for name in job.inputs}
+    with task_metrics(job.spark, folder) as tasks, mock.patch.object(job, "catch_up"):
+        backfill(job, history, f"{folder}/in")
+    job.catch_up(f"{folder}/in")
+    writers = (task for task in tasks if task["Output Metrics"]["Records Written"])
+    return [task["Peak Execution Memory"] for task in writers]
+
+
 def test_a_replayed_batch_adds_nothing_to_streaming_state(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", FeeMetricsStream(spark, f"{tmp_path}/state"))
     inbox.deliver(fees=[fee("1", "900"), fee("1", "900"), fee("2", "50")])
@@ -100,6 +113,13 @@ def test_backfill_batches_are_bounded_and_state_is_on_disk(spark, tmp_path, monk
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_fee_figures_are_backfilled_without_holding_the_ledger(spark, tmp_path):
+    job = FeeMetricsStream(spark, f"{tmp_path}/state")
+    assert memory_to_cut_history(job, tmp_path) == [0]
+    assert job.result.read().first().fee_rows == 30
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_bundle_waits_is_merged_and_is_withdrawn(spark, tmp_path):
     bundles = table(spark, "bundles", [{"bundle_id": 1, "destination": "store"}])
     inbox = Inbox(tmp_path / "in", BundleMergeStream(spark, f"{tmp_path}/state", bundles))
