@@ -120,6 +120,12 @@ def test_fee_figures_are_backfilled_without_holding_the_ledger(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_load_counts_are_backfilled_without_holding_the_ledger(spark, tmp_path):
+    job = LoadQualityStream(spark, f"{tmp_path}/state", table(spark, "report_requests", []))
+    assert memory_to_cut_history(job, tmp_path) == [0]
+    assert_same_rows(job.result.read().select("fee_rows"), [(1,)] * 30)
+
+
 def test_a_bundle_waits_is_merged_and_is_withdrawn(spark, tmp_path):
     bundles = table(spark, "bundles", [{"bundle_id": 1, "destination": "store"}])
     inbox = Inbox(tmp_path / "in", BundleMergeStream(spark, f"{tmp_path}/state", bundles))
