@@ -1,6 +1,7 @@
 """The report's rules on a worked example, and what its jobs publish."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -21,6 +22,7 @@ from rollbook.sources.tables import extract_sources, read_extract_tables, read_t
 from rollbook.sources.xlsx import read_first_sheet
 from tests.handmade_xlsx import workbook
 from tests.support import assert_same_rows, extracts, fee, files_under, run_sql, write_tables
+from tests.usage import workbook_memory
 from tests.worked_example import CHECKED_COLUMNS, CURRENT_REPORT, TABLES
 
 
@@ -293,3 +295,18 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, odd_dir, tmp_path
         assert clean.count() + quarantine.count() == extract.count()
         assert dict(clean.dtypes)["student_id"] == "bigint"
         assert quarantine.select(*CELLS[kind]).exceptAll(extract.select(*CELLS[kind])).isEmpty()
+
+
+def test_the_net_report_streams_its_raw_notes_into_the_workbook(spark, tmp_path):
+    session, draw = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "100000")
+    notes = [draw.randbytes(8_000).hex() for _ in range(400)]
+    enrolled = {"student_id": "1", "registration_code": "EN", "application_date": "2023-09-01"}
+    applications = [{**enrolled, "decision_description": note} for note in notes]
+    folder = write_tables(tmp_path / "in", applications=applications, agents=[], fees=[])
+    with workbook_memory(tmp_path) as peaks:
+        report = jobs.publish_net_report(session, extract_sources(folder), str(tmp_path))
+    content = Path(report.location, f"{jobs.REPORT_NAME}.xlsx").read_bytes()
+    assert max(peaks) < 0.3 * len(content)
+    headers, rows = read_first_sheet(content)
+    assert [row[headers.index("Decision_Description")] for row in rows] == notes
