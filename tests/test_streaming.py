@@ -126,6 +126,12 @@ def test_load_counts_are_backfilled_without_holding_the_ledger(spark, tmp_path):
     assert_same_rows(job.result.read().select("fee_rows"), [(1,)] * 30)
 
 
+def test_the_report_is_backfilled_without_holding_any_extract(spark, tmp_path):
+    job = ReportStream(spark, f"{tmp_path}/state", ["commissionable_amount"])
+    assert memory_to_cut_history(job, tmp_path) == [0, 0, 0]
+    assert_same_rows(job.result.read(), [(row_id, 9) for row_id in range(1, 31)])
+
+
 def test_a_bundle_waits_is_merged_and_is_withdrawn(spark, tmp_path):
     bundles = table(spark, "bundles", [{"bundle_id": 1, "destination": "store"}])
     inbox = Inbox(tmp_path / "in", BundleMergeStream(spark, f"{tmp_path}/state", bundles))
