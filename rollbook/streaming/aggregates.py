@@ -7,7 +7,7 @@ from rollbook import storage
 from rollbook.functions.text import is_blank, or_placeholder
 from rollbook.operators.columns import cast_columns
 from rollbook.operators.dedupe import first_rows
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import computed_once, join_lookup
 from rollbook.plans.agents import RECORD_CELLS
 from rollbook.plans.applications import classify, is_registered, with_typed_id
 from rollbook.plans.fees import fee_metrics
@@ -64,38 +64,57 @@ class WeeklyApplicationsStream(StreamJob):
 class LoadQualityStream(StreamJob):
     """Per day of arrival and university: fee rows, and how many are unusable or late.
 
-    A row is late if it came more than a day after its request. A batch is counted before it meets
-    the requests, so one huge request does not skew that join; the counts are then added to the
-    stored ones.
+    A row is late if it came more than a day after its request. A batch is counted per request and
+    day before it meets the requests, so one huge request does not skew that join, and a task holds
+    nothing per row. The counts are then added to the stored ones.
     """
 
     inputs = ("fees",)
     keys = ("received_day", "uni_id")
     _COUNTS = ("fee_rows", "unusable_ids", "unusable_amounts", "late_rows")
+    _REQUEST_DAY = ("request_id", "received_day")
 
     def __init__(self, spark: SparkSession, location: str, requests: DataFrame):
         super().__init__(spark, location)
-        self._requests = requests.select("request_id", "uni_id", "requested_at")
+        due = F.col("requested_at") + F.expr("INTERVAL 24 HOURS")
+        self._requests = requests.select("request_id", "uni_id", due.alias("due_at"))
 
     def _changes(self, fees: DataFrame) -> DataFrame:
-        cells = fees.select("request_id", "received_at", "student_id", "amount")
-        return cast_columns(cells, CELL_TYPES)
+        return fees.select("request_id", "received_at", "student_id", "amount")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy("request_id", "received_at").agg(
+        rows = batch.withColumn("received_day", F.col("received_at").cast("date"))
+        arrivals = cast_columns(rows, CELL_TYPES).groupBy(*self._REQUEST_DAY).agg(
             F.count("*").alias("fee_rows"),
             F.count_if(F.col("student_id").isNull()).alias("unusable_ids"),
             F.count_if(F.col("amount").isNull()).alias("unusable_amounts"),
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
         )
-        is_late = F.col("received_at") > F.col("requested_at") + F.expr("INTERVAL 24 HOURS")
-        counted = join_lookup(arrivals, self._requests, ["request_id"]).withColumns({
-            "received_day": F.col("received_at").cast("date"),
-            "uni_id": F.coalesce("uni_id", F.lit("")),
-            "late_rows": F.when(is_late, F.col("fee_rows")).otherwise(0),
-        })
-        with storage.staged(self._add_up(counted)) as news:
+        tagged = join_lookup(arrivals, self._requests, ["request_id"])
+        with (
+            storage.staged(tagged.withColumn("uni_id", F.coalesce("uni_id", F.lit("")))) as days,
+            storage.staged(self._add_up(self._with_late_rows(days, rows))) as news,
+        ):
             stored = self.result.read(before=batch_id, among=news.select(*self.keys), like=news)
             self.result.upsert(self._add_up(news.union(stored)), number=batch_id)
 
+    def _with_late_rows(self, days: DataFrame, rows: DataFrame) -> DataFrame:
+        """The counts of `days`, and `late_rows`, ready to be added up.
+
+        A day is late as a whole or not at all, unless it has rows on both sides of the time that
+        they were due. A request has at most one such day, and only its rows are judged one by one.
+        """
+        due = F.col("due_at")
+        is_late, ends_late = F.col("first_at") > due, F.col("last_at") > due
+        divided = days.where(ends_late & ~is_late).select(*self._REQUEST_DAY, "uni_id", due)
+        stragglers = (
+            join_lookup(rows, computed_once(divided), self._REQUEST_DAY, "inner")
+            .where(F.col("received_at") > due)
+            .select(*self.keys, F.lit(1).alias("late_rows"))
+        )
+        whole = days.withColumn("late_rows", F.when(is_late, F.col("fee_rows")).otherwise(0))
+        return whole.unionByName(stragglers, allowMissingColumns=True)
+
     def _add_up(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._COUNTS))

@@ -126,6 +126,20 @@ def test_load_counts_are_backfilled_without_holding_the_ledger(spark, tmp_path):
     assert_same_rows(job.result.read().select("fee_rows"), [(1,)] * 30)
 
 
+def test_load_counts_hold_nothing_per_row_when_each_has_its_own_time(spark, tmp_path):
+    requests = table(spark, "report_requests", [{"uni_id": "U"}])
+    inbox = Inbox(tmp_path / "in", LoadQualityStream(spark, f"{tmp_path}/state", requests))
+    times = (NOON + timedelta(minutes=minute) for minute in range(3_600))
+    fees = [fee("1", "9", received_at=time, request_id=no) for time in times for no in (1, 2)]
+    with task_metrics(spark, tmp_path) as tasks:
+        result = inbox.deliver(fees=fees)
+    listed = [(1, "U", 720, 0), (2, "U", 1_440, 719), (3, "U", 1_440, 1_440)]
+    unlisted = [(1, "", 720, 0), (2, "", 1_440, 0), (3, "", 1_440, 0)]
+    counts = result.selectExpr("day(received_day)", "uni_id", "fee_rows", "late_rows")
+    assert_same_rows(counts, listed + unlisted)
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= 6
+
+
 def test_the_report_is_backfilled_without_holding_any_extract(spark, tmp_path):
     job = ReportStream(spark, f"{tmp_path}/state", ["commissionable_amount"])
     assert memory_to_cut_history(job, tmp_path) == [0, 0, 0]
