@@ -6,7 +6,7 @@ workbook, which the sheet limit bounds, meet in the task that streams them into
 
 import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from rollbook.operators.columns import quoted
 from rollbook.operators.ordering import number_rows
 from rollbook.session import defaults
 from rollbook.sinks.files import TaskOutput
-from rollbook.sinks.xlsx import compress_rows, render_rows, workbook_writer
+from rollbook.sinks.xlsx import TEXT_TYPES, compress_rows, render_rows, workbook_writer
 from rollbook.sinks.zip_pieces import Outline, Piece
 from rollbook.sources.xlsx import MAX_SHEET_ROWS
 
@@ -28,6 +28,8 @@ MAX_DATA_ROWS = MAX_SHEET_ROWS - 1
 _ROWS_PER_RUN = 4_096
 # A piece stands for thousands of rows, so a limit on rows alone would not keep a batch small.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+# Rows take over ten times their size while they are turned into XML.
+_RENDERED_BYTES = 1 << 20
 
 # The figures of a piece, and how they add up to those of its file.
 _FIGURES = {
@@ -125,9 +127,19 @@ def _has_sparse_ids(table: DataFrame) -> bool:
     return table.agg(F.count("*") < (runs - 1) * (_ROWS_PER_RUN // 16)).first()[0]
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, about `_RENDERED_BYTES` at a time, whatever batches the session asks for."""
+    for batch in batches:
+        texts = (cells for cells in batch["cells"].flatten() if cells.type in TEXT_TYPES)
+        lengths = (pc.binary_length(cells).fill_null(0).to_numpy() for cells in texts)
+        sizes = sum(lengths, np.full(len(batch), 8 * batch["cells"].type.num_fields))
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _RENDERED_BYTES, prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One piece for each run of rows that follow one another in the same file."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         row_ids, row_nos = (np.asarray(batch[name], np.int64) for name in ("row_id", "row_no"))
         rendered = render_rows(batch["cells"].flatten(), pa.array(row_nos + 1))
         file_ends = pc.run_end_encode(batch["file"]).run_ends.to_numpy()

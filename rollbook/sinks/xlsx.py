@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from rollbook.sinks.zip_pieces import Outline, Piece, compress, write_zip
 
 MAX_CELL_CHARACTERS = 32_767
+TEXT_TYPES = (pa.string(), pa.large_string())
 
 # The fixed parts of a workbook (ECMA-376). Cell style 1 shows a date and time.
 _STANDARD = "http://schemas.openxmlformats.org"
@@ -76,7 +77,7 @@ def render_rows(columns: Sequence[pa.Array], row_numbers: pa.Array) -> RenderedR
     filled, cut = np.zeros((2, len(numbers)), np.int64)
     cells = []
     for index, values in enumerate(columns):
-        if values.type in (pa.string(), pa.large_string()):
+        if values.type in TEXT_TYPES:
             # Report columns repeat few texts, so only the distinct ones are measured and escaped.
             texts = values.cast(pa.string()).fill_null("").dictionary_encode()
             is_long = pc.utf8_length(texts.dictionary).to_numpy() > MAX_CELL_CHARACTERS

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from rollbook.sinks import zip_pieces
-from rollbook.sinks.workbooks import export_workbooks, write_workbook_files
+from rollbook.sinks.workbooks import _compress_runs, export_workbooks, write_workbook_files
 from rollbook.sinks.xlsx import MAX_CELL_CHARACTERS, compress_rows, render_rows, workbook_writer
 from rollbook.sources.xlsx import UnreadableWorkbookError, open_first_sheet, read_first_sheet
 from tests.handmade_xlsx import workbook, workbook_from_xml
@@ -194,3 +194,20 @@ def test_a_workbook_is_not_held_whole_while_it_is_written(spark, tmp_path):
         assert export_workbooks(rows, str(tmp_path), "out", {"a": "A"}).first().data_rows == 200_000
     assert max(peaks) < 0.3 * (tmp_path / "out.xlsx").stat().st_size
     assert zipfile.ZipFile(tmp_path / "out.xlsx").testzip() is None
+
+
+def test_a_large_batch_is_rendered_a_little_at_a_time():
+    notes = ["short"] * 5_000 + [f"{number:030000}" for number in range(300)]
+    places = range(1, len(notes) + 1)
+    batch = pa.record_batch({
+        "file": ["out.xlsx"] * len(notes),
+        "row_id": places,
+        "row_no": places,
+        "cells": [{"note": note} for note in notes],
+    })
+    runs = pa.Table.from_batches(_compress_runs([batch])).select(zip_pieces.Piece._fields)
+    pieces = [zip_pieces.Piece(**run) for run in runs.to_pylist()]
+    assert max(piece.size for piece in pieces) < 0.2 * batch.nbytes
+    stream = io.BytesIO()
+    workbook_writer(["Note"])(stream, pieces)
+    assert read_first_sheet(stream.getvalue()) == (["Note"], [[note] for note in notes])
