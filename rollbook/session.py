@@ -25,6 +25,13 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A task that sorts or groups its rows holds them unpacked, at many times their stored size.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": str(16 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(16 << 20),
+    # A row group is read by one task, whatever the size of a split.
+    "parquet.block.size": str(16 << 20),
+}
 
 
 def build_session(

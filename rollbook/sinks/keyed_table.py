@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from rollbook import storage
 from rollbook.operators.joins import (
+    FEW_ROWS,
     broadcast_held,
     held_if_few,
     join_lookup,
     key_range,
     key_stretches,
 )
+from rollbook.operators.partitioning import many_groups
 
 # Markers lie in numbered folders, so that a long history is never listed whole.
 _MARKERS_PER_PAGE = 100
@@ -106,7 +108,7 @@ class KeyedTable:
             rows = rows.where(within)
         if among is not None:
             rows = self._matching(rows, among.distinct())
-        return _visible(self._newest(rows, commits))
+        return _visible(self._newest(rows, commits, is_lookup=among is not None))
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None
@@ -142,7 +144,11 @@ class KeyedTable:
             self._commit(rows, recent[-1].number, "snapshot", recent[0].first, tier)
 
     def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """For few keys, only their buckets are opened and only the pages around them are read."""
+        """For few keys, only their buckets are opened and only the pages around them are read.
+
+        Other keys are never broadcast. Spark would judge them by the size of their files, where a
+        key takes a small fraction of the memory that it needs in a join.
+        """
         key, held = self.looked_up_by, None
         if key in wanted.columns:
             held = held_if_few(wanted.withColumn("bucket_no", self._bucket()))
@@ -151,18 +157,24 @@ class KeyedTable:
             near = rows.where(in_buckets & key_stretches(key, held[key]))
             wanted = broadcast_held(held.drop_columns("bucket_no"), wanted)
         else:
-            near = rows.where(key_range(wanted))
+            near, wanted = rows.where(key_range(wanted)), wanted.hint("merge")
         return join_lookup(near, wanted, wanted.columns, "semi")
 
-    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        """The rows and tombstones of the last commit that mentions each key."""
+    def _newest(
+        self, rows: DataFrame, commits: Sequence[Commit], is_lookup: bool = False
+    ) -> DataFrame:
+        """The rows and tombstones of the last commit that mentions each key.
+
+        Changed keys may be broadcast only if a count shows them to be few. The rows of a lookup are
+        not counted, as that would run the lookup once more.
+        """
         if not self.keys or len(commits) == 1:
             return rows
-        changed = (
-            rows.where(F.col("commit_no") > commits[0].number)
-            .groupBy(*self.keys)
-            .agg(F.max("commit_no").alias("_newest"))
-        )
+        later = rows.where(F.col("commit_no") > commits[0].number).select(*self.keys, "commit_no")
+        count = 0 if is_lookup else later.count()
+        changed = many_groups(later, self.keys, count).agg(F.max("commit_no").alias("_newest"))
+        if is_lookup or count > FEW_ROWS:
+            changed = changed.hint("merge")
         is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("commit_no"))
         return join_lookup(rows, changed, self.keys).where(is_current)
 

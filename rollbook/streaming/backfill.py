@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook import storage
 from rollbook.concurrency import run_together
-from rollbook.session import defaults
+from rollbook.session import SMALL_TASKS, defaults
 from rollbook.sinks.publish import publishing
 from rollbook.streaming.job import StreamJob
 
@@ -48,7 +48,7 @@ def _split_into_periods(tables: Mapping[str, DataFrame], location: str, steps: i
     period = _period_of_arrival(list(tables.values()), steps)
     # Unless a task may keep more files open than it needs, Spark sorts its whole split by period.
     open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(steps + 1)}
-    with publishing(spark, location) as draft, defaults(spark, open_files):
+    with publishing(spark, location) as draft, defaults(spark, open_files | SMALL_TASKS):
 
         def split(name: str) -> None:
             history = tables[name].withColumn("period", period)

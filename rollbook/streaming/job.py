@@ -17,7 +17,7 @@ from rollbook import storage
 from rollbook.concurrency import run_together
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.schemas import TABLES
-from rollbook.session import STATE_ON_DISK, defaults
+from rollbook.session import SMALL_TASKS, STATE_ON_DISK, defaults
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.publish import publishing
 
@@ -58,7 +58,7 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query takes its own copy of the settings as it starts.
-        with defaults(self.spark, STATE_ON_DISK):
+        with defaults(self.spark, STATE_ON_DISK | SMALL_TASKS):
             return (
                 self._changes(*streams)
                 .writeStream.outputMode("update")

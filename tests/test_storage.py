@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 from rollbook import storage
 from rollbook.concurrency import run_together
 from rollbook.jobs.reports import publish_current_report
+from rollbook.operators.joins import FEW_ROWS
 from rollbook.queries.analytics import agency_alias_groups, similar_agency_names
 from rollbook.queries.quality import repeated_applications
 from rollbook.queries.reports import report_changes
@@ -121,6 +122,18 @@ def test_upserts_replace_all_rows_of_their_keys(spark, pairs, tmp_path):
         assert_same_rows(table.read(among=among).select("value"), values)
 
 
+@pytest.mark.parametrize("is_lookup", [False, True])
+def test_many_keys_are_not_broadcast_for_having_small_files(spark, tmp_path, is_lookup):
+    keys = storage.store(spark.range(FEW_ROWS + 1), f"{tmp_path}/keys")
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], looked_up_by="id")
+    table.upsert(spark.range(-5, 5).selectExpr("id", "'old' AS value"))
+    table.upsert(keys.selectExpr("id", "'new' AS value"))
+    values = table.read(among=keys if is_lookup else None).groupBy("value").count()
+    untouched = [] if is_lookup else [("old", 5)]
+    assert_same_rows(values.collect(), [("new", FEW_ROWS + 1), *untouched])
+    assert "BroadcastExchange" not in values._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_commit_that_is_repeated_or_cut_short_changes_nothing(spark, pairs, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs((1, "first")), number=0)
